@@ -1,0 +1,25 @@
+"""Source tables kept in one folder as `NAME.parquet`, each a file or a folder of files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.model.shop import move_departments, order_lines
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{folder}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table as it is, with its own columns and types."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines that count for reports."""
+    return order_lines(read_table(spark, folder, "shop_orders"))
+
+
+def read_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The products, in the departments the warehouse has them in."""
+    return move_departments(read_table(spark, folder, "shop_products"))
