@@ -1,6 +1,6 @@
 """Bronze's nested day folders, `Y/Y_M/Y_M_D` with month and day unpadded."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,14 @@ def day_folder(day: date) -> str:
     return _FOLDER % (day.year, day.year, day.month, day.year, day.month, day.day)
 
 
+def folder_day(folder: str) -> date | None:
+    """The day that a path ending in `Y_M_D` stands for, if any."""
+    try:
+        return datetime.strptime(folder.rpartition("/")[2], "%Y_%m_%d").date()
+    except ValueError:
+        return None
+
+
 def day_folder_of(day: Column) -> Column:
     """The folder of each value of a date column."""
     year, month = F.year(day), F.month(day)

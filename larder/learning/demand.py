@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.sources.parquet import read_lines
+from larder.sources.named_tables import read_lines
 from larder.storage.scratch import materialize
 
 FIRST_HELD_OUT_WEEK = date(2021, 10, 18)

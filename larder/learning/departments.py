@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.names import plain_words
 from larder.operators.joins import lookup
 from larder.operators.ordering import top_per_group
-from larder.sources.parquet import read_products
+from larder.sources.named_tables import read_products
 from larder.storage.scratch import materialize
 
 # One product in this many is kept out of training, to measure the suggestions on.

@@ -11,7 +11,7 @@ from larder.functions.names import plain_words
 from larder.operators.joins import lookup
 from larder.operators.ordering import top_per_group
 from larder.operators.sizing import spread
-from larder.sources.parquet import read_lines, read_table
+from larder.sources.named_tables import read_lines, read_table
 from larder.storage.scratch import materialize
 
 PLACEHOLDER_NAMES = ("", "null", "unknown")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.learning.demand import FIRST_HELD_OUT_WEEK
 from larder.operators.joins import lookup
 from larder.operators.ordering import top_per_group
-from larder.sources.parquet import read_lines
+from larder.sources.named_tables import read_lines
 from larder.storage.scratch import materialize
 
 HALF_LIFE_DAYS = 180

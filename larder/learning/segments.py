@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
-from larder.sources.parquet import read_lines, read_products
+from larder.sources.named_tables import read_lines, read_products
 from larder.storage.scratch import materialize, materialize_counted
 
 SEGMENTS = 6

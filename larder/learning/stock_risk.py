@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.functions.calendar import day_array, days_between
 from larder.model.shop import out_of_stock_reports
 from larder.operators.day_masks import month_masks, trailing_patterns
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 from larder.storage.scratch import materialize
 
 FIRST_HELD_OUT_DAY = date(2021, 8, 16)

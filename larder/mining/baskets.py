@@ -9,7 +9,7 @@ from larder.operators.graphs import connected_components, page_rank
 from larder.operators.itemsets import Baskets, frequent_sets
 from larder.operators.joins import lookup
 from larder.session import in_parallel
-from larder.sources.parquet import read_lines
+from larder.sources.named_tables import read_lines
 from larder.storage.scratch import materialize
 
 # Two products go together once this many baskets hold both.

@@ -23,14 +23,16 @@ NEW_AISLES = ((1001, "new_aisle1"), (1002, "new_aisle2"), (1003, "new_aisle3"))
 NEW_DEPARTMENTS = ((101, "new_department1"), (102, "new_department2"), (103, "new_department3"))
 DEPARTMENT_MOVES = {1: 101, 2: 102, 3: 103}
 
+SHOP_TABLES = ("orders", "clients", "products", "aisles", "departments", "stores")
+
 PRODUCT_ATTRIBUTES = ("product_name", "aisle_id", "department_id")
 
-# The columns that are taken from a table's raw CSV files, which carry no types of their own.
-_CSV_COLUMNS = {
-    "orders": "order_id bigint, client_id bigint, product_id bigint, quantity int, order_date date, store_id bigint",
-    "products": "product_id bigint, product_name string, aisle_id bigint, department_id bigint",
-    "clients": "client_id bigint, fullname string",
-}
+# The declared columns of tables that also arrive as streams, or as raw CSV files without types of their own.
+ORDER_COLUMNS = "order_id bigint, client_id bigint, product_id bigint, quantity int, order_date date, store_id bigint"
+PRODUCT_COLUMNS = "product_id bigint, product_name string, aisle_id bigint, department_id bigint"
+CLIENT_COLUMNS = "client_id bigint, fullname string"
+
+_CSV_COLUMNS = {"orders": ORDER_COLUMNS, "products": PRODUCT_COLUMNS, "clients": CLIENT_COLUMNS}
 CSV_TABLES = tuple(_CSV_COLUMNS)
 
 _FACT_SOURCE = "orders"

@@ -60,12 +60,14 @@ FACT_ORDERS = Declaration(
         Field("order_date", DateType()),
     ),
     distributed_by="client_id",
+    dated_by="order_date",
 )
 
 FACT_OOS = Declaration(
     "fact_oos",
     (*_integers("product_id"), Field("oos_date", DateType())),
     distributed_by="product_id",
+    dated_by="oos_date",
 )
 
 STAR_SCHEMA = (DIM_AISLES, DIM_CLIENTS, DIM_DEPARTMENTS, DIM_PRODUCTS, DIM_TIME, FACT_ORDERS, FACT_OOS)

@@ -24,11 +24,12 @@ class Field:
 
 @dataclass(frozen=True)
 class Declaration:
-    """A warehouse table: its columns in order, and the key its rows are distributed by."""
+    """A warehouse table: its columns in order, the key its rows are distributed by and, for facts, their date."""
 
     name: str
     fields: tuple[Field, ...]
     distributed_by: str
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from larder.functions.day_folders import day_folder
-from larder.plans.shop_load import BRONZE, trial_load
+from larder.model.shop import SHOP_TABLES
+from larder.plans.shop_load import trial_load
+from larder.storage.load_log import BRONZE
 from larder.storage.snapshots import SnapshotFormat
 
-SHOP_TABLES = ("orders", "clients", "products", "aisles", "departments", "stores")
-
 
 def column_totals(rows: DataFrame) -> DataFrame:
     """Rows, nulls and summed text length for each column: figures that change when a copy loses data."""

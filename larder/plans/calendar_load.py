@@ -9,9 +9,9 @@ from larder.functions.calendar import calendar_attributes, day_sequence
 from larder.model.shop import FIRST_LOAD_DAY
 from larder.model.warehouse import DIM_TIME
 from larder.sinks.warehouse import LakeWarehouse, Warehouse
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 from larder.storage.lake import Lake
-from larder.storage.load_log import Written
+from larder.storage.load_log import WAREHOUSE, Written
 
 JOB = "calendar"
 
@@ -31,9 +31,7 @@ def load_calendar(lake: Lake, warehouse: Warehouse, orders: DataFrame, history:
         rows = warehouse.replace(DIM_TIME.name, build_calendar(orders, history), DIM_TIME)
         return Written(rows, target=DIM_TIME.name)
 
-    attempt = lake.log.begin(JOB, day)
-    attempt.step("time", "warehouse", replace)
-    attempt.finish()
+    lake.log.single_step(JOB, day, "time", WAREHOUSE, replace)
 
 
 def dim_time_build(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from larder.functions.day_folders import day_folder_of
 from larder.operators.sizing import cluster_for_write
-from larder.plans.shop_load import BRONZE, JOB, SILVER, WAREHOUSE, ShopLoad
+from larder.plans.shop_load import JOB, ShopLoad
 from larder.session import in_parallel
 from larder.sinks.warehouse import Warehouse
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 from larder.storage import files
 from larder.storage.lake import Lake
-from larder.storage.load_log import Written
+from larder.storage.load_log import BRONZE, SILVER, WAREHOUSE, Written
 
 
 def catch_up(lake: Lake, table: str, snapshots: DataFrame, warehouse: Warehouse | None = None) -> None:
@@ -29,9 +29,8 @@ def catch_up(lake: Lake, table: str, snapshots: DataFrame, warehouse: Warehouse
     schema = snapshots.drop("ds").schema
 
     def land(day: date) -> None:
-        attempt = lake.log.begin(JOB, day)
-        attempt.step(table, BRONZE, lambda: Written(lake.bronze(table, day).adopt(f"{staging}/ds={day}", schema)))
-        attempt.finish()
+        snapshot = lake.bronze(table, day)
+        lake.log.single_step(JOB, day, table, BRONZE, lambda: Written(snapshot.adopt(f"{staging}/ds={day}", schema)))
 
     in_parallel(lake.spark, [partial(land, day) for day in days])
     if days and days[-1].isoformat() >= (lake.silver(table).label() or ""):

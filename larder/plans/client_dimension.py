@@ -8,11 +8,12 @@ from larder.model.shop import spec_for
 from larder.operators.joins import lookup
 from larder.operators.rules import remap_keys
 from larder.session import in_parallel
-from larder.sources.parquet import read_lines, read_table
+from larder.sources.named_tables import read_lines, read_table
 from larder.storage.lake import Lake
 from larder.storage.scratch import materialize
 from larder.storage.tables import Table
 
+COMPLETE_TABLE = "dim_clients_complete"
 UNKNOWN_NAME = "unknown"
 SAMPLE_SHARE = 0.1
 
@@ -23,6 +24,12 @@ def add_inferred_members(dimension: Table, lines: DataFrame) -> int:
     return dimension.append(missing.withColumns({"fullname": F.lit(UNKNOWN_NAME), "inferred": F.lit(True)}))
 
 
+def complete_clients(dimension: Table, clients: DataFrame, lines: DataFrame) -> int:
+    """Start the dimension afresh from the listed clients, add the unlisted buyers, and return their number."""
+    dimension.replace(clients.withColumn("inferred", F.lit(False)))
+    return add_inferred_members(dimension, lines)
+
+
 def repeat_registrations(clients: DataFrame) -> DataFrame:
     """Map (old_key, new_key) each client to the earliest one with the same tidied name and area.
 
@@ -72,9 +79,8 @@ def extract_client_sample(lake: Lake, clients: DataFrame, orders: DataFrame, sha
 def dim_clients_inferred_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the clients, add placeholders for unlisted buyers, and return the dimension."""
     clients = spec_for("clients").refine(read_table(spark, sf_dir, "shop_clients"))
-    dimension = Lake.trial(spark).table("warehouse", "dim_clients_complete")
-    dimension.replace(clients.withColumn("inferred", F.lit(False)))
-    add_inferred_members(dimension, read_lines(spark, sf_dir))
+    dimension = Lake.trial(spark).table("warehouse", COMPLETE_TABLE)
+    complete_clients(dimension, clients, read_lines(spark, sf_dir))
     return dimension.read()
 
 

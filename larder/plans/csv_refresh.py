@@ -12,9 +12,9 @@ from larder.operators.days import days_frame, distinct_days
 from larder.operators.deltas import apply_deltas, count_copies, holds_same_rows, snapshot_deltas
 from larder.session import in_parallel
 from larder.sources.csv_files import bad_records, data_files, good_records, read_records
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 from larder.storage.lake import Lake
-from larder.storage.load_log import Written
+from larder.storage.load_log import SILVER, Written
 from larder.storage.scratch import materialize
 
 JOB = "csv_refresh"
@@ -41,9 +41,7 @@ class CsvRefresh:
         """
         (day,) = self.files.agg(F.max("ds")).first()
         if day is not None:
-            attempt = self.lake.log.begin(JOB, day)
-            attempt.step(self.spec.name, "silver", lambda: self._refresh(day))
-            attempt.finish()
+            self.lake.log.single_step(JOB, day, self.spec.name, SILVER, lambda: self._refresh(day))
         return self.silver.read_or_empty(self.schema.toDDL())
 
     def rebuild_days(self) -> DataFrame:

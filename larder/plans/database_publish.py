@@ -7,21 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.model.shop import FIRST_LOAD_DAY, move_departments
 from larder.model.warehouse import DIM_PRODUCTS
 from larder.operators.days import on_latest_day
-from larder.plans.shop_load import JOB, WAREHOUSE
+from larder.plans.shop_load import JOB
 from larder.sinks.database import DatabaseWarehouse
 from larder.sinks.warehouse import Warehouse, publish
 from larder.sources.database import embedded_database
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 from larder.storage.lake import Lake
+from larder.storage.load_log import WAREHOUSE
 from larder.storage.scratch import materialize
 
 
 def publish_products(lake: Lake, warehouse: Warehouse, products: DataFrame, day: date) -> None:
     """Publish a day's source products straight into a warehouse, and record the counts."""
     rows = move_departments(products)
-    attempt = lake.log.begin(JOB, day)
-    attempt.step("products", WAREHOUSE, lambda: publish(lake, warehouse, rows, DIM_PRODUCTS, day))
-    attempt.finish()
+    lake.log.single_step(JOB, day, "products", WAREHOUSE, lambda: publish(lake, warehouse, rows, DIM_PRODUCTS, day))
 
 
 def warehouse_database_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from larder.operators.sizing import spread
 from larder.session import in_parallel
 from larder.sinks.warehouse import LakeWarehouse, Warehouse, publish
 from larder.sources import feed
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 from larder.storage.lake import Lake
-from larder.storage.load_log import Written
+from larder.storage.load_log import BRONZE, SILVER, WAREHOUSE, Written
 from larder.storage.scratch import materialize
 
 JOB = TABLE = "oos"
@@ -38,23 +38,27 @@ class FeedLoad:
     def __init__(self, lake: Lake, warehouse: Warehouse | None = None):
         self.lake = lake
         self.warehouse = warehouse or LakeWarehouse(lake)
-        self.documents = lake.daily_table("bronze/oos", "documents")
-        self.errors = lake.daily_table("bronze/oos", "errors")
-        self.silver = lake.daily_table("silver", "oos")
-        self.quarantine = lake.daily_table("quarantine", "oos_elements")
+        self.documents = lake.feed_documents
+        self.errors = lake.feed_errors
+        self.silver = lake.feed_history
+        self.quarantine = lake.feed_quarantine
         self.day_status = lake.table("status", "oos_days")
 
-    def run(self, responses: DataFrame, days: Sequence[date]) -> None:
-        """Take the days' responses through bronze and silver, then republish the whole history.
+    def adopt(self, history: DataFrame) -> int:
+        """Start silver from a history that append-only loads left, and return its size.
 
-        Each silver row is published once, even on days that earlier, append-only loads doubled.
+        Repeats within a day are dropped here, once, so that the daily publication needs no shuffle.
         """
+        return self.silver.replace(history.select("feed_date", "product_id", "ds").distinct())
+
+    def run(self, responses: DataFrame, days: Sequence[date]) -> None:
+        """Take the days' responses through bronze and silver, then republish the whole history."""
         responses = responses.where(is_one_of("ds", days))
         load_day = max(days, default=date.today())
         attempt = self.lake.log.begin(JOB, load_day)
-        attempt.step(TABLE, "bronze", lambda: self.land(responses))
-        attempt.step(TABLE, "silver", lambda: self.refine(responses, days, self.documents.read_days(days)))
-        attempt.step(TABLE, "warehouse", lambda: self.publish(self.silver.read().distinct(), load_day))
+        attempt.step(TABLE, BRONZE, lambda: self.land(responses))
+        attempt.step(TABLE, SILVER, lambda: self.refine(responses, days, self.documents.read_days(days)))
+        attempt.step(TABLE, WAREHOUSE, lambda: self.publish(self.silver.read(), load_day))
         attempt.finish()
 
     def land(self, responses: DataFrame) -> Written:
@@ -112,6 +116,11 @@ class FeedLoad:
         facts = history.withColumnRenamed("feed_date", "oos_date")
         return publish(self.lake, self.warehouse, facts, FACT_OOS, load_day)
 
+    def republish(self, load_day: date) -> Written:
+        """Publish silver as it stands, and record that as a load of its own."""
+        history = self.silver.read_or_empty(feed.HISTORY_COLUMNS)
+        return self.lake.log.single_step(JOB, load_day, TABLE, WAREHOUSE, lambda: self.publish(history, load_day))
+
     def backfill(
         self,
         responses_for: Callable[[Sequence[date]], DataFrame],
@@ -157,7 +166,7 @@ def oos_daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every day that has responses on top of the earlier history, and return the published facts."""
     responses = read_table(spark, sf_dir, "oos_responses")
     load = FeedLoad(Lake.trial(spark))
-    load.silver.replace(read_table(spark, sf_dir, "oos_history"))
+    load.adopt(read_table(spark, sf_dir, "oos_history"))
     load.run(responses, distinct_days(responses))
     return load.warehouse.read(FACT_OOS.name)
 
@@ -184,15 +193,13 @@ def fact_oos_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the stored history as it is, and return the fact table."""
     history = read_table(spark, sf_dir, "oos_history")
     load = FeedLoad(Lake.trial(spark))
-    attempt = load.lake.log.begin(JOB, FIRST_LOAD_DAY)
-    attempt.step(TABLE, "warehouse", lambda: load.publish(history, FIRST_LOAD_DAY))
-    attempt.finish()
+    load.lake.log.single_step(JOB, FIRST_LOAD_DAY, TABLE, WAREHOUSE, lambda: load.publish(history, FIRST_LOAD_DAY))
     return load.warehouse.read(FACT_OOS.name)
 
 
 def oos_element_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the invalid elements of all documents, superseded ones too, and list them."""
     documents = feed.all_documents(read_table(spark, sf_dir, "oos_responses"))
-    quarantine = FeedLoad(Lake.trial(spark)).quarantine
+    quarantine = Lake.trial(spark).feed_quarantine
     quarantine.replace(feed.invalid_elements(feed.read_elements(documents)))
     return quarantine.read().drop("element")

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from larder.operators.ordering import with_preceding_sums
 from larder.operators.sizing import cluster_for_write
-from larder.plans.feed_load import FeedLoad
 from larder.session import in_parallel
 from larder.sources import feed
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 from larder.storage.lake import Lake
 from larder.storage.scratch import materialize
 from larder.storage.tables import DailyTable, Table
 
+DISTINCT_TABLE = "fact_oos_distinct"
 PAGE_SIZE = 100
 
 _SILVER_COLUMNS = ["feed_date", "product_id", "ds"]
@@ -94,15 +94,15 @@ def export_history(history: DataFrame, path: str, page_size: int = PAGE_SIZE) ->
 
 def oos_silver_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repair the append-only history, and report by day what was wrong with it."""
-    return compact_history(read_table(spark, sf_dir, "oos_history"), FeedLoad(Lake.trial(spark)).silver)
+    return compact_history(read_table(spark, sf_dir, "oos_history"), Lake.trial(spark).feed_history)
 
 
 def fact_oos_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Start a table of distinct stock-outs from the history, merge the responses in, and return it."""
     lake = Lake.trial(spark)
-    stock_outs = lake.table("warehouse", "fact_oos_distinct")
+    stock_outs = lake.table("warehouse", DISTINCT_TABLE)
     merge_reports(stock_outs, read_table(spark, sf_dir, "oos_history"))
-    merge_responses(stock_outs, FeedLoad(lake).quarantine, read_table(spark, sf_dir, "oos_responses"))
+    merge_responses(stock_outs, lake.feed_quarantine, read_table(spark, sf_dir, "oos_responses"))
     return stock_outs.read()
 
 

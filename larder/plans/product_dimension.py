@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.model.shop import FIRST_LOAD_DAY, PRODUCT_ATTRIBUTES, move_departments
+from larder.model.shop import FIRST_LOAD_DAY, PRODUCT_ATTRIBUTES, PRODUCT_COLUMNS, move_departments
 from larder.operators.days import on_latest_day
 from larder.operators.versions import as_of, merge_snapshot, snapshot_changes, version_history
-from larder.sources.parquet import read_lines, read_table
+from larder.sources.named_tables import read_lines, read_table
 from larder.storage.lake import Lake
 from larder.storage.tables import Table
 
+MERGED_TABLE = "dim_products_merged"
+
 
 def start_dimension(dimension: Table, snapshots: DataFrame) -> int:
     """Start a mergeable dimension from the latest snapshot, and return its size."""
@@ -21,8 +23,14 @@ def start_dimension(dimension: Table, snapshots: DataFrame) -> int:
 
 
 def merge_products(dimension: Table, products: DataFrame, day: date) -> int:
-    """Merge the day's source products into the dimension, keeping deleted ones, and return its size."""
-    merged = merge_snapshot(dimension.read(), move_departments(products), "product_id", PRODUCT_ATTRIBUTES, day)
+    """Merge the day's source products into the dimension, keeping deleted ones, and return its size.
+
+    Days must come in order: an older day's products would undo the changes made since.
+    """
+    if day.isoformat() < (dimension.label() or ""):
+        raise ValueError(f"the dimension already holds {dimension.label()}, which is later than {day}")
+    stored = dimension.read_or_empty(f"{PRODUCT_COLUMNS}, merge_action string, updated_on date")
+    merged = merge_snapshot(stored, move_departments(products), "product_id", PRODUCT_ATTRIBUTES, day)
     return dimension.replace(merged, label=day.isoformat())
 
 
@@ -33,7 +41,7 @@ def product_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dim_products_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge today's products into yesterday's dimension, rerun the merge, and return the dimension."""
-    dimension = Lake.trial(spark).table("warehouse", "dim_products_merged")
+    dimension = Lake.trial(spark).table("warehouse", MERGED_TABLE)
     start_dimension(dimension, read_table(spark, sf_dir, "product_snapshots"))
     products = read_table(spark, sf_dir, "shop_products")
     merge_products(dimension, products, FIRST_LOAD_DAY)

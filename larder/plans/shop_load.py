@@ -13,11 +13,10 @@ from larder.session import in_parallel
 from larder.sinks.warehouse import LakeWarehouse, Warehouse, publish
 from larder.sources.shop import ExportSource, ShopSource
 from larder.storage.lake import Lake
-from larder.storage.load_log import Attempt, Written
+from larder.storage.load_log import BRONZE, LAYERS, SILVER, WAREHOUSE, Attempt, Written
 from larder.storage.snapshots import SnapshotFormat
 
 JOB = "shop"
-BRONZE, SILVER, WAREHOUSE = LAYERS = ("bronze", "silver", "warehouse")
 
 
 class ShopLoad:

@@ -167,6 +167,21 @@ UNION ALL
 SELECT *, -count(*) FROM (FROM earlier EXCEPT ALL FROM later) GROUP BY ALL
 """
 
+REWRITTEN_ORDER_DATES_SQL = f"""
+WITH facts AS MATERIALIZED (
+    SELECT * EXCLUDE (store_id) FROM {CSV_ORDER_LINES} WHERE client_id {FITS_INT} AND product_id {FITS_INT}
+),
+days AS (SELECT ds, lead(ds) OVER (ORDER BY ds) AS next_ds FROM {SNAPSHOT_DAYS} WHERE table_name = 'orders'),
+earlier AS (SELECT facts.* REPLACE (next_ds AS ds) FROM facts JOIN days USING (ds) WHERE next_ds IS NOT NULL),
+changed AS (
+    SELECT DISTINCT ds, order_date
+    FROM ((FROM facts EXCEPT ALL FROM earlier) UNION ALL (FROM earlier EXCEPT ALL FROM facts))
+)
+SELECT *, (SELECT count(*) FROM earlier e WHERE e.ds = c.ds AND e.order_date = c.order_date) AS rows_before,
+       (SELECT count(*) FROM facts f WHERE f.ds = c.ds AND f.order_date = c.order_date) AS rows_after
+FROM changed c
+"""
+
 PRODUCT_CHANGES_SQL = """
 WITH copies AS (SELECT DISTINCT * FROM product_snapshots),
 days AS (SELECT ds, lead(ds) OVER (ORDER BY ds) AS next_ds FROM (SELECT DISTINCT ds FROM copies)),

@@ -8,7 +8,7 @@ from larder.functions.csv_text import first_line, split_fields
 from larder.functions.day_folders import is_data_file, path_day, path_table
 from larder.functions.parsing import is_decimal, parse_day
 from larder.sources.csv_files import data_files, record_chunks
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 from larder.storage.scratch import materialize
 
 _SNAPSHOT = ["table_name", "ds"]

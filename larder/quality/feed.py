@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.sources.parquet import read_table
+from larder.functions.calendar import day_sequence
+from larder.sources import feed
+from larder.sources.named_tables import read_table
+
+# What came of a feed's day, from worst to best. The first three leave a gap that asking again may close.
+OUTCOMES = ["not_asked", "failed", "invalid", "no_data", "data"]
+GAPS = OUTCOMES[:3]
 
 
 def report_lag(history: DataFrame) -> DataFrame:
@@ -19,6 +25,55 @@ def report_lag(history: DataFrame) -> DataFrame:
     return lags.withColumn("known_share", known / F.sum("product_count").over(day))
 
 
+def feed_days(responses: DataFrame) -> DataFrame:
+    """Every feed on every day that any responses span, with its number of `responses` and their best `outcome`."""
+    merit = F.array_position(F.lit(OUTCOMES), feed.answer_status(F.col("body"))).cast("int")
+    asked = responses.select("feed_id", "ds", F.lit(1).alias("responses"), merit.alias("merit"))
+    span = {"first": responses.agg(F.min("ds")).scalar(), "last": responses.agg(F.max("ds")).scalar()}
+    feeds = responses.select("feed_id").distinct().withColumns(span)
+    expected = feeds.select("feed_id", F.explode(day_sequence(F.col("first"), F.col("last"))).alias("ds"))
+    best = F.element_at(F.lit(OUTCOMES), F.coalesce(F.max("merit"), F.lit(1)))
+    return (
+        asked.unionByName(expected, allowMissingColumns=True)
+        .groupBy("feed_id", "ds")
+        .agg(F.count("responses").alias("responses"), best.alias("outcome"))
+    )
+
+
+def feed_gaps(responses: DataFrame) -> DataFrame:
+    """The feeds and days that have neither data nor a "no data" answer, and so are worth asking for again."""
+    return feed_days(responses).where(F.col("outcome").isin(GAPS))
+
+
+def feed_health(responses: DataFrame) -> DataFrame:
+    """For each feed: its days by outcome, its repeated requests, its longest gap and its last day with data."""
+    outcome = F.col("outcome")
+    last_answered = F.max(F.when(~outcome.isin(GAPS), F.col("ds")))
+    so_far = Window.partitionBy("feed_id").orderBy("ds")
+    gap_days = F.coalesce(F.datediff("ds", last_answered.over(so_far)), F.row_number().over(so_far))
+    return (
+        feed_days(responses)
+        .withColumn("gap_days", gap_days)
+        .groupBy("feed_id")
+        .agg(
+            *(F.count_if(outcome == name).alias(f"{name}_days") for name in reversed(OUTCOMES)),
+            (F.sum("responses") - F.count_if(F.col("responses") > 0)).alias("repeated_requests"),
+            F.max("gap_days").alias("longest_gap_days"),
+            F.max(F.when(outcome == "data", F.col("ds"))).alias("last_data_ds"),
+        )
+    )
+
+
 def oos_report_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late stock-outs are reported, which tells when a day's facts are complete."""
     return report_lag(read_table(spark, sf_dir, "oos_history"))
+
+
+def oos_feed_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feeds and days that still lack a usable answer."""
+    return feed_gaps(read_table(spark, sf_dir, "oos_responses"))
+
+
+def oos_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How reliably each feed answers."""
+    return feed_health(read_table(spark, sf_dir, "oos_responses"))

@@ -9,7 +9,7 @@ from larder.model.warehouse import FACT_ORDERS
 from larder.operators.ordering import with_preceding_maxima
 from larder.operators.rules import NullPolicy, keep_since
 from larder.operators.validation import is_rejected
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 
 
 def _units(counts: Column) -> Column:
@@ -42,16 +42,18 @@ def reconcile_layers(orders: DataFrame) -> DataFrame:
         .when(is_rejected(orders, FACT_ORDERS), "rejected")
         .otherwise("published")
     )
-    fates = ("cut_off", "null", "rejected", "published")
-    return (
-        orders.withColumn("fate", fate)
-        .groupBy("order_date")
-        .agg(
-            F.count("*").alias("source_rows"),
-            *(F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in fates),
-            _units(F.lit(True)).alias("source_units"),
-            _units(F.col("fate") == "published").alias("published_units"),
-        )
+    by_fate = orders.groupBy("order_date", fate.alias("fate")).agg(
+        F.count("*").alias("rows"), F.sum("quantity").alias("quantity")
+    )
+
+    def rows_that_are(name: str) -> Column:
+        return F.sum(F.when(F.col("fate") == name, F.col("rows")).otherwise(0)).alias(f"{name}_rows")
+
+    return by_fate.groupBy("order_date").agg(
+        F.sum("rows").alias("source_rows"),
+        *map(rows_that_are, ("cut_off", "null", "rejected", "published")),
+        _units(F.lit(True)).alias("source_units"),
+        _units(F.col("fate") == "published").alias("published_units"),
     )
 
 

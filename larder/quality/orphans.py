@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.model.shop import add_new_aisles, add_new_departments
-from larder.sources.parquet import read_products, read_table
+from larder.sources.named_tables import read_products, read_table
 
 # The referring table's name, its rows, the key column, and the dimension that has the same column.
 ForeignKey = tuple[str, DataFrame, str, DataFrame]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 
 PROFILED_TABLES = ("shop_orders", "shop_clients", "shop_products")
 

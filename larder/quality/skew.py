@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.sources.parquet import read_lines, read_table
+from larder.sources.named_tables import read_lines, read_table
 
 # A frequent-items sketch with this many counters misses at most 0.05% of the rows of any one value.
 _TRACKED_VALUES = 6000

@@ -1,7 +1,7 @@
 """What this package's checks find, restated in DuckDB SQL for the tests to compare them with."""
 
 from larder.model.sql import FITS_INT, LINES, NEW_AISLES, NEW_DEPARTMENTS, PRODUCTS
-from larder.sources.sql import CSV_LINES, DAY_FOLDER_FILES, day_from, integer_from
+from larder.sources.sql import CSV_LINES, DAY_FOLDER_FILES, RESPONSES, day_from, integer_from
 
 
 def _rejects(table: str, target: str, **limits: int | str | None) -> str:
@@ -181,3 +181,47 @@ FROM (
     WHERE feed_date IS NOT NULL AND product_id IS NOT NULL GROUP BY feed_date, product_id
 )
 """
+
+_FEED_DAYS = f"""(
+    SELECT feed_id, ds, count(response_id) AS responses,
+           CASE WHEN bool_or(kind = 'data') THEN 'data' WHEN bool_or(kind = 'message') THEN 'no_data'
+                WHEN count(kind) > 0 THEN 'invalid' WHEN responses > 0 THEN 'failed' ELSE 'not_asked' END AS outcome
+    FROM (
+        SELECT feed_id, unnest((SELECT generate_series(min(ds), max(ds), INTERVAL 1 DAY) FROM oos_responses))::DATE AS ds
+        FROM (SELECT DISTINCT feed_id FROM oos_responses)
+    )
+    LEFT JOIN {RESPONSES} USING (feed_id, ds)
+    GROUP BY feed_id, ds
+)"""
+
+FEED_GAPS_SQL = f"FROM {_FEED_DAYS} WHERE outcome NOT IN ('data', 'no_data')"
+
+FEED_HEALTH_SQL = f"""
+SELECT feed_id, count(*) FILTER (outcome = 'data') AS data_days, count(*) FILTER (outcome = 'no_data') AS no_data_days,
+       count(*) FILTER (outcome = 'invalid') AS invalid_days, count(*) FILTER (outcome = 'failed') AS failed_days,
+       count(*) FILTER (outcome = 'not_asked') AS not_asked_days,
+       sum(greatest(responses - 1, 0))::BIGINT AS repeated_requests,
+       length(list_max(string_split(string_agg(if(outcome IN ('data', 'no_data'), ',', 'x'), '' ORDER BY ds), ',')))::INT
+           AS longest_gap_days,
+       max(ds) FILTER (outcome = 'data') AS last_data_ds
+FROM {_FEED_DAYS} GROUP BY feed_id
+"""
+
+DAILY_VOLUMES_SQL = """
+WITH counts AS (
+    SELECT 'shop_orders' AS table_name, order_date AS day, count(*) AS n FROM shop_orders
+    WHERE order_date >= DATE '2021-02-01' GROUP BY ALL
+    UNION ALL SELECT 'oos_responses', ds, count(*) FROM oos_responses GROUP BY ALL
+    UNION ALL SELECT 'oos_history', ds, count(*) FROM oos_history GROUP BY ALL
+),
+days AS (
+    SELECT table_name, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM counts GROUP BY table_name
+)
+SELECT d.table_name, d.day, coalesce(max(c.n) FILTER (c.day = d.day), 0) AS row_count,
+       (median(c.n) FILTER (c.day < d.day))::DOUBLE AS usual_rows,
+       CASE WHEN row_count = 0 THEN 'missing' WHEN 3 * row_count < 2 * usual_rows THEN 'low'
+            WHEN 2 * row_count > 3 * usual_rows THEN 'high' WHEN usual_rows > 0 THEN 'normal' END AS verdict
+FROM days d LEFT JOIN counts c ON c.table_name = d.table_name AND d.day - c.day IN (0, 7, 14, 21, 28)
+GROUP BY d.table_name, d.day
+"""

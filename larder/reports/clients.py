@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.calendar import month_of
 from larder.model.shop import FIRST_LOAD_DAY
-from larder.sources.parquet import read_lines
+from larder.sources.named_tables import read_lines
 from larder.storage.scratch import materialize
 
 SCORES = 5

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ordering import with_preceding_sums
-from larder.sources.parquet import read_lines
+from larder.sources.named_tables import read_lines
 
 # A product is in a class if the products ranked before it hold less than this percentage of all units.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95

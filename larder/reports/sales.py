@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from larder.functions.calendar import month_of
 from larder.operators.joins import lookup
 from larder.operators.ordering import top_per_group
-from larder.sources.parquet import read_lines, read_products
+from larder.operators.rollups import rollup_totals
+from larder.sources.named_tables import read_lines, read_products
 
 _LEVELS = ["order_month", "department_id", "aisle_id"]
-_GRAINS = ["aisle", "department", "month", "total"]
+_GRAINS = ["total", "month", "department", "aisle"]
 
 
 def rollup_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -19,14 +20,10 @@ def rollup_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     shelves = products.select("product_id", "department_id", "aisle_id")
     shelved = lookup(lines, shelves, ["product_id"]).withColumn("order_month", month_of("order_date"))
-    totals = shelved.rollup(*_LEVELS).agg(
-        F.get(F.lit(_GRAINS), F.bit_count(F.grouping_id())).alias("grain"),
-        F.count("*").alias("line_count"),
-        F.sum("quantity").alias("units"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("client_id").alias("client_count"),
-    )
-    return totals.select("grain", *_LEVELS, "line_count", "units", "order_count", "client_count")
+    sums = {"line_count": F.lit(1), "units": F.col("quantity")}
+    distinct = {"order_count": "order_id", "client_count": "client_id"}
+    totals = rollup_totals(shelved, _LEVELS, sums, distinct)
+    return totals.select(F.get(F.lit(_GRAINS), "depth").alias("grain"), *_LEVELS, *sums, *distinct)
 
 
 def best_sellers(lines: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:

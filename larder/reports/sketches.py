@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import month_of
-from larder.sources.parquet import read_lines
+from larder.sources.named_tables import read_lines
 from larder.storage.lake import Lake
 
 # 2**13 registers: at most 8 KB for a sketch, and a standard error of about 1.2%.

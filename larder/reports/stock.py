@@ -12,7 +12,7 @@ from larder.model.shop import FIRST_ORDER_DAY, out_of_stock_reports
 from larder.operators.days import distinct_days
 from larder.operators.joins import lookup
 from larder.operators.ordering import top_per_group
-from larder.sources.parquet import read_lines, read_products, read_table
+from larder.sources.named_tables import read_lines, read_products, read_table
 from larder.storage.scratch import materialize
 
 

@@ -4,6 +4,7 @@ Segments are Spark's buckets, so tables that are distributed alike join on their
 """
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from larder.model.warehouse import DIM_CLIENTS, FACT_ORDERS
 from larder.operators.sizing import cluster_for_write
 from larder.operators.validation import Declaration
 from larder.session import in_parallel
-from larder.sources.parquet import read_lines, read_table
+from larder.sources.named_tables import read_lines, read_table
 from larder.storage.lake import Lake
 
 SEGMENTS = 16
@@ -30,9 +31,35 @@ def write_distributed(rows: DataFrame, table: str, path: str, key: str, segments
     writer.saveAsTable(table, format="orc", mode="overwrite", path=path, compression="zlib")
 
 
+@dataclass(frozen=True)
+class SegmentedWarehouse:
+    """Warehouse tables in the lake, listed in Spark's catalog and distributed by their declared key.
+
+    The catalog must outlast the session for later sessions to know of the segments.
+    """
+
+    lake: Lake
+    segments: int = SEGMENTS
+
+    def replace(self, name: str, rows: DataFrame, declaration: Declaration | None) -> int:
+        """Replace the table. One without a declaration is distributed by its first column."""
+        key = declaration.distributed_by if declaration else rows.columns[0]
+        write_distributed(rows, _quoted(name), self.lake.path("distributed", name), key, self.segments)
+        return self.read(name).count()
+
+    def read(self, name: str) -> DataFrame:
+        """The table's content."""
+        return self.lake.spark.table(_quoted(name))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def read_with_segments(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The stored rows, each with the `segment_id` of the file it lies in."""
-    segment = F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.c[0-9]+", 1).cast("int")
+    # Spark ends a bucket file's name, ahead of its extensions, with an underscore and the bucket's number.
+    segment = F.substring_index(F.substring_index("_metadata.file_name", ".", 1), "_", -1).cast("int")
     return spark.read.schema(like.schema).orc(path).withColumn("segment_id", segment)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.model.shop import target_of
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 
 SYSTEM_SCHEMAS = ("pg_catalog", "information_schema")
 

@@ -52,20 +52,21 @@ def read_records(files: DataFrame, schema: StructType) -> DataFrame:
     """
     place = ["ds", "file_path"]
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
+    # Work that is alike for all columns goes through arrays. Spelt out for each column, it would make Spark
+    # generate a method too long for the JVM to compile, which runs several times slower.
+    texts = F.transform("positions", lambda position: F.nullif(F.get("fields", position), F.lit("")))
     records = (
         record_chunks(files.select(*place, "file_text"))
         .withColumns({"width": F.size("header"), "positions": positions})
         .select(*place, "width", "positions", "records_before", F.posexplode_outer("records").alias("index", "record"))
         .withColumn("fields", split_fields(F.col("record")))
+        .withColumn("texts", texts)
     )
 
-    texts = [F.nullif(F.get("fields", F.col("positions")[i]), F.lit("")) for i in range(len(schema))]
-    values = [parse_as(text, column.dataType).alias(column.name) for text, column in zip(texts, schema, strict=True)]
-    misfits = [
-        F.when(text.isNotNull() & F.col("values")[name].isNull(), f"{name}:type")
-        for text, name in zip(texts, schema.names, strict=True)
-    ]
-    reason = F.when(F.array_size("fields") != F.col("width"), "field_count").otherwise(F.concat_ws("|", *misfits))
+    values = [parse_as(F.get("texts", i), column.dataType).alias(column.name) for i, column in enumerate(schema)]
+    unread = F.array(*(F.when(F.col("values")[name].isNull(), f"{name}:type") for name in schema.names))
+    misfits = F.zip_with("texts", unread, lambda text, fault: F.when(text.isNotNull(), fault))
+    reason = F.when(F.array_size("fields") != F.col("width"), "field_count").otherwise(F.concat_ws("|", misfits))
     checked = records.withColumn("values", F.struct(*values)).withColumn("reason", reason)
     return checked.select(
         *place,

@@ -14,6 +14,9 @@ from larder.functions.parsing import parse_as
 from larder.operators.ordering import top_per_group
 from larder.operators.sizing import spread
 
+RESPONSE_COLUMNS = "response_id bigint, feed_id bigint, ds date, fetched_at timestamp_ntz, body string"
+HISTORY_COLUMNS = "feed_date date, product_id bigint, ds date"
+
 ELEMENT_SCHEMA = StructType([StructField("date", DateType()), StructField("product_id", LongType())])
 
 DATA, MESSAGE, INVALID = "data", "message", "invalid"
@@ -28,6 +31,16 @@ def body_kind(body: Column) -> Column:
     )
 
 
+def answer_status(body: Column) -> Column:
+    """What came of a request: 'data', 'no_data', 'invalid', or 'failed' if there is no body."""
+    return (
+        F.when(body.isNull(), "failed")
+        .when(json_text.is_array(body), DATA)
+        .when(json_text.is_object_with_key(body, "message"), "no_data")
+        .otherwise(INVALID)
+    )
+
+
 def latest_responses(responses: DataFrame, *within: str) -> DataFrame:
     """The last fetched response of each feed and day, or of each finer group."""
     newest_first = [F.desc("fetched_at"), F.desc("response_id")]

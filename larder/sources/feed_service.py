@@ -103,8 +103,7 @@ def pull(requests: DataFrame, service: FeedService, connections: int = 8) -> Dat
         .repartitionByRange(connections, "feed_id", "ds")
         .sortWithinPartitions("feed_id", "ds")
         .mapInPandas(ask_all, _ANSWER_SCHEMA)
-        .withColumn("kind", feed.body_kind(F.col("body")))
     )
-    status = F.when(F.col("kind") == feed.MESSAGE, "no_data").otherwise(F.coalesce("kind", F.lit("failed")))
+    status = feed.answer_status(F.col("body"))
     response_id = F.xxhash64("feed_id", "ds", "fetched_at")
     return materialize(answers.select(response_id.alias("response_id"), *_ANSWER_COLUMNS, status.alias("status")))

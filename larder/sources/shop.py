@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.catalog import base_tables
 from larder.sources.database import Database
-from larder.sources.parquet import read_table, table_path
+from larder.sources.named_tables import SHOP_PREFIX, export_path, read_table
 from larder.sources.slicing import plan_slices
 from larder.storage import files
 
@@ -39,11 +39,11 @@ class ExportSource:
         """The catalog's base tables that have an export."""
         catalog = read_table(self.spark, self.folder, "source_catalog")
         names = sorted({row.table_name for row in base_tables(catalog).collect()})
-        return [name for name in names if files.exists(self.spark, table_path(self.folder, f"shop_{name}"))]
+        return [name for name in names if files.exists(self.spark, export_path(self.folder, SHOP_PREFIX + name))]
 
     def read(self, table: str) -> DataFrame:
         """The table's export."""
-        return read_table(self.spark, self.folder, f"shop_{table}")
+        return read_table(self.spark, self.folder, SHOP_PREFIX + table)
 
 
 @dataclass(frozen=True)

@@ -40,6 +40,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -6,8 +6,8 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from larder.functions.day_folders import day_folder
-from larder.storage.files import folder_name
+from larder.functions.day_folders import day_folder, folder_day
+from larder.storage import files
 from larder.storage.load_log import LoadLog
 from larder.storage.scratch import new_folder
 from larder.storage.snapshots import Snapshot
@@ -26,6 +26,10 @@ class Lake:
         """An empty lake in the shared scratch folder, for a run that should leave nothing behind."""
         return cls(spark, new_folder(spark, "lake"))
 
+    def exists(self) -> bool:
+        """Whether any load has run into this folder."""
+        return files.exists(self.spark, self.log.path)
+
     @property
     def log(self) -> LoadLog:
         """The record of all loads into this lake."""
@@ -33,19 +37,33 @@ class Lake:
 
     def path(self, zone: str, name: str) -> str:
         """The folder of a named data set."""
-        return f"{self.root}/{zone}/{folder_name(name)}"
+        return f"{self.root}/{zone}/{files.folder_name(name)}"
 
     def table(self, zone: str, name: str) -> Table:
         """A table that is replaced whole."""
         return Table(self.spark, self.path(zone, name))
 
-    def daily_table(self, zone: str, name: str) -> DailyTable:
-        """A table that is replaced day by day."""
-        return DailyTable(self.spark, self.path(zone, name))
+    def daily_table(self, zone: str, name: str, day: str = "ds") -> DailyTable:
+        """A table that is replaced day by day, by its date column `day`."""
+        return DailyTable(self.spark, self.path(zone, name), day)
+
+    @property
+    def bronze_root(self) -> str:
+        """The folder of the shop's snapshots, which lie below it as `TABLE/Y/Y_M/Y_M_D`."""
+        return f"{self.root}/bronze/shop"
 
     def bronze(self, table: str, day: date) -> Snapshot:
         """A shop table's snapshot of one day."""
-        return Snapshot(self.spark, f"{self.path('bronze/shop', table)}/{day_folder(day)}")
+        return Snapshot(self.spark, f"{self.bronze_root}/{files.folder_name(table)}/{day_folder(day)}")
+
+    def bronze_days(self, table: str) -> list[date]:
+        """The days, in order, on which a snapshot of a shop table was completed. There must be one."""
+        folders = files.matching(self.spark, f"{self.bronze_root}/{files.folder_name(table)}/*/*/*")
+        days = sorted({day for folder in folders if (day := folder_day(folder))})
+        landed = [day for day in days if self.bronze(table, day).is_complete()]
+        if not landed:
+            raise FileNotFoundError(f"no snapshot of {table!r} has been completed in {self.root}")
+        return landed
 
     def silver(self, table: str) -> Table:
         """A shop table's latest refined rows."""
@@ -53,4 +71,24 @@ class Lake:
 
     def rejects(self, target: str, day: date) -> Table:
         """The rows that a warehouse table refused on one load day."""
-        return self.table(f"quarantine/warehouse/{folder_name(target)}", day.isoformat())
+        return self.table(f"quarantine/warehouse/{files.folder_name(target)}", day.isoformat())
+
+    @property
+    def feed_documents(self) -> DailyTable:
+        """Bronze: the latest answer with data for each feed and day."""
+        return self.daily_table("bronze/oos", "documents")
+
+    @property
+    def feed_errors(self) -> DailyTable:
+        """Bronze: the latest answer without data for each feed and day."""
+        return self.daily_table("bronze/oos", "errors")
+
+    @property
+    def feed_history(self) -> DailyTable:
+        """Silver: each load day's distinct stock-outs."""
+        return self.daily_table("silver", "oos")
+
+    @property
+    def feed_quarantine(self) -> DailyTable:
+        """The elements of the feed's documents that break its schema."""
+        return self.daily_table("quarantine", "oos_elements")

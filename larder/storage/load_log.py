@@ -15,6 +15,8 @@ from larder.storage.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
+BRONZE, SILVER, WAREHOUSE = LAYERS = ("bronze", "silver", "warehouse")
+
 LOG_SCHEMA = (
     "job string, ds date, attempt int, table_name string, layer string, target string, status string, "
     "row_count bigint, rejected_rows bigint, error string, ended_at timestamp"
@@ -41,6 +43,13 @@ class LoadLog:
         """Start the next attempt at a job's load day."""
         return Attempt(self.spark, f"{self.path}/{files.folder_name(job)}/{day.isoformat()}", job, day)
 
+    def single_step(self, job: str, day: date, table: str, layer: str, action: Callable[[], Written]) -> Written:
+        """Run and record a load that has just one step."""
+        attempt = self.begin(job, day)
+        written = attempt.step(table, layer, action)
+        attempt.finish()
+        return written
+
     def read(self) -> DataFrame:
         """Every recorded step: 'done' or 'failed', and a 'finished' row that closes a whole load."""
         if not files.exists(self.spark, self.path):

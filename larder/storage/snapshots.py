@@ -69,22 +69,30 @@ class Snapshot:
         self._describe(schema, SnapshotFormat.PARQUET)
         return self.read().count()
 
+    def is_complete(self) -> bool:
+        """Whether a write into the folder has finished, be it this library's or another job's CSV."""
+        if files.exists(self.spark, self._description):
+            return True
+        holds_csv = any(".csv" in name for name in files.names_in(self.spark, self.path))
+        return holds_csv and files.exists(self.spark, f"{self.path}/_SUCCESS")
+
     def read(self) -> DataFrame:
         """The snapshot's rows, with the source's types.
 
-        A finished folder of headered CSV that some other job landed has no stored types; they are
-        inferred from its values.
+        Headered CSV that some other job landed has no stored types; they are inferred from its values.
         """
-        reader = self.spark.read
-        if files.exists(self.spark, self._description):
-            description = json.loads(files.read_text(self.spark, self._description))
-            if description["format"] == SnapshotFormat.CSV:
-                reader = reader.options(**_CSV_DIALECT, **_CSV_TIME_FORMATS)
-            return reader.load(self.path, description["format"], StructType.fromJson(description["schema"]))
-        holds_csv = any(".csv" in name for name in files.names_in(self.spark, self.path))
-        if holds_csv and files.exists(self.spark, f"{self.path}/_SUCCESS"):
-            return reader.options(**_CSV_DIALECT, inferSchema=True).csv(self.path)
-        raise FileNotFoundError(f"no snapshot has been completed at {self.path}")
+        if not self.is_complete():
+            raise FileNotFoundError(f"no snapshot has been completed at {self.path}")
+        if not files.exists(self.spark, self._description):
+            return self.read_inferred()
+        description = json.loads(files.read_text(self.spark, self._description))
+        options = {**_CSV_DIALECT, **_CSV_TIME_FORMATS} if description["format"] == SnapshotFormat.CSV else {}
+        schema = StructType.fromJson(description["schema"])
+        return self.spark.read.options(**options).load(self.path, description["format"], schema)
+
+    def read_inferred(self) -> DataFrame:
+        """A CSV snapshot's rows, with the types that Spark guesses in an extra pass over all values."""
+        return self.spark.read.options(**_CSV_DIALECT, inferSchema=True).csv(self.path)
 
     @property
     def _description(self) -> str:

@@ -101,8 +101,11 @@ class Table:
         return live
 
 
+@dataclass(frozen=True)
 class DailyTable(Table):
-    """A table with one folder for each value of its date column `ds`."""
+    """A table with one folder for each value of its date column `day`."""
+
+    day: str = "ds"
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days. Other days' folders are not even listed."""
@@ -124,22 +127,22 @@ class DailyTable(Table):
             return self.replace(rows)
         written = Observation()
         (
-            cluster_for_write(rows.to(live.schema), "ds")
-            .observe(written, F.count("*").alias("rows"), F.collect_set("ds").alias("days"))
+            cluster_for_write(rows.to(live.schema), self.day)
+            .observe(written, F.count("*").alias("rows"), F.collect_set(self.day).alias("days"))
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self._folder(live.number), mode="overwrite", partitionBy="ds")
+            .parquet(self._folder(live.number), mode="overwrite", partitionBy=self.day)
         )
         for folder in self._stored_folders(live, set(days) - set(written.get["days"])):
-            no_rows(self.spark, live.schema).drop("ds").write.parquet(folder, mode="overwrite")
+            no_rows(self.spark, live.schema).drop(self.day).write.parquet(folder, mode="overwrite")
         return written.get["rows"]
 
     def _write(self, rows: DataFrame, folder: str, mode: str = "overwrite") -> int:
         def write(observed: DataFrame) -> None:
             writer = observed.write.option("partitionOverwriteMode", "static")
-            writer.parquet(folder, mode=mode, partitionBy="ds")
+            writer.parquet(folder, mode=mode, partitionBy=self.day)
 
-        return write_counted(cluster_for_write(rows, "ds"), write)
+        return write_counted(cluster_for_write(rows, self.day), write)
 
     def _stored_folders(self, live: _Version, days: Iterable[date]) -> list[str]:
-        folders = (f"{self._folder(live.number)}/ds={day.isoformat()}" for day in sorted(set(days)))
+        folders = (f"{self._folder(live.number)}/{self.day}={day.isoformat()}" for day in sorted(set(days)))
         return [folder for folder in folders if files.exists(self.spark, folder)]

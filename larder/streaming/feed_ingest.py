@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.session import in_parallel
 from larder.sources import feed
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
 from larder.storage.batch_table import BatchTable
 from larder.storage.lake import Lake
 from larder.storage.scratch import cached
@@ -20,6 +20,7 @@ class FeedIngest(StreamJob):
     """
 
     name = "feed_ingest"
+    inputs = [feed.RESPONSE_COLUMNS]
 
     def __init__(self, lake: Lake):
         super().__init__(lake)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: saved progress, and the replay of stored tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import ClassVar
 
@@ -18,10 +18,12 @@ from larder.storage.scratch import cached, new_folder
 class StreamJob(ABC):
     """A streaming query whose progress and tables lie in a lake.
 
-    No job sets a watermark: a row counts however late it arrives.
+    `inputs` declares the columns of each of its streams. No job sets a watermark: a row counts however late
+    it arrives.
     """
 
     name: ClassVar[str]
+    inputs: ClassVar[Sequence[str]]
     settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, lake: Lake):
@@ -39,6 +41,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def watch(self, *folders: str) -> list[DataFrame]:
+        """The job's streams, each read from the files that arrive in one folder."""
+        return self._parquet_streams(folders)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. With an interval `every`, keep running; else stop when caught up."""
 
@@ -66,10 +72,7 @@ class StreamJob(ABC):
         staged = [f"{new_folder(spark, 'deliveries')}/rows" for _ in tables]
         inboxes = [new_folder(spark, "inbox") for _ in tables]
         in_parallel(spark, [partial(_deal, *pair, deliveries) for pair in zip(tables, staged, strict=True)])
-        streams = [
-            spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-            for table, inbox in zip(tables, inboxes, strict=True)
-        ]
+        streams = self._parquet_streams(inboxes)
         for number in range(deliveries):
             for folder, inbox in zip(staged, inboxes, strict=True):
                 if files.exists(spark, f"{folder}/delivery={number}"):
@@ -81,6 +84,14 @@ class StreamJob(ABC):
         """The folder of one of the job's tables."""
         return self.lake.path(f"streams/{self.name}", table)
 
+    def _parquet_streams(self, folders: Sequence[str]) -> list[DataFrame]:
+        if len(folders) != len(self.inputs):
+            raise ValueError(f"{self.name} reads {len(self.inputs)} folders, not {len(folders)}")
+        return [
+            self.lake.spark.readStream.schema(columns).parquet(folder, recursiveFileLookup=True)
+            for columns, folder in zip(self.inputs, folders, strict=True)
+        ]
+
 
 def _deal(rows: DataFrame, folder: str, deliveries: int) -> None:
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)

@@ -7,7 +7,8 @@ from larder.model.shop import csv_schema, order_lines
 from larder.plans.csv_refresh import count_by_day
 from larder.session import in_parallel
 from larder.sources.csv_files import bad_records, data_files, good_records, read_records
-from larder.sources.parquet import read_table
+from larder.sources.named_tables import read_table
+from larder.sources.raw_files import read_raw_files
 from larder.storage.batch_table import BatchTable
 from larder.storage.lake import Lake
 from larder.storage.scratch import cached
@@ -20,6 +21,7 @@ class OrderFilesIngest(StreamJob):
     """Reads a stream of (file_path, file_text), appends kept rows to silver by day and quarantines bad ones."""
 
     name = "order_files"
+    inputs = ["file_path string, file_text string"]
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -30,6 +32,10 @@ class OrderFilesIngest(StreamJob):
         self.quarantine = BatchTable(lake.spark, self.path("quarantine"), faults, "ds", by_month=True)
         self.counts = BatchTable(lake.spark, self.path("counts"), counts, "ds", by_month=True)
 
+    def watch(self, root: str) -> list[DataFrame]:
+        """The raw CSV files that land below a bronze folder."""
+        return [read_raw_files(self.lake.spark, root, "*.csv", streaming=True)]
+
     def transform(self, files: DataFrame) -> DataFrame:
         """The files that belong to a snapshot of the orders."""
         return data_files(files, "orders").select("ds", "file_path", "file_text")

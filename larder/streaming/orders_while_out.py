@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.model.shop import csv_schema, order_lines, out_of_stock_reports
+from larder.model.shop import ORDER_COLUMNS, order_lines, out_of_stock_reports
 from larder.operators.days import distinct_days
 from larder.operators.joins import lookup
 from larder.session import in_parallel
-from larder.sources.parquet import read_table
+from larder.sources.feed import HISTORY_COLUMNS
+from larder.sources.named_tables import read_table
 from larder.storage.batch_table import BatchTable
 from larder.storage.lake import Lake
 from larder.streaming.job import StreamJob
@@ -24,10 +25,11 @@ class OrdersWhileOut(StreamJob):
     """
 
     name = "orders_while_out"
+    inputs = [ORDER_COLUMNS, HISTORY_COLUMNS]
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        line, report = csv_schema("orders").toDDL(), "product_id bigint, order_date date"
+        line, report = ORDER_COLUMNS, "product_id bigint, order_date date"
         self.lines = BatchTable(lake.spark, self.path("lines"), line, "order_date", by_month=True)
         self.reports = BatchTable(lake.spark, self.path("reports"), report, "order_date", by_month=True)
         self.matches = BatchTable(lake.spark, self.path("matches"), line, "order_date", by_month=True)

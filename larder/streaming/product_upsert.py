@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.model.shop import PRODUCT_ATTRIBUTES, move_departments
-from larder.sources.parquet import read_table
+from larder.model.shop import PRODUCT_ATTRIBUTES, PRODUCT_COLUMNS, move_departments
+from larder.sources.named_tables import read_table
 from larder.storage.lake import Lake
 from larder.storage.tables import Table
 from larder.streaming.job import StreamJob
 
-_COLUMNS = "product_id bigint, product_name string, aisle_id bigint, department_id bigint, first_ds date, last_ds date"
+_COLUMNS = f"{PRODUCT_COLUMNS}, first_ds date, last_ds date"
 
 
 class ProductUpsert(StreamJob):
     """Keeps each product's attributes of its latest `ds`, with the first and last day it was seen."""
 
     name = "product_upsert"
+    inputs = [f"{PRODUCT_COLUMNS}, ds date"]
 
     def __init__(self, lake: Lake):
         super().__init__(lake)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from larder.model.shop import out_of_stock_reports
 from larder.operators.day_masks import month_masks, trailing_patterns
-from larder.sources.parquet import read_table
+from larder.sources.feed import HISTORY_COLUMNS
+from larder.sources.named_tables import read_table
 from larder.storage.batch_table import BatchTable
 from larder.storage.lake import Lake
 from larder.streaming.job import StreamJob
@@ -17,6 +18,7 @@ class StockAlerts(StreamJob):
     """Raises one alert for each day that ends a full week out of stock, in the batch that completes it."""
 
     name = "stock_alerts"
+    inputs = [HISTORY_COLUMNS]
 
     # The state grows with the assortment, so it is kept off the executors' heaps.
     settings = {

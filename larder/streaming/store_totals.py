@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.model.shop import order_lines
-from larder.sources.parquet import read_table
+from larder.model.shop import ORDER_COLUMNS, order_lines
+from larder.sources.named_tables import read_table
 from larder.storage.lake import Lake
 from larder.storage.tables import Table
 from larder.streaming.job import StreamJob
@@ -16,6 +16,7 @@ class StoreTotals(StreamJob):
     """Counts each line for its own order date. State and table hold one row for each store and day."""
 
     name = "store_totals"
+    inputs = [ORDER_COLUMNS]
 
     def __init__(self, lake: Lake):
         super().__init__(lake)

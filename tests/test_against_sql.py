@@ -11,13 +11,14 @@ from larder.plans import (
     client_dimension,
     csv_refresh,
     database_publish,
+    fact_replay,
     feed_load,
     feed_upkeep,
     product_dimension,
     shop_load,
 )
 from larder.plans import sql as plans_sql
-from larder.quality import bronze, declarations, feed, orders, orphans, profile, skew
+from larder.quality import bronze, declarations, feed, orders, orphans, profile, skew, volumes
 from larder.quality import sql as quality_sql
 from larder.reports import clients, products, sales, stock, wide_lines
 from larder.reports import sql as reports_sql
@@ -93,6 +94,10 @@ EXACT_JOBS = {
     baskets.copurchase_groups: mining_sql.LINKED_GROUPS_SQL,
     baskets.copurchase_rank: mining_sql.CENTRALITY_SQL,
     baskets.frequent_baskets: mining_sql.FREQUENT_SETS_SQL,
+    fact_replay.fact_orders_changed_days: plans_sql.REWRITTEN_ORDER_DATES_SQL,
+    volumes.daily_volume_check: quality_sql.DAILY_VOLUMES_SQL,
+    feed.oos_feed_gaps: quality_sql.FEED_GAPS_SQL,
+    feed.oos_feed_health: quality_sql.FEED_HEALTH_SQL,
 }
 
 
