@@ -43,6 +43,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     sub.add_argument("--bronze-format", type=SnapshotFormat, choices=SnapshotFormat, default=SnapshotFormat.PARQUET)
     sub.add_argument("--null-policy", type=NullPolicy, choices=NullPolicy, default=NullPolicy.REQUIRED)
+    sub.add_argument("--afresh", action="store_true", help="redo the steps that a stopped load completed")
     add(commands.load_feed, "--day")
     add(commands.load_calendar, "--day")
     add(commands.declare_warehouse)

@@ -42,7 +42,7 @@ def load_shop(settings: Settings, options: Namespace) -> DataFrame:
     source = settings.source() if BRONZE in options.layers or options.tables is None else None
     warehouse = settings.warehouse()
     load = ShopLoad(source, settings.lake, options.day, warehouse, options.bronze_format, options.null_policy)
-    load.run(options.tables, options.layers)
+    load.run(options.tables, options.layers, resume=not options.afresh)
     return load.audit()
 
 

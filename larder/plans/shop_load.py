@@ -42,15 +42,17 @@ class ShopLoad:
         self.bronze_format = bronze_format
         self.null_policy = null_policy
 
-    def run(self, tables: Sequence[str] | None = None, layers: Sequence[str] = LAYERS) -> None:
+    def run(self, tables: Sequence[str] | None = None, layers: Sequence[str] = LAYERS, resume: bool = True) -> None:
         """Load the tables, by default all that the source lists.
 
         Within a layer the tables load side by side, and all finish it before the next layer starts,
         so nothing is published unless all of silver is complete. A failed step fails the run.
+        Steps that a stopped run of this day completed are not redone, unless `resume` is off, as it
+        must be after the source itself was repaired.
         """
         names = self.source.table_names() if tables is None else sorted(set(tables))
         specs = [spec_for(name, self.null_policy) for name in names]
-        attempt = self.lake.log.begin(JOB, self.day)
+        attempt = self.lake.log.begin(JOB, self.day, resume)
         remaining = {spec.name: self._remaining_layers(attempt, spec, layers) for spec in specs}
         for layer, action in {BRONZE: self.land, SILVER: self.refine, WAREHOUSE: self.publish}.items():
             due = [spec for spec in specs if layer in remaining[spec.name]]

@@ -39,9 +39,12 @@ class LoadLog:
     spark: SparkSession
     path: str
 
-    def begin(self, job: str, day: date) -> "Attempt":
-        """Start the next attempt at a job's load day."""
-        return Attempt(self.spark, f"{self.path}/{files.folder_name(job)}/{day.isoformat()}", job, day)
+    def begin(self, job: str, day: date, resume: bool = True) -> "Attempt":
+        """Start the next attempt at a job's load day. Without `resume`, a stopped one is closed first."""
+        folder = f"{self.path}/{files.folder_name(job)}/{day.isoformat()}"
+        if not resume:
+            Attempt(self.spark, folder, job, day).finish()
+        return Attempt(self.spark, folder, job, day)
 
     def single_step(self, job: str, day: date, table: str, layer: str, action: Callable[[], Written]) -> Written:
         """Run and record a load that has just one step."""

@@ -1,6 +1,8 @@
 """Comparing Spark results with plain Python rows and with DuckDB."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,13 @@ def bag(rows) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def connect(folder: str, **frames: DataFrame):
     """DuckDB with a view of each table in a folder, and of each named Spark result."""
     database = duckdb.connect()

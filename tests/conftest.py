@@ -6,6 +6,7 @@ import pytest
 
 from larder.session import build_session
 from larder.storage.lake import Lake
+from tests.odd_tables import odd_shop, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second try, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -33,8 +35,15 @@ def sample_tables():
 
 
 @pytest.fixture(scope="session")
-def any_tables(sample_tables):
-    return sample_tables
+def odd_tables(tmp_path_factory):
+    """A folder of small tables full of nulls, repeats and extremes."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_shop())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

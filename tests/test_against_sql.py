@@ -102,5 +102,14 @@ EXACT_JOBS = {
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, any_tables, job):
-    assert_matches_sql(job(spark, any_tables), EXACT_JOBS[job], any_tables)
+@pytest.mark.parametrize(
+    "tables",
+    [
+        "odd_tables",
+        pytest.param("sample_tables", marks=pytest.mark.thorough),
+        pytest.param("empty_tables", marks=pytest.mark.thorough),
+    ],
+)
+def test_job_matches_its_sql(spark, request, tables, job):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, folder), EXACT_JOBS[job], folder)
