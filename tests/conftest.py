@@ -1,10 +1,11 @@
 """The Spark session, lakes and folders of tables that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from larder.session import build_session
+from larder.session import build_session, default_settings
 from larder.storage.lake import Lake
 from tests.odd_tables import odd_shop, write_tables
 
@@ -47,8 +48,13 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def without_broadcasts(spark):
+def session_settings(spark):
+    """Apply settings that the session leaves at their defaults, for the length of a test."""
+    with ExitStack() as applied:
+        yield lambda settings: applied.enter_context(default_settings(spark, settings))
+
+
+@pytest.fixture
+def without_broadcasts(session_settings):
     """Make every table count as too large to broadcast, as the growing ones are on a cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
