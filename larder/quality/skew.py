@@ -9,9 +9,18 @@ from larder.sources.named_tables import read_lines, read_table
 
 # A frequent-items sketch with this many counters misses at most 0.05% of the rows of any one value.
 _TRACKED_VALUES = 6000
+
+# A quantile sketch of this size misplaces a value by about 0.1% of the rows at most.
+_QUANTILE_SKETCH_SIZE = 4000
+
 _SKETCH_MERGERS = 256
 
 
+def _with_merger(rows: DataFrame) -> DataFrame:
+    """Sketches are first merged by `merger`, so that no one task has to take those of all the others."""
+    return rows.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+
+
 def key_size_classes(keys: DataFrame) -> DataFrame:
     """For each integer column, its values grouped by their number of rows, in powers of two."""
     sizes = keys.unpivot([], None, "key_name", "value").groupBy("key_name", "value").count()
@@ -28,12 +37,10 @@ def key_size_classes(keys: DataFrame) -> DataFrame:
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """Every value that holds `share` of a column's filled rows, and perhaps some with three quarters of it.
 
-    One pass fills a sketch of fixed size in each task. Only sketches are shuffled, and they are merged
-    in two steps so that no task has to take them all.
+    One pass fills a sketch of fixed size in each task, and only sketches are shuffled.
     """
     values = rows.unpivot([], list(columns), "column_name", "value").dropna()
-    merger = F.spark_partition_id() % _SKETCH_MERGERS
-    sketches = values.withColumn("merger", merger).groupBy("column_name", "merger").agg(
+    sketches = _with_merger(values).groupBy("column_name", "merger").agg(
         F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"),
         F.count("*").alias("filled"),
     )
@@ -51,10 +58,13 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
 def even_ranges(rows: DataFrame, key: str, slices: int = 16) -> DataFrame:
     """Consecutive ranges of an integer key with about equally many rows, cut at estimated quantiles."""
     ids = rows.select(key).dropna()
-    quantiles = [number / slices for number in range(1, slices + 1)]
-    (cuts,) = ids.agg(F.percentile_approx(key, quantiles, accuracy=2000)).first()
+    sketch = F.kll_sketch_agg_bigint(key, _QUANTILE_SKETCH_SIZE).alias("sketch")
+    sketches = _with_merger(ids).groupBy("merger").agg(sketch)
+    quantiles = F.lit([number / slices for number in range(1, slices + 1)])
+    upper_ends = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE), quantiles)
+    (cuts,) = sketches.agg(F.when(F.count("*") > 0, upper_ends)).first()
     slice_no = sum(((F.col(key) > cut).cast("int") for cut in (cuts or [])[:-1]), start=F.lit(1))
-    every_slice = rows.sparkSession.range(1, slices + 1, numPartitions=1).select(F.col("id").cast("int").alias("slice_no"))
+    every_slice = rows.sparkSession.range(1, slices + 1, numPartitions=1).selectExpr("int(id) AS slice_no")
     return (
         ids.withColumn("slice_no", slice_no)
         .unionByName(every_slice, allowMissingColumns=True)

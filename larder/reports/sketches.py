@@ -26,9 +26,12 @@ def estimate_buyers(summaries: DataFrame) -> DataFrame:
     periods = summaries.withColumn(month, month_of(day)).groupingSets(
         [[store, month, day], [store, month], [store]], store, month, day
     )
+    # A sketch's estimate depends on the order in which its values came, until it is merged with another full
+    # sketch. Merged with itself, it is estimated from its registers alone.
+    clients = F.hll_union_agg("clients")
     estimates = periods.agg(
         F.sum("line_count").alias("line_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("client_estimate"),
+        F.hll_sketch_estimate(F.hll_union(clients, clients)).alias("client_estimate"),
     )
     grain = F.when(F.col(day).isNotNull(), "day").when(F.col(month).isNotNull(), "month").otherwise("all")
     return estimates.select(

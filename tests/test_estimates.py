@@ -46,6 +46,16 @@ def test_repeating_lines_does_not_change_the_estimates(spark, sample_tables):
     assert bag(once.drop("line_count")) == bag(twice.drop("line_count"))
 
 
+def test_estimates_of_many_buyers_do_not_depend_on_the_order_of_lines(spark):
+    lines = spark.range(60_000, numPartitions=1).selectExpr(
+        "id % 2 AS store_id", "date_add(DATE'2021-03-01', int(id % 2 * id % 181)) AS order_date", "id AS client_id"
+    )
+    shuffled = lines.union(lines).repartition(5)
+    once, twice = (estimate_buyers(summarize_store_days(rows)) for rows in (lines, shuffled))
+    assert bag(once.drop("line_count")) == bag(twice.drop("line_count"))
+    assert all(abs(row.client_estimate / row.line_count - 1) < 0.05 for row in once.collect())
+
+
 def test_order_size_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
     orders = f"SELECT date_trunc('month', min(order_date))::DATE AS month, sum(quantity) AS size FROM {LINES} GROUP BY order_id"
     sizes = dict(connect(folder).sql(f"SELECT month, list(size) FROM ({orders}) GROUP BY month").fetchall())
