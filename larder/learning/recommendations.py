@@ -1,8 +1,9 @@
 """Product recommendations. Groceries are mostly bought again, so a client's own past leads."""
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.learning.demand import FIRST_HELD_OUT_WEEK
@@ -16,6 +17,9 @@ HALF_LIFE_DAYS = 180
 # Everyone is credited with this many lines, spread over the products as all clients' lines are.
 PRIOR_LINES = 100
 
+# Weights are whole numbers, which sum to the same in whatever order tasks finish and so keep ties stable.
+_LINE_WEIGHT = 100_000
+
 
 def recommend(lines: DataFrame, cut_off: date, count: int = 10) -> DataFrame:
     """The `count` best products for each client with lines before `cut_off`, and whether they were `bought_later`.
@@ -24,8 +28,8 @@ def recommend(lines: DataFrame, cut_off: date, count: int = 10) -> DataFrame:
     products a client never bought, only the `count` most popular can reach the top, so no others are scored.
     """
     is_earlier = F.col("order_date") < cut_off
-    # Decimal weights sum to the same in whatever order tasks finish, which keeps ties stable.
-    weight = F.pow(F.lit(0.5), F.datediff(F.lit(cut_off), "order_date") / HALF_LIFE_DAYS).cast("decimal(7,6)")
+    half_lives = F.datediff(F.lit(cut_off), "order_date") / HALF_LIFE_DAYS
+    weight = (F.pow(F.lit(0.5), half_lives) * _LINE_WEIGHT).cast("bigint")
     purchases = materialize(
         lines.groupBy("client_id", "product_id").agg(
             F.sum(F.when(is_earlier, weight)).alias("own"), F.bool_or(~is_earlier).alias("bought_later")
@@ -33,21 +37,23 @@ def recommend(lines: DataFrame, cut_off: date, count: int = 10) -> DataFrame:
     )
     past = purchases.where(F.col("own").isNotNull())
     popularity = materialize(past.groupBy("product_id").agg(F.sum("own").alias("popularity")))
-    best_sellers = [row.product_id for row in popularity.orderBy(F.desc("popularity"), "product_id").take(count)]
+    best_sellers = dict(popularity.orderBy(F.desc("popularity"), "product_id").take(count))
+    is_best_seller = F.col("product_id").isin(list(best_sellers))
 
-    clients = past.select("client_id").distinct()
-    offers = clients.select("*", F.explode(F.lit(best_sellers).cast("array<bigint>")).alias("product_id"))
-    bought = purchases.where(F.col("product_id").isin(best_sellers))
-    candidates = offers.join(bought, offers.columns, "left").unionByName(
-        past.where(~F.col("product_id").isin(best_sellers))
+    on_offer = F.map_from_arrays(_integers(best_sellers.keys()), _integers(best_sellers.values()))
+    offers = past.select("client_id").distinct().select("*", F.explode(on_offer).alias("product_id", "popularity"))
+    candidates = offers.join(purchases.where(is_best_seller), ["client_id", "product_id"], "left").unionByName(
+        lookup(past.where(~is_best_seller), popularity, ["product_id"], "inner")
     )
 
-    share = F.try_divide(F.col("popularity").cast("double"), popularity.agg(F.sum("popularity")).scalar())
-    scored = lookup(candidates, popularity, ["product_id"], "inner").withColumn(
-        "score", F.zeroifnull("own") + PRIOR_LINES * F.zeroifnull(share)
-    )
+    share = F.try_divide("popularity", popularity.agg(F.sum("popularity")).scalar())
+    scored = candidates.withColumn("score", F.zeroifnull("own") + PRIOR_LINES * _LINE_WEIGHT * F.zeroifnull(share))
     best = top_per_group(scored, ["client_id"], [F.desc("score"), "product_id"], count, "product_rank")
-    return best.select("client_id", "product_rank", "product_id", F.col("bought_later").eqNullSafe(True).alias("bought_later"))
+    return best.select("client_id", "product_rank", "product_id", "bought_later").fillna({"bought_later": False})
+
+
+def _integers(values: Iterable[int]) -> Column:
+    return F.lit(list(values)).cast("array<bigint>")
 
 
 def product_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:

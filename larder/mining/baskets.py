@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.graphs import connected_components, page_rank
 from larder.operators.itemsets import Baskets, frequent_sets
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup_both
 from larder.session import in_parallel
 from larder.sources.named_tables import read_lines
 from larder.storage.scratch import materialize
@@ -37,9 +37,7 @@ def _pairs_and_products(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
             lambda: materialize(baskets.item_counts()),
         ],
     )
-    for side in ("a", "b"):
-        pairs = lookup(pairs, products.toDF(side, f"baskets_{side}"), [side], "inner")
-    return pairs, products
+    return lookup_both(pairs, products, "item", "inner"), products
 
 
 def pair_rules(lines: DataFrame) -> DataFrame:

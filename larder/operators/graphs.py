@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, lookup_both
 from larder.operators.sizing import fits_broadcast
 from larder.storage.scratch import cached, materialize, materialize_counted
 
@@ -52,9 +52,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end], "inner")
-    between = edges.where(F.col("leader_a") != F.col("leader_b"))
+    between = lookup_both(edges, leaders, "node", "inner").where(F.col("leader_a") != F.col("leader_b"))
     ends = ("leader_a", "leader_b")
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 

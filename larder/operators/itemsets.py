@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, lookup_both
 from larder.operators.ordering import top_per_group
 from larder.operators.sizing import spread
 from larder.session import shuffle_partitions
@@ -69,9 +69,11 @@ class Baskets:
         held_back = min(least - 1, _MOST_HELD_BACK)
         largest_first = [F.desc("size"), "basket"]
         held = materialize(top_per_group(self.large, [*self.scope, "item"], largest_first, held_back, "rank"))
-        active = materialize(self.large.join(held, [*self.scope, "basket", "item"], "left_anti"))
-        candidates = self._counted(pairs.unionByName(self._tiled_pairs(active)), least - held_back)
-        return self._add_held_back(materialize(candidates), held, least)
+        active, any_active = materialize_counted(self.large.join(held, [*self.scope, "basket", "item"], "left_anti"))
+        if any_active:
+            pairs = pairs.unionByName(self._tiled_pairs(active))
+        (most_missed,) = held.agg(F.zeroifnull(F.max("rank"))).first()
+        return self._add_held_back(materialize(self._counted(pairs, least - most_missed)), held, least)
 
     def narrowed(self, pairs: DataFrame) -> Self:
         """The baskets in which sets one item longer can be counted as pairs.
@@ -88,7 +90,8 @@ class Baskets:
         )
         if self.large is None:
             return Baskets(materialize(small), None, self.scope, self.limit)
-        rest = self.pack(self._large_holding(pairs).select(longer_prefix, "basket", F.col("b").alias("item")), self.limit)
+        holding = self._large_holding(pairs).select(longer_prefix, "basket", F.col("b").alias("item"))
+        rest = self.pack(materialize(holding), self.limit)
         return Baskets(materialize(small).unionByName(rest.small), rest.large, self.scope, self.limit)
 
     @property
@@ -119,10 +122,8 @@ class Baskets:
 
     def _add_held_back(self, candidates: DataFrame, held: DataFrame, least: int) -> DataFrame:
         """Complete the candidates' counts with the baskets that either of their items sat out."""
-        sat_out = materialize(held.groupBy(*self.scope, "item").agg(F.collect_list("basket").alias("baskets")))
-        for side in ("a", "b"):
-            renamed = sat_out.withColumnsRenamed({"item": side, "baskets": f"without_{side}"})
-            candidates = lookup(candidates, renamed, [*self.scope, side])
+        sat_out = materialize(held.groupBy(*self.scope, "item").agg(F.collect_list("basket").alias("without")))
+        candidates = lookup_both(candidates, sat_out, "item", "left", self.scope)
 
         def questions(side: str, other: str) -> Column:
             """The baskets known to hold one item, of which it is open whether they hold the other."""
@@ -146,9 +147,7 @@ class Baskets:
     def _large_holding(self, pairs: DataFrame) -> DataFrame:
         """Each pair with every large basket that holds it, looked for among its rarer item's baskets."""
         counts = materialize(self.large.groupBy(*self.scope, "item").count())
-        for side in ("a", "b"):
-            renamed = counts.withColumnsRenamed({"item": side, "count": f"count_{side}"})
-            pairs = lookup(pairs, renamed, [*self.scope, side], "inner")
+        pairs = lookup_both(pairs, counts, "item", "inner", self.scope)
         a_is_rarer = F.col("count_a") <= F.col("count_b")
         return (
             pairs.withColumn("item", F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")))

@@ -5,36 +5,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.sizing import fits_broadcast
+from larder.operators.sizing import fits_broadcast, fits_hash_join
 from larder.session import shuffle_partitions
 
 _MOST_HOT_KEYS = 1000
 _MOST_SALTS = 4096
+_SALTS_PER_TASK = 4
 _SAMPLE_SHARE = 0.01
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join facts, whose keys may be very uneven, to a dimension that has few rows for each key.
 
-    A dimension within the session's broadcast limit is broadcast. Beyond it both sides are shuffled,
-    and the facts' busiest keys are salted: their facts are dealt out over many tasks, each of which
-    gets a copy of their dimension rows. Finding those keys reads the facts' key columns once more,
-    so facts that are costly to compute should be materialized first.
+    A dimension within the session's broadcast limit is broadcast. Beyond it both sides are shuffled, and the
+    facts' hot keys are salted: their facts are dealt out over many tasks, each of which gets a copy of their
+    dimension rows. Finding those keys takes a pass over the facts' key columns. Where the facts are costly to
+    compute, `skewed_like` names cheaper rows with the same hot keys, such as the facts before an earlier lookup.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    on = list(on)
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(on), how)
-    tasks = shuffle_partitions(facts.sparkSession)
-    salts = F.when(_is_hot(facts, on, min(4 * tasks, _MOST_HOT_KEYS)), min(4 * tasks, _MOST_SALTS)).otherwise(1)
+        return facts.join(F.broadcast(dimension), on, how)
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        # Hashing the dimension spares sorting the facts, but a hash table cannot spill.
+        return left.join(right.hint("shuffle_hash") if fits_hash_join(dimension) else right, keys, how)
+
+    parts = min(_SALTS_PER_TASK * shuffle_partitions(facts.sparkSession), _MOST_SALTS)
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    hot_keys = _hot_keys(facts if skewed_like is None else skewed_like, key, parts)
+    if not hot_keys:
+        return join(facts, dimension, on)
+    salts = F.when(key.isin(hot_keys), parts).otherwise(1)
     # The input partition is the salt: it parts identical rows, and is the same when a task is retried.
     salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied_dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_facts.join(copied_dimension, [*on, "_salt"], how).drop("_salt")
+    return join(salted_facts, copied_dimension, [*on, "_salt"]).drop("_salt")
 
 
-def _is_hot(facts: DataFrame, on: Sequence[str], count: int) -> Column:
-    """Whether a key is among the `count` busiest of a sample. The choice affects speed, never results."""
-    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-    sizes = facts.sample(_SAMPLE_SHARE, seed=0).groupBy(key.alias("key")).count()
-    return key.isin([row.key for row in sizes.orderBy(F.desc("count")).take(count)])
+def lookup_both(pairs: DataFrame, dimension: DataFrame, key: str, how: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Look up both ends, `a` and `b`, of some pairs. Each further column x of the dimension gives x_a and x_b."""
+    values = [name for name in dimension.columns if name not in (*scope, key)]
+    found = pairs
+    for end in ("a", "b"):
+        renamed = dimension.withColumnsRenamed({key: end, **{name: f"{name}_{end}" for name in values}})
+        found = lookup(found, renamed, [*scope, end], how, skewed_like=pairs)
+    return found
+
+
+def _hot_keys(rows: DataFrame, key: Column, parts: int) -> list[int]:
+    """The keys with more than one in `parts` of a sample's rows. The choice affects speed, never results."""
+    sample = rows.sample(_SAMPLE_SHARE, seed=0).select(key.alias("key"))
+    sizes = sample.rollup("key").agg(F.count("*").alias("rows"))
+    # The rollup's total has no key, and sorts first.
+    largest = sizes.orderBy(F.desc("rows"), "key").take(min(parts, _MOST_HOT_KEYS) + 1)
+    return [row.key for row in largest[1:] if row.rows * parts > largest[0].rows]

@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from larder.session import shuffle_partitions
+
 # Below this many stored bytes per core, Spark's own splits leave cores idle.
 _SMALL_BYTES_PER_CORE = 8 * 2**20
 _SMALL_BYTES_IN_ALL = 256 * 2**20
 
+# Stored bytes are compressed, so a task's hash table may take some twenty times as many.
+_HASHED_BYTES_PER_TASK = 8 * 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, which for a stored table comes from its files."""
@@ -18,6 +23,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether each task of a shuffle can hold an even share of the rows in memory."""
+    return estimated_bytes(rows) <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
@@ -32,6 +42,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(_cores(rows)) if _is_small(rows) else rows
 
 
+def even_out(rows: DataFrame) -> DataFrame:
+    """Deal out rows of which one task may hold far more than its share, however many there are."""
+    return rows.repartition(_cores(rows)) if _is_small(rows) else rows.hint("rebalance")
+
+
 def cluster_for_write(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring the rows of each output folder together, so that a write makes few files.
 

@@ -39,7 +39,7 @@ class Declaration:
 
 def is_rejected(rows: DataFrame, declaration: Declaration) -> Column:
     """Whether a row breaks the declaration. Never null, and simple enough to be pushed into a scan."""
-    return reduce(or_, (broken for _, broken in _faults(rows, declaration)))
+    return reduce(or_, _faults(rows, declaration).values())
 
 
 def accepted(rows: DataFrame, declaration: Declaration) -> DataFrame:
@@ -50,33 +50,34 @@ def accepted(rows: DataFrame, declaration: Declaration) -> DataFrame:
 
 def rejected(rows: DataFrame, declaration: Declaration) -> DataFrame:
     """The other rows, whole, with all their faults in `reject_reason`, as in 'id:range|name:null'."""
-    reasons = [F.when(broken, reason) for reason, broken in _faults(rows, declaration)]
-    return rows.where(is_rejected(rows, declaration)).withColumn("reject_reason", F.concat_ws("|", *reasons))
+    faults = _faults(rows, declaration)
+    reasons = [F.when(broken, reason) for reason, broken in faults.items()]
+    return rows.where(reduce(or_, faults.values())).withColumn("reject_reason", F.concat_ws("|", *reasons))
 
 
-def _faults(rows: DataFrame, declaration: Declaration) -> list[tuple[str, Column]]:
+def _faults(rows: DataFrame, declaration: Declaration) -> dict[str, Column]:
     missing = [name for name in declaration.columns if name not in rows.columns]
     if missing:
         raise ValueError(f"{declaration.name} declares columns that the rows lack: {missing}")
-    faults = []
+    faults = {}
     for field in declaration.fields:
         value = F.col(field.name)
-        faults.append((f"{field.name}:null", value.isNull()))
-        for kind, broken in _misfits(rows, field).items():
-            faults.append((f"{field.name}:{kind}", value.isNotNull() & broken))
+        faults[f"{field.name}:null"] = value.isNull()
+        for kind, broken in _misfits(rows, field, value).items():
+            faults[f"{field.name}:{kind}"] = value.isNotNull() & broken
     return faults
 
 
-def _misfits(rows: DataFrame, field: Field) -> dict[str, Column]:
+def _misfits(rows: DataFrame, field: Field, value: Column) -> dict[str, Column]:
     """The ways in which a value that is not null can fail to fit its column."""
-    value, converted = F.col(field.name), _converted(rows, field)
     source_type = rows.schema[field.name].dataType
     if field.length is not None:
-        return {"length": F.length(converted) > field.length}
+        return {"length": F.length(_converted(rows, field)) > field.length}
     if source_type == field.data_type:
         return {}
     if source_type == LongType() and field.data_type == IntegerType():
-        return {"range": ~value.between(_INT_MIN, _INT_MAX)}
+        return {"range": (value < _INT_MIN) | (value > _INT_MAX)}
+    converted = _converted(rows, field)
     if isinstance(source_type, NumericType) and isinstance(field.data_type, IntegralType):
         return {"range": converted.isNull(), "type": converted.isNotNull() & (converted != value)}
     return {"type": converted.isNull()}

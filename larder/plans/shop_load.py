@@ -82,7 +82,7 @@ class ShopLoad:
         def latest(column: str, layer: str) -> Column:
             return F.max_by(column, F.when(F.col("layer") == layer, F.col("attempt")))
 
-        steps = self.lake.log.completed_steps(JOB).where(F.col("ds") == self.day)
+        steps = self.lake.log.completed_steps(JOB, self.day)
         return steps.groupBy("table_name").agg(
             latest("target", WAREHOUSE).alias("target"),
             latest("row_count", BRONZE).alias("bronze_rows"),

@@ -32,13 +32,18 @@ def widen_lines(source: ShopSource) -> DataFrame:
     """Exactly one row for each order line. An id that nothing lists gives null names."""
     aisles = _completed(source.read("aisles"), "aisle_id", add_new_aisles)
     departments = _completed(source.read("departments"), "department_id", add_new_departments)
-    shelved = lookup(lookup(move_departments(source.read("products")), aisles, ["aisle_id"]), departments, ["department_id"])
+    shelved = lookup(move_departments(source.read("products")), aisles, ["aisle_id"])
+    shelved = lookup(shelved, departments, ["department_id"])
     products = materialize(shelved.select("product_id", "product_name", "aisle", "department"))
 
-    wide = order_lines(source.read("orders"))
-    wide = lookup(wide, source.read("clients").select("client_id", "fullname"), ["client_id"])
-    wide = lookup(wide, products, ["product_id"])
-    wide = lookup(wide, source.read("stores").select("store_id", "store_name"), ["store_id"])
+    names = {
+        "client_id": source.read("clients").select("client_id", "fullname"),
+        "product_id": products,
+        "store_id": source.read("stores").select("store_id", "store_name"),
+    }
+    wide = lines = order_lines(source.read("orders"))
+    for key, dimension in names.items():
+        wide = lookup(wide, dimension, [key], skewed_like=lines)
     return wide.select(WIDE_COLUMNS)
 
 

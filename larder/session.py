@@ -17,7 +17,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Noting where each column expression was written costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # This is also the smallest split, and at Spark's 4 MB one task would get some 700,000 order lines.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

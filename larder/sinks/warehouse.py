@@ -39,12 +39,11 @@ class LakeWarehouse:
 
 def publish(lake: Lake, warehouse: Warehouse, rows: DataFrame, declaration: Declaration, day: date) -> Written:
     """Replace a declared table with the rows it accepts, and quarantine the rest under the load day."""
-    good, bad = accepted(rows, declaration), rejected(rows, declaration)
     published, refused = in_parallel(
         lake.spark,
         [
-            lambda: warehouse.replace(declaration.name, good, declaration),
-            lambda: lake.rejects(declaration.name, day).replace(bad),
+            lambda: warehouse.replace(declaration.name, accepted(rows, declaration), declaration),
+            lambda: lake.rejects(declaration.name, day).replace(rejected(rows, declaration)),
         ],
     )
     return Written(published, refused, declaration.name)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from larder.functions.csv_text import split_fields, split_records
 from larder.functions.day_folders import is_data_file, path_day, path_table
 from larder.functions.parsing import parse_as
-from larder.operators.sizing import spread
+from larder.operators.sizing import even_out
 
 _RECORDS_PER_CHUNK = 500
 
@@ -25,7 +25,7 @@ def record_chunks(files: DataFrame) -> DataFrame:
     """Each file's records, in arrays of bounded length that can be parsed apart from each other.
 
     `file_text` gives way to `header` (the column names), `records` and `records_before`. Every file
-    gives at least one row, even if it has no record.
+    gives at least one row, even if it has no record. A large file's chunks go to many tasks.
     """
     kept = [name for name in files.columns if name != "file_text"]
     lines = F.col("lines")
@@ -35,7 +35,7 @@ def record_chunks(files: DataFrame) -> DataFrame:
         records = F.slice(lines, offset + 2, _RECORDS_PER_CHUNK)
         return F.struct(offset.alias("records_before"), records.alias("records"))
 
-    return spread(
+    return even_out(
         files.select(*kept, split_records(F.col("file_text")).alias("lines"))
         .withColumn("header", split_fields(F.get(lines, 0)))
         .select(*kept, "header", F.inline(F.transform(offsets, chunk)))

@@ -4,7 +4,9 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +27,7 @@ class Database:
 
     def quote(self, *name_parts: str) -> str:
         """A column or table name, quoted so that its case and odd characters survive."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return ".".join(dialect.quoteIdentifier(part) for part in name_parts)
+        return ".".join(self._dialect.quoteIdentifier(part) for part in name_parts)
 
     def read(self, relation: str, slices: Sequence[str] | None = None) -> DataFrame:
         """A relation with the database's own types; one connection for each condition in `slices`."""
@@ -66,12 +67,19 @@ class Database:
     def _properties(self) -> dict[str, str]:
         return {**_DEFAULT_PROPERTIES, **self.properties}
 
-    def _connect(self):
-        """Connect as Spark's own tasks do, which also finds client jars added with `--jars`."""
-        sql = self.spark._jvm.org.apache.spark.sql
+    @cached_property
+    def _dialect(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    @cached_property
+    def _connection_factory(self) -> JavaObject:
+        """The one that Spark's own tasks use, which also finds client jars added with `--jars`."""
+        options = getattr(self.spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
         settings = self.spark._jvm.PythonUtils.toScalaMap(self._properties)
-        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
-        return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        return self._dialect.createConnectionFactory(options(self.url, "unused", settings))
+
+    def _connect(self) -> JavaObject:
+        return self._connection_factory.apply(-1)
 
 
 @contextmanager

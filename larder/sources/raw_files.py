@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from larder.storage import files
 
 
-def read_raw_files(spark: SparkSession, root: str, pattern: str = "*", streaming: bool = False) -> DataFrame:
+def read_raw_files(
+    spark: SparkSession, root: str, pattern: str = "*", stream: DataStreamReader | None = None
+) -> DataFrame:
     """Every file below `root` whose name matches, with its path from there and the time it was last changed.
 
     A file becomes one value, so it may hold 2 GB at most. Spark does not list hidden folders such as
-    `_temporary`, nor files without any content.
+    `_temporary`, nor files without any content. With a `stream` reader, files are read as they land.
     """
-    reader = spark.readStream if streaming else spark.read
-    texts = reader.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    texts = (stream or spark.read).text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
     # In a file's URI, unlike in a web form, a plus sign stands for itself.
     full_path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     return texts.select(

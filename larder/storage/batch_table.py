@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from larder.functions.calendar import is_one_of, month_of
 from larder.operators.days import distinct_days
 from larder.operators.sizing import cluster_for_write
 from larder.storage import files
-from larder.storage.tables import no_rows
+from larder.storage.tables import no_rows, read_partitions
 
 
 @dataclass(frozen=True)
@@ -29,18 +29,24 @@ class BatchTable:
     day: str
     by_month: bool = False
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows as those of one batch."""
+    def write(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Store the rows as those of one batch, and return their days."""
         rows = rows.to(StructType.fromDDL(self.columns)).withColumn("batch_id", F.lit(batch_id))
         if self.by_month:
             rows = rows.withColumn("month", month_of(self.day))
-        writer = cluster_for_write(rows, self._period).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=[self._period, "batch_id"])
+        written = Observation()
+        (
+            cluster_for_write(rows, self._period)
+            .observe(written, F.collect_set(self.day).alias("days"))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite", partitionBy=[self._period, "batch_id"])
+        )
+        return written.get["days"]
 
-    def write_new(self, rows: DataFrame, batch_id: int) -> None:
-        """Store, once each, those rows that no earlier batch has stored. Only their days are searched."""
+    def write_new(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Like `write`, for those distinct rows that no earlier batch has stored. Only their days are searched."""
         earlier = self.read(distinct_days(rows, self.day), before=batch_id)
-        self.write(rows.distinct().join(earlier, earlier.columns, "left_anti"), batch_id)
+        return self.write(rows.distinct().join(earlier, earlier.columns, "left_anti"), batch_id)
 
     def read(self, days: Iterable[date] | None = None, since: int = 0, before: int | None = None) -> DataFrame:
         """All rows, or those of some days or of a range of batches."""
@@ -55,8 +61,8 @@ class BatchTable:
         folders = [folder for folder in folders if files.exists(self.spark, folder)]
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(f"{self.columns}, batch_id bigint").option("basePath", self.path)
-        return reader.parquet(*folders).where(wanted).select(schema.names)
+        rows = read_partitions(self.spark, self.path, folders, f"{self.columns}, batch_id bigint")
+        return rows.where(wanted).select(schema.names)
 
     @property
     def _period(self) -> str:

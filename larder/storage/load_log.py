@@ -41,7 +41,7 @@ class LoadLog:
 
     def begin(self, job: str, day: date, resume: bool = True) -> "Attempt":
         """Start the next attempt at a job's load day. Without `resume`, a stopped one is closed first."""
-        folder = f"{self.path}/{files.folder_name(job)}/{day.isoformat()}"
+        folder = self._folder(job, day)
         if not resume:
             Attempt(self.spark, folder, job, day).finish()
         return Attempt(self.spark, folder, job, day)
@@ -55,13 +55,19 @@ class LoadLog:
 
     def read(self) -> DataFrame:
         """Every recorded step: 'done' or 'failed', and a 'finished' row that closes a whole load."""
-        if not files.exists(self.spark, self.path):
+        return self._read(self.path)
+
+    def completed_steps(self, job: str, day: date | None = None) -> DataFrame:
+        """A job's steps that ran to their end, on one load day or on all. No other entries are listed."""
+        return self._read(self._folder(job, day)).where(F.col("status") == "done")
+
+    def _read(self, folder: str) -> DataFrame:
+        if not files.exists(self.spark, folder):
             return no_rows(self.spark, StructType.fromDDL(LOG_SCHEMA))
-        return self.spark.read.schema(LOG_SCHEMA).json(self.path, recursiveFileLookup=True)
+        return self.spark.read.schema(LOG_SCHEMA).json(folder, recursiveFileLookup=True)
 
-    def completed_steps(self, job: str) -> DataFrame:
-        """A job's steps that ran to their end."""
-        return self.read().where((F.col("job") == job) & (F.col("status") == "done"))
+    def _folder(self, job: str, day: date | None) -> str:
+        return f"{self.path}/{files.folder_name(job)}/{day or ''}"
 
 
 class Attempt:

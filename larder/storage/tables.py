@@ -1,23 +1,32 @@
 """Parquet tables that can be replaced without readers ever seeing half of a write."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.sizing import cluster_for_write
+from larder.session import default_settings
 from larder.storage import files
 from larder.storage.scratch import write_counted
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def read_partitions(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows in some folders of a partitioned Parquet table."""
+    # By default Spark would start a task for every single folder that it has to list.
+    one_wave = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, one_wave):
+        return spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
 @dataclass(frozen=True)
@@ -29,12 +38,12 @@ class _Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A table kept in two folders, `blue` and `green`, of which one is live.
+    """A table kept in two folders, `blue` and `green`, of which the one with the higher version is live.
 
-    A replacement goes to the idle folder, and a marker file then makes it the live one. So new
-    content may be computed from the old, a stopped write leaves the old content in use, and the
-    table never takes more than twice its size. A DataFrame from `read` stays valid through one
-    replacement. Each table has one writer at a time.
+    A replacement overwrites the idle folder, and gives it its version marker last. So new content may
+    be computed from the old, a stopped write leaves the old content in use, and the table never takes
+    more than twice its size. A DataFrame from `read` stays valid through one replacement. Each table
+    has one writer at a time.
     """
 
     spark: SparkSession
@@ -42,17 +51,16 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._live() is not None
+        return self._live_number() > 0
 
     def label(self) -> str | None:
         """What the last replacement said it holds, such as its load day."""
-        live = self._live()
-        return live.label if live else None
+        return self._live().label if self.exists() else None
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        live = self._required()
-        return self.spark.read.schema(live.schema).parquet(self._folder(live.number)).to(live.schema)
+        live = self._live()
+        return self._read(live, [self._folder(live.number)])
 
     def read_or_empty(self, columns: str) -> DataFrame:
         """The table's current rows or, before its first write, no rows of the given DDL columns."""
@@ -60,11 +68,10 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make the rows the table's whole content, and return their number."""
-        live = self._live()
-        number = live.number + 1 if live else 1
+        number = self._live_number() + 1
         count = self._write(rows, self._folder(number))
         marker = {"schema": rows.schema.toNullable().jsonValue(), "label": label}
-        files.create_text(self.spark, f"{self.path}/versions/{number:010d}.json", json.dumps(marker))
+        files.create_text(self.spark, self._marker(number), json.dumps(marker))
         return count
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
@@ -75,30 +82,33 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to the live content, and return their number."""
-        live = self._live()
-        if live is None:
+        if not self.exists():
             return self.replace(rows)
+        live = self._live()
         return self._write(rows.to(live.schema), self._folder(live.number), mode="append")
 
+    def _read(self, live: _Version, folders: Sequence[str]) -> DataFrame:
+        return read_partitions(self.spark, self._folder(live.number), folders, live.schema).to(live.schema)
+
     def _write(self, rows: DataFrame, folder: str, mode: str = "overwrite") -> int:
         return write_counted(rows, lambda observed: observed.write.parquet(folder, mode=mode))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{'blue' if number % 2 else 'green'}"
 
-    def _live(self) -> _Version | None:
-        markers = files.names_in(self.spark, f"{self.path}/versions")
-        if not markers:
-            return None
-        marker = json.loads(files.read_text(self.spark, f"{self.path}/versions/{markers[-1]}"))
-        number = int(markers[-1].removesuffix(".json"))
-        return _Version(number, StructType.fromJson(marker["schema"]), marker["label"])
+    def _marker(self, number: int) -> str:
+        return f"{self._folder(number)}/_version/{number}.json"
 
-    def _required(self) -> _Version:
-        live = self._live()
-        if live is None:
+    def _live_number(self) -> int:
+        markers = files.matching(self.spark, f"{self.path}/{{blue,green}}/_version/*.json")
+        return max((int(PurePosixPath(marker).stem) for marker in markers), default=0)
+
+    def _live(self) -> _Version:
+        number = self._live_number()
+        if not number:
             raise FileNotFoundError(f"no table has been completed at {self.path}")
-        return live
+        marker = json.loads(files.read_text(self.spark, self._marker(number)))
+        return _Version(number, StructType.fromJson(marker["schema"]), marker["label"])
 
 
 @dataclass(frozen=True)
@@ -109,12 +119,9 @@ class DailyTable(Table):
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days. Other days' folders are not even listed."""
-        live = self._required()
+        live = self._live()
         folders = self._stored_folders(live, days)
-        if not folders:
-            return no_rows(self.spark, live.schema)
-        reader = self.spark.read.schema(live.schema).option("basePath", self._folder(live.number))
-        return reader.parquet(*folders).to(live.schema)
+        return self._read(live, folders) if folders else no_rows(self.spark, live.schema)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> int:
         """Replace the days that occur in `rows`, leave all others alone, and return the rows' number.
@@ -122,9 +129,9 @@ class DailyTable(Table):
         Any of `days` that has no row is emptied: a rerun that finds nothing must not leave the
         earlier run's rows behind.
         """
-        live = self._live()
-        if live is None:
+        if not self.exists():
             return self.replace(rows)
+        live = self._live()
         written = Observation()
         (
             cluster_for_write(rows.to(live.schema), self.day)
@@ -132,9 +139,10 @@ class DailyTable(Table):
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._folder(live.number), mode="overwrite", partitionBy=self.day)
         )
-        for folder in self._stored_folders(live, set(days) - set(written.get["days"])):
+        figures = written.get
+        for folder in self._stored_folders(live, set(days) - set(figures["days"])):
             no_rows(self.spark, live.schema).drop(self.day).write.parquet(folder, mode="overwrite")
-        return written.get["rows"]
+        return figures["rows"]
 
     def _write(self, rows: DataFrame, folder: str, mode: str = "overwrite") -> int:
         def write(observed: DataFrame) -> None:

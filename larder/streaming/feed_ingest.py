@@ -38,7 +38,7 @@ class FeedIngest(StreamJob):
         """Append the batch's new pairs, and its faults."""
         is_document = F.col("kind") == feed.DATA
         errors = batch.where(~is_document).withColumnsRenamed({"kind": "reason", "body": "element"})
-        with cached(feed.read_elements(batch.where(is_document))) as elements:
+        with cached(batch), cached(feed.read_elements(batch.where(is_document))) as elements:
             pairs = feed.valid_elements(elements).select("product_id", F.col("feed_date").alias("oos_date"))
             faults = feed.invalid_elements(elements).unionByName(errors, allowMissingColumns=True)
             in_parallel(

@@ -7,12 +7,15 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from larder.session import default_settings, in_parallel
 from larder.storage import files
 from larder.storage.lake import Lake
-from larder.storage.scratch import cached, new_folder
+from larder.storage.scratch import new_folder
+
+# A backlog is worked off in batches of at most this many stored bytes for each core.
+_BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 class StreamJob(ABC):
@@ -28,6 +31,7 @@ class StreamJob(ABC):
 
     def __init__(self, lake: Lake):
         self.lake = lake
+        self.batch_bytes = _BATCH_BYTES_PER_CORE * lake.spark.sparkContext.defaultParallelism
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch. Writing the latest batch again must change nothing."""
+        """Write one batch, which is computed anew for each use. Writing the latest again must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -47,17 +51,12 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. With an interval `every`, keep running; else stop when caught up."""
-
-        def store_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self.store(batch, batch_id)
-
         writer = (
             self.transform(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.lake.path("progress", self.name))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(store_cached)
+            .foreachBatch(self.store)
         )
         with default_settings(self.lake.spark, self.settings):
             return writer.start()
@@ -84,11 +83,14 @@ class StreamJob(ABC):
         """The folder of one of the job's tables."""
         return self.lake.path(f"streams/{self.name}", table)
 
+    def _reader(self) -> DataStreamReader:
+        return self.lake.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+
     def _parquet_streams(self, folders: Sequence[str]) -> list[DataFrame]:
         if len(folders) != len(self.inputs):
             raise ValueError(f"{self.name} reads {len(self.inputs)} folders, not {len(folders)}")
         return [
-            self.lake.spark.readStream.schema(columns).parquet(folder, recursiveFileLookup=True)
+            self._reader().schema(columns).parquet(folder, recursiveFileLookup=True)
             for columns, folder in zip(self.inputs, folders, strict=True)
         ]
 

@@ -34,7 +34,7 @@ class OrderFilesIngest(StreamJob):
 
     def watch(self, root: str) -> list[DataFrame]:
         """The raw CSV files that land below a bronze folder."""
-        return [read_raw_files(self.lake.spark, root, "*.csv", streaming=True)]
+        return [read_raw_files(self.lake.spark, root, "*.csv", self._reader())]
 
     def transform(self, files: DataFrame) -> DataFrame:
         """The files that belong to a snapshot of the orders."""

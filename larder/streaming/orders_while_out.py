@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.model.shop import ORDER_COLUMNS, order_lines, out_of_stock_reports
-from larder.operators.days import distinct_days
 from larder.operators.joins import lookup
 from larder.session import in_parallel
 from larder.sources.feed import HISTORY_COLUMNS
 from larder.sources.named_tables import read_table
 from larder.storage.batch_table import BatchTable
 from larder.storage.lake import Lake
+from larder.storage.scratch import cached
 from larder.streaming.job import StreamJob
 
 _MATCH = ["product_id", "order_date"]
@@ -41,20 +41,19 @@ class OrdersWhileOut(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Remember the batch's lines and first-time reports, and append the matches that they make."""
-        new_lines = batch.where(F.col("order_id").isNotNull())
-        reports = batch.where(F.col("order_id").isNull()).select(_MATCH)
-        line_days, *_ = in_parallel(
-            self.lake.spark,
-            [
-                lambda: distinct_days(new_lines, "order_date"),
-                lambda: self.lines.write(new_lines, batch_id),
-                lambda: self.reports.write_new(reports, batch_id),
-            ],
-        )
-        new_reports = self.reports.read(since=batch_id)
-        earlier_lines = self.lines.read(distinct_days(new_reports, "order_date"), before=batch_id)
-        on_arrival = lookup(new_lines, self.reports.read(line_days), _MATCH, "left_semi")
-        in_hindsight = lookup(earlier_lines, new_reports, _MATCH, "left_semi")
+        is_line = F.col("order_id").isNotNull()
+        with cached(batch.where(~is_line).select(_MATCH)) as reports:
+            line_days, report_days = in_parallel(
+                self.lake.spark,
+                [
+                    lambda: self.lines.write(batch.where(is_line), batch_id),
+                    lambda: self.reports.write_new(reports, batch_id),
+                ],
+            )
+        new_lines, known_reports = self.lines.read(line_days, since=batch_id), self.reports.read(line_days)
+        earlier_lines = self.lines.read(report_days, before=batch_id)
+        on_arrival = lookup(new_lines, known_reports, _MATCH, "left_semi")
+        in_hindsight = lookup(earlier_lines, self.reports.read(report_days, since=batch_id), _MATCH, "left_semi")
         self.matches.write(in_hindsight.unionByName(on_arrival), batch_id)
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from larder.sources.feed import HISTORY_COLUMNS
 from larder.sources.named_tables import read_table
 from larder.storage.batch_table import BatchTable
 from larder.storage.lake import Lake
+from larder.storage.scratch import cached
 from larder.streaming.job import StreamJob
 
 ALERT_DAYS = 7
@@ -41,7 +42,8 @@ class StockAlerts(StreamJob):
         """Append the alerts in the changed masks that have not been raised yet."""
         weeks = trailing_patterns(batch, "product_id", ALERT_DAYS - 1)
         full_weeks = weeks.where(F.bit_count("pattern") == ALERT_DAYS)
-        self.alerts.write_new(full_weeks.select("product_id", F.col("day").alias("alert_date")), batch_id)
+        with cached(full_weeks.select("product_id", F.col("day").alias("alert_date"))) as alerts:
+            self.alerts.write_new(alerts, batch_id)
 
     def result(self) -> DataFrame:
         """All alerts raised so far."""

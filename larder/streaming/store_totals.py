@@ -9,7 +9,8 @@ from larder.storage.lake import Lake
 from larder.storage.tables import Table
 from larder.streaming.job import StreamJob
 
-_COLUMNS = "store_id bigint, order_date date, line_count bigint, units_sold bigint, units_returned bigint"
+_TOTALS = ("line_count", "units_sold", "units_returned")
+_COLUMNS = ", ".join(["store_id bigint", "order_date date", *(f"{name} bigint" for name in _TOTALS)])
 
 
 class StoreTotals(StreamJob):
@@ -36,10 +37,9 @@ class StoreTotals(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Put the changed totals in place of the stored ones. They are whole totals, not increments."""
-        stored = self.result()
-        is_same_total = stored["store_id"].eqNullSafe(batch["store_id"]) & (stored["order_date"] == batch["order_date"])
-        self.totals.replace(stored.join(batch, is_same_total, "left_anti").unionByName(batch))
+        """Put the changed totals in place of the stored ones. Totals only grow, so the greater is the newer."""
+        both = self.result().unionByName(batch).groupBy("store_id", "order_date")
+        self.totals.replace(both.agg(*(F.max(name).alias(name) for name in _TOTALS)))
 
     def result(self) -> DataFrame:
         """The stored totals."""

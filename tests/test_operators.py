@@ -40,6 +40,19 @@ def test_a_lookup_deals_a_hot_key_out_to_many_tasks(spark, without_broadcasts, s
     assert sum(hot_rows.values()) == 30_000 and max(hot_rows.values()) < 10_000
 
 
+def test_a_lookup_finds_hot_keys_without_computing_costly_facts(spark, without_broadcasts):
+    keys = spark.range(9000).select((F.col("id") % 3).alias("id"))
+    costly = keys.where(F.raise_error("computed").isNull())
+    assert "_salt" in plan_of(lookup(costly, spark.range(3), ["id"], skewed_like=keys))
+
+
+def test_even_keys_are_not_salted_and_a_huge_dimension_is_not_hashed(spark, without_broadcasts):
+    facts = spark.range(200_000)
+    modest, huge = (plan_of(lookup(facts, spark.range(size), ["id"])) for size in (10**5, 10**11))
+    assert "_salt" not in modest + huge
+    assert "ShuffledHashJoin" in modest and "SortMergeJoin" in huge
+
+
 def test_running_totals_cross_the_borders_between_tasks(spark):
     pick = random.Random(4)
     rows = [(pick.choice(["big"] * 8 + ["small", None]), place, pick.choice([None, -5, 1, 9, place])) for place in range(900)]

@@ -39,6 +39,16 @@ def test_a_table_can_be_replaced_by_something_computed_from_it(spark, lake):
     assert bag(table.read()) == bag([(3,), (4,), (5,)])
 
 
+def test_a_table_does_not_grow_with_its_replacements(spark, lake):
+    table = lake.table("silver", "numbers")
+    file_counts = []
+    for number in range(11):
+        table.replace(spark.range(number, number + 1, numPartitions=1))
+        file_counts.append(len(list(Path(table.path).rglob("*"))))
+    assert len(set(file_counts[1:])) == 1
+    assert bag(table.read()) == bag([(10,)])
+
+
 def test_a_stopped_replacement_leaves_the_earlier_rows_in_use(spark, lake):
     table = lake.table("silver", "numbers")
     table.replace(spark.range(2), label="first")

@@ -101,3 +101,14 @@ def test_a_line_is_matched_once_whichever_side_comes_first(deliver):
     matches = bag([early, early, late, together])
     assert deliver(OrdersWhileOut, [late, together], reports, stop=True) == matches
     assert deliver(OrdersWhileOut, [], reports) == matches
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, lake, tmp_path):
+    job, inbox = StoreTotals(lake), str(tmp_path / "inbox")
+    job.batch_bytes = 1
+    for _ in range(3):
+        spark.createDataFrame([(1, 1, 1, 2, DAY, 7)], job.inputs[0]).coalesce(1).write.parquet(inbox, mode="append")
+    query = job.start(*job.watch(inbox))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+    assert bag(job.result()) == bag([(7, DAY, 3, 6, 0)])
