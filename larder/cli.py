@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from larder import commands
 from larder.model.shop import CSV_TABLES
 from larder.operators.rules import NullPolicy
+from larder.plans.client_dimension import SAMPLE_SHARE
 from larder.report_list import REPORTS
 from larder.session import build_session
 from larder.settings import Settings, SettingsError
@@ -38,12 +39,16 @@ def build_parser() -> ArgumentParser:
             sub.add_argument(option, type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd (default: today)")
         return sub
 
-    sub = add(commands.load_shop, "--day")
-    sub.add_argument("--tables", type=_comma_separated, help="a,b,c (default: all base tables of the source)")
-    sub.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
-    sub.add_argument("--bronze-format", type=SnapshotFormat, choices=SnapshotFormat, default=SnapshotFormat.PARQUET)
-    sub.add_argument("--null-policy", type=NullPolicy, choices=NullPolicy, default=NullPolicy.REQUIRED)
-    sub.add_argument("--afresh", action="store_true", help="redo the steps that a stopped load completed")
+    add(commands.list_tables)
+    load, verify = add(commands.load_shop, "--day"), add(commands.verify_shop, "--day")
+    for sub in (load, verify):
+        sub.add_argument("--tables", type=_comma_separated, help="a,b,c (default: all)")
+        sub.add_argument("--null-policy", type=NullPolicy, choices=NullPolicy, default=NullPolicy.REQUIRED)
+    load.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    load.add_argument("--bronze-format", type=SnapshotFormat, choices=SnapshotFormat, default=SnapshotFormat.PARQUET)
+    load.add_argument("--least-share", type=float, default=0.0, help="fail if a table shrinks below this share")
+    load.add_argument("--afresh", action="store_true", help="redo the steps that a stopped load completed")
+    verify.add_argument("--against-source", action="store_true", help="read the source again in place of bronze")
     add(commands.load_feed, "--day")
     add(commands.load_calendar, "--day")
     add(commands.declare_warehouse)
@@ -66,7 +71,9 @@ def build_parser() -> ArgumentParser:
     add(commands.merge_products)
     add(commands.merge_stock_outs, "--first", "--last")
     add(commands.infer_clients)
+    add(commands.sample_clients).add_argument("--share", type=float, default=SAMPLE_SHARE)
 
+    add(commands.sql).add_argument("query")
     sub = add(commands.report)
     sub.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     sub.add_argument("--exports", help="a folder of exports to read in place of the lake")

@@ -3,6 +3,7 @@
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date
+from string import Formatter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from larder.plans.csv_refresh import CsvRefresh
 from larder.plans.feed_load import FeedLoad
 from larder.plans.shop_load import ShopLoad
 from larder.quality.feed import feed_gaps
+from larder.quality.verification import verify_load
 from larder.report_list import REPORTS
 from larder.settings import Settings, SettingsError
 from larder.sinks.database import DatabaseWarehouse
@@ -37,15 +39,34 @@ STREAMS = {
 }
 
 
+def list_tables(settings: Settings, options: Namespace) -> None:
+    """Print the source's tables that a load would take, one on each line, for a scheduler to make tasks from."""
+    for name in settings.source().table_names():
+        print(name)
+
+
 def load_shop(settings: Settings, options: Namespace) -> DataFrame:
     """Take the shop's tables through bronze and silver into the warehouse, or finish a stopped load."""
     source = settings.source() if BRONZE in options.layers or options.tables is None else None
-    warehouse = settings.warehouse()
-    load = ShopLoad(source, settings.lake, options.day, warehouse, options.bronze_format, options.null_policy)
+    choices = (options.bronze_format, options.null_policy, options.least_share)
+    load = ShopLoad(source, settings.lake, options.day, settings.warehouse(), *choices)
     load.run(options.tables, options.layers, resume=not options.afresh)
     return load.audit()
 
 
+def verify_shop(settings: Settings, options: Namespace) -> DataFrame:
+    """Compare the warehouse, value for value, with a load day's bronze snapshots, and fail if they differ."""
+    source = settings.source() if options.against_source else None
+    load = ShopLoad(source, settings.lake, options.day, settings.warehouse(), null_policy=options.null_policy)
+    findings = verify_load(load, options.tables)
+    if findings.isEmpty():
+        raise SystemExit(f"nothing was published for {options.day}")
+    unequal = [row.target for row in findings.collect() if row.missing_rows or row.surplus_rows]
+    if unequal:
+        raise SystemExit(f"rows of {', '.join(unequal)} differ; they are kept in {settings.lake.root}/verification")
+    return findings
+
+
 def load_feed(settings: Settings, options: Namespace) -> DataFrame:
     """Fetch a day's stock-outs, take them through bronze and silver, and republish the history."""
     return _load_responses(settings, settings.feed_responses([options.day]), [options.day])
@@ -70,13 +91,7 @@ def declare_warehouse(settings: Settings, options: Namespace) -> None:
 def backfill_feed(settings: Settings, options: Namespace) -> DataFrame:
     """Fetch and load all days of a range that are not loaded yet, then republish the history."""
     load = FeedLoad(settings.lake, settings.warehouse())
-
-    def landed_responses(days: Sequence[date]) -> DataFrame:
-        responses = settings.feed_responses(days).where(is_one_of("ds", days))
-        load.land(responses)
-        return responses
-
-    status = load.backfill(landed_responses, options.first, options.last)
+    status = load.backfill(settings.feed_responses, options.first, options.last, through_bronze=True)
     load.republish(options.last)
     return status.orderBy("ds")
 
@@ -144,6 +159,20 @@ def infer_clients(settings: Settings, options: Namespace) -> DataFrame:
     return dimension.read().groupBy("inferred").count()
 
 
+def sample_clients(settings: Settings, options: Namespace) -> DataFrame:
+    """Store a repeatable sample of the newest clients, with all their orders, under sample/ in the lake."""
+    lake = settings.lake
+    clients, orders = (read_table(lake.spark, lake.root, name) for name in ("shop_clients", "shop_orders"))
+    return client_dimension.extract_client_sample(lake, clients, orders, options.share)
+
+
+def sql(settings: Settings, options: Namespace) -> DataFrame:
+    """Run a Spark SQL query on the warehouse. Write its tables in braces, as in: SELECT * FROM {dim_aisles}"""
+    warehouse = settings.warehouse()
+    names = {name for _, name, _, _ in Formatter().parse(options.query) if name}
+    return settings.spark.sql(options.query, **{name: warehouse.read(name) for name in names})
+
+
 def report(settings: Settings, options: Namespace) -> DataFrame:
     """Run a check, report or model, and store its result in the lake under reports/NAME."""
     table = settings.lake.table("reports", options.name)

@@ -15,6 +15,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
+def deltas_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows whose copies differ between two tables, and by which `delta`."""
+    return _net(before.withColumn("delta", F.lit(-1)).unionByName(after.withColumn("delta", F.lit(1))), "delta")
+
+
 def snapshot_deltas(rows: DataFrame, snapshot_days: DataFrame) -> DataFrame:
     """For each snapshot `ds` but the first, the rows whose copies changed, and by which `delta`.
 

@@ -1,27 +1,48 @@
-"""Telling which days differ between two large tables without shuffling their rows."""
+"""Telling where two large tables differ without shuffling all their rows.
 
-from pyspark.sql import DataFrame
+The digest of some rows is the sum of their 64-bit hashes, which ignores their order but not their repeats. Two
+different sets of rows have the same digest by a chance of about one in 2**64.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.deltas import deltas_between
 
-def compare_days(before: DataFrame, after: DataFrame, day: str) -> DataFrame:
-    """For each value of the date column `day`: `rows_before`, `rows_after`, and whether its rows `differ`.
+_BUCKETS = 4096
 
-    A day's digest is the sum of its rows' 64-bit hashes, which ignores their order but not their repeats. Two
-    different sets of rows have the same digest by a chance of about one in 2**64.
-    """
-    # Spark's hash skips nulls, so without the flags (1, null) and (null, 1) would be alike.
-    cells = [part for name in after.columns for part in (F.isnull(name), F.col(name))]
-    row_hash = F.xxhash64(*cells).cast("decimal(28)")
+
+def compare_parts(before: DataFrame, after: DataFrame, part: str) -> DataFrame:
+    """For each value of the column `part`, such as a day: `rows_before`, `rows_after`, and whether they `differ`."""
+    row_hash = _row_hash(after).cast("decimal(28)")
 
     def digests(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(day).agg(F.count("*").alias(f"rows_{side}"), F.sum(row_hash).alias(f"digest_{side}"))
+        return rows.groupBy(part).agg(F.count("*").alias(f"rows_{side}"), F.sum(row_hash).alias(f"digest_{side}"))
 
     sides = digests(before.to(after.schema.toNullable()), "before").unionByName(
         digests(after, "after"), allowMissingColumns=True
     )
-    return sides.groupBy(day).agg(
+    return sides.groupBy(part).agg(
         F.zeroifnull(F.sum("rows_before")).alias("rows_before"),
         F.zeroifnull(F.sum("rows_after")).alias("rows_after"),
         (~F.max("digest_before").eqNullSafe(F.max("digest_after"))).alias("differ"),
     )
+
+
+def row_differences(before: DataFrame, after: DataFrame) -> tuple[int, int, DataFrame]:
+    """The sizes of two tables, and the rows whose copies differ, each with its `delta`.
+
+    Rows are put in buckets by their hash, and only those of buckets whose digests differ are shuffled.
+    """
+    bucket = F.pmod(_row_hash(before), _BUCKETS)
+    sides = [rows.to(before.schema.toNullable()).withColumn("_bucket", bucket) for rows in (before, after)]
+    totals = [F.zeroifnull(F.sum(name)) for name in ("rows_before", "rows_after")]
+    unequal = F.collect_list(F.when(F.col("differ"), F.col("_bucket")))
+    rows_before, rows_after, buckets = compare_parts(*sides, "_bucket").agg(*totals, unequal).first()
+    suspects = (rows.where(F.col("_bucket").isin(buckets)).drop("_bucket") for rows in sides)
+    return rows_before, rows_after, deltas_between(*suspects)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    # Spark's hash skips nulls, so without the flags (1, null) and (null, 1) would be alike.
+    return F.xxhash64(*(cell for name in rows.columns for cell in (F.isnull(name), F.col(name))))

@@ -127,11 +127,13 @@ class FeedLoad:
         first: date,
         last: date,
         days_per_step: int = 60,
+        through_bronze: bool = False,
     ) -> DataFrame:
         """Refine all days from `first` to `last` that are not loaded yet, and return their status rows.
 
         A day's status is written after its rows, so a restart redoes at most one step. Days that had no
-        data are asked for again.
+        data are asked for again. With `through_bronze`, responses are landed first and silver is built from
+        all that bronze then holds, which includes documents that the service no longer gives.
         """
         if first > last:
             raise ValueError(f"a backfill cannot run from {first} back to {last}")
@@ -139,7 +141,10 @@ class FeedLoad:
         if self.day_status.exists():
             done = set(distinct_days(self.day_status.read().where(F.col("status") == "loaded")))
         for days in batched((day for day in days_between(first, last) if day not in done), days_per_step):
-            self.refine(responses_for(days), days)
+            responses = responses_for(days).where(is_one_of("ds", days))
+            if through_bronze:
+                self.land(responses)
+            self.refine(responses, days, self.documents.read_days(days) if through_bronze else None)
         return self.day_status.read().where(F.col("ds").between(first, last))
 
 

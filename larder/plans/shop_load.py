@@ -30,10 +30,13 @@ class ShopLoad:
         warehouse: Warehouse | None = None,
         bronze_format: SnapshotFormat = SnapshotFormat.PARQUET,
         null_policy: NullPolicy = NullPolicy.REQUIRED,
+        least_share: float = 0.0,
     ):
         """The day defaults to today, and the warehouse to tables in the lake.
 
-        A load of named tables whose bronze has landed already needs no source.
+        A load of named tables whose bronze has landed already needs no source. A table that would shrink
+        to less than `least_share` of its silver rows fails the load, so that a source which was emptied or
+        half restored does not wipe the warehouse.
         """
         self.source = source
         self.lake = lake
@@ -41,6 +44,7 @@ class ShopLoad:
         self.warehouse = warehouse or LakeWarehouse(lake)
         self.bronze_format = bronze_format
         self.null_policy = null_policy
+        self.least_share = least_share
 
     def run(self, tables: Sequence[str] | None = None, layers: Sequence[str] = LAYERS, resume: bool = True) -> None:
         """Load the tables, by default all that the source lists.
@@ -67,7 +71,12 @@ class ShopLoad:
     def refine(self, spec: TableSpec) -> Written:
         """Replace the silver table with the day's bronze rows, under the table's rules."""
         rows = spec.refine(self.lake.bronze(spec.name, self.day).read())
-        return Written(self.lake.silver(spec.name).replace(rows, label=self.day.isoformat()))
+        silver = self.lake.silver(spec.name)
+        if self.least_share and silver.exists():
+            before, now = silver.read().count(), rows.count()
+            if now < self.least_share * before:
+                raise ValueError(f"{spec.name} would shrink from {before} rows to {now}")
+        return Written(silver.replace(rows, label=self.day.isoformat()))
 
     def publish(self, spec: TableSpec) -> Written:
         """Replace the warehouse table with the silver rows that its declaration, if any, accepts."""

@@ -1,4 +1,4 @@
-"""A dry run of the warehouse's declarations against the source, before any load rule."""
+"""A dry run of the warehouse's declarations against the source: what they would refuse, and at what cost."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -6,11 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.model.shop import spec_for
-from larder.operators.validation import rejected
+from larder.model.shop import order_lines, spec_for
+from larder.model.warehouse import FACT_ORDERS
+from larder.operators.joins import lookup
+from larder.operators.validation import accepted, rejected
 from larder.session import in_parallel
 from larder.sources.shop import ExportSource, ShopSource
 from larder.storage.lake import Lake
+from larder.storage.scratch import materialize
 
 DECLARED_TABLES = ("orders", "clients", "products", "aisles", "departments")
 
@@ -31,6 +34,30 @@ def quarantine_source_rows(source: ShopSource, lake: Lake, tables: Sequence[str]
     return reduce(DataFrame.unionByName, in_parallel(lake.spark, [partial(check, table) for table in tables]))
 
 
+def reject_impact(source: ShopSource) -> DataFrame:
+    """The clients and products that a load refuses although published order lines name them.
+
+    Reports that join the star would lose those `fact_rows` and `units`, so they tell what to repair first.
+    """
+    facts = accepted(order_lines(source.read("orders")), FACT_ORDERS)
+
+    def impact(table: str) -> DataFrame:
+        spec = spec_for(table)
+        key = spec.declaration.distributed_by
+        refused = materialize(rejected(spec.refine(source.read(table)), spec.declaration).select(key, "reject_reason"))
+        stranded = lookup(facts, refused, [key], "inner")
+        return stranded.groupBy(F.lit(spec.target).alias("target"), F.col(key).alias("row_id"), "reject_reason").agg(
+            F.count("*").alias("fact_rows"), F.sum("quantity").alias("units")
+        )
+
+    return impact("clients").unionByName(impact("products"))
+
+
 def warehouse_contract_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every source row that the warehouse would refuse, with all its reasons."""
     return quarantine_source_rows(ExportSource(spark, sf_dir), Lake.trial(spark))
+
+
+def warehouse_reject_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The refused clients and products that leave published order lines without their dimension row."""
+    return reject_impact(ExportSource(spark, sf_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.calendar import day_sequence
 from larder.sources import feed
 from larder.sources.named_tables import read_table
+from larder.storage.scratch import materialize
 
 # What came of a feed's day, from worst to best. The first three leave a gap that asking again may close.
 OUTCOMES = ["not_asked", "failed", "invalid", "no_data", "data"]
@@ -64,6 +65,20 @@ def feed_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def withdrawn_reports(responses: DataFrame) -> DataFrame:
+    """The stock-outs that a load day's superseded documents reported, but none of its current ones does.
+
+    A rerun of the day takes them out of silver, while the streaming ingest keeps them.
+    """
+    documents = materialize(feed.all_documents(responses))
+    current = materialize(feed.latest_responses(documents).select("response_id"))
+
+    def reports(how: str) -> DataFrame:
+        return feed.valid_elements(feed.read_elements(documents.join(current, "response_id", how))).distinct()
+
+    return reports("left_anti").join(reports("left_semi"), ["ds", "feed_date", "product_id"], "left_anti")
+
+
 def oos_report_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late stock-outs are reported, which tells when a day's facts are complete."""
     return report_lag(read_table(spark, sf_dir, "oos_history"))
@@ -77,3 +92,8 @@ def oos_feed_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def oos_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How reliably each feed answers."""
     return feed_health(read_table(spark, sf_dir, "oos_responses"))
+
+
+def oos_withdrawn_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stock-outs that the service reported and then, when asked again for the same day, left out."""
+    return withdrawn_reports(read_table(spark, sf_dir, "oos_responses"))

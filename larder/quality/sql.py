@@ -1,7 +1,29 @@
 """What this package's checks find, restated in DuckDB SQL for the tests to compare them with."""
 
-from larder.model.sql import FITS_INT, LINES, NEW_AISLES, NEW_DEPARTMENTS, PRODUCTS
-from larder.sources.sql import CSV_LINES, DAY_FOLDER_FILES, RESPONSES, day_from, integer_from
+from larder.model.sql import (
+    ACCEPTED_AISLES,
+    ACCEPTED_CLIENTS,
+    ACCEPTED_DEPARTMENTS,
+    ACCEPTED_LINES,
+    ACCEPTED_PRODUCTS,
+    FITS_INT,
+    LINES,
+    NEW_AISLES,
+    NEW_DEPARTMENTS,
+    PRODUCTS,
+)
+from larder.sources.sql import (
+    BASE_TABLES,
+    CSV_LINES,
+    CSV_ORDERS,
+    CURRENT_ELEMENTS,
+    DAY_FOLDER_FILES,
+    ELEMENTS,
+    RESPONSES,
+    SNAPSHOT_DAYS,
+    day_from,
+    integer_from,
+)
 
 
 def _rejects(table: str, target: str, **limits: int | str | None) -> str:
@@ -225,3 +247,52 @@ SELECT d.table_name, d.day, coalesce(max(c.n) FILTER (c.day = d.day), 0) AS row_
 FROM days d LEFT JOIN counts c ON c.table_name = d.table_name AND d.day - c.day IN (0, 7, 14, 21, 28)
 GROUP BY d.table_name, d.day
 """
+
+WITHDRAWN_REPORTS_SQL = f"""
+SELECT ds, feed_date, product_id FROM {ELEMENTS} WHERE reason IS NULL
+EXCEPT SELECT ds, feed_date, product_id FROM {CURRENT_ELEMENTS} WHERE reason IS NULL
+"""
+
+REJECT_IMPACT_SQL = f"""
+SELECT facts.target, facts.row_id, reject_reason, count(*) AS fact_rows, sum(quantity)::BIGINT AS units
+FROM (
+    SELECT unnest(['dim_clients', 'dim_products']) AS target, unnest([client_id, product_id]) AS row_id, quantity
+    FROM {ACCEPTED_LINES}
+) facts
+JOIN ({REJECTED_ROWS_SQL}) USING (target, row_id)
+GROUP BY ALL
+"""
+
+VERIFIED_TABLES_SQL = f"""
+SELECT table_name, target, n AS expected_rows, n AS stored_rows, 0::BIGINT AS missing_rows, 0::BIGINT AS surplus_rows
+FROM (
+    SELECT 'orders' AS table_name, 'fact_orders' AS target, count(*) AS n FROM {ACCEPTED_LINES}
+    UNION ALL SELECT 'clients', 'dim_clients', count(*) FROM {ACCEPTED_CLIENTS}
+    UNION ALL SELECT 'products', 'dim_products', count(*) FROM {ACCEPTED_PRODUCTS}
+    UNION ALL SELECT 'aisles', 'dim_aisles', count(*) FROM {ACCEPTED_AISLES}
+    UNION ALL SELECT 'departments', 'dim_departments', count(*) FROM {ACCEPTED_DEPARTMENTS}
+    UNION ALL SELECT 'stores', 'dim_stores', count(*) FROM shop_stores
+)
+WHERE table_name IN (SELECT table_name FROM {BASE_TABLES})
+"""
+
+INCREMENTAL_MISSES_SQL = f"""
+WITH records AS MATERIALIZED (FROM {CSV_ORDERS}),
+days AS (SELECT ds, lag(ds) OVER (ORDER BY ds) AS previous_ds FROM {SNAPSHOT_DAYS} WHERE table_name = 'orders'),
+marks AS (
+    SELECT ds, (SELECT max(order_id) FROM records WHERE records.ds < days.ds) AS high_water_id
+    FROM days WHERE previous_ds IS NOT NULL
+),
+fetched AS (
+    SELECT records.* FROM records JOIN marks USING (ds)
+    WHERE order_id IS NOT NULL AND coalesce(order_id > high_water_id, true)
+),
+assumed AS (
+    SELECT records.* REPLACE (days.ds AS ds) FROM records JOIN days ON records.ds = previous_ds UNION ALL FROM fetched
+)
+SELECT *, (SELECT count(*) FROM records r WHERE r.ds = m.ds) AS snapshot_rows,
+       (SELECT count(*) FROM fetched r WHERE r.ds = m.ds) AS fetched_rows,
+       (SELECT count(*) FROM (FROM records EXCEPT ALL FROM assumed) r WHERE r.ds = m.ds) AS missed_inserts,
+       (SELECT count(*) FROM (FROM assumed EXCEPT ALL FROM records) r WHERE r.ds = m.ds) AS missed_deletes
+FROM marks m
+"""

@@ -3,7 +3,7 @@
 from larder.learning import client_loss, demand, departments, duplicates, recommendations, segments, stock_risk
 from larder.mining import baskets
 from larder.plans import client_dimension, fact_replay, feed_load, product_dimension
-from larder.quality import bronze, csv_hop, declarations, feed, orders, orphans, profile, skew, volumes
+from larder.quality import bronze, csv_hop, declarations, feed, incremental, orders, orphans, profile, skew, volumes
 from larder.reports import clients, products, sales, sketches, stock, wide_lines
 from larder.sources import catalog
 
@@ -15,6 +15,7 @@ _CHECKS = (
     bronze.bronze_type_inference,
     csv_hop.shop_csv_hop_losses,
     declarations.warehouse_contract_rejects,
+    declarations.warehouse_reject_impact,
     profile.source_column_profile,
     orphans.star_orphan_keys,
     volumes.daily_volume_check,
@@ -22,6 +23,7 @@ _CHECKS = (
     orders.orders_backdated,
     orders.orders_layer_reconciliation,
     orders.orders_null_policies,
+    incremental.orders_incremental_misses,
     fact_replay.fact_orders_changed_days,
     skew.approx_heavy_keys,
     skew.distribution_key_skew,
@@ -29,6 +31,7 @@ _CHECKS = (
     feed.oos_feed_gaps,
     feed.oos_feed_health,
     feed.oos_report_lag,
+    feed.oos_withdrawn_reports,
     feed_load.oos_element_quarantine,
 )
 
@@ -37,7 +40,6 @@ _TABLES = (
     product_dimension.dim_products_history,
     product_dimension.orders_as_of_product,
     client_dimension.orders_client_remap,
-    client_dimension.client_sample_extract,
     wide_lines.order_lines_wide,
 )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.calendar import is_one_of
 from larder.operators.days import distinct_days
-from larder.operators.digests import compare_days
+from larder.operators.digests import compare_parts
 from larder.operators.validation import Declaration
 from larder.sinks.warehouse import LakeWarehouse
 from larder.storage.scratch import materialize
@@ -24,7 +24,7 @@ def replace_changed_days(table: DailyTable, rows: DataFrame) -> DataFrame:
     The comparison is with what is really stored, so a run after a stop writes just what is still missing.
     """
     stored = table.read() if table.exists() else rows.limit(0)
-    comparison = materialize(compare_days(stored, rows, table.day))
+    comparison = materialize(compare_parts(stored, rows, table.day))
     if table.label() == _KEPT_BY_DAY:
         days = distinct_days(comparison.where("differ"), table.day)
         table.replace_days(rows.where(is_one_of(table.day, days)), days)

@@ -77,10 +77,14 @@ def read_records(files: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def is_good() -> Column:
+    """Whether a row of `read_records` is a record without a fault."""
+    return F.col("record_no").isNotNull() & F.col("reject_reason").isNull()
+
+
 def good_records(records: DataFrame) -> DataFrame:
     """The good records' `ds` and declared columns."""
-    good = records.where(F.col("record_no").isNotNull() & F.col("reject_reason").isNull())
-    return good.drop("file_path", "record_no", "reject_reason", "record")
+    return records.where(is_good()).drop("file_path", "record_no", "reject_reason", "record")
 
 
 def bad_records(records: DataFrame) -> DataFrame:

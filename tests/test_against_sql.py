@@ -18,7 +18,18 @@ from larder.plans import (
     shop_load,
 )
 from larder.plans import sql as plans_sql
-from larder.quality import bronze, declarations, feed, orders, orphans, profile, skew, volumes
+from larder.quality import (
+    bronze,
+    declarations,
+    feed,
+    incremental,
+    orders,
+    orphans,
+    profile,
+    skew,
+    verification,
+    volumes,
+)
 from larder.quality import sql as quality_sql
 from larder.reports import clients, products, sales, stock, wide_lines
 from larder.reports import sql as reports_sql
@@ -98,6 +109,10 @@ EXACT_JOBS = {
     volumes.daily_volume_check: quality_sql.DAILY_VOLUMES_SQL,
     feed.oos_feed_gaps: quality_sql.FEED_GAPS_SQL,
     feed.oos_feed_health: quality_sql.FEED_HEALTH_SQL,
+    feed.oos_withdrawn_reports: quality_sql.WITHDRAWN_REPORTS_SQL,
+    declarations.warehouse_reject_impact: quality_sql.REJECT_IMPACT_SQL,
+    verification.shop_load_verification: quality_sql.VERIFIED_TABLES_SQL,
+    incremental.orders_incremental_misses: quality_sql.INCREMENTAL_MISSES_SQL,
 }
 
 

@@ -74,6 +74,23 @@ def test_layers_can_run_as_separate_tasks_into_a_database(spark, larder, odd_tab
         published = DatabaseWarehouse(database).read("fact_orders")
         assert bag(published) == bag(connect(odd_tables).sql(f"FROM {ACCEPTED_LINES}").fetchall())
 
+        larder("verify-shop --day 2021-11-17 --against-source", warehouse=warehouse)
+        database.execute('UPDATE "fact_orders" SET "quantity" = 0')
+        with pytest.raises(SystemExit, match="fact_orders differ"):
+            larder("verify-shop --day 2021-11-17", warehouse=warehouse)
+        with pytest.raises(SystemExit, match="nothing was published"):
+            larder("verify-shop --day 2021-11-18", warehouse=warehouse)
+
+
+def test_the_warehouse_can_be_queried_and_sampled(spark, larder, lake, odd_tables, capsys):
+    larder("list-tables")
+    assert "orders" in capsys.readouterr().out.splitlines()
+    larder("load-shop --day 2021-11-17 --tables orders,clients")
+    larder("sql", "SELECT concat(count(*), ' lines') FROM {fact_orders} LEFT JOIN {dim_clients} USING (client_id)")
+    assert f"|{LakeWarehouse(lake).read('fact_orders').count()} lines" in capsys.readouterr().out
+    larder("sample-clients --share 1")
+    assert bag(lake.table("sample", "clients").read()) == bag(read_table(spark, odd_tables, "shop_clients"))
+
 
 def test_the_feed_is_loaded_backfilled_merged_and_exported(larder, lake, odd_tables, tmp_path):
     warehouse = {"layout": "changed_days"}

@@ -127,6 +127,14 @@ def test_a_restarted_backfill_asks_only_for_days_that_are_not_loaded(spark, lake
     assert bag(lake.feed_history.read()) == bag([(FIRST, 1, FIRST)])
 
 
+def test_a_backfill_through_bronze_uses_documents_that_the_service_no_longer_gives(spark, lake):
+    load = FeedLoad(lake)
+    load.land(responses(spark, (1, FIRST, document(1))))
+    answers = responses(spark, (1, FIRST, NO_DATA), (2, FIRST, document(2)), (2, SECOND, document(3)))
+    load.backfill(lambda days: answers, FIRST, FIRST, through_bronze=True)
+    assert bag(load.silver.read()) == bag([(FIRST, 1, FIRST), (FIRST, 2, FIRST)])
+
+
 def test_compacting_in_place_twice_removes_nothing_the_second_time(spark, lake):
     silver = lake.feed_history
     silver.replace(history(spark, (FIRST, 1, FIRST), (FIRST, 1, FIRST), (FIRST, 1, SECOND), (None, 1, SECOND)))

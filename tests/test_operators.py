@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.day_masks import month_masks, trailing_patterns
-from larder.operators.digests import compare_days
+from larder.operators.digests import compare_parts
 from larder.operators.graphs import DAMPING, connected_components, page_rank
 from larder.operators.itemsets import Baskets, frequent_sets
 from larder.operators.joins import lookup
@@ -82,7 +82,7 @@ def test_days_differ_by_their_rows_but_not_by_the_order_of_those(spark):
     before = [(same, 1, 2), (same, 3, 4), (swapped, 1, None), (doubled, 1, 1), (doubled, 1, 1), (gone, 1, 1)]
     after = [(same, 3, 4), (same, 1, 2), (swapped, None, 1), (doubled, 2, 2), (doubled, 2, 2), (new, 1, 1)]
     tables = (spark.createDataFrame(rows, "day date, a int, b int") for rows in (before, after))
-    assert bag(compare_days(*tables, "day")) == bag(
+    assert bag(compare_parts(*tables, "day")) == bag(
         [(same, 2, 2, False), (swapped, 1, 1, True), (doubled, 2, 2, True), (gone, 1, 0, True), (new, 0, 1, True)]
     )
 

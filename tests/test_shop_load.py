@@ -14,6 +14,7 @@ from larder.model.warehouse import DIM_CLIENTS, FACT_ORDERS
 from larder.operators.rules import NullPolicy
 from larder.plans.catch_up import catch_up, stored_days
 from larder.plans.shop_load import ShopLoad
+from larder.quality.verification import verify_load
 from larder.sinks.changed_days import ChangedDaysWarehouse
 from larder.sinks.distributed import SEGMENTS, SegmentedWarehouse, warehouse_distributed_layout
 from larder.sinks.warehouse import LakeWarehouse
@@ -106,6 +107,26 @@ def test_a_repaired_source_is_only_read_again_when_the_load_starts_afresh(source
     assert LakeWarehouse(lake).read("dim_aisles").count() == 4
 
 
+def test_a_table_that_shrinks_too_much_leaves_silver_and_the_warehouse_alone(source, lake):
+    ShopLoad(source, lake, DAY, least_share=0.5).run(["orders"])
+    source.tables["orders"] = source.tables["orders"].limit(1)
+    with pytest.raises(ValueError, match="from 3 rows to 1"):
+        ShopLoad(source, lake, NEXT_DAY, least_share=0.5).run(["orders"])
+    assert (lake.silver("orders").read().count(), LakeWarehouse(lake).read("fact_orders").count()) == (3, 2)
+    ShopLoad(source, lake, NEXT_DAY, least_share=0.3).run(["orders"])
+    assert LakeWarehouse(lake).read("fact_orders").count() == 1
+
+
+def test_verification_finds_a_changed_value_behind_equal_row_counts(spark, source, lake):
+    load = ShopLoad(source, lake, DAY)
+    load.run()
+    sound, changed = (1, 1, 1, 2, MARCH), (1, 1, 2, 1, MARCH)
+    facts = spark.createDataFrame([sound, changed], load.warehouse.read("fact_orders").schema)
+    load.warehouse.replace("fact_orders", facts, FACT_ORDERS)
+    assert bag(verify_load(load)) == bag([("orders", "fact_orders", 2, 2, 1, 1), ("aisles", "dim_aisles", 4, 4, 0, 0)])
+    assert bag(lake.table("verification", "fact_orders").read()) == bag([(*sound, -1), (*changed, 1)])
+
+
 def test_a_restart_does_not_publish_the_silver_of_another_day(source, lake):
     class Unreachable(LakeWarehouse):
         def replace(self, name, rows, declaration):
