@@ -1,6 +1,6 @@
 """Finding clients who registered twice under names that are not quite the same.
 
-Clients are compared only within blocks that share a spelling and also an area or a product, and there only
+Clients are compared only within blocks that share a spelling, or a spelling and an area or a product, and there only
 with the block's earliest client. So the work grows with the clients, not with their pairs, however common a name.
 """
 
@@ -11,6 +11,7 @@ from larder.functions.names import plain_words
 from larder.operators.joins import lookup
 from larder.operators.ordering import top_per_group
 from larder.operators.sizing import spread
+from larder.session import in_parallel
 from larder.sources.named_tables import read_lines, read_table
 from larder.storage.scratch import materialize
 
@@ -19,9 +20,11 @@ PLACEHOLDER_NAMES = ("", "null", "unknown")
 # Words shorter than this, and numbers, must be spelt exactly alike.
 _SHORTEST_MISSPELT_WORD = 4
 
-# The odds that the only two clients with one spelling are one person, and the factor for a misspelling.
+# Before any evidence: the odds that the only two clients with one spelling are one person, the factor for a
+# misspelling, and the number of observed pairs that this guess counts for.
 _NAMESAKE_ODDS = 0.3
 _MISSPELLING_FACTOR = 0.5
+_PRIOR_PAIRS = 30
 
 # How often a second registration names the same area as the first.
 _SAME_AREA_RATE = 0.9
@@ -31,8 +34,8 @@ def find_duplicates(clients: DataFrame, lines: DataFrame, least_confidence: floa
     """Each client who is likely a `duplicate_of` an earlier one, with the evidence and a `confidence`.
 
     The confidence multiplies odds: those of the name, which fall with its `namesakes`; those of the area, which
-    rise with its rarity; and those of the purchases, which rise with the products shared. The weights are set
-    by judgement, not fitted, so use it to rank cases for review.
+    rise with its rarity; and those of the purchases, which rise with the products shared. Only the name's odds
+    are fitted, and without known cases, so use it to rank cases for review.
     """
     people = materialize(_namesakes(clients))
     bought = materialize(
@@ -40,23 +43,53 @@ def find_duplicates(clients: DataFrame, lines: DataFrame, least_confidence: floa
         .select("client_id", "product_id")
         .distinct()
     )
-    pairs = _with_purchases(materialize(_candidate_pairs(people, bought)), bought)
+    homes = clients.select(F.col("location_area_id").alias("area")).dropna()
+    area_share = F.col("count") / homes.agg(F.count("*")).scalar()
+    areas = homes.groupBy("area").count().select("area", area_share.alias("area_share"))
+    pairs, name_odds = in_parallel(
+        clients.sparkSession,
+        [lambda: materialize(_candidate_pairs(people, bought)), lambda: fit_name_odds(people, areas)],
+    )
 
-    areas = clients.groupBy(F.col("location_area_id").alias("area")).count()
-    area_share = F.col("count") / clients.agg(F.count("location_area_id")).scalar()
     same_area = F.col("same_area")
     odds = (
-        F.lit(_NAMESAKE_ODDS)
+        F.when(F.col("same_words"), name_odds[True]).otherwise(name_odds[False])
         / (F.col("namesakes") - 1)
-        * F.when(F.col("same_words"), 1).otherwise(_MISSPELLING_FACTOR)
-        * F.when(same_area, _SAME_AREA_RATE / area_share).when(~same_area, 1 - _SAME_AREA_RATE).otherwise(1)
+        * F.when(same_area, _SAME_AREA_RATE / F.col("area_share")).when(~same_area, 1 - _SAME_AREA_RATE).otherwise(1)
         * F.pow(F.lit(4), F.col("shared_products") * F.col("purchase_overlap"))
     )
-    scored = lookup(pairs, areas, ["area"]).withColumn("confidence", 1 - 1 / (1 + odds))
-    likely = scored.where(F.col("confidence") >= least_confidence)
+    evidence = lookup(_with_purchases(pairs, bought), areas, ["area"], skewed_like=pairs)
+    likely = evidence.withColumn("confidence", 1 - 1 / (1 + odds)).where(F.col("confidence") >= least_confidence)
     best = top_per_group(likely, ["client_id"], [F.desc("confidence"), "duplicate_of"], 1, "rank")
-    evidence = ["same_words", "namesakes", "same_area", "shared_products", "purchase_overlap"]
-    return best.select("client_id", "duplicate_of", *evidence, "confidence")
+    clues = ["same_words", "namesakes", "same_area", "shared_products", "purchase_overlap"]
+    return best.select("client_id", "duplicate_of", *clues, "confidence")
+
+
+def fit_name_odds(people: DataFrame, areas: DataFrame) -> dict[bool, float]:
+    """The odds that the only two clients with a spelling are one person, by whether their words are the same.
+
+    Strangers share an area by chance, and second registrations mostly do. Where the pairs' own rate lies between
+    those two tells how they are mixed.
+    """
+    (chance,) = areas.agg(F.zeroifnull(F.sum(F.pow("area_share", 2)))).first()
+    spellings = people.where((F.col("namesakes") == 2) & F.col("area").isNotNull()).groupBy("spelling")
+    pairs = spellings.agg(
+        (F.min("name") == F.max("name")).alias("same_words"),
+        (F.min("area") == F.max("area")).alias("same_area"),
+        F.count("*").alias("known_areas"),
+    )
+    counts = pairs.where(F.col("known_areas") == 2).groupBy("same_words").agg(F.count("*"), F.count_if("same_area"))
+    seen = {same_words: (total, sharing) for same_words, total, sharing in counts.collect()}
+
+    def odds(same_words: bool, prior: float) -> float:
+        total, sharing = seen.get(same_words, (0, 0))
+        # The fewer areas there are, the less a shared one says and the more the prior counts.
+        contrast = max(_SAME_AREA_RATE - chance, 0)
+        one_person = contrast * max(sharing - chance * total, 0) + _PRIOR_PAIRS * prior / (1 + prior)
+        strangers = contrast * max(_SAME_AREA_RATE * total - sharing, 0) + _PRIOR_PAIRS / (1 + prior)
+        return one_person / strangers
+
+    return {True: odds(True, _NAMESAKE_ODDS), False: odds(False, _NAMESAKE_ODDS * _MISSPELLING_FACTOR)}
 
 
 def _spellings(words: Column, name: Column) -> Column:
@@ -100,9 +133,12 @@ def _namesakes(clients: DataFrame) -> DataFrame:
 
 def _candidate_pairs(people: DataFrame, bought: DataFrame) -> DataFrame:
     """Each client with the earliest client of every block that they are in."""
-    by_area = people.where(F.col("area").isNotNull()).withColumns({"clue": F.lit("area"), "value": F.col("area")})
-    by_product = lookup(bought.toDF("client_id", "value"), people, ["client_id"], "inner")
-    members = by_area.unionByName(by_product.withColumn("clue", F.lit("product")))
+    by_spelling = people.withColumns({"clue": F.lit("none"), "value": F.lit(0)})
+    # Finer blocks add nothing where a spelling has just two clients.
+    crowded = people.where(F.col("namesakes") > 2)
+    by_area = crowded.where(F.col("area").isNotNull()).withColumns({"clue": F.lit("area"), "value": F.col("area")})
+    by_product = lookup(bought.toDF("client_id", "value"), crowded, ["client_id"], "inner")
+    members = materialize(by_spelling.unionByName(by_area).unionByName(by_product.withColumn("clue", F.lit("product"))))
     block = ["spelling", "clue", "value"]
     earliest = (
         members.groupBy(block)
@@ -126,15 +162,24 @@ def _candidate_pairs(people: DataFrame, bought: DataFrame) -> DataFrame:
 def _with_purchases(pairs: DataFrame, bought: DataFrame) -> DataFrame:
     """Add the products both clients bought, and their share of those that either bought."""
     pair = ["client_id", "duplicate_of"]
-    later_purchases = pairs.select(pair).join(bought, "client_id")
-    earlier_purchases = bought.toDF("duplicate_of", "product_id")
-    shared = lookup(later_purchases, earlier_purchases, earlier_purchases.columns, "left_semi").groupBy(pair).count()
-    ranges = bought.groupBy("client_id").count()
+    ranges = materialize(bought.groupBy("client_id").count())
+    sized = pairs
     for client in pair:
-        pairs = lookup(pairs, ranges.toDF(client, f"{client}_range"), [client])
+        sized = lookup(sized, ranges.toDF(client, f"{client}_range"), [client], skewed_like=pairs)
+    sized = materialize(sized)
+
+    # The products of whichever client has fewer are looked for among the other's.
+    has_fewer = F.col("client_id_range") <= F.col("duplicate_of_range")
+    searches = sized.select(
+        *pair,
+        F.when(has_fewer, F.col("client_id")).otherwise(F.col("duplicate_of")).alias("narrower"),
+        F.when(has_fewer, F.col("duplicate_of")).otherwise(F.col("client_id")).alias("wider"),
+    )
+    sought = searches.join(bought.toDF("narrower", "product_id"), "narrower")
+    shared = lookup(sought, bought.toDF("wider", "product_id"), ["wider", "product_id"], "left_semi")
     either = F.col("client_id_range") + F.col("duplicate_of_range") - F.col("count")
     overlap = {"shared_products": F.zeroifnull("count"), "purchase_overlap": F.zeroifnull(F.col("count") / either)}
-    return pairs.join(shared, pair, "left").withColumns(overlap).drop("count")
+    return sized.join(shared.groupBy(pair).count(), pair, "left").withColumns(overlap).drop("count")
 
 
 def client_fuzzy_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -175,6 +175,18 @@ def test_second_registrations_are_found_and_namesakes_are_not(spark):
     assert bag(found) == bag((again[0], first[0]) for first, later in registrations.items() for again in later)
 
 
+@pytest.mark.parametrize("namesakes_are_one_person", [True, False])
+def test_a_name_alone_is_trusted_only_where_other_namesakes_prove_to_be_one_person(spark, namesakes_are_one_person):
+    # The people are made up. The last has no area and no purchases, so only the name speaks for them.
+    shift = 0 if namesakes_are_one_person else 1
+    people = [(number, f"Client {number}", number % 50) for number in range(201)]
+    people += [(1000 + number, f"Client {number}", (number + shift) % 50) for number in range(200)]
+    columns = "client_id bigint, fullname string, location_area_id bigint"
+    clients = spark.createDataFrame([*people, (2000, "Client 200", None)], columns)
+    found = duplicates.find_duplicates(clients, spark.createDataFrame([], "client_id bigint, product_id bigint"))
+    assert ((2000, 200) in bag(found.select("client_id", "duplicate_of"))) == namesakes_are_one_person
+
+
 def test_sharing_the_only_area_there_is_makes_no_duplicates(spark, odd_tables):
     assert duplicates.client_fuzzy_duplicates(spark, odd_tables).collect() == []
 
