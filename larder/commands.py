@@ -139,7 +139,7 @@ def merge_products(settings: Settings, options: Namespace) -> DataFrame:
     """Merge the newest snapshot of the products into a dimension that keeps deleted ones."""
     lake = settings.lake
     day = lake.bronze_days("products")[-1]
-    dimension = lake.table("warehouse", product_dimension.MERGED_TABLE)
+    dimension = lake.merged_products
     product_dimension.merge_products(dimension, lake.bronze("products", day).read(), day)
     return dimension.read().groupBy("merge_action").count()
 
@@ -148,13 +148,13 @@ def merge_stock_outs(settings: Settings, options: Namespace) -> None:
     """Merge some load days into a table that holds each product and day once."""
     lake = settings.lake
     reports = lake.feed_history.read_days(days_between(options.first, options.last))
-    feed_upkeep.merge_reports(lake.table("warehouse", feed_upkeep.DISTINCT_TABLE), reports)
+    feed_upkeep.merge_reports(lake.distinct_stock_outs, reports)
 
 
 def infer_clients(settings: Settings, options: Namespace) -> DataFrame:
     """Store silver's clients with a placeholder for every buyer that they lack."""
     lake = settings.lake
-    dimension = lake.table("warehouse", client_dimension.COMPLETE_TABLE)
+    dimension = lake.complete_clients
     client_dimension.complete_clients(dimension, lake.silver("clients").read(), lake.silver("orders").read())
     return dimension.read().groupBy("inferred").count()
 
@@ -168,9 +168,15 @@ def sample_clients(settings: Settings, options: Namespace) -> DataFrame:
 
 def sql(settings: Settings, options: Namespace) -> DataFrame:
     """Run a Spark SQL query on the warehouse. Write its tables in braces, as in: SELECT * FROM {dim_aisles}"""
-    warehouse = settings.warehouse()
+    lake, warehouse = settings.lake, settings.warehouse()
+    always_in_lake = {
+        "fact_oos_distinct": lake.distinct_stock_outs,
+        "dim_products_merged": lake.merged_products,
+        "dim_clients_complete": lake.complete_clients,
+    }
     names = {name for _, name, _, _ in Formatter().parse(options.query) if name}
-    return settings.spark.sql(options.query, **{name: warehouse.read(name) for name in names})
+    tables = {name: always_in_lake[name].read() if name in always_in_lake else warehouse.read(name) for name in names}
+    return settings.spark.sql(options.query, **tables)
 
 
 def report(settings: Settings, options: Namespace) -> DataFrame:

@@ -13,7 +13,6 @@ from larder.storage.lake import Lake
 from larder.storage.scratch import materialize
 from larder.storage.tables import Table
 
-COMPLETE_TABLE = "dim_clients_complete"
 UNKNOWN_NAME = "unknown"
 SAMPLE_SHARE = 0.1
 
@@ -79,7 +78,7 @@ def extract_client_sample(lake: Lake, clients: DataFrame, orders: DataFrame, sha
 def dim_clients_inferred_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the clients, add placeholders for unlisted buyers, and return the dimension."""
     clients = spec_for("clients").refine(read_table(spark, sf_dir, "shop_clients"))
-    dimension = Lake.trial(spark).table("warehouse", COMPLETE_TABLE)
+    dimension = Lake.trial(spark).complete_clients
     complete_clients(dimension, clients, read_lines(spark, sf_dir))
     return dimension.read()
 

@@ -31,6 +31,7 @@ class CsvRefresh:
         self.silver = lake.silver(table)
         self.silver_by_day = lake.daily_table("silver/shop_by_day", table)
         self.replica = lake.table("silver/replica", table)
+        self.deltas = lake.daily_table("silver/deltas", table)
         self.quarantine = lake.daily_table("quarantine/csv", table)
         self.day_counts = lake.table("status/csv_days", table)
 
@@ -61,30 +62,36 @@ class CsvRefresh:
         return self.silver_by_day.read()
 
     def replicate(self) -> DataFrame:
-        """Keep a copy of a table without a key current through deltas, and return the deltas.
+        """Keep a copy of a table without a key current through deltas, and return the deltas of all days so far.
 
-        The copy holds each distinct row with its number of `copies`. It starts as the first snapshot,
-        takes all later deltas, and must then equal the latest snapshot.
+        The copy holds each distinct row with its number of `copies`. It starts as the first snapshot, takes all
+        later deltas, and must then equal the latest snapshot. Snapshots before the one that an earlier run
+        reached are not parsed again.
         """
-        records = materialize(read_records(self.files, self.schema))
+        reached = self.replica.label()
+        files = self.files.where(F.col("ds") >= date.fromisoformat(reached)) if reached else self.files
+        records = materialize(read_records(files, self.schema))
         days = distinct_days(records)
         rows = good_records(records)
-
-        def snapshot(day: list[date]) -> DataFrame:
-            return count_copies(rows.where(is_one_of("ds", day)).drop("ds"))
-
-        deltas, *_ = in_parallel(
-            self.lake.spark,
-            [
-                lambda: materialize(snapshot_deltas(rows, days_frame(self.lake.spark, days))),
-                lambda: self.replica.replace(snapshot(days[:1])),
-                lambda: self.quarantine.replace_days(bad_records(records), days),
-            ],
-        )
-        self.replica.replace(apply_deltas(self.replica.read(), deltas))
-        if not holds_same_rows(self.replica.read(), snapshot(days[-1:])):
+        if reached and reached not in map(str, days):
+            raise FileNotFoundError(f"the snapshot of {reached}, which the copy of {self.spec.name} holds, is gone")
+
+        def snapshot(day: date) -> DataFrame:
+            return count_copies(rows.where(F.col("ds") == day).drop("ds"))
+
+        writes = [
+            lambda: self.deltas.replace_days(snapshot_deltas(rows, days_frame(self.lake.spark, days)), days[1:]),
+            lambda: self.quarantine.replace_days(bad_records(records), days),
+        ]
+        if days and not reached:
+            writes.append(lambda: self.replica.replace(snapshot(days[0]), label=days[0].isoformat()))
+        in_parallel(self.lake.spark, writes)
+        if days[1:]:
+            current = apply_deltas(self.replica.read(), self.deltas.read_days(days[1:]))
+            self.replica.replace(current, label=days[-1].isoformat())
+        if days and not holds_same_rows(self.replica.read(), snapshot(days[-1])):
             raise RuntimeError(f"the copy of {self.spec.name} differs from its snapshot of {days[-1]}")
-        return deltas
+        return self.deltas.read()
 
     def _refresh(self, day: date) -> Written:
         files = self.files.where(F.col("file_path").startswith(f"{self.spec.name}/{day_folder(day)}/"))

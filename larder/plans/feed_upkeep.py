@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.days import distinct_days
 from larder.operators.ordering import with_preceding_sums
 from larder.operators.sizing import cluster_for_write
 from larder.session import in_parallel
@@ -10,9 +11,9 @@ from larder.sources import feed
 from larder.sources.named_tables import read_table
 from larder.storage.lake import Lake
 from larder.storage.scratch import materialize
-from larder.storage.tables import DailyTable, Table
+from larder.storage.tables import DailyTable
+from larder.storage.tiered_table import TieredTable
 
-DISTINCT_TABLE = "fact_oos_distinct"
 PAGE_SIZE = 100
 
 _SILVER_COLUMNS = ["feed_date", "product_id", "ds"]
@@ -36,11 +37,11 @@ def compact_history(history: DataFrame, silver: DailyTable) -> DataFrame:
     )
 
 
-def merge_reports(stock_outs: Table, reports: DataFrame) -> int:
-    """Upsert silver rows into a table with one row for each product and day, and return its size.
+def merge_reports(stock_outs: TieredTable, reports: DataFrame) -> None:
+    """Upsert silver rows into a table with one row for each product and day. Only their months are rewritten.
 
     The table keeps the first and last `ds` that reported each pair, so neither the order of merges nor a
-    repeated merge matters. Stored days before the earliest reported one are copied without a shuffle.
+    repeated merge matters.
     """
     rows = reports.select(
         "product_id",
@@ -48,19 +49,16 @@ def merge_reports(stock_outs: Table, reports: DataFrame) -> int:
         F.col("ds").alias("first_ds"),
         F.col("ds").alias("last_ds"),
     ).dropna()
-    settled = rows.limit(0)
+    months = {day.replace(day=1) for day in distinct_days(rows, "oos_date")}
     if stock_outs.exists():
-        stored = stock_outs.read()
-        (earliest,) = rows.agg(F.min("oos_date")).first()
-        is_settled = F.col("oos_date") < earliest if earliest else F.lit(True)
-        settled, rows = stored.where(is_settled), rows.unionByName(stored.where(~is_settled))
+        rows = rows.unionByName(stock_outs.read(months))
     merged = rows.groupBy("product_id", "oos_date").agg(
         F.min("first_ds").alias("first_ds"), F.max("last_ds").alias("last_ds")
     )
-    return stock_outs.replace(settled.unionByName(merged))
+    stock_outs.replace_months(merged, months)
 
 
-def merge_responses(stock_outs: Table, quarantine: DailyTable, responses: DataFrame) -> None:
+def merge_responses(stock_outs: TieredTable, quarantine: DailyTable, responses: DataFrame) -> None:
     """Upsert the valid elements of the responses' current documents, and quarantine the others."""
     elements = materialize(feed.read_elements(feed.current_documents(responses)))
     in_parallel(
@@ -100,7 +98,7 @@ def oos_silver_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fact_oos_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Start a table of distinct stock-outs from the history, merge the responses in, and return it."""
     lake = Lake.trial(spark)
-    stock_outs = lake.table("warehouse", DISTINCT_TABLE)
+    stock_outs = lake.distinct_stock_outs
     merge_reports(stock_outs, read_table(spark, sf_dir, "oos_history"))
     merge_responses(stock_outs, lake.feed_quarantine, read_table(spark, sf_dir, "oos_responses"))
     return stock_outs.read()

@@ -12,8 +12,6 @@ from larder.sources.named_tables import read_lines, read_table
 from larder.storage.lake import Lake
 from larder.storage.tables import Table
 
-MERGED_TABLE = "dim_products_merged"
-
 
 def start_dimension(dimension: Table, snapshots: DataFrame) -> int:
     """Start a mergeable dimension from the latest snapshot, and return its size."""
@@ -41,7 +39,7 @@ def product_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dim_products_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge today's products into yesterday's dimension, rerun the merge, and return the dimension."""
-    dimension = Lake.trial(spark).table("warehouse", MERGED_TABLE)
+    dimension = Lake.trial(spark).merged_products
     start_dimension(dimension, read_table(spark, sf_dir, "product_snapshots"))
     products = read_table(spark, sf_dir, "shop_products")
     merge_products(dimension, products, FIRST_LOAD_DAY)

@@ -92,9 +92,10 @@ def substitutes(lines: DataFrame, products: DataFrame, history: DataFrame, count
 
     main_products = top_per_group(bought, visit, [F.desc("units"), "product_id"], 1, "rank")
     in_time = Window.partitionBy("client_id", "aisle_id").orderBy("order_date")
-    wanted = materialize(main_products.select(*visit, F.lag("product_id").over(in_time).alias("wanted_id")).dropna())
+    wanted = main_products.select(*visit, F.lag("product_id").over(in_time).alias("wanted_id")).dropna()
     out = out_of_stock_reports(history).toDF("wanted_id", "order_date").distinct()
-    missed = lookup(wanted, out, out.columns, "left_semi")
+    like_wanted = bought.withColumnRenamed("product_id", "wanted_id")
+    missed = materialize(lookup(wanted, out, out.columns, "left_semi", skewed_like=like_wanted))
 
     taken = materialize(lookup(bought, missed, visit, "inner"))
     found_after_all = taken.where(F.col("product_id") == F.col("wanted_id")).select(visit)

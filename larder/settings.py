@@ -60,7 +60,8 @@ class Settings:
         layout = section.get("layout", "whole")
         if layout not in _LAKE_LAYOUTS:
             raise SettingsError(f"[warehouse] layout must be one of {list(_LAKE_LAYOUTS)}, not {layout!r}")
-        return _LAKE_LAYOUTS[layout](self.lake)
+        options = self._given("warehouse", "segments") if layout == "segmented" else {}
+        return _LAKE_LAYOUTS[layout](self.lake, **options)
 
     def feed_responses(self, days: Sequence[date]) -> DataFrame:
         """The service's answers for all feeds on some days: recorded ones if a table is named, else fresh ones."""

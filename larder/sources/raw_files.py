@@ -6,20 +6,23 @@ from pyspark.sql.streaming import DataStreamReader
 
 from larder.storage import files
 
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_raw_files(
     spark: SparkSession, root: str, pattern: str = "*", stream: DataStreamReader | None = None
 ) -> DataFrame:
-    """Every file below `root` whose name matches, with its path from there and the time it was last changed.
+    """Every UTF-8 file below `root` whose name matches, with its path from there and the time it was last changed.
 
-    A file becomes one value, so it may hold 2 GB at most. Spark does not list hidden folders such as
-    `_temporary`, nor files without any content. With a `stream` reader, files are read as they land.
+    A file is opened only if its text is used. It then becomes one value, so it may hold 2 GB at most. Spark does
+    not list hidden folders such as `_temporary`, nor files without any content. With a `stream` reader, files
+    are read as they land.
     """
-    texts = (stream or spark.read).text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = (stream or spark.read).format("binaryFile").schema(_BINARY_FILE_COLUMNS)
     # In a file's URI, unlike in a web form, a plus sign stands for itself.
     full_path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    return texts.select(
+    return reader.load(root, recursiveFileLookup=True, pathGlobFilter=pattern).select(
         F.substr(full_path, F.lit(len(files.absolute_path(spark, root).rstrip("/")) + 2)).alias("file_path"),
-        F.col("value").alias("file_text"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("content").cast("string").alias("file_text"),
+        F.col("modificationTime").alias("modified_at"),
     )

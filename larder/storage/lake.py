@@ -12,6 +12,7 @@ from larder.storage.load_log import LoadLog
 from larder.storage.scratch import new_folder
 from larder.storage.snapshots import Snapshot
 from larder.storage.tables import DailyTable, Table
+from larder.storage.tiered_table import TieredTable
 
 
 @dataclass(frozen=True)
@@ -92,3 +93,18 @@ class Lake:
     def feed_quarantine(self) -> DailyTable:
         """The elements of the feed's documents that break its schema."""
         return self.daily_table("quarantine", "oos_elements")
+
+    @property
+    def distinct_stock_outs(self) -> TieredTable:
+        """Each product and day once, however often the feed reported it."""
+        return TieredTable(self.spark, self.path("warehouse", "fact_oos_distinct"), "oos_date")
+
+    @property
+    def merged_products(self) -> Table:
+        """The products, including those that the source has deleted."""
+        return self.table("warehouse", "dim_products_merged")
+
+    @property
+    def complete_clients(self) -> Table:
+        """The clients, with a placeholder for each buyer that the source does not list."""
+        return self.table("warehouse", "dim_clients_complete")

@@ -102,7 +102,7 @@ def test_the_feed_is_loaded_backfilled_merged_and_exported(larder, lake, odd_tab
     assert bag(LakeWarehouse(lake).read("fact_oos")) == bag(fitting)
 
     larder("merge-stock-outs --first 2021-02-07 --last 2021-03-10")
-    assert LakeWarehouse(lake).read("fact_oos_distinct").count() == silver.drop("ds").distinct().count()
+    assert lake.distinct_stock_outs.read().count() == silver.drop("ds").distinct().count()
     larder("export-feed", tmp_path / "export")
     assert sum(len(json.loads(path.read_text())) for path in tmp_path.glob("export/*/part-*")) == silver.count()
 

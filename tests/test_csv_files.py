@@ -2,8 +2,11 @@
 
 import random
 from datetime import date
+from functools import reduce
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.day_folders import day_folder, day_folder_of, folder_day, path_day
@@ -92,6 +95,35 @@ def test_a_replica_follows_repeated_rows_through_deltas(spark, lake):
     assert bag(refresh.replica.read()) == bag([(1, None, 1), (3, None, 2)])
 
 
+def test_a_replica_goes_on_from_the_snapshot_it_has_reached(spark, lake):
+    third = date(2021, 10, 5)
+
+    def replicate(*texts):
+        snapshots = [client_files(spark, text, day=day) for text, day in zip(texts, (FIRST, SECOND, third), strict=False)]
+        deltas = CsvRefresh(lake, "clients", reduce(DataFrame.union, snapshots)).replicate()
+        return bag(deltas.drop("fullname"))
+
+    replicate("client_id\n1", "client_id\n1\n2")
+    for _ in range(2):
+        assert replicate("no longer read", "client_id\n1\n2", "client_id\n2") == bag([(SECOND, 2, 1), (third, 1, -1)])
+    with pytest.raises(RuntimeError, match="differs"):
+        replicate("", "", "client_id\n7")
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        replicate("client_id\n1")
+
+
+def test_older_raw_files_are_not_opened_for_the_newest_snapshot(spark, lake, tmp_path, session_settings):
+    session_settings({"spark.sql.sources.binaryFile.maxLength": "20"})
+    for day, text in {FIRST: "a file that is too long to be read", SECOND: "client_id\n1"}.items():
+        folder = tmp_path / "raw/clients" / day_folder(day)
+        folder.mkdir(parents=True)
+        (folder / "a.csv").write_text(text)
+    files = read_raw_files(spark, str(tmp_path / "raw"))
+    with pytest.raises(Py4JJavaError, match="exceeds the max length"):
+        files.collect()
+    assert bag(CsvRefresh(lake, "clients", files).refresh_latest()) == bag([(1, None)])
+
+
 def test_raw_files_are_read_with_their_path_below_the_root(spark, tmp_path):
     root = tmp_path / "raw files+more"
     for name, text in {"t/a b+c%.csv": "x\r\né\n", "t/notes.txt": "no", "t/_temporary/b.csv": "half"}.items():

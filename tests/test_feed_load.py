@@ -14,6 +14,7 @@ from larder.plans import feed_upkeep
 from larder.plans.feed_load import FeedLoad
 from larder.sources import feed, feed_service
 from larder.sources.feed_service import FeedService, pull, requests_for
+from larder.storage.tiered_table import TieredTable
 from tests.comparing import bag
 
 FIRST, SECOND, THIRD = (date(2021, 9, day) for day in (1, 2, 3))
@@ -147,12 +148,21 @@ def test_compacting_in_place_twice_removes_nothing_the_second_time(spark, lake):
 def test_the_order_and_number_of_merges_do_not_matter(spark, lake):
     early, late = history(spark, (FIRST, 1, FIRST), (SECOND, 1, SECOND)), history(spark, (SECOND, 1, THIRD))
     for name, merges in {"forward": [early, late, late], "backward": [late, early.limit(0), early]}.items():
-        table = lake.table("warehouse", name)
+        table = TieredTable(spark, lake.path("warehouse", name), "oos_date")
         for reports in merges:
             feed_upkeep.merge_reports(table, reports)
         assert bag(table.read()) == bag([(1, FIRST, FIRST, FIRST), (1, SECOND, SECOND, THIRD)])
 
 
+def test_a_late_report_updates_a_settled_month(spark, lake):
+    march = date(2021, 3, 9)
+    for reports in [(march, 1, march), (march, 2, march)], [(FIRST, 1, FIRST)], [(march, 1, SECOND)], [(THIRD, 1, THIRD)]:
+        feed_upkeep.merge_reports(lake.distinct_stock_outs, history(spark, *reports))
+    assert bag(lake.distinct_stock_outs.read()) == bag(
+        [(1, march, march, SECOND), (2, march, march, march), (1, FIRST, FIRST, FIRST), (1, THIRD, THIRD, THIRD)]
+    )
+
+
 def test_exported_pages_read_back_as_the_history(spark, tmp_path):
     rows = [(day, product, THIRD) for day in (FIRST, SECOND) for product in (-1, 2, 10, 2**63 - 1)]
     feed_upkeep.export_history(history(spark, *rows, rows[0], (None, 1, THIRD)), str(tmp_path / "out"), page_size=3)

@@ -15,6 +15,7 @@ from larder.storage.files import folder_name
 from larder.storage.load_log import Written
 from larder.storage.scratch import materialize, shared_folder
 from larder.storage.snapshots import SnapshotFormat
+from larder.storage.tiered_table import TieredTable
 from tests.comparing import bag
 from tests.odd_tables import ODD_TEXTS
 
@@ -81,6 +82,21 @@ def test_a_daily_table_replaces_and_empties_only_the_days_it_is_given(spark, lak
     assert bag(table.read_days([TUESDAY, NEXT_MONTH, date(2000, 1, 1)])) == bag([(NEXT_MONTH, 3)])
 
 
+def test_a_tiered_table_rewrites_only_the_given_months_and_survives_a_stop(spark, lake):
+    table = TieredTable(spark, lake.path("silver", "days"), "ds")
+    table.replace_months(dated(spark, (MONDAY, 1), (NEXT_MONTH, 2)), [MONDAY.replace(day=1), NEXT_MONTH])
+    with pytest.raises(JOB_FAILURE):
+        table.replace_months(failing_midway(spark).withColumn("ds", F.lit(NEXT_MONTH)), [NEXT_MONTH])
+    assert bag(table.read()) == bag([(MONDAY, 1), (NEXT_MONTH, 2)])
+
+    stored_files = []
+    for _ in range(2):
+        table.replace_months(table.read([NEXT_MONTH]).withColumn("n", F.col("n") + 1), [NEXT_MONTH])
+        stored_files.append(set(table.read().inputFiles()))
+    assert bag(table.read()) == bag([(MONDAY, 1), (NEXT_MONTH, 4)])
+    assert [Path(path).parent.name for path in set.intersection(*stored_files)] == ["month=2021-11-01"]
+
+
 @pytest.mark.parametrize("by_month", [False, True])
 def test_a_repeated_batch_neither_loses_nor_doubles_rows(spark, lake, by_month):
     table = BatchTable(spark, lake.path("streams", "days"), "ds date, n int", "ds", by_month)
