@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Latin spellings of Russian and Ukrainian letters. The hard and soft signs, which come last, have none.
 _CYRILLIC_LETTERS = "абвгґдеёзиіїйклмнопрстуфыэъь"
 _LATIN_LETTERS = "abvggdeeziiiiklmnoprstufye"
-_CYRILLIC_DIGRAPHS = {"є": "ye", "ж": "zh", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch", "ю": "yu", "я": "ya"}
+_CYRILLIC_DIGRAPHS = dict(zip("єжхцчшщюя", "ye zh kh ts ch sh shch yu ya".split(), strict=True))
 
 # Each accented letter of Unicode's Latin blocks, with the plain letter that it is composed from.
 _UNACCENTED = {

@@ -169,7 +169,7 @@ def frequent_sets(items: DataFrame, least: int, limit: int = SMALL_BASKET_ROWS)
     for size in count(2):
         pairs, found = materialize_counted(baskets.frequent_pairs(least))
         listed = F.concat("prefix", F.concat_ws(",", "a", "b"))
-        levels.append(pairs.select(listed.alias("items"), F.lit(size).alias("size"), F.col("together").alias("baskets")))
+        levels.append(pairs.select(listed, F.lit(size), "together").toDF("items", "size", "baskets"))
         # A set one item longer would have size + 1 frequent subsets among these.
         if found <= size:
             break

@@ -219,7 +219,8 @@ WITH days AS (SELECT ds, row_number() OVER (ORDER BY ds) AS n FROM (SELECT DISTI
 runs AS (
     SELECT product_id, product_name, aisle_id, department_id, min(ds) AS valid_from, max(n) + 1 AS n
     FROM (
-        SELECT *, n - row_number() OVER (PARTITION BY product_id, product_name, aisle_id, department_id ORDER BY n) AS run
+        SELECT *,
+               n - row_number() OVER (PARTITION BY product_id, product_name, aisle_id, department_id ORDER BY n) AS run
         FROM {PRODUCT_SNAPSHOTS} JOIN days USING (ds)
     )
     GROUP BY product_id, product_name, aisle_id, department_id, run

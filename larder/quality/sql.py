@@ -42,7 +42,9 @@ def _rejects(table: str, target: str, **limits: int | str | None) -> str:
 
 REJECTED_ROWS_SQL = "UNION ALL".join(
     [
-        _rejects("orders", "fact_orders", order_id=None, client_id="int", product_id="int", quantity=None, order_date=None),
+        _rejects(
+            "orders", "fact_orders", order_id=None, client_id="int", product_id="int", quantity=None, order_date=None
+        ),
         _rejects("clients", "dim_clients", client_id="int", fullname=127),
         _rejects("products", "dim_products", product_id="int", product_name=127, aisle_id="int", department_id="int"),
         _rejects("aisles", "dim_aisles", aisle_id="int", aisle=51),
@@ -209,7 +211,8 @@ _FEED_DAYS = f"""(
            CASE WHEN bool_or(kind = 'data') THEN 'data' WHEN bool_or(kind = 'message') THEN 'no_data'
                 WHEN count(kind) > 0 THEN 'invalid' WHEN responses > 0 THEN 'failed' ELSE 'not_asked' END AS outcome
     FROM (
-        SELECT feed_id, unnest((SELECT generate_series(min(ds), max(ds), INTERVAL 1 DAY) FROM oos_responses))::DATE AS ds
+        SELECT feed_id,
+               unnest((SELECT generate_series(min(ds), max(ds), INTERVAL 1 DAY) FROM oos_responses))::DATE AS ds
         FROM (SELECT DISTINCT feed_id FROM oos_responses)
     )
     LEFT JOIN {RESPONSES} USING (feed_id, ds)
@@ -223,7 +226,9 @@ SELECT feed_id, count(*) FILTER (outcome = 'data') AS data_days, count(*) FILTER
        count(*) FILTER (outcome = 'invalid') AS invalid_days, count(*) FILTER (outcome = 'failed') AS failed_days,
        count(*) FILTER (outcome = 'not_asked') AS not_asked_days,
        sum(greatest(responses - 1, 0))::BIGINT AS repeated_requests,
-       length(list_max(string_split(string_agg(if(outcome IN ('data', 'no_data'), ',', 'x'), '' ORDER BY ds), ',')))::INT
+       length(list_max(
+           string_split(string_agg(if(outcome IN ('data', 'no_data'), ',', 'x'), '' ORDER BY ds), ',')
+       ))::INT
            AS longest_gap_days,
        max(ds) FILTER (outcome = 'data') AS last_data_ds
 FROM {_FEED_DAYS} GROUP BY feed_id

@@ -92,7 +92,8 @@ cells AS (
     FROM visits
 )
 SELECT cohort_month, months_since, count(DISTINCT client_id) AS cohort_size,
-       count(DISTINCT client_id) FILTER (date_diff('month', cohort_month, order_month) = months_since) AS active_clients,
+       count(DISTINCT client_id) FILTER (date_diff('month', cohort_month, order_month) = months_since)
+           AS active_clients,
        active_clients / cohort_size AS retention
 FROM cells JOIN visits USING (cohort_month)
 GROUP BY cohort_month, months_since
@@ -103,7 +104,8 @@ WITH days AS {DAYS_OUT},
 starts AS (SELECT product_id, oos_date AS start_date FROM days EXCEPT SELECT product_id, oos_date + 1 FROM days),
 ends AS (SELECT product_id, oos_date AS end_date FROM days EXCEPT SELECT product_id, oos_date - 1 FROM days)
 SELECT s.product_id, start_date, end_date, (end_date - start_date + 1)::INT AS days_out,
-       (start_date - lag(end_date) OVER (PARTITION BY s.product_id ORDER BY start_date) - 1)::INT AS days_since_previous,
+       (start_date - lag(end_date) OVER (PARTITION BY s.product_id ORDER BY start_date) - 1)::INT
+           AS days_since_previous,
        end_date = max(end_date) OVER () AS still_open
 FROM starts s ASOF JOIN ends e ON s.product_id = e.product_id AND start_date <= end_date
 """

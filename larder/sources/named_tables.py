@@ -48,7 +48,8 @@ def _from_lake(lake: Lake, name: str) -> DataFrame:
         table = name.removeprefix(SHOP_PREFIX)
         return lake.bronze(table, lake.bronze_days(table)[-1]).read()
     if name == "product_snapshots":
-        copies = (lake.bronze("products", day).read().withColumn("ds", F.lit(day)) for day in lake.bronze_days("products"))
+        days = lake.bronze_days("products")
+        copies = (lake.bronze("products", day).read().withColumn("ds", F.lit(day)) for day in days)
         return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), copies)
     if name == "bronze_files":
         return read_raw_files(lake.spark, lake.bronze_root, pattern="*.csv")

@@ -40,7 +40,9 @@ CURRENT_DOCUMENTS = f"""(
 )"""
 
 ELEMENTS = f"""(
-    WITH arrays AS (SELECT response_id, ds, json_extract(if(kind = 'data', body, '[]'), '$[*]') AS items FROM {RESPONSES}),
+    WITH arrays AS (
+        SELECT response_id, ds, json_extract(if(kind = 'data', body, '[]'), '$[*]') AS items FROM {RESPONSES}
+    ),
     items AS (SELECT response_id, ds, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM arrays)
     SELECT response_id, ds, (place - 1)::INT AS element_index,
         {day_from("(item ->> '$.date')")} AS feed_date,
@@ -112,6 +114,8 @@ CSV_PRODUCTS = _good_records(
 )
 CSV_CLIENTS = _good_records("clients", client_id="BIGINT", fullname="VARCHAR")
 
-CSV_ORDER_LINES = f"(FROM {CSV_ORDERS} WHERE order_date >= DATE '2021-02-01' AND COLUMNS(* EXCLUDE (store_id)) IS NOT NULL)"
+CSV_ORDER_LINES = f"""(
+    FROM {CSV_ORDERS} WHERE order_date >= DATE '2021-02-01' AND COLUMNS(* EXCLUDE (store_id)) IS NOT NULL
+)"""
 
 SNAPSHOT_DAYS = f"(SELECT DISTINCT table_name, ds FROM {DAY_FOLDER_FILES} WHERE is_data)"

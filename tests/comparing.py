@@ -37,7 +37,7 @@ def connect(folder: str, **frames: DataFrame):
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same columns, types and rows in any order; floating-point values to nine digits."""
     actual, expected = result.toArrow(), pa.table(connect(folder).sql(sql))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=inexact.__contains__)]

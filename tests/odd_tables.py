@@ -209,6 +209,7 @@ def _history(pick: random.Random) -> list[tuple]:
     for product in [3, 4, 5, 999, *ODD_IDS]:
         for offset in range(-6, 10):
             day = date(2021, 2, 1) + timedelta(days=offset)
-            rows += [(day, product, day + timedelta(days=pick.choice([0, 0, 0, 2, -1])))] * pick.choice([0, 1, 1, 1, 1, 2])
+            reported = day + timedelta(days=pick.choice([0, 0, 0, 2, -1]))
+            rows += [(day, product, reported)] * pick.choice([0, 1, 1, 1, 1, 2])
     full_page = [(date(2021, 3, 1), product, date(2021, 3, 1)) for product in range(101)]
     return [*rows, *full_page * 2, (None, 3, date(2021, 2, 2)), (date(2021, 2, 2), None, date(2021, 4, 1))]

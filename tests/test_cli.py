@@ -33,7 +33,7 @@ def larder(spark, lake, odd_tables, tmp_path):
             "feed": {"responses": f"{odd_tables}/oos_responses.parquet"},
             **sections,
         }
-        lines = (f"{name}.{key} = {json.dumps(value)}\n" for name, values in sections.items() for key, value in values.items())
+        lines = (f"{name}.{key} = {json.dumps(value)}\n" for name in sections for key, value in sections[name].items())
         (tmp_path / "larder.toml").write_text("".join(lines))
         cli.main(["--settings", str(tmp_path / "larder.toml"), *command.split(), *map(str, arguments)])
 
@@ -60,7 +60,8 @@ def test_a_lake_is_filled_and_then_reported_on(spark, larder, lake, odd_tables,
     assert_matches_sql(warehouse.read("fact_orders"), plans_sql.PUBLISHED_ORDERS_SQL, odd_tables)
     assert_matches_sql(warehouse.read("dim_clients_complete"), plans_sql.CLIENTS_WITH_INFERRED_SQL, odd_tables)
     assert_matches_sql(lake.table("reports", "star_orphan_keys").read(), ORPHAN_KEYS_SQL, odd_tables)
-    assert warehouse.read("fact_orders").join(warehouse.read("dim_time").withColumnRenamed("action_date", "order_date"), "order_date", "left_anti").isEmpty()
+    calendar = warehouse.read("dim_time").withColumnRenamed("action_date", "order_date")
+    assert warehouse.read("fact_orders").join(calendar, "order_date", "left_anti").isEmpty()
     assert bag(read_table(spark, lake.root, "shop_orders")) == bag(read_table(spark, odd_tables, "shop_orders"))
     assert not lake.table("reports", "orders_backdated").read().isEmpty()
 

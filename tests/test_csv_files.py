@@ -99,7 +99,8 @@ def test_a_replica_goes_on_from_the_snapshot_it_has_reached(spark, lake):
     third = date(2021, 10, 5)
 
     def replicate(*texts):
-        snapshots = [client_files(spark, text, day=day) for text, day in zip(texts, (FIRST, SECOND, third), strict=False)]
+        dated = zip(texts, (FIRST, SECOND, third), strict=False)
+        snapshots = [client_files(spark, text, day=day) for text, day in dated]
         deltas = CsvRefresh(lake, "clients", reduce(DataFrame.union, snapshots)).replicate()
         return bag(deltas.drop("fullname"))
 

@@ -55,8 +55,10 @@ def test_a_table_that_cannot_be_cut_is_read_whole(spark, database, rows, columns
 
 def test_a_load_discovers_the_base_tables_and_publishes_them_to_a_database(spark, lake, database):
     database.execute(
-        "CREATE TABLE information_schema.tables (table_schema VARCHAR(20), table_name VARCHAR(20), table_type VARCHAR(20))",
-        "INSERT INTO information_schema.tables VALUES ('public', 'aisles', 'BASE TABLE'), ('old', 'aisles', 'BASE TABLE'),"
+        "CREATE TABLE information_schema.tables"
+        " (table_schema VARCHAR(20), table_name VARCHAR(20), table_type VARCHAR(20))",
+        "INSERT INTO information_schema.tables"
+        " VALUES ('public', 'aisles', 'BASE TABLE'), ('old', 'aisles', 'BASE TABLE'),"
         " ('old', 'Odd, name', 'BASE TABLE'), ('public', 'v', 'VIEW'), ('pg_catalog', 'pg_class', 'BASE TABLE')",
         'CREATE TABLE "public"."aisles" ("aisle_id" BIGINT, "aisle" VARCHAR(99))',
         """INSERT INTO "public"."aisles" VALUES (1, 'tea'), (2, NULL)""",

@@ -57,7 +57,9 @@ def test_estimates_of_many_buyers_do_not_depend_on_the_order_of_lines(spark):
 
 
 def test_order_size_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    orders = f"SELECT date_trunc('month', min(order_date))::DATE AS month, sum(quantity) AS size FROM {LINES} GROUP BY order_id"
+    orders = f"""
+        SELECT date_trunc('month', min(order_date))::DATE AS month, sum(quantity) AS size FROM {LINES} GROUP BY order_id
+    """
     sizes = dict(connect(folder).sql(f"SELECT month, list(size) FROM ({orders}) GROUP BY month").fetchall())
     quantiles = approx_order_size_quantiles(spark, folder).collect()
     assert bag(row[:3] for row in quantiles) == bag(
@@ -82,12 +84,14 @@ def test_heavy_keys_are_all_found_and_light_ones_never(spark, folder):
 
 def test_a_heavy_key_is_found_among_far_more_values_than_a_sketch_holds(spark):
     key = F.when(F.col("id") % 100 == 0, -1).otherwise(F.col("id"))
-    ((_, value, estimate),) = heavy_keys(spark.range(1_000_000, numPartitions=16).select(key.alias("key")), ["key"]).collect()
+    rows = spark.range(1_000_000, numPartitions=16).select(key.alias("key"))
+    ((_, value, estimate),) = heavy_keys(rows, ["key"]).collect()
     assert value == -1 and abs(estimate - 10_000) <= 2000
 
 
 def test_id_ranges_are_even_and_hold_every_row_once(spark, folder):
-    ids = [row[0] for row in connect(folder).sql("SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL").fetchall()]
+    keyed = connect(folder).sql("SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL")
+    ids = [order_id for (order_id,) in keyed.fetchall()]
     largest_order = max(bag((key,) for key in ids).values(), default=0)
     slices = sorted(extract_range_bounds(spark, folder).collect())
     filled = [row for row in slices if row.row_count]
@@ -101,7 +105,8 @@ def test_id_ranges_are_even_and_hold_every_row_once(spark, folder):
 def test_the_sample_holds_its_clients_unchanged_with_all_their_rows(spark, folder):
     sample = client_sample_extract(spark, folder)
     everyone = connect(folder).sql(
-        "SELECT client_id, fullname, (SELECT count(*) FROM shop_orders o WHERE o.client_id = c.client_id) FROM shop_clients c"
+        "SELECT client_id, fullname, (SELECT count(*) FROM shop_orders o WHERE o.client_id = c.client_id)"
+        " FROM shop_clients c"
     )
     assert bag(sample) <= bag(everyone.fetchall())
 
@@ -120,5 +125,7 @@ def test_orders_of_unlisted_buyers_stay_out_of_the_sample(spark, lake):
 
 def test_an_untyped_csv_hop_loses_leading_zeros_and_empty_text(spark, tmp_path):
     rows = [(1, "007", ""), (2, "007", " a\nb "), (None, "12", None)]
-    losses = csv_hop_losses(spark.createDataFrame(rows, "id bigint, code string, name string"), Snapshot(spark, str(tmp_path / "t")))
-    assert bag(losses) == bag([("id", "bigint", "int", 0), ("code", "string", "int", 2), ("name", "string", "string", 1)])
+    table = spark.createDataFrame(rows, "id bigint, code string, name string")
+    assert bag(csv_hop_losses(table, Snapshot(spark, str(tmp_path / "t")))) == bag(
+        [("id", "bigint", "int", 0), ("code", "string", "int", 2), ("name", "string", "string", 1)]
+    )

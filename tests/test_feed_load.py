@@ -156,7 +156,8 @@ def test_the_order_and_number_of_merges_do_not_matter(spark, lake):
 
 def test_a_late_report_updates_a_settled_month(spark, lake):
     march = date(2021, 3, 9)
-    for reports in [(march, 1, march), (march, 2, march)], [(FIRST, 1, FIRST)], [(march, 1, SECOND)], [(THIRD, 1, THIRD)]:
+    early, late = [(march, 1, march), (march, 2, march)], [(march, 1, SECOND)]
+    for reports in (early, [(FIRST, 1, FIRST)], late, [(THIRD, 1, THIRD)]):
         feed_upkeep.merge_reports(lake.distinct_stock_outs, history(spark, *reports))
     assert bag(lake.distinct_stock_outs.read()) == bag(
         [(1, march, march, SECOND), (2, march, march, march), (1, FIRST, FIRST, FIRST), (1, THIRD, THIRD, THIRD)]

@@ -82,7 +82,8 @@ def test_every_earlier_buyer_gets_ten_different_known_products(spark, folder):
     offers = recommendations.product_recommendations(spark, folder).collect()
     database = connect(folder)
     clients, products = database.sql(f"SELECT list(client_id), list(product_id) FROM {EARLIER_LINES}").fetchall()[0]
-    later = set(database.sql(f"SELECT client_id, product_id FROM {LINES} WHERE order_date >= '{FIRST_HELD_OUT_WEEK}'").fetchall())
+    held_out = f"SELECT client_id, product_id FROM {LINES} WHERE order_date >= '{FIRST_HELD_OUT_WEEK}'"
+    later = set(database.sql(held_out).fetchall())
     assert bag(row[:2] for row in offers) == bag((client, rank) for client in set(clients) for rank in range(1, 11))
     assert len({(row.client_id, row.product_id) for row in offers}) == len(offers)
     assert {row.product_id for row in offers} <= set(products)
@@ -130,8 +131,11 @@ def test_every_unlabelled_or_held_out_product_gets_a_known_department(spark, fol
 
 def test_held_out_departments_do_not_affect_the_suggestions(spark, sample_tables):
     products = read_products(spark, sample_tables)
-    scrambled = products.withColumn("department_id", F.when(F.col("product_id") % 5 == 0, 0).otherwise(F.col("department_id")))
-    true, blind = (departments.fill_departments(rows).select("product_id", "predicted_department_id") for rows in (products, scrambled))
+    hidden = F.when(F.col("product_id") % 5 == 0, 0).otherwise(F.col("department_id"))
+    true, blind = (
+        departments.fill_departments(rows).select("product_id", "predicted_department_id")
+        for rows in (products, products.withColumn("department_id", hidden))
+    )
     assert bag(true) == bag(blind)
 
 
@@ -165,7 +169,8 @@ def test_second_registrations_are_found_and_namesakes_are_not(spark):
         (2, "Renée Dubois", 2): [(21, "Rene Dubois", 2)],
         (3, "Taras Melnyk", 3): [(31, "Taras Melynk", None)],
     }
-    unrelated = [(4, "Iryna Bondar", 4), (41, "Iryna Bondar", 5), (5, "NULL", 6), (51, "null", 6), (6, None, 6), (61, "", 6)]
+    unrelated = [(4, "Iryna Bondar", 4), (41, "Iryna Bondar", 5)]
+    unrelated += [(5, "NULL", 6), (51, "null", 6), (6, None, 6), (61, "", 6)]
     crowd = [(1000 + number, "Anna Smith", 7 + number % 40) for number in range(400)]
     people = [*registrations, *(again for later in registrations.values() for again in later), *unrelated, *crowd]
     clients = spark.createDataFrame(people, "client_id bigint, fullname string, location_area_id bigint")

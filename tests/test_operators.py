@@ -55,7 +55,8 @@ def test_even_keys_are_not_salted_and_a_huge_dimension_is_not_hashed(spark, with
 
 def test_running_totals_cross_the_borders_between_tasks(spark):
     pick = random.Random(4)
-    rows = [(pick.choice(["big"] * 8 + ["small", None]), place, pick.choice([None, -5, 1, 9, place])) for place in range(900)]
+    groups = ["big"] * 8 + ["small", None]
+    rows = [(pick.choice(groups), place, pick.choice([None, -5, 1, 9, place])) for place in range(900)]
     expected, seen = [], defaultdict(list)
     for group, place, value in rows:
         expected.append((group, place, value, sum(seen[group]), max(seen[group], default=None)))
@@ -123,7 +124,9 @@ def test_frequent_sets_of_every_size_are_found(spark, baskets):
     held = [set(basket) for basket in [*baskets, *[[1, 2, 10, 20]] * 3]]
     expected, level = {}, [(item,) for item in set().union(*held)]
     while level:
-        longer = Counter((*found, item) for found in level for basket in held if basket >= set(found) for item in basket)
+        longer = Counter(
+            (*found, item) for found in level for basket in held if basket >= set(found) for item in basket
+        )
         level = [items for items, count in longer.items() if count >= 4 and items[-1] > items[-2]]
         expected |= {items: longer[items] for items in level}
     assert max(map(len, expected)) >= 4

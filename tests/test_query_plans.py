@@ -32,7 +32,8 @@ def test_the_rules_and_checks_of_the_orders_reach_the_scan_and_need_no_shuffle(s
 def test_reading_one_day_prunes_the_other_folders(spark, lake):
     days = spark.range(3).select(F.date_add(F.lit(date(2021, 9, 1)), F.col("id").cast("int")).alias("ds"), "id")
     lake.feed_history.replace(days)
-    assert re.search(r"PartitionFilters: \[.*ds.*2021-09-02", plan_of(lake.feed_history.read().where("ds = '2021-09-02'")))
+    plan = plan_of(lake.feed_history.read().where("ds = '2021-09-02'"))
+    assert re.search(r"PartitionFilters: \[.*ds.*2021-09-02", plan)
     assert len(lake.feed_history.read_days([date(2021, 9, 2)]).inputFiles()) == 1
 
 

@@ -62,12 +62,17 @@ def test_dropping_an_absent_column_is_no_error(spark):
 
 
 def test_tables_are_routed_by_name():
-    assert [spec_for(name).target for name in ("orders", "Orders", "stores")] == ["fact_orders", "dim_Orders", "dim_stores"]
+    targets = [spec_for(name).target for name in ("orders", "Orders", "stores")]
+    assert targets == ["fact_orders", "dim_Orders", "dim_stores"]
 
 
 def test_every_row_is_either_accepted_or_rejected_with_all_its_faults(spark):
     fitting = [(2**31 - 1, "🙂" * 51), (-(2**31), "")]
-    faulty = {(2**31, "a"): "aisle_id:range", (1, "a" * 51 + " "): "aisle:length", (None, None): "aisle_id:null|aisle:null"}
+    faulty = {
+        (2**31, "a"): "aisle_id:range",
+        (1, "a" * 51 + " "): "aisle:length",
+        (None, None): "aisle_id:null|aisle:null",
+    }
     rows = spark.createDataFrame([*fitting, *faulty], "aisle_id bigint, aisle string")
     assert accepted(rows, DIM_AISLES).dtypes == [("aisle_id", "int"), ("aisle", "string")]
     assert bag(accepted(rows, DIM_AISLES)) == bag(fitting)

@@ -25,7 +25,8 @@ JOB_FAILURE = (PySparkException, Py4JJavaError)
 
 
 def failing_midway(spark):
-    return spark.range(100, numPartitions=4).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    until_the_stop = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stop"))
+    return spark.range(100, numPartitions=4).select(until_the_stop.alias("id"))
 
 
 def dated(spark, *rows):
