@@ -1,32 +1,29 @@
 """Cutting a database table into slices of about equal size, to be read over several connections.
 
 Spark's own JDBC partitioning cuts a key's range into equal widths. With gaps in the ids, that leaves
-nearly all rows to one or two connections. Here the database counts its rows by key range instead,
-and only those counts travel.
+nearly all rows to one or two connections. Here the cuts come from a small random sample of the keys.
+The sample decides only how even the slices are: together they always hold every row once.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql.types import IntegralType
 
 from larder.sources.database import Database
 
 _EVERY_ROW = "1 = 1"
-_CELLS_PER_QUERY = 512
 
+# With this many sampled rows for each slice, sizes are off by about 2%.
+_SAMPLED_ROWS_PER_SLICE = 2000
 
-class _Cell(NamedTuple):
-    low: int
-    high: int
-    rows: int
+_Sample = list[Sequence[int | None]]
 
 
 def plan_slices(database: Database, relation: str, count: int, keys: Sequence[str] | None = None) -> list[str]:
-    """About `count` conditions of which every possible row meets exactly one.
+    """About `count` conditions of which every possible row meets exactly one. The database is asked twice.
 
     The table is cut on the first of the integer columns `keys` (by default, all it has). Where a
     single value, or null, holds too many rows, that slice is cut again on the next.
@@ -34,64 +31,44 @@ def plan_slices(database: Database, relation: str, count: int, keys: Sequence[st
     if keys is None:
         schema = database.read(relation).schema
         keys = [column.name for column in schema if isinstance(column.dataType, IntegralType)]
-    return _Slicer(database, relation).cut(_EVERY_ROW, [database.quote(key) for key in keys], count)
-
-
-@dataclass(frozen=True)
-class _Slicer:
-    database: Database
-    relation: str
-
-    def cut(self, scope: str, keys: list[str], count: int) -> list[str]:
-        if count <= 1 or not keys:
-            return [scope]
-        key, *later_keys = keys
-        low, high, keyed, total = self.database.query(
-            f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS keyed, COUNT(*) AS total "
-            f"FROM {self.relation} WHERE {scope}"
-        ).first()
-        if not keyed:
-            return self.cut(scope, later_keys, count)
-        wanted = math.ceil(total / count)
-        cells = self._refine(scope, key, _Cell(int(low), int(high), int(keyed)), max(wanted // 4, 1))
-        ranges = [*_ranges(key, _merge(cells, wanted)), (f"{key} IS NULL", int(total - keyed))]
-        return [
-            condition
-            for key_range, rows in ranges
-            for condition in self.cut(f"{scope} AND {key_range}", later_keys, rows // wanted)
-        ]
-
-    def _refine(self, scope: str, key: str, cell: _Cell, most_rows: int) -> list[_Cell]:
-        """Split a key range until each part has few enough rows or a single value."""
-        if cell.rows <= most_rows or cell.low == cell.high:
-            return [cell]
-        width = (cell.high - cell.low) // _CELLS_PER_QUERY + 1
-        parts = self.database.query(
-            "SELECT MIN(id) AS low, MAX(id) AS high, COUNT(*) AS total FROM ("
-            f"SELECT {key} AS id, FLOOR({key} / {width} - ({cell.low // width})) AS cell FROM {self.relation} "
-            f"WHERE {scope} AND {key} BETWEEN {cell.low} AND {cell.high}) cells GROUP BY cell"
-        ).collect()
-        cells = sorted(_Cell(*map(int, part)) for part in parts)
-        return [refined for part in cells for refined in self._refine(scope, key, part, most_rows)]
-
-
-def _merge(cells: list[_Cell], wanted: int) -> list[_Cell]:
-    """Join neighbouring cells for as long as that brings them nearer to the wanted size."""
-    merged = cells[:1]
-    for cell in cells[1:]:
-        last = merged[-1]
-        if last.rows + cell.rows / 2 <= wanted:
-            merged[-1] = _Cell(last.low, cell.high, last.rows + cell.rows)
-        else:
-            merged.append(cell)
-    return merged
-
-
-def _ranges(key: str, cells: list[_Cell]) -> list[tuple[str, int]]:
-    """A condition and row count for each cell. The conditions leave no gaps and are open at both ends."""
-    if len(cells) < 2:
-        return [(f"{key} IS NOT NULL", sum(cell.rows for cell in cells))]
-    cuts = [cell.low for cell in cells[1:]]
-    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-    conditions = [f"{key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]
-    return [(condition, cell.rows) for condition, cell in zip(conditions, cells, strict=True)]
+    if count <= 1 or not keys:
+        return [_EVERY_ROW]
+    keys = [database.quote(key) for key in keys]
+    (total,) = database.query(f"SELECT COUNT(*) AS total FROM {relation}").first()
+    wanted = count * _SAMPLED_ROWS_PER_SLICE
+    sample = database.query(f"SELECT {', '.join(keys)} FROM {relation} WHERE RANDOM() * {total} < {wanted}")
+    return _cut(_EVERY_ROW, keys, sample.take(2 * wanted), count)
+
+
+def _cut(scope: str, keys: list[str], sample: _Sample, count: int) -> list[str]:
+    if count <= 1 or not keys or not sample:
+        return [scope]
+    key, *later_keys = keys
+    size = math.ceil(len(sample) / count)
+    return [
+        condition
+        for key_range, rows in _ranges(key, sample, size).items()
+        for condition in _cut(f"{scope} AND {key_range}", later_keys, rows, len(rows) // size)
+    ]
+
+
+def _ranges(key: str, sample: _Sample, size: int) -> dict[str, _Sample]:
+    """Conditions on the first key, without gaps and open at both ends, each with its rows' later keys."""
+    by_value = defaultdict(list)
+    for value, *later_values in sample:
+        by_value[value].append(later_values)
+    unkeyed = {f"{key} IS NULL": by_value.pop(None, [])}
+
+    # A value joins the range before it for as long as that brings the range nearer to the size.
+    cuts, parts = [], [[]]
+    for value in sorted(by_value):
+        if parts[-1] and len(parts[-1]) + len(by_value[value]) / 2 > size:
+            cuts.append(value)
+            parts.append([])
+        parts[-1] += by_value[value]
+
+    conditions = [f"{key} IS NOT NULL"]
+    if cuts:
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        conditions = [f"{key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]
+    return dict(zip(conditions, parts, strict=True)) | unkeyed

@@ -48,6 +48,14 @@ def test_a_key_with_a_third_of_the_rows_is_cut_on_the_next_column(spark, databas
     assert max(slice_sizes(database, spark.createDataFrame(rows, "id bigint, line int"), 9)) <= 2 * len(rows) / 9
 
 
+def test_a_table_larger_than_the_sample_is_planned_with_two_queries(spark, database, monkeypatch):
+    asked, query = [], Database.query
+    monkeypatch.setattr(Database, "query", lambda self, sql: asked.append(sql) or query(self, sql))
+    rows = spark.range(60_000, numPartitions=1).selectExpr("if(id % 3 = 0, 7, id * id * id) AS id", "id AS line")
+    assert max(slice_sizes(database, rows, 9)) <= 2 * 60_000 / 9
+    assert len(asked) == 2
+
+
 @pytest.mark.parametrize("rows, columns", [([], "id int"), ([(1,)] * 9, "id int"), ([(date(2021, 1, 1),)], "day date")])
 def test_a_table_that_cannot_be_cut_is_read_whole(spark, database, rows, columns):
     assert sum(slice_sizes(database, spark.createDataFrame(rows, columns), 4)) == len(rows)
