@@ -56,7 +56,7 @@ class ShopLoad:
         """
         names = self.source.table_names() if tables is None else sorted(set(tables))
         specs = [spec_for(name, self.null_policy) for name in names]
-        attempt = self.lake.log.begin(JOB, self.day, resume)
+        attempt = self.lake.log.begin(JOB, self.day, names, resume)
         remaining = {spec.name: self._remaining_layers(attempt, spec, layers) for spec in specs}
         for layer, action in {BRONZE: self.land, SILVER: self.refine, WAREHOUSE: self.publish}.items():
             due = [spec for spec in specs if layer in remaining[spec.name]]

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -39,16 +40,19 @@ class LoadLog:
     spark: SparkSession
     path: str
 
-    def begin(self, job: str, day: date, resume: bool = True) -> "Attempt":
-        """Start the next attempt at a job's load day. Without `resume`, a stopped one is closed first."""
+    def begin(self, job: str, day: date, tables: Sequence[str] | None = None, resume: bool = True) -> "Attempt":
+        """Start the next attempt at a job's load day. Without `resume`, a stopped one is closed first.
+
+        Attempts that name different `tables` leave each other alone, and may run at the same time.
+        """
         folder = self._folder(job, day)
         if not resume:
-            Attempt(self.spark, folder, job, day).finish()
-        return Attempt(self.spark, folder, job, day)
+            Attempt(self.spark, folder, job, day, tables).finish()
+        return Attempt(self.spark, folder, job, day, tables)
 
     def single_step(self, job: str, day: date, table: str, layer: str, action: Callable[[], Written]) -> Written:
         """Run and record a load that has just one step."""
-        attempt = self.begin(job, day)
+        attempt = self.begin(job, day, [table])
         written = attempt.step(table, layer, action)
         attempt.finish()
         return written
@@ -73,16 +77,21 @@ class LoadLog:
 class Attempt:
     """One try at a load. It knows which steps earlier, unfinished tries of the same day completed."""
 
-    def __init__(self, spark: SparkSession, folder: str, job: str, day: date):
-        self._spark, self._folder, self._job, self._day = spark, folder, job, day
+    def __init__(self, spark: SparkSession, folder: str, job: str, day: date, tables: Sequence[str] | None):
+        self._spark, self._folder, self._job, self._day, self._tables = spark, folder, job, day, tables
         names = files.names_in(spark, folder)
         entries = [json.loads(files.read_text(spark, f"{folder}/{name}")) for name in names]
-        finished = max((entry["attempt"] for entry in entries if entry["status"] == "finished"), default=0)
+        ends = [entry for entry in entries if entry["status"] == "finished"]
+
+        def is_closed(step: dict) -> bool:
+            later = (end["tables"] for end in ends if end["attempt"] >= step["attempt"])
+            return any(closed is None or step["table_name"] in closed for closed in later)
+
         self.number = 1 + max((entry["attempt"] for entry in entries), default=0)
         self._completed = {
             (entry["table_name"], entry["layer"])
             for entry in entries
-            if entry["status"] == "done" and entry["attempt"] > finished
+            if entry["status"] == "done" and not is_closed(entry)
         }
 
     def inherits(self, table: str, layer: str) -> bool:
@@ -105,8 +114,8 @@ class Attempt:
         return written
 
     def finish(self) -> None:
-        """Close the load, so that the next run of this day starts afresh."""
-        self._record("end", status="finished")
+        """Close the load, so that the next run of this day and these tables starts afresh."""
+        self._record(f"end-{uuid.uuid4().hex}", status="finished", tables=self._tables)
 
     def _record(self, name: str, **fields: object) -> None:
         entry = {

@@ -48,6 +48,11 @@ class Source:
         return self.tables[table]
 
 
+class Unreachable(LakeWarehouse):
+    def replace(self, name, rows, declaration):
+        raise ConnectionError(name)
+
+
 @pytest.fixture
 def source(spark):
     aisles = spark.createDataFrame([(1, "007")], "aisle_id bigint, aisle string")
@@ -107,6 +112,25 @@ def test_a_repaired_source_is_only_read_again_when_the_load_starts_afresh(source
     assert LakeWarehouse(lake).read("dim_aisles").count() == 4
 
 
+def test_tables_of_one_day_can_be_loaded_by_separate_runs_at_once(source, lake):
+    class StartsAnotherRun(Source):
+        def read(self, table):
+            ShopLoad(source, lake, DAY).run(["aisles"])
+            return super().read(table)
+
+    load = ShopLoad(StartsAnotherRun(source.tables), lake, DAY)
+    load.run(["orders"])
+    assert bag(load.audit().select("target", "warehouse_rows")) == bag([("fact_orders", 2), ("dim_aisles", 4)])
+
+
+def test_finishing_one_table_leaves_the_stopped_load_of_another_open(source, lake):
+    with pytest.raises(ConnectionError):
+        ShopLoad(source, lake, DAY, Unreachable(lake)).run(["orders"])
+    ShopLoad(source, lake, DAY).run(["aisles"], resume=False)
+    ShopLoad(source, lake, DAY).run(["orders"])
+    assert source.reads == ["orders", "aisles"]
+
+
 def test_a_table_that_shrinks_too_much_leaves_silver_and_the_warehouse_alone(source, lake):
     ShopLoad(source, lake, DAY, least_share=0.5).run(["orders"])
     source.tables["orders"] = source.tables["orders"].limit(1)
@@ -128,10 +152,6 @@ def test_verification_finds_a_changed_value_behind_equal_row_counts(spark, sourc
 
 
 def test_a_restart_does_not_publish_the_silver_of_another_day(source, lake):
-    class Unreachable(LakeWarehouse):
-        def replace(self, name, rows, declaration):
-            raise ConnectionError(name)
-
     with pytest.raises(ConnectionError):
         ShopLoad(source, lake, DAY, Unreachable(lake)).run(["orders"])
     ShopLoad(Source({"orders": source.tables["orders"].limit(0)}), lake, NEXT_DAY).run()
