@@ -84,7 +84,8 @@ class StreamJob(ABC):
         return self.lake.path(f"streams/{self.name}", table)
 
     def _reader(self) -> DataStreamReader:
-        return self.lake.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        # By default Spark would skip, without a word, files that are a week older than the newest it has seen.
+        return self.lake.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
 
     def _parquet_streams(self, folders: Sequence[str]) -> list[DataFrame]:
         if len(folders) != len(self.inputs):

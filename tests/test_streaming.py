@@ -1,6 +1,7 @@
 """The streaming jobs under late rows, and under stops between writing a batch and saving its progress."""
 
 import json
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -112,3 +113,13 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, lake, tmp_pat
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
     assert bag(job.result()) == bag([(7, DAY, 3, 6, 0)])
+
+
+def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, lake, tmp_path):
+    job, inbox = StoreTotals(lake), tmp_path / "inbox"
+    for name, written in {"new": datetime(2021, 11, 1), "old": datetime(2020, 1, 1)}.items():
+        spark.createDataFrame([(1, 1, 1, 2, DAY, 7)], job.inputs[0]).coalesce(1).write.parquet(str(inbox / name))
+        for path in (inbox / name).iterdir():
+            os.utime(path, (written.timestamp(), written.timestamp()))
+        job.start(*job.watch(str(inbox))).awaitTermination()
+    assert bag(job.result()) == bag([(7, DAY, 2, 4, 0)])
