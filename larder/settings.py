@@ -76,7 +76,7 @@ class Settings:
         service = feed_service.FeedService(
             *(self._required("feed", name) for name in ("login_url", "data_url", "user")),
             self._password("feed"),
-            **self._given("feed", "timeout_seconds"),
+            **self._given("feed", "timeout_seconds", "token_seconds"),
         )
         return feed_service.pull(requests, service, **self._given("feed", "connections"))
 

@@ -2,6 +2,7 @@
 
 import json
 import sys
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -42,13 +43,17 @@ def send_over_http(method: str, url: str, headers: Mapping[str, str], payload: s
 
 @dataclass(frozen=True)
 class FeedService:
-    """How to reach the service. In `data_url`, `{feed_id}` stands for the feed being asked."""
+    """How to reach the service. In `data_url`, `{feed_id}` stands for the feed being asked.
+
+    Tokens expire, so one is used for `token_seconds` at most.
+    """
 
     login_url: str
     data_url: str
     username: str
     password: str = field(repr=False)
     timeout_seconds: float = 10
+    token_seconds: float = 60
     transport: Transport = send_over_http
 
     def log_in(self) -> str:
@@ -59,6 +64,14 @@ class FeedService:
         except (ValueError, KeyError, TypeError):
             raise PermissionError(f"{self.login_url} gave {self.username!r} no access token") from None
 
+    def tokens(self) -> Iterator[str]:
+        """A token for each request, from a new login whenever the last has grown too old."""
+        while True:
+            renewal, token = time.monotonic() + self.token_seconds, self.log_in()
+            yield token
+            while time.monotonic() < renewal:
+                yield token
+
     def fetch(self, token: str, feed_id: int, day: date) -> str:
         """The service's answer for one feed and day, unchanged."""
         url = self.data_url.replace("{feed_id}", str(feed_id))
@@ -91,11 +104,10 @@ def pull(requests: DataFrame, service: FeedService, connections: int = 8) -> Dat
         return feed_id, day, datetime.now(UTC).replace(tzinfo=None), body, error
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token = None
+        tokens = service.tokens()
         for batch in batches:
-            token = token or service.log_in()
             for wanted in batched(zip(batch["feed_id"], batch["ds"], strict=True), _ANSWERS_PER_BATCH):
-                yield pd.DataFrame([ask(token, *pair) for pair in wanted], columns=_ANSWER_COLUMNS)
+                yield pd.DataFrame([ask(next(tokens), *pair) for pair in wanted], columns=_ANSWER_COLUMNS)
 
     answers = (
         requests.select("feed_id", "ds")

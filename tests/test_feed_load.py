@@ -2,8 +2,10 @@
 
 import io
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
@@ -66,6 +68,16 @@ def test_a_refused_login_fails_the_pull_without_showing_the_password(spark):
     assert "wrong-word" not in str(failure.value) + repr(service("wrong-word"))
 
 
+def test_a_token_is_used_until_it_is_too_old(monkeypatch):
+    clock = SimpleNamespace(now=0, monotonic=lambda: clock.now)
+    monkeypatch.setattr(feed_service, "time", clock)
+    tokens = replace(service(), transport=lambda *request: json.dumps({"access_token": clock.now})).tokens()
+    used = []
+    for clock.now in (0, 59, 60, 119, 500):
+        used.append(next(tokens))
+    assert used == [0, 0, 60, 60, 500]
+
+
 def test_the_body_of_an_http_error_is_the_answer(monkeypatch):
     def refuse(request, timeout):
         assert (request.method, request.data, timeout) == ("GET", b"{}", 10)
