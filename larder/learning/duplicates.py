@@ -17,8 +17,9 @@ from larder.storage.scratch import materialize
 
 PLACEHOLDER_NAMES = ("", "null", "unknown")
 
-# Words shorter than this, and numbers, must be spelt exactly alike.
-_SHORTEST_MISSPELT_WORD = 4
+# The words in which a misspelling is forgiven. Numbers, very short words, and runs of letters far too long for a
+# name must be spelt exactly alike.
+_NAME_WORD = r"\A\p{L}{4,1000}\z"
 
 # Before any evidence: the odds that the only two clients with one spelling are one person, the factor for a
 # misspelling, and the number of observed pairs that this guess counts for.
@@ -105,7 +106,7 @@ def _spellings(words: Column, name: Column) -> Column:
 
         return F.transform(F.sequence(F.lit(1), F.length(word)), without)
 
-    misspellable = F.filter(words, lambda word: word.rlike(rf"\A\p{{L}}{{{_SHORTEST_MISSPELT_WORD},}}\z"))
+    misspellable = F.filter(words, lambda word: word.rlike(_NAME_WORD))
     return F.array_union(F.array(name), F.flatten(F.transform(misspellable, shortened)))
 
 

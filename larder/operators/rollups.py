@@ -1,11 +1,11 @@
 """Subtotals with exact counts of distinct ids.
 
 Spark's own `rollup` with several distinct counts copies every row once for each level and count before it
-aggregates anything. Here ids are packed as bits, 64 to a word, and each level is built from the one below it.
+aggregates anything. Here ids are packed as bits, 64 to a word, and aggregated for the finest level. That leaves a
+word at most one row for each group, however common its ids, so all coarser levels can be built word by word.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +32,14 @@ def rollup_totals(
         F.zeroifnull(F.sum(F.when(F.col("counter") == counter, F.bit_count("bits")))).alias(name)
         for counter, name in enumerate(distinct)
     ]
-    totals = []
-    for depth in reversed(range(len(levels) + 1)):
-        words = words.groupBy(*levels[:depth], "counter", "word").agg(F.bit_or("bits").alias("bits"), *summed)
-        totals.append(words.groupBy(F.lit(depth).alias("depth"), *levels[:depth]).agg(*summed, *counted))
-    return reduce(lambda finer, coarser: finer.unionByName(coarser, allowMissingColumns=True), totals)
+    word, merged = ["counter", "word"], [F.bit_or("bits").alias("bits"), *summed]
+    finest = words.groupBy(*levels, *word).agg(*merged)
+    return (
+        finest.repartition(*word)
+        .withColumn("depth", F.explode(F.lit(list(range(len(levels) + 1)))))
+        .withColumns({name: F.when(F.col("depth") > place, F.col(name)) for place, name in enumerate(levels)})
+        .groupBy("depth", *levels, *word)
+        .agg(*merged)
+        .groupBy("depth", *levels)
+        .agg(*summed, *counted)
+    )

@@ -1,6 +1,7 @@
 """Choices that depend on how large a DataFrame is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.session import shuffle_partitions
 
@@ -8,6 +9,9 @@ from larder.session import shuffle_partitions
 _SMALL_BYTES_PER_CORE = 8 * 2**20
 _SMALL_BYTES_IN_ALL = 256 * 2**20
 
+# Up to this many stored bytes, finding out how to split a write takes longer than the split saves.
+_UNSPLIT_BYTES = 2 * 2**20
+
 # Stored bytes are compressed, so a task's hash table may take some twenty times as many.
 _HASHED_BYTES_PER_TASK = 8 * 2**20
 
@@ -50,6 +54,12 @@ def even_out(rows: DataFrame) -> DataFrame:
 def cluster_for_write(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring the rows of each output folder together, so that a write makes few files.
 
-    A folder too large for one task is split over several.
+    A folder too large for one task is split over several. Spark does that itself only for large inputs.
     """
-    return rows.repartition(_cores(rows), *columns) if _is_small(rows) else rows.hint("rebalance", *columns)
+    if not _is_small(rows):
+        return rows.hint("rebalance", *columns)
+    if estimated_bytes(rows) <= _UNSPLIT_BYTES:
+        return rows.repartition(_cores(rows), *columns)
+    # The input partition parts identical rows, and is the same when a task is retried.
+    salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), "*"))
+    return salted.repartitionByRange(_cores(rows), *columns, "_salt").drop("_salt")

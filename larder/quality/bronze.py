@@ -62,7 +62,7 @@ def infer_types(files: DataFrame) -> DataFrame:
     Records with the wrong number of fields are ignored. A column without values is a string.
     """
     records = record_chunks(data_files(files).select(*_SNAPSHOT, "file_text"))
-    fields = records.withColumn("record", F.explode_outer("records")).withColumn("text", split_fields(F.col("record")))
+    fields = records.withColumn("record", F.explode_outer("items")).withColumn("text", split_fields(F.col("record")))
     # Zipped with no fields at all, a header still names its columns.
     usable = F.when(F.array_size("text") == F.array_size("header"), F.col("text")).otherwise(F.array())
     cells = fields.withColumn("text", usable).select(*_SNAPSHOT, F.inline(F.arrays_zip("header", "text")))

@@ -40,7 +40,6 @@ _TABLES = (
     product_dimension.dim_products_history,
     product_dimension.orders_as_of_product,
     client_dimension.orders_client_remap,
-    wide_lines.order_lines_wide,
 )
 
 _SALES_AND_STOCK = (
@@ -74,3 +73,6 @@ _MODELS = (
 )
 
 REPORTS = {job.__name__: job for job in (*_CHECKS, *_TABLES, *_SALES_AND_STOCK, *_MODELS)}
+
+# The command stores every result, and this one is too large to write twice.
+REPORTS["order_lines_wide"] = wide_lines.read_wide_lines

@@ -47,8 +47,13 @@ def widen_lines(source: ShopSource) -> DataFrame:
     return wide.select(WIDE_COLUMNS)
 
 
+def read_wide_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide rows of a folder's tables, for the caller to store."""
+    return widen_lines(ExportSource(spark, folder))
+
+
 def order_lines_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the wide reporting table and return it."""
     table = Lake.trial(spark).table("reports", "order_lines_wide")
-    table.replace(widen_lines(ExportSource(spark, sf_dir)))
+    table.replace(read_wide_lines(spark, sf_dir))
     return table.read()

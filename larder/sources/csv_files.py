@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.functions.arrays import chunks
 from larder.functions.csv_text import split_fields, split_records
 from larder.functions.day_folders import is_data_file, path_day, path_table
 from larder.functions.parsing import parse_as
 from larder.operators.sizing import even_out
 
-_RECORDS_PER_CHUNK = 500
-
 
 def data_files(files: DataFrame, table: str | None = None) -> DataFrame:
     """The files that belong to a snapshot, of one table or of all, with their `table_name` and `ds`."""
@@ -24,21 +23,14 @@ def data_files(files: DataFrame, table: str | None = None) -> DataFrame:
 def record_chunks(files: DataFrame) -> DataFrame:
     """Each file's records, in arrays of bounded length that can be parsed apart from each other.
 
-    `file_text` gives way to `header` (the column names), `records` and `records_before`. Every file
-    gives at least one row, even if it has no record. A large file's chunks go to many tasks.
+    `file_text` gives way to `header` (the column names), the records as `items`, and `items_before`. Every
+    file gives at least one row, even if it has no record. A large file's chunks go to many tasks.
     """
     kept = [name for name in files.columns if name != "file_text"]
-    lines = F.col("lines")
-    offsets = F.sequence(F.lit(0), F.greatest(F.size(lines) - 2, F.lit(0)), F.lit(_RECORDS_PER_CHUNK))
-
-    def chunk(offset: Column) -> Column:
-        records = F.slice(lines, offset + 2, _RECORDS_PER_CHUNK)
-        return F.struct(offset.alias("records_before"), records.alias("records"))
-
     return even_out(
         files.select(*kept, split_records(F.col("file_text")).alias("lines"))
-        .withColumn("header", split_fields(F.get(lines, 0)))
-        .select(*kept, "header", F.inline(F.transform(offsets, chunk)))
+        .withColumn("header", split_fields(F.get("lines", 0)))
+        .select(*kept, "header", F.inline(chunks(F.col("lines"), skip=1)))
     )
 
 
@@ -58,7 +50,7 @@ def read_records(files: DataFrame, schema: StructType) -> DataFrame:
     records = (
         record_chunks(files.select(*place, "file_text"))
         .withColumns({"width": F.size("header"), "positions": positions})
-        .select(*place, "width", "positions", "records_before", F.posexplode_outer("records").alias("index", "record"))
+        .select(*place, "width", "positions", "items_before", F.posexplode_outer("items").alias("index", "record"))
         .withColumn("fields", split_fields(F.col("record")))
         .withColumn("texts", texts)
     )
@@ -70,7 +62,7 @@ def read_records(files: DataFrame, schema: StructType) -> DataFrame:
     checked = records.withColumn("values", F.struct(*values)).withColumn("reason", reason)
     return checked.select(
         *place,
-        (F.col("records_before") + F.col("index") + 1).alias("record_no"),
+        (F.col("items_before") + F.col("index") + 1).alias("record_no"),
         "values.*",
         F.nullif("reason", F.lit("")).alias("reject_reason"),
         F.when(F.col("reason") != "", F.col("record")).alias("record"),

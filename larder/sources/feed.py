@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, NumericType, StructField, StructType
 
 from larder.functions import json_text
+from larder.functions.arrays import chunks
 from larder.functions.day_folders import path_day
 from larder.functions.parsing import parse_as
 from larder.operators.ordering import top_per_group
-from larder.operators.sizing import spread
+from larder.operators.sizing import even_out
 
 RESPONSE_COLUMNS = "response_id bigint, feed_id bigint, ds date, fetched_at timestamp_ntz, body string"
 HISTORY_COLUMNS = "feed_date date, product_id bigint, ds date"
@@ -62,14 +63,19 @@ def read_elements(documents: DataFrame) -> DataFrame:
 
     The columns are response_id, ds, element_index, feed_date, product_id and, for an invalid element,
     its first fault as `reason` and its text as `element`. An empty document gives one row whose
-    `element_index` is null, so that it can be counted.
+    `element_index` is null, so that it can be counted. A long document's elements are read by many tasks.
     """
 
     def with_members(value: Column) -> Column:
         return F.struct(value.alias("value"), json_text.members(value, ELEMENT_SCHEMA.names).alias("members"))
 
-    items = F.transform(json_text.array_values(F.col("body")), with_members)
-    exploded = spread(documents).select("response_id", "ds", F.posexplode_outer(items).alias("element_index", "item"))
+    place = ["response_id", "ds"]
+    arrays = documents.withColumn("values", json_text.array_values(F.col("body")))
+    exploded = (
+        even_out(arrays.select(*place, F.inline(chunks(F.col("values")))))
+        .select(*place, "items_before", F.posexplode_outer(F.transform("items", with_members)).alias("index", "item"))
+        .withColumn("element_index", F.col("items_before") + F.col("index"))
+    )
 
     value, members = F.col("item.value"), F.col("item.members")
     typed = {}
@@ -83,8 +89,7 @@ def read_elements(documents: DataFrame) -> DataFrame:
 
     checked = exploded.withColumns(typed).withColumn("reason", reason)
     return checked.select(
-        "response_id",
-        "ds",
+        *place,
         "element_index",
         F.col("date").alias("feed_date"),
         "product_id",

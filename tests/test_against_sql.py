@@ -128,3 +128,25 @@ EXACT_JOBS = {
 def test_job_matches_its_sql(spark, request, tables, job):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(job(spark, folder), EXACT_JOBS[job], folder)
+
+
+# On a cluster the dimensions of these jobs outgrow the broadcast limit, and their joins take another way.
+JOBS_WITH_LARGE_JOINS = [
+    baskets.basket_pairs,
+    baskets.copurchase_groups,
+    baskets.frequent_baskets,
+    client_dimension.orders_client_remap,
+    declarations.warehouse_reject_impact,
+    orders.orders_backdated,
+    orders_while_out.stream_orders_while_oos,
+    product_dimension.orders_as_of_product,
+    sales.department_units_rollup,
+    stock.oos_substitutes,
+    wide_lines.order_lines_wide,
+]
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("job", JOBS_WITH_LARGE_JOINS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql_without_broadcasts(spark, sample_tables, without_broadcasts, job):
+    assert_matches_sql(job(spark, sample_tables), EXACT_JOBS[job], sample_tables)

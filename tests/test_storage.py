@@ -83,6 +83,14 @@ def test_a_daily_table_replaces_and_empties_only_the_days_it_is_given(spark, lak
     assert bag(table.read_days([TUESDAY, NEXT_MONTH, date(2000, 1, 1)])) == bag([(NEXT_MONTH, 3)])
 
 
+def test_a_busy_day_is_written_by_several_tasks_and_the_others_in_few_files(spark, lake):
+    day = F.date_add(F.lit(MONDAY), F.greatest(F.col("id") % 20 - 9, F.lit(0)).cast("int"))
+    table = lake.daily_table("silver", "days")
+    assert table.replace(spark.range(400_000).select(day.alias("ds"), F.lit(1).alias("n"))) == 400_000
+    sizes = [size for _, size in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 200_000 and len(sizes) < 11 + spark.sparkContext.defaultParallelism
+
+
 def test_a_tiered_table_rewrites_only_the_given_months_and_survives_a_stop(spark, lake):
     table = TieredTable(spark, lake.path("silver", "days"), "ds")
     table.replace_months(dated(spark, (MONDAY, 1), (NEXT_MONTH, 2)), [MONDAY.replace(day=1), NEXT_MONTH])
