@@ -98,7 +98,10 @@ def backfill_feed(settings: Settings, options: Namespace) -> DataFrame:
 
 def refetch_feed(settings: Settings, options: Namespace) -> DataFrame:
     """Ask again for just those feeds and days of which bronze holds no usable answer, and load them."""
-    responses = settings.pull(feed_gaps(read_table(settings.spark, settings.lake.root, "oos_responses")))
+    landed = read_table(settings.spark, settings.lake.root, "oos_responses")
+    # A request that failed left nothing in bronze, but its day has a status.
+    attempted = settings.feed_requests(distinct_days(FeedLoad(settings.lake).day_status.read()))
+    responses = settings.pull(feed_gaps(landed.unionByName(attempted, allowMissingColumns=True)))
     return _load_responses(settings, responses, distinct_days(responses))
 
 

@@ -93,5 +93,5 @@ def bronze_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze_type_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The type of each column of each bronze snapshot, judged from all its values."""
+    """The type of each column of each bronze snapshot, inferred from all its values."""
     return infer_types(read_table(spark, sf_dir, "bronze_files"))

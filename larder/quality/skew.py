@@ -56,7 +56,10 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
 
 
 def even_ranges(rows: DataFrame, key: str, slices: int = 16) -> DataFrame:
-    """Consecutive ranges of an integer key with about equally many rows, cut at estimated quantiles."""
+    """Consecutive ranges of an integer key with about equally many rows, cut at estimated quantiles.
+
+    The cuts vary a little from run to run. The counts are exact.
+    """
     ids = rows.select(key).dropna()
     sketch = F.kll_sketch_agg_bigint(key, _QUANTILE_SKETCH_SIZE).alias("sketch")
     sketches = _with_merger(ids).groupBy("merger").agg(sketch)

@@ -17,7 +17,7 @@ TOLERANCE = 1.5
 
 
 def daily_volumes(days: Mapping[str, DataFrame]) -> DataFrame:
-    """Judge the `row_count` of each table on every day from its first to its last.
+    """Rate the `row_count` of each table on every day from its first to its last.
 
     Each table is given as its one date column. `usual_rows` is the median of those of the last four like
     weekdays that had rows. The `verdict` is 'missing', 'low', 'high' or 'normal', or null without a usual figure.
@@ -47,7 +47,7 @@ def daily_volumes(days: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def daily_volume_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order rows of each order date, and the feed's responses and rows of each load day, judged by their past."""
+    """The order rows of each order date, and the feed's responses and rows of each load day, rated by their past."""
     order_dates = read_table(spark, sf_dir, "shop_orders").select("order_date")
     return daily_volumes(
         {

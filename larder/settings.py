@@ -23,7 +23,7 @@ _LAKE_LAYOUTS = {"whole": LakeWarehouse, "changed_days": ChangedDaysWarehouse, "
 
 
 class SettingsError(ValueError):
-    """The settings lack something that a command needs."""
+    """The settings cannot be read, or lack something that a command needs."""
 
 
 @dataclass(frozen=True)
@@ -36,8 +36,11 @@ class Settings:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Self:
         """Read a local TOML file."""
-        with open(path, "rb") as file:
-            return cls(spark, tomllib.load(file))
+        try:
+            with open(path, "rb") as file:
+                return cls(spark, tomllib.load(file))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"cannot read the settings in {path}: {error}") from error
 
     @property
     def lake(self) -> Lake:
@@ -67,9 +70,13 @@ class Settings:
         """The service's answers for all feeds on some days: recorded ones if a table is named, else fresh ones."""
         if "responses" in self._section("feed"):
             return self.spark.read.parquet(self._required("feed", "responses"))
+        return self.pull(self.feed_requests(days))
+
+    def feed_requests(self, days: Sequence[date]) -> DataFrame:
+        """One (feed_id, ds) for each of the named feeds on each of the days."""
         feed_ids = F.lit(self._section("feed").get("feed_ids", [1])).cast("array<bigint>")
         feeds = self.spark.range(1).select(F.explode(feed_ids).alias("feed_id"))
-        return self.pull(feed_service.requests_for(feeds, days))
+        return feed_service.requests_for(feeds, days)
 
     def pull(self, requests: DataFrame) -> DataFrame:
         """Ask the out-of-stock service for each (feed_id, ds)."""

@@ -1,6 +1,7 @@
 """Fetching many feeds and days from the out-of-stock service in one Spark job."""
 
 import json
+import logging
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -13,13 +14,15 @@ from urllib.error import HTTPError
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import day_array
 from larder.sources import feed
 from larder.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Tasks get this module's code with their work, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -118,4 +121,9 @@ def pull(requests: DataFrame, service: FeedService, connections: int = 8) -> Dat
     )
     status = feed.answer_status(F.col("body"))
     response_id = F.xxhash64("feed_id", "ds", "fetched_at")
-    return materialize(answers.select(response_id.alias("response_id"), *_ANSWER_COLUMNS, status.alias("status")))
+    failures = Observation()
+    answers = answers.observe(failures, F.count("error").alias("count"), F.min("error").alias("example"))
+    responses = materialize(answers.select(response_id.alias("response_id"), *_ANSWER_COLUMNS, status.alias("status")))
+    if failures.get["count"]:
+        logger.warning("%(count)d requests to the stock service failed, as with %(example)s", failures.get)
+    return responses

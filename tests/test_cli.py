@@ -127,6 +127,28 @@ def test_gaps_in_imported_feed_files_are_fetched_again(larder, lake, tmp_path, m
     assert bag(LakeWarehouse(lake).read("fact_oos")) == bag(expected)
 
 
+def test_a_day_on_which_the_service_was_down_is_reported_and_fetched_again(larder, lake, monkeypatch, caplog):
+    # The service and its account are made up.
+    def run(command, is_down):
+        def answer(method, url, headers, payload, timeout):
+            if method == "POST":
+                return '{"access_token": "t"}'
+            if is_down:
+                raise TimeoutError("no answer")
+            return json.dumps([{**json.loads(payload), "product_id": 2}])
+
+        monkeypatch.setattr(feed_service, "pull", lambda asked, given: pull(asked, replace(given, transport=answer)))
+        larder(command, feed={"login_url": "login", "data_url": "data", "user": "loader", "password_variable": "WORD"})
+
+    pull = feed_service.pull
+    monkeypatch.setenv("WORD", "made-up")
+    run("load-feed --day 2021-09-04", is_down=True)
+    assert "1 requests to the stock service failed" in caplog.text
+    run("refetch-feed", is_down=False)
+    run("refetch-feed", is_down=True)
+    assert bag(LakeWarehouse(lake).read("fact_oos")) == bag([(2, date(2021, 9, 4))])
+
+
 def test_caught_up_days_feed_the_product_history(larder, lake, odd_tables):
     larder("catch-up products", f"{odd_tables}/product_snapshots.parquet")
     larder("report dim_products_history")
@@ -153,6 +175,11 @@ def test_missing_settings_are_named(larder, capsys):
     assert stop.value.code == 2 and "url in [source]" in capsys.readouterr().err
 
 
+def test_a_missing_settings_file_is_named(spark, tmp_path):
+    with pytest.raises(SettingsError, match="nowhere.toml"):
+        Settings.read(spark, tmp_path / "nowhere.toml")
+
+
 def test_the_example_settings_take_passwords_from_the_environment(spark, monkeypatch):
     settings = Settings.read(spark, Path(__file__).parents[1] / "larder.example.toml")
     monkeypatch.delenv("WAREHOUSE_PASSWORD", raising=False)
