@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from larder.model.warehouse import DIM_AISLES, DIM_CLIENTS, DIM_DEPARTMENTS, DIM_PRODUCTS, FACT_ORDERS
 from larder.operators import rules
 from larder.operators.rules import NullPolicy, Rule
-from larder.operators.validation import Declaration
+from larder.operators.validation import Declaration, accepted
 
 # Orders before this day are not loaded.
 FIRST_ORDER_DAY = date(2021, 2, 1)
@@ -62,6 +62,10 @@ class TableSpec:
             rows = rule(rows)
         return rows
 
+    def published(self, rows: DataFrame) -> DataFrame:
+        """What a load makes of the source's rows in the warehouse."""
+        return accepted(self.refine(rows), self.declaration) if self.declaration else self.refine(rows)
+
 
 def spec_for(table: str, null_policy: NullPolicy = NullPolicy.REQUIRED) -> TableSpec:
     """The load rules and declaration of a source table. `null_policy` applies to order lines."""

@@ -6,10 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.model.shop import order_lines, spec_for
-from larder.model.warehouse import FACT_ORDERS
+from larder.model.shop import spec_for
 from larder.operators.joins import lookup
-from larder.operators.validation import accepted, rejected
+from larder.operators.validation import rejected
 from larder.session import in_parallel
 from larder.sources.shop import ExportSource, ShopSource
 from larder.storage.lake import Lake
@@ -39,7 +38,7 @@ def reject_impact(source: ShopSource) -> DataFrame:
 
     Reports that join the star would lose those `fact_rows` and `units`, so they tell what to repair first.
     """
-    facts = accepted(order_lines(source.read("orders")), FACT_ORDERS)
+    facts = spec_for("orders").published(source.read("orders"))
 
     def impact(table: str) -> DataFrame:
         spec = spec_for(table)

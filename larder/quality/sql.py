@@ -301,3 +301,19 @@ SELECT *, (SELECT count(*) FROM records r WHERE r.ds = m.ds) AS snapshot_rows,
        (SELECT count(*) FROM (FROM assumed EXCEPT ALL FROM records) r WHERE r.ds = m.ds) AS missed_deletes
 FROM marks m
 """
+
+AMBIGUOUS_KEYS_SQL = f"""
+WITH members AS (
+    SELECT 'dim_aisles' AS target, aisle_id AS row_id FROM {ACCEPTED_AISLES}
+    UNION ALL SELECT 'dim_departments', department_id FROM {ACCEPTED_DEPARTMENTS}
+),
+facts AS (
+    SELECT unnest(['dim_aisles', 'dim_departments']) AS target, unnest([aisle_id, department_id]) AS row_id, quantity
+    FROM {ACCEPTED_LINES} JOIN {ACCEPTED_PRODUCTS} USING (product_id)
+)
+SELECT target, row_id, dimension_rows, count(quantity) AS fact_rows,
+       coalesce(sum(quantity * (dimension_rows - 1)), 0)::BIGINT AS overcounted_units
+FROM (SELECT *, count(*) AS dimension_rows FROM members GROUP BY ALL HAVING count(*) > 1)
+LEFT JOIN facts USING (target, row_id)
+GROUP BY ALL
+"""

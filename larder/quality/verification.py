@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from larder.model.shop import spec_for
 from larder.operators.digests import row_differences
-from larder.operators.validation import accepted
 from larder.plans.shop_load import ShopLoad, trial_load
 from larder.session import in_parallel
 
@@ -28,9 +27,7 @@ def verify_load(load: ShopLoad, tables: Sequence[str] | None = None) -> DataFram
 
     def verify(table: str) -> tuple:
         spec = spec_for(table, load.null_policy)
-        expected = spec.refine(load.source.read(table) if load.source else lake.bronze(table, load.day).read())
-        if spec.declaration:
-            expected = accepted(expected, spec.declaration)
+        expected = spec.published(load.source.read(table) if load.source else lake.bronze(table, load.day).read())
         expected_rows, stored_rows, differences = row_differences(expected, load.warehouse.read(spec.target))
         findings = lake.table("verification", spec.target)
         surplus_rows = 0

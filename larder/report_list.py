@@ -3,7 +3,19 @@
 from larder.learning import client_loss, demand, departments, duplicates, recommendations, segments, stock_risk
 from larder.mining import baskets
 from larder.plans import client_dimension, fact_replay, feed_load, product_dimension
-from larder.quality import bronze, csv_hop, declarations, feed, incremental, orders, orphans, profile, skew, volumes
+from larder.quality import (
+    ambiguous_keys,
+    bronze,
+    csv_hop,
+    declarations,
+    feed,
+    incremental,
+    orders,
+    orphans,
+    profile,
+    skew,
+    volumes,
+)
 from larder.reports import clients, products, sales, sketches, stock, wide_lines
 from larder.sources import catalog
 
@@ -18,6 +30,7 @@ _CHECKS = (
     declarations.warehouse_reject_impact,
     profile.source_column_profile,
     orphans.star_orphan_keys,
+    ambiguous_keys.star_ambiguous_keys,
     volumes.daily_volume_check,
     orders.order_consistency_check,
     orders.orders_backdated,

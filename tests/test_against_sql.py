@@ -19,6 +19,7 @@ from larder.plans import (
 )
 from larder.plans import sql as plans_sql
 from larder.quality import (
+    ambiguous_keys,
     bronze,
     declarations,
     feed,
@@ -113,6 +114,7 @@ EXACT_JOBS = {
     declarations.warehouse_reject_impact: quality_sql.REJECT_IMPACT_SQL,
     verification.shop_load_verification: quality_sql.VERIFIED_TABLES_SQL,
     incremental.orders_incremental_misses: quality_sql.INCREMENTAL_MISSES_SQL,
+    ambiguous_keys.star_ambiguous_keys: quality_sql.AMBIGUOUS_KEYS_SQL,
 }
 
 
