@@ -40,6 +40,7 @@ def build_parser() -> ArgumentParser:
         return sub
 
     add(commands.list_tables)
+    add(commands.route_tables)
     load, verify = add(commands.load_shop, "--day"), add(commands.verify_shop, "--day")
     for sub in (load, verify):
         sub.add_argument("--tables", type=_comma_separated, help="a,b,c (default: all)")

@@ -21,6 +21,7 @@ from larder.quality.verification import verify_load
 from larder.report_list import REPORTS
 from larder.settings import Settings, SettingsError
 from larder.sinks.database import DatabaseWarehouse
+from larder.sources import catalog
 from larder.sources.feed import HISTORY_COLUMNS, responses_from_files
 from larder.sources.named_tables import read_table
 from larder.sources.raw_files import read_raw_files
@@ -45,6 +46,11 @@ def list_tables(settings: Settings, options: Namespace) -> None:
         print(name)
 
 
+def route_tables(settings: Settings, options: Namespace) -> DataFrame:
+    """Show the warehouse target of each of the source's base tables, those that collide first."""
+    return catalog.route_tables(settings.source().catalog()).orderBy(F.desc("collides"), "target", "table_schema")
+
+
 def load_shop(settings: Settings, options: Namespace) -> DataFrame:
     """Take the shop's tables through bronze and silver into the warehouse, or finish a stopped load."""
     source = settings.source() if BRONZE in options.layers or options.tables is None else None

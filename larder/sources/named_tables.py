@@ -57,4 +57,4 @@ def _from_lake(lake: Lake, name: str) -> DataFrame:
         return lake.feed_documents.read().unionByName(lake.feed_errors.read())
     if name == "oos_history":
         return lake.feed_history.read()
-    raise ValueError(f"a lake holds no table {name!r}")
+    raise ValueError(f"a lake holds no table {name!r}; read it from a folder of exports")

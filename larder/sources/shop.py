@@ -21,6 +21,9 @@ logger = logging.getLogger(__name__)
 class ShopSource(Protocol):
     """A set of tables that can be listed and read whole."""
 
+    def catalog(self) -> DataFrame:
+        """The `table_schema`, `table_name` and `table_type` of all its relations."""
+
     def table_names(self) -> list[str]:
         """The tables to load, each once."""
 
@@ -35,10 +38,13 @@ class ExportSource:
     spark: SparkSession
     folder: str
 
+    def catalog(self) -> DataFrame:
+        """The exported catalog."""
+        return read_table(self.spark, self.folder, "source_catalog")
+
     def table_names(self) -> list[str]:
         """The catalog's base tables that have an export."""
-        catalog = read_table(self.spark, self.folder, "source_catalog")
-        names = sorted({row.table_name for row in base_tables(catalog).collect()})
+        names = sorted({row.table_name for row in base_tables(self.catalog()).collect()})
         return [name for name in names if files.exists(self.spark, export_path(self.folder, SHOP_PREFIX + name))]
 
     def read(self, table: str) -> DataFrame:
@@ -59,6 +65,10 @@ class DatabaseSource:
     slice_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
     main_schema: str = "public"
 
+    def catalog(self) -> DataFrame:
+        """The database's own list of its relations."""
+        return self.database.read("information_schema.tables")
+
     def table_names(self) -> list[str]:
         """The base tables of all the shop's schemas."""
         return sorted(self._schemas)
@@ -77,6 +87,6 @@ class DatabaseSource:
     @cached_property
     def _schemas(self) -> dict[str, list[str]]:
         schemas = defaultdict(list)
-        for schema, table in sorted(base_tables(self.database.read("information_schema.tables")).collect()):
+        for schema, table in sorted(base_tables(self.catalog()).collect()):
             schemas[table].append(schema)
         return dict(schemas)

@@ -83,6 +83,18 @@ def test_layers_can_run_as_separate_tasks_into_a_database(spark, larder, odd_tab
             larder("verify-shop --day 2021-11-18", warehouse=warehouse)
 
 
+def test_colliding_tables_of_a_live_source_are_shown_first(spark, larder, capsys):
+    with embedded_database(spark) as database:
+        database.execute(
+            "CREATE TABLE information_schema.tables"
+            " (table_schema VARCHAR(20), table_name VARCHAR(20), table_type VARCHAR(20))",
+            "INSERT INTO information_schema.tables VALUES"
+            " ('public', 'aisles', 'BASE TABLE'), ('public', 'orders', 'BASE TABLE'), ('old', 'orders', 'BASE TABLE')",
+        )
+        larder("--show 2 route-tables", source={"url": database.url})
+    assert capsys.readouterr().out.count("|fact_orders|true") == 2
+
+
 def test_the_warehouse_can_be_queried_and_sampled(spark, larder, lake, odd_tables, capsys):
     larder("list-tables")
     assert "orders" in capsys.readouterr().out.splitlines()
