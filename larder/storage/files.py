@@ -1,6 +1,8 @@
 """Small control files, reached through the same Hadoop file systems that Spark writes data to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from urllib.parse import quote
 
@@ -94,3 +96,15 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a new name under `parent`, and remove it again at the end of the block."""
+    path = create_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

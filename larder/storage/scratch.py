@@ -1,14 +1,25 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from larder.session import default_settings
 from larder.storage import files
 
+_STEP_SETTINGS = {
+    # Once a step is stored nothing reads its shuffle files, which would else wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # If a retried task batches its rows differently, all readers of its output start again.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may go without it."""
@@ -37,16 +48,39 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, but also return the number of rows."""
-    path = f"{new_folder(rows.sparkSession, 'step')}/rows"
-    count = write_counted(rows, lambda observed: observed.write.parquet(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+    return Steps(new_folder(rows.sparkSession, "step")).store_counted(rows)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table. This cuts their lineage and tells Spark their true size."""
-    path = f"{new_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Steps(new_folder(rows.sparkSession, "step")).store(rows)
+
+
+@dataclass(frozen=True)
+class Steps:
+    """A place for the tables that only the later steps of one job read."""
+
+    folder: str
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Compute rows once into a table; return it and its number of rows."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        count = write_counted(rows, lambda observed: observed.write.parquet(path))
+        return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once into a table."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def stored_steps(spark: SparkSession) -> Iterator[Steps]:
+    """Run a job whose steps give their disk space back at the end of the block. `materialize` what must outlast it."""
+    with default_settings(spark, _STEP_SETTINGS):
+        with files.temporary_folder(spark, shared_folder(spark), "larder-steps") as folder:
+            yield Steps(folder)
 
 
 @contextmanager
