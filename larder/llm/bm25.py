@@ -34,7 +34,7 @@ _SHARDS_PER_TASK = 32
 _BLOCK_DOCUMENTS = 8
 
 # A list lags if it holds more than one in so many of a shard's documents, as far as the room for such lists goes.
-_LAGGING_ONE_IN = 32
+_LAGGING_ONE_IN = 8
 _LAGGING_CELLS = 8_000_000
 
 
