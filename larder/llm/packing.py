@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.llm.parts import Batches, count_parts, hashed_part, map_parts
+from larder.llm.parts import Batches, count_parts, hashed_part, map_parts, ranges
 from larder.storage.scratch import materialize
 
 SEQUENCES_PER_TASK = 4096
