@@ -10,6 +10,9 @@ _CYRILLIC_LETTERS = "абвгґдеёзиіїйклмнопрстуфыэъь"
 _LATIN_LETTERS = "abvggdeeziiiiklmnoprstufye"
 _CYRILLIC_DIGRAPHS = dict(zip("єжхцчшщюя", "ye zh kh ts ch sh shch yu ya".split(), strict=True))
 
+# Letters that stand for one sound in the common Latin spellings of a name.
+_SAME_SOUNDS = {"x": "ks", "ph": "f", "w|ff\\b": "v", "t?s?ch|[sz]h|t[sz]|z": "s", "kh": "h", "[cq]": "k"}
+
 # Each accented letter of Unicode's Latin blocks, with the plain letter that it is composed from.
 _UNACCENTED = {
     letter: base
@@ -35,3 +38,10 @@ def plain_words(name: Column) -> Column:
     for letter, spelling in _CYRILLIC_DIGRAPHS.items():
         text = F.replace(text, F.lit(letter), F.lit(spelling))
     return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)))
+
+
+def sound_of(word: Column) -> Column:
+    """The consonants of a plain word, in which its spellings agree: `aleksandr` and `alexander` give `lksndr`."""
+    for spellings, sound in _SAME_SOUNDS.items():
+        word = F.regexp_replace(word, spellings, sound)
+    return F.regexp_replace(F.translate(word, "aeiouyjh", ""), r"(\p{L})\1++", "$1")

@@ -1,28 +1,40 @@
 """Finding clients who registered twice under names that are not quite the same.
 
-Clients are compared only within blocks that share a spelling, or a spelling and an area or a product, and there only
-with the block's earliest client. So the work grows with the clients, not with their pairs, however common a name.
+Clients are compared within blocks that share a spelling or a sound, each with every other. A crowded block is split
+by further clues until its parts are small. So the work grows with the clients, not with their pairs, however
+common a name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.names import plain_words
+from larder.functions.names import plain_words, sound_of
 from larder.operators.joins import lookup
 from larder.operators.ordering import top_per_group
 from larder.operators.sizing import spread
 from larder.session import in_parallel
 from larder.sources.named_tables import read_lines, read_table
-from larder.storage.scratch import materialize
+from larder.storage.scratch import materialize, materialize_counted
 
 PLACEHOLDER_NAMES = ("", "null", "unknown")
 
-# The words in which a misspelling is forgiven. Numbers, very short words, and runs of letters far too long for a
-# name must be spelt exactly alike.
-_NAME_WORD = r"\A\p{L}{4,1000}\z"
+# The words in which a misspelling is forgiven. Numbers and initials must be spelt exactly alike.
+_NAME_WORD = r"\A\p{L}{2,}\z"
 
-# Before any evidence: the odds that the only two clients with one spelling are one person, the factor for a
-# misspelling, and the number of observed pairs that this guess counts for.
+# A longer word stands for itself by either of its ends, of which one misspelling spoils only one.
+_LONG_WORD = 64
+
+# All pairs are compared in a block of up to this many clients. In a larger one the name alone never reaches even odds.
+_SMALL_BLOCK = 16
+
+# How two names are alike: in their words, up to one misspelling, or only in their sound.
+SAME_WORDS, MISSPELT, SAME_SOUND = range(3)
+
+# Names that only sound alike lose this factor for each edit by which more than a third of them differs.
+_FURTHER_EDIT_FACTOR = 0.25
+
+# Before any evidence: the odds that the only two clients with one spelling are one person, the factor for each
+# step away from the same words, and the number of observed pairs that this guess counts for.
 _NAMESAKE_ODDS = 0.3
 _MISSPELLING_FACTOR = 0.5
 _PRIOR_PAIRS = 30
@@ -52,9 +64,11 @@ def find_duplicates(clients: DataFrame, lines: DataFrame, least_confidence: floa
         [lambda: materialize(_candidate_pairs(people, bought)), lambda: fit_name_odds(people, areas)],
     )
 
-    same_area = F.col("same_area")
+    same_area, likeness = F.col("same_area"), F.col("likeness")
+    further_edits = F.when(likeness == SAME_SOUND, F.col("edits") - F.col("letters") / 3)
     odds = (
-        F.when(F.col("same_words"), name_odds[True]).otherwise(name_odds[False])
+        F.get(F.lit(name_odds), likeness)
+        * F.pow(F.lit(_FURTHER_EDIT_FACTOR), F.greatest(further_edits, F.lit(0)))
         / (F.col("namesakes") - 1)
         * F.when(same_area, _SAME_AREA_RATE / F.col("area_share")).when(~same_area, 1 - _SAME_AREA_RATE).otherwise(1)
         * F.pow(F.lit(4), F.col("shared_products") * F.col("purchase_overlap"))
@@ -62,12 +76,12 @@ def find_duplicates(clients: DataFrame, lines: DataFrame, least_confidence: floa
     evidence = lookup(_with_purchases(pairs, bought), areas, ["area"], skewed_like=pairs)
     likely = evidence.withColumn("confidence", 1 - 1 / (1 + odds)).where(F.col("confidence") >= least_confidence)
     best = top_per_group(likely, ["client_id"], [F.desc("confidence"), "duplicate_of"], 1, "rank")
-    clues = ["same_words", "namesakes", "same_area", "shared_products", "purchase_overlap"]
-    return best.select("client_id", "duplicate_of", *clues, "confidence")
+    clues = ["edits", "namesakes", "same_area", "shared_products", "purchase_overlap"]
+    return best.select("client_id", "duplicate_of", (likeness == SAME_WORDS).alias("same_words"), *clues, "confidence")
 
 
-def fit_name_odds(people: DataFrame, areas: DataFrame) -> dict[bool, float]:
-    """The odds that the only two clients with a spelling are one person, by whether their words are the same.
+def fit_name_odds(people: DataFrame, areas: DataFrame) -> list[float]:
+    """The odds that the only two clients with a spelling are one person, for each way in which names are alike.
 
     Strangers share an area by chance, and second registrations mostly do. Where the pairs' own rate lies between
     those two tells how they are mixed.
@@ -75,22 +89,22 @@ def fit_name_odds(people: DataFrame, areas: DataFrame) -> dict[bool, float]:
     (chance,) = areas.agg(F.zeroifnull(F.sum(F.pow("area_share", 2)))).first()
     spellings = people.where((F.col("namesakes") == 2) & F.col("area").isNotNull()).groupBy("spelling")
     pairs = spellings.agg(
-        (F.min("name") == F.max("name")).alias("same_words"),
+        F.when(F.min("name") == F.max("name"), SAME_WORDS).otherwise(F.max("likeness")).alias("likeness"),
         (F.min("area") == F.max("area")).alias("same_area"),
         F.count("*").alias("known_areas"),
     )
-    counts = pairs.where(F.col("known_areas") == 2).groupBy("same_words").agg(F.count("*"), F.count_if("same_area"))
-    seen = {same_words: (total, sharing) for same_words, total, sharing in counts.collect()}
+    counts = pairs.where(F.col("known_areas") == 2).groupBy("likeness").agg(F.count("*"), F.count_if("same_area"))
+    seen = {likeness: (total, sharing) for likeness, total, sharing in counts.collect()}
 
-    def odds(same_words: bool, prior: float) -> float:
-        total, sharing = seen.get(same_words, (0, 0))
+    def odds(likeness: int, prior: float) -> float:
+        total, sharing = seen.get(likeness, (0, 0))
         # The fewer areas there are, the less a shared one says and the more the prior counts.
         contrast = max(_SAME_AREA_RATE - chance, 0)
         one_person = contrast * max(sharing - chance * total, 0) + _PRIOR_PAIRS * prior / (1 + prior)
         strangers = contrast * max(_SAME_AREA_RATE * total - sharing, 0) + _PRIOR_PAIRS / (1 + prior)
-        return one_person / strangers
+        return min(one_person / strangers, _SMALL_BLOCK - 1.0)
 
-    return {True: odds(True, _NAMESAKE_ODDS), False: odds(False, _NAMESAKE_ODDS * _MISSPELLING_FACTOR)}
+    return [odds(step, _NAMESAKE_ODDS * _MISSPELLING_FACTOR**step) for step in (SAME_WORDS, MISSPELT, SAME_SOUND)]
 
 
 def _spellings(words: Column, name: Column) -> Column:
@@ -101,65 +115,97 @@ def _spellings(words: Column, name: Column) -> Column:
     """
 
     def shortened(word: Column) -> Column:
-        def without(place: Column) -> Column:
-            return name.bitwiseXOR(F.xxhash64(word)).bitwiseXOR(F.xxhash64(F.overlay(word, F.lit(""), place, 1)))
-
-        return F.transform(F.sequence(F.lit(1), F.length(word)), without)
+        ends = F.array(F.left(word, F.lit(_LONG_WORD // 2 - 1)), F.right(word, F.lit(_LONG_WORD // 2 - 1)))
+        without_one = F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.overlay(word, F.lit(""), at, 1))
+        forms = F.when(F.length(word) > _LONG_WORD, ends).otherwise(without_one)
+        return F.transform(forms, lambda form: name.bitwiseXOR(F.xxhash64(word)).bitwiseXOR(F.xxhash64(form)))
 
     misspellable = F.filter(words, lambda word: word.rlike(_NAME_WORD))
     return F.array_union(F.array(name), F.flatten(F.transform(misspellable, shortened)))
 
 
 def _namesakes(clients: DataFrame) -> DataFrame:
-    """Rows of (spelling, client_id, area, name, namesakes) for every spelling that several clients share."""
+    """Rows of (spelling, likeness, client_id, area, name, namesakes) for every spelling or sound that is shared."""
     words = F.col("words")
-    name = F.aggregate(words, F.lit(0).cast("bigint"), lambda total, word: total.bitwiseXOR(F.xxhash64(word)))
+    whole = F.aggregate(words, F.lit(0).cast("bigint"), lambda total, word: total.bitwiseXOR(F.xxhash64(word)))
+    sounded = F.transform(words, lambda word: F.struct(sound_of(word).alias("sound"), word.alias("word")))
+    keys = F.array_prepend(_spellings(words, F.col("whole")), F.xxhash64(F.array_join("by_sound.sound", " "), F.lit(0)))
     is_name = ~F.array_join(words, " ").isin(*PLACEHOLDER_NAMES)
     spelt = materialize(
         spread(clients)
         .select("client_id", F.col("location_area_id").alias("area"), plain_words(F.col("fullname")).alias("words"))
-        .withColumn("name", name)
-        .withColumn("spelling", F.explode(F.when(is_name, _spellings(words, F.col("name")))))
-        .drop("words")
+        .withColumns({"whole": whole, "by_sound": F.sort_array(sounded)})
+        .select("*", F.array_join("by_sound.word", " ").alias("name"), F.posexplode(F.when(is_name, keys)))
+        .select(
+            F.col("col").alias("spelling"),
+            F.when(F.col("pos") == 0, SAME_SOUND).otherwise(MISSPELT).alias("likeness"),
+            *("client_id", "area", "name", "whole"),
+        )
     )
-    # Where one name alone gives a shortened spelling, its block would only repeat that of the whole name.
-    adds_matches = (F.min("name") != F.max("name")) | (F.min("name") == F.col("spelling"))
+    # Where one name alone gives a shortened spelling or a sound, its block would only repeat that of the whole name.
+    adds_matches = (F.min("whole") != F.max("whole")) | (F.min("whole") == F.col("spelling"))
     shared = (
         spelt.groupBy("spelling")
         .agg(F.count("*").alias("namesakes"), adds_matches.alias("adds_matches"))
         .where((F.col("namesakes") > 1) & F.col("adds_matches"))
     )
-    return lookup(spelt, shared.drop("adds_matches"), ["spelling"], "inner")
+    return lookup(spelt.drop("whole"), shared.drop("adds_matches"), ["spelling"], "inner")
 
 
 def _candidate_pairs(people: DataFrame, bought: DataFrame) -> DataFrame:
-    """Each client with the earliest client of every block that they are in."""
-    by_spelling = people.withColumns({"clue": F.lit("none"), "value": F.lit(0)})
-    # Finer blocks add nothing where a spelling has just two clients.
-    crowded = people.where(F.col("namesakes") > 2)
-    by_area = crowded.where(F.col("area").isNotNull()).withColumns({"clue": F.lit("area"), "value": F.col("area")})
-    by_product = lookup(bought.toDF("client_id", "value"), crowded, ["client_id"], "inner")
-    members = materialize(by_spelling.unionByName(by_area).unionByName(by_product.withColumn("clue", F.lit("product"))))
-    block = ["spelling", "clue", "value"]
-    earliest = (
-        members.groupBy(block)
-        .agg(F.min(F.struct("client_id", "area", "name")).alias("first"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-    )
+    """Every pair of clients who share a small block, and each with the earliest of a crowd that no clue can split."""
+    people = people.select("*", F.struct("client_id", "area", "name").alias("person"), F.col("spelling").alias("block"))
+    is_crowded = F.col("namesakes") > _SMALL_BLOCK
+    parts, crowds = _split_by_clues(people.where(is_crowded), bought)
+    small = people.where(~is_crowded).unionByName(parts)
+    earliest = crowds.groupBy("block").agg(F.min("person").alias("first"))
+    partners = earliest.union(small.select("block", "person"))
+
+    name, first_name = F.col("person.name"), F.col("first.name")
     return (
-        lookup(members, materialize(earliest), block, "inner")
-        .where(F.col("client_id") != F.col("first.client_id"))
-        .groupBy(
-            "client_id",
-            "area",
+        small.unionByName(crowds)
+        .join(partners, "block")
+        .where(F.col("first.client_id") < F.col("client_id"))
+        .groupBy("person", "first")
+        .agg(F.min(F.struct("likeness", "namesakes")).alias("closest"))
+        .select(
+            "person.client_id",
+            "person.area",
             F.col("first.client_id").alias("duplicate_of"),
-            (F.col("name") == F.col("first.name")).alias("same_words"),
-            (F.col("area") == F.col("first.area")).alias("same_area"),
+            F.when(name == first_name, SAME_WORDS).otherwise(F.col("closest.likeness")).alias("likeness"),
+            F.levenshtein(name, first_name).alias("edits"),
+            F.greatest(F.length(name), F.length(first_name)).alias("letters"),
+            (F.col("person.area") == F.col("first.area")).alias("same_area"),
+            "closest.namesakes",
         )
-        .agg(F.min("namesakes").alias("namesakes"))
     )
 
 
+def _split_by_clues(crowded: DataFrame, bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the small parts of some crowded blocks, and those of the crowds that are left.
+
+    A client's clues are their area and their products. A block is first split by each clue, so that two clients meet
+    if they share any that is rare among their namesakes. Parts that are still crowded are split by two clues that are
+    drawn alike for all, and last by all clues together. The clients of a crowd then differ in no evidence.
+    """
+    clients = crowded.select("client_id", "area").distinct()
+    clues = bought.join(clients, "client_id", "left_semi").select("client_id", F.xxhash64("product_id").alias("clue"))
+    clues = materialize(clues.union(clients.dropna().select("client_id", F.xxhash64(F.lit("area"), "area"))))
+    drawn = F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), "clue")) for seed in range(2)))
+    finer = [clues.groupBy("client_id").agg(clue.alias("clue")) for clue in (drawn, F.bit_xor("clue"))]
+
+    parts, columns = crowded.limit(0), crowded.columns
+    for splitter in [clues, *finer]:
+        members = crowded.join(splitter, "client_id").withColumn("block", F.xxhash64("block", "clue"))
+        members, count = materialize_counted(members.select(columns))
+        if not count:
+            return parts, members
+        sized = lookup(members, materialize(members.groupBy("block").count().where("count > 1")), ["block"], "inner")
+        parts = parts.unionByName(sized.where(F.col("count") <= _SMALL_BLOCK).select(columns))
+        crowded = sized.where(F.col("count") > _SMALL_BLOCK).select(columns)
+    return parts, crowded
+
+
 def _with_purchases(pairs: DataFrame, bought: DataFrame) -> DataFrame:
     """Add the products both clients bought, and their share of those that either bought."""
     pair = ["client_id", "duplicate_of"]

@@ -15,6 +15,9 @@ from larder.operators.validation import Declaration, accepted
 # Orders before this day are not loaded.
 FIRST_ORDER_DAY = date(2021, 2, 1)
 
+# What the source writes where it does not know an order's date.
+PLACEHOLDER_DAY = date(1970, 1, 1)
+
 # The day the daily shop load went live. Trial runs load this day, so that they are repeatable.
 FIRST_LOAD_DAY = date(2021, 11, 17)
 

@@ -180,6 +180,30 @@ def test_second_registrations_are_found_and_namesakes_are_not(spark):
     assert bag(found) == bag((again[0], first[0]) for first, later in registrations.items() for again in later)
 
 
+def test_transliterations_and_later_namesakes_are_matched_by_their_evidence(spark):
+    # The people are made up. Clients of one tuple share an area and all their purchases.
+    alike = [
+        ((1, "Александр Петров"), (2, "Alexander Petrov")),
+        ((3, "Юлия Соколова"), (4, "Julia Sokolova")),
+        ((5, "Сергей Достоевский"), (6, "Sergey Dostoevsky")),
+        ((7, "Jon Kim"), (8, "Jon Kin")),
+        ((9, "Ola " + "ab" * 700), (10, "Ola " + "ab" * 300 + "z" + "ab" * 400)),
+        ((11, "Mia Berg"),),
+        ((12, "Mia Berg"), (13, "Mia Berg")),
+        ((2001, "Anna Smith"), (2002, "Anna Smith")),
+        tuple((3000 + number, "Max Mustermann") for number in range(40)),
+    ]
+    people = [(client, name, 100 + kind) for kind, group in enumerate(alike) for client, name in group]
+    purchases = [(client, 10 * area + product) for client, _, area in people for product in range(5)]
+    crowd = [(1000 + number, "Anna Smith", number % 40) for number in range(400)]
+    purchases += [(client, product) for client, _, _ in crowd for product in (0, client * 10)]
+    clients = spark.createDataFrame(people + crowd, "client_id bigint, fullname string, location_area_id bigint")
+    found = duplicates.find_duplicates(clients, spark.createDataFrame(purchases, "client_id bigint, product_id bigint"))
+    assert bag(found.select("client_id", "duplicate_of")) == bag(
+        (client, group[0][0]) for group in alike for client, _ in group[1:]
+    )
+
+
 @pytest.mark.parametrize("namesakes_are_one_person", [True, False])
 def test_a_name_alone_is_trusted_only_where_other_namesakes_prove_to_be_one_person(spark, namesakes_are_one_person):
     # The people are made up. The last has no area and no purchases, so only the name speaks for them.
@@ -206,20 +230,35 @@ def test_likely_duplicates_point_at_an_earlier_client(spark, sample_tables):
 def test_a_planted_effect_on_client_loss_is_recovered_despite_confounding(spark, planted):
     """Rare shoppers are both exposed more often and lost more often, which a plain comparison would mistake."""
     pick, start = random.Random(10), date(2021, 3, 1)
-    study = client_loss.Study(start + timedelta(56), start + timedelta(111), start + timedelta(167))
-    lines = []
+    lines = [(1, -1, 9, 1, start + timedelta(day), 1) for day in (199, 200)]
     for client in range(4000):
         is_rare = client % 2
         is_exposed = pick.random() < (0.8 if is_rare else 0.2)
         is_lost = pick.random() < (0.5 if is_rare else 0.1) + planted * is_exposed
-        days = [*range(50, 52 if is_rare else 56), *([] if is_lost else [120])]
+        days = [*range(50, 52 if is_rare else 56), 60, *([] if is_lost else [120])]
         lines += [(1, client, int(is_exposed), 1, start + timedelta(day), 1) for day in days]
-    reports = [(study.first_day + timedelta(day), 1, study.last_day) for day in range(30)]
+    reports = [(start + timedelta(day), 1, start + timedelta(day)) for day in range(56, 84)]
     tables = spark.createDataFrame(lines, ORDER_COLUMNS), spark.createDataFrame(reports, HISTORY_COLUMNS)
-    effect = client_loss.estimate_effect(client_loss.study_clients(*tables, study)).where("exposure = 'any'").first()
+    effect = client_loss.estimate_effect(client_loss.study_clients(*tables)).where("exposure = 'any'").first()
     assert effect.added_risk_low < planted < effect.added_risk_high < effect.added_risk_low + 0.2
 
 
+def test_every_loaded_period_is_studied_and_a_client_who_returns_is_not_lost(spark):
+    def day(number):
+        return date(2021, 2, 1) + timedelta(number)
+
+    # Client 1 stays away for months and returns; client 2 never does. Product 7 is usual for both.
+    visits = {1: [-9, -8, 3, 30, 199, 200], 2: [-9, -8, 3, 30]}
+    lines = [(1, client, 7, 1, day(number), 1) for client, numbers in visits.items() for number in numbers]
+    # Four days of the first period were loaded and two of the second. The last report is dated far ahead.
+    reports = [(day(0), 7, day(0)), *((None, None, day(number)) for number in (1, 2, 3, 29))]
+    reports += [(day(28), 7, day(28)), (day(333), 7, day(28))]
+    tables = spark.createDataFrame(lines, ORDER_COLUMNS), spark.createDataFrame(reports, HISTORY_COLUMNS)
+    assert bag(client_loss.study_clients(*tables).select("client_id", "period", "exposure", "lost")) == bag(
+        [(1, day(0), 0.25, False), (1, day(28), 0.5, False), (2, day(0), 0.25, False), (2, day(28), 0.5, True)]
+    )
+
+
 def test_the_effect_on_client_loss_comes_with_an_interval(spark, folder):
     for row in client_loss.oos_effect_on_client_loss(spark, folder).where("compared_clients > 0").collect():
         assert row.added_risk == pytest.approx(row.loss_rate - row.expected_loss_rate)
