@@ -6,12 +6,36 @@ century), so these may be collected or broadcast.
 
 from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import day_array
 
+# Days that lie further apart than this belong to different runs.
+LONGEST_PAUSE_DAYS = 92
+
+
+class DayRange(NamedTuple):
+    """All days from `first` to `last`, inclusive."""
+
+    first: date
+    last: date
+
+
+def expected_range(days: Iterable[date], last: date) -> DayRange:
+    """The days that a daily table should have: from the start of its longest run of days up to `last`.
+
+    A stray date, such as a placeholder decades earlier, thus does not stretch the range.
+    """
+    runs = []
+    for day in sorted(day for day in set(days) if day <= last):
+        if not runs or (day - runs[-1][-1]).days > LONGEST_PAUSE_DAYS:
+            runs.append([])
+        runs[-1].append(day)
+    return DayRange(max(reversed(runs), key=len, default=[last])[0], last)
+
 
 def distinct_days(rows: DataFrame, column: str = "ds") -> list[date]:
     """The sorted values of a date column, without null."""

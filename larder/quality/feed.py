@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import day_sequence
+from larder.operators.days import DayRange, distinct_days, expected_range
 from larder.sources import feed
-from larder.sources.named_tables import read_table
+from larder.sources.named_tables import load_day_of, read_table
 from larder.storage.scratch import materialize
 
 # What came of a feed's day, from worst to best. The first three leave a gap that asking again may close.
 OUTCOMES = ["not_asked", "failed", "invalid", "no_data", "data"]
 GAPS = OUTCOMES[:3]
 
+# The outcome of a day outside the expected range, whatever its responses say.
+UNEXPECTED = "unexpected"
+
 
 def report_lag(history: DataFrame) -> DataFrame:
     """For each day, how many of its stock-outs were first reported after how many days.
@@ -26,38 +30,40 @@ def report_lag(history: DataFrame) -> DataFrame:
     return lags.withColumn("known_share", known / F.sum("product_count").over(day))
 
 
-def feed_days(responses: DataFrame) -> DataFrame:
-    """Every feed on every day that any responses span, with its number of `responses` and their best `outcome`."""
+def feed_days(responses: DataFrame, expected: DayRange) -> DataFrame:
+    """Every feed on every expected day, with its number of `responses` and their best `outcome`.
+
+    A response for any other day adds one row, for its own feed and day.
+    """
     merit = F.array_position(F.lit(OUTCOMES), feed.answer_status(F.col("body"))).cast("int")
     asked = responses.select("feed_id", "ds", F.lit(1).alias("responses"), merit.alias("merit"))
-    span = {"first": responses.agg(F.min("ds")).scalar(), "last": responses.agg(F.max("ds")).scalar()}
-    feeds = responses.select("feed_id").distinct().withColumns(span)
-    expected = feeds.select("feed_id", F.explode(day_sequence(F.col("first"), F.col("last"))).alias("ds"))
+    due = responses.select("feed_id").distinct().withColumn("ds", F.explode(day_sequence(*map(F.lit, expected))))
     best = F.element_at(F.lit(OUTCOMES), F.coalesce(F.max("merit"), F.lit(1)))
+    outcome = F.when(F.col("ds").between(*expected), best).otherwise(UNEXPECTED)
     return (
-        asked.unionByName(expected, allowMissingColumns=True)
+        asked.unionByName(due, allowMissingColumns=True)
         .groupBy("feed_id", "ds")
-        .agg(F.count("responses").alias("responses"), best.alias("outcome"))
+        .agg(F.count("responses").alias("responses"), outcome.alias("outcome"))
     )
 
 
-def feed_gaps(responses: DataFrame) -> DataFrame:
-    """The feeds and days that have neither data nor a "no data" answer, and so are worth asking for again."""
-    return feed_days(responses).where(F.col("outcome").isin(GAPS))
+def feed_gaps(responses: DataFrame, expected: DayRange) -> DataFrame:
+    """The expected feeds and days that have neither data nor a "no data" answer, and those answered unexpectedly."""
+    return feed_days(responses, expected).where(F.col("outcome").isin(*GAPS, UNEXPECTED))
 
 
-def feed_health(responses: DataFrame) -> DataFrame:
+def feed_health(responses: DataFrame, expected: DayRange) -> DataFrame:
     """For each feed: its days by outcome, its repeated requests, its longest gap and its last day with data."""
     outcome = F.col("outcome")
-    last_answered = F.max(F.when(~outcome.isin(GAPS), F.col("ds")))
-    so_far = Window.partitionBy("feed_id").orderBy("ds")
-    gap_days = F.coalesce(F.datediff("ds", last_answered.over(so_far)), F.row_number().over(so_far))
+    last_answered = F.max(F.when(~outcome.isin(GAPS), F.col("ds"))).over(Window.partitionBy("feed_id").orderBy("ds"))
+    gap_start = F.greatest(last_answered, F.date_sub(F.lit(expected.first), 1))
+    gap_days = F.when(outcome.isin(GAPS), F.datediff("ds", gap_start)).otherwise(0)
     return (
-        feed_days(responses)
+        feed_days(responses, expected)
         .withColumn("gap_days", gap_days)
         .groupBy("feed_id")
         .agg(
-            *(F.count_if(outcome == name).alias(f"{name}_days") for name in reversed(OUTCOMES)),
+            *(F.count_if(outcome == name).alias(f"{name}_days") for name in (*reversed(OUTCOMES), UNEXPECTED)),
             (F.sum("responses") - F.count_if(F.col("responses") > 0)).alias("repeated_requests"),
             F.max("gap_days").alias("longest_gap_days"),
             F.max(F.when(outcome == "data", F.col("ds"))).alias("last_data_ds"),
@@ -84,14 +90,19 @@ def oos_report_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report_lag(read_table(spark, sf_dir, "oos_history"))
 
 
+def _responses_and_range(spark: SparkSession, folder: str) -> tuple[DataFrame, DayRange]:
+    responses = read_table(spark, folder, "oos_responses")
+    return responses, expected_range(distinct_days(responses), load_day_of(spark, folder))
+
+
 def oos_feed_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The feeds and days that still lack a usable answer."""
-    return feed_gaps(read_table(spark, sf_dir, "oos_responses"))
+    """The feeds and days that still lack a usable answer, and those with answers for days that nobody expects."""
+    return feed_gaps(*_responses_and_range(spark, sf_dir))
 
 
 def oos_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How reliably each feed answers."""
-    return feed_health(read_table(spark, sf_dir, "oos_responses"))
+    return feed_health(*_responses_and_range(spark, sf_dir))
 
 
 def oos_withdrawn_reports(spark: SparkSession, sf_dir: str) -> DataFrame:

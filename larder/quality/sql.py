@@ -206,16 +206,31 @@ FROM (
 )
 """
 
+_LOAD_DAY = "DATE '2021-11-17'"
+
+
+def _first_expected(table: str, day: str, last: str = _LOAD_DAY) -> str:
+    return f"""coalesce((
+        SELECT min(d) FROM (
+            SELECT d, count(*) FILTER (pause > 92) OVER (ORDER BY d) AS run
+            FROM (SELECT {day} AS d, d - lag(d) OVER (ORDER BY d) AS pause FROM {table} WHERE d <= {last} GROUP BY d)
+        ) GROUP BY run ORDER BY count(*) DESC, run DESC LIMIT 1
+    ), {last})"""
+
+
+_FIRST_RESPONSE = _first_expected("oos_responses", "ds")
+
 _FEED_DAYS = f"""(
     SELECT feed_id, ds, count(response_id) AS responses,
-           CASE WHEN bool_or(kind = 'data') THEN 'data' WHEN bool_or(kind = 'message') THEN 'no_data'
+           CASE WHEN count(is_due) = 0 THEN 'unexpected'
+                WHEN bool_or(kind = 'data') THEN 'data' WHEN bool_or(kind = 'message') THEN 'no_data'
                 WHEN count(kind) > 0 THEN 'invalid' WHEN responses > 0 THEN 'failed' ELSE 'not_asked' END AS outcome
     FROM (
-        SELECT feed_id,
-               unnest((SELECT generate_series(min(ds), max(ds), INTERVAL 1 DAY) FROM oos_responses))::DATE AS ds
+        SELECT feed_id, true AS is_due,
+               unnest(generate_series({_FIRST_RESPONSE}, {_LOAD_DAY}, INTERVAL 1 DAY))::DATE AS ds
         FROM (SELECT DISTINCT feed_id FROM oos_responses)
     )
-    LEFT JOIN {RESPONSES} USING (feed_id, ds)
+    FULL JOIN {RESPONSES} USING (feed_id, ds)
     GROUP BY feed_id, ds
 )"""
 
@@ -225,32 +240,39 @@ FEED_HEALTH_SQL = f"""
 SELECT feed_id, count(*) FILTER (outcome = 'data') AS data_days, count(*) FILTER (outcome = 'no_data') AS no_data_days,
        count(*) FILTER (outcome = 'invalid') AS invalid_days, count(*) FILTER (outcome = 'failed') AS failed_days,
        count(*) FILTER (outcome = 'not_asked') AS not_asked_days,
+       count(*) FILTER (outcome = 'unexpected') AS unexpected_days,
        sum(greatest(responses - 1, 0))::BIGINT AS repeated_requests,
        length(list_max(
-           string_split(string_agg(if(outcome IN ('data', 'no_data'), ',', 'x'), '' ORDER BY ds), ',')
+           string_split(string_agg(if(outcome IN ('data', 'no_data', 'unexpected'), ',', 'x'), '' ORDER BY ds), ',')
        ))::INT
            AS longest_gap_days,
        max(ds) FILTER (outcome = 'data') AS last_data_ds
 FROM {_FEED_DAYS} GROUP BY feed_id
 """
 
-DAILY_VOLUMES_SQL = """
+_HISTORY_END = f"""greatest(
+    {_FIRST_RESPONSE} - 1, (SELECT max(ds) FROM oos_history WHERE ds <= {_LOAD_DAY})
+)"""
+
+DAILY_VOLUMES_SQL = f"""
 WITH counts AS (
-    SELECT 'shop_orders' AS table_name, order_date AS day, count(*) AS n FROM shop_orders
-    WHERE order_date >= DATE '2021-02-01' GROUP BY ALL
+    SELECT 'shop_orders' AS table_name, order_date AS day, count(*) AS n FROM shop_orders GROUP BY ALL
     UNION ALL SELECT 'oos_responses', ds, count(*) FROM oos_responses GROUP BY ALL
     UNION ALL SELECT 'oos_history', ds, count(*) FROM oos_history GROUP BY ALL
 ),
-days AS (
-    SELECT table_name, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
-    FROM counts GROUP BY table_name
-)
+spans(table_name, first_day, last_day) AS (
+    SELECT 'shop_orders', {_first_expected("shop_orders", "order_date")}, {_LOAD_DAY}
+    UNION ALL SELECT 'oos_responses', {_FIRST_RESPONSE}, {_LOAD_DAY}
+    UNION ALL SELECT 'oos_history', {_first_expected("oos_history", "ds", _HISTORY_END)}, {_HISTORY_END}
+),
+days AS (SELECT table_name, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day FROM spans)
 SELECT d.table_name, d.day, coalesce(max(c.n) FILTER (c.day = d.day), 0) AS row_count,
        (median(c.n) FILTER (c.day < d.day))::DOUBLE AS usual_rows,
        CASE WHEN row_count = 0 THEN 'missing' WHEN 3 * row_count < 2 * usual_rows THEN 'low'
             WHEN 2 * row_count > 3 * usual_rows THEN 'high' WHEN usual_rows > 0 THEN 'normal' END AS verdict
 FROM days d LEFT JOIN counts c ON c.table_name = d.table_name AND d.day - c.day IN (0, 7, 14, 21, 28)
 GROUP BY d.table_name, d.day
+UNION ALL SELECT *, NULL, 'unexpected' FROM counts ANTI JOIN days USING (table_name, day)
 """
 
 WITHDRAWN_REPORTS_SQL = f"""

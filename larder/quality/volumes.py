@@ -1,14 +1,17 @@
 """Row counts that are out of line with the weeks before, the usual sign of a lost, partial or doubled load."""
 
 from collections.abc import Mapping
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.calendar import day_sequence
-from larder.model.shop import FIRST_ORDER_DAY
-from larder.sources.named_tables import read_table
+from larder.functions.calendar import days_between
+from larder.operators.days import days_frame, distinct_days, expected_range
+from larder.sources.named_tables import load_day_of, read_table
+from larder.storage.lake import Lake
+from larder.storage.scratch import materialize
 
 WEEKS_COMPARED = 4
 
@@ -16,43 +19,50 @@ WEEKS_COMPARED = 4
 TOLERANCE = 1.5
 
 
-def daily_volumes(days: Mapping[str, DataFrame]) -> DataFrame:
-    """Rate the `row_count` of each table on every day from its first to its last.
+def daily_volumes(tables: Mapping[str, DataFrame], last_days: Mapping[str, date]) -> DataFrame:
+    """Rate the `row_count` of each table on every day that it has, or should have up to its day in `last_days`.
 
-    Each table is given as its one date column. `usual_rows` is the median of those of the last four like
-    weekdays that had rows. The `verdict` is 'missing', 'low', 'high' or 'normal', or null without a usual figure.
+    Each table is given as its one date column. `usual_rows` is the median of those of the last four like weekdays
+    that had rows. The `verdict` is 'missing', 'low', 'high' or 'normal', or null without a usual figure. A day
+    outside the table's expected range, or rows without a date, are 'unexpected'.
     """
-    named = (rows.toDF("day").dropna().withColumn("table_name", F.lit(name)) for name, rows in days.items())
-    counts = reduce(DataFrame.unionByName, named).groupBy("table_name", "day").count()
-
+    named = (rows.toDF("day").withColumn("table_name", F.lit(name)) for name, rows in tables.items())
     # From here on there is one row for each table and day, so the calendar bounds the windows.
-    next_day = F.lead("day").over(Window.partitionBy("table_name").orderBy("day"))
-    covered = day_sequence(F.col("day"), F.coalesce(F.date_sub("next_day", 1), "day"))
-    calendar = (
-        counts.withColumn("next_day", next_day)
-        .select("table_name", "count", F.posexplode(covered).alias("days_later", "day"))
-        .withColumn("count", F.when(F.col("days_later") == 0, F.col("count")))
-    )
-    like_days = Window.partitionBy("table_name", F.weekday("day")).orderBy("day").rowsBetween(-WEEKS_COMPARED, -1)
+    counts = materialize(reduce(DataFrame.unionByName, named).groupBy("table_name", "day").count())
+    seen = counts.dropna().collect()
+
+    def expected(name: str) -> DataFrame:
+        span = expected_range((row.day for row in seen if row.table_name == name), last_days[name])
+        days = days_frame(counts.sparkSession, days_between(*span))
+        return days.toDF("day").withColumns({"table_name": F.lit(name), "is_expected": F.lit(True)})
+
+    calendar = reduce(DataFrame.unionByName, map(expected, tables)).join(counts, ["table_name", "day"], "full")
+    weekdays = Window.partitionBy("table_name", F.weekday("day")).orderBy(F.unix_date("day"))
+    like_days = weekdays.rangeBetween(-7 * WEEKS_COMPARED, -1)
     rows, usual = F.col("count"), F.col("usual_rows")
     verdict = (
         F.when(rows.isNull(), "missing")
+        .when(F.col("is_expected").isNull(), "unexpected")
         .when(rows * TOLERANCE < usual, "low")
         .when(rows > usual * TOLERANCE, "high")
         .when(usual.isNotNull(), "normal")
     )
-    return calendar.withColumn("usual_rows", F.percentile("count", 0.5).over(like_days)).select(
+    median = F.when(F.col("is_expected"), F.percentile("count", 0.5).over(like_days))
+    return calendar.withColumn("usual_rows", median).select(
         "table_name", "day", F.zeroifnull(rows).alias("row_count"), usual, verdict.alias("verdict")
     )
 
 
 def daily_volume_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order rows of each order date, and the feed's responses and rows of each load day, rated by their past."""
-    order_dates = read_table(spark, sf_dir, "shop_orders").select("order_date")
-    return daily_volumes(
-        {
-            "shop_orders": order_dates.where(F.col("order_date") >= FIRST_ORDER_DAY),
-            "oos_responses": read_table(spark, sf_dir, "oos_responses").select("ds"),
-            "oos_history": read_table(spark, sf_dir, "oos_history").select("ds"),
-        }
-    )
+    """The order rows of each order date, and the feed's responses and rows of each load day, rated by their past.
+
+    All should reach the load day, but for a history in a folder of exports, which ends where the responses begin.
+    """
+    dated_by = {"shop_orders": "order_date", "oos_responses": "ds", "oos_history": "ds"}
+    tables = {name: read_table(spark, sf_dir, name).select(column) for name, column in dated_by.items()}
+    last_days = dict.fromkeys(tables, load_day_of(spark, sf_dir))
+    if not Lake(spark, sf_dir).exists():
+        answered = expected_range(distinct_days(tables["oos_responses"]), last_days["oos_responses"])
+        loaded = [day for day in distinct_days(tables["oos_history"]) if day <= answered.last]
+        last_days["oos_history"] = max([answered.first - timedelta(days=1), *loaded])
+    return daily_volumes(tables, last_days)

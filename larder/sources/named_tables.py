@@ -10,12 +10,13 @@
 In a folder of exports each is `NAME.parquet`, a file or a folder of files.
 """
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.model.shop import move_departments, order_lines
+from larder.model.shop import FIRST_LOAD_DAY, move_departments, order_lines
 from larder.sources.raw_files import read_raw_files
 from larder.storage.lake import Lake
 
@@ -43,6 +44,12 @@ def read_products(spark: SparkSession, folder: str) -> DataFrame:
     return move_departments(read_table(spark, folder, "shop_products"))
 
 
+def load_day_of(spark: SparkSession, folder: str) -> date:
+    """The day up to which tables should reach: the latest that any load of a lake ran for, or that of a trial run."""
+    lake = Lake(spark, folder)
+    return lake.log.read().agg(F.max("ds")).first()[0] if lake.exists() else FIRST_LOAD_DAY
+
+
 def _from_lake(lake: Lake, name: str) -> DataFrame:
     if name.startswith(SHOP_PREFIX):
         table = name.removeprefix(SHOP_PREFIX)
