@@ -1,30 +1,46 @@
 """Strict reading of JSON text with Spark's own JSON functions.
 
 Left to itself, `from_json` accepts single quotes and NaN, ignores whatever follows the first value,
-and reads the number 7 and the string "7" alike. The helpers here close those gaps.
+reads the number 7 and the string "7" alike, and gives up on a whole text over one very long number or
+very deep value. The helpers here close those gaps.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+
+# Spark can skip a value of any depth, but cannot hand back one that is nested about 1,000 deep.
+_DEEPEST_KEPT = 500
 
 # Every string in a document gets this first character before it is parsed. No other JSON value
 # starts with it, so a value that Spark hands back as bare text still shows whether it had quotes.
 _STRING_TAG = "~"
 _STRING_AFTER_QUOTE = r'((?:[^"\\]++|\\.)*+"?)'
 
+_NO_BRACKET = rf'[^"\[\]{{}}]++|"{_STRING_AFTER_QUOTE}'
+_FLAT_RUN_OR_BRACKET = rf"(?:{_NO_BRACKET}|[\[{{](?:{_NO_BRACKET})*+[\]}}])++|[\[\]{{}}]"
+
 
 def is_well_formed(text: Column) -> Column:
     """Whether the text is exactly one JSON value.
 
     The text is put in an array ahead of its own hash. The parser reaches that hash as the second
     and last element only if the text is one whole value with nothing after it.
+
+    A text that fails, but is long enough to be too deep, is read again and merely skipped: once as a member
+    and once as an element. Only a single value can be both.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return F.slice(F.from_json(sealed, "array<string>", _STANDARD_JSON), 2, 2).eqNullSafe(F.array(seal))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STANDARD_JSON)
+    twice = F.format_string('{"member": %1$s, "elements": [%1$s], "seal": %2$s}', text, seal)
+    is_skipped = F.from_json(twice, "seal string", _STANDARD_JSON)["seal"].eqNullSafe(seal)
+    return F.slice(listed, 2, 2).eqNullSafe(F.array(seal)) | ((F.octet_length(text) > 2 * _DEEPEST_KEPT) & is_skipped)
 
 
 def is_array(text: Column) -> Column:
@@ -34,14 +50,28 @@ def is_array(text: Column) -> Column:
 
 def is_object_with_key(text: Column, key: str) -> Column:
     """Whether the text is a well-formed JSON object that has the key at its top level."""
-    has_key = F.array_contains(F.json_object_keys(text), key)
+    has_key = F.map_contains_key(_parsed(text, "map<string, string>"), key)
     return text.rlike(r"\A\s*\{") & is_well_formed(text) & has_key
 
 
 def array_values(text: Column) -> Column:
     """The elements of a well-formed JSON array, as values for the functions below."""
-    tagged = F.regexp_replace(text, f'"{_STRING_AFTER_QUOTE}', f'"{_STRING_TAG}$1')
-    return F.from_json(tagged, "array<string>", _STANDARD_JSON)
+    return _parsed(F.regexp_replace(text, f'"{_STRING_AFTER_QUOTE}', f'"{_STRING_TAG}$1'), "array<string>")
+
+
+def _parsed(text: Column, container: str) -> Column:
+    """A well-formed text's values. If it is too deep for Spark, the containers far down are emptied first."""
+    return F.coalesce(*(F.from_json(form, container, _STANDARD_JSON) for form in (text, _shallow(text))))
+
+
+def _shallow(text: Column) -> Column:
+    def add(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        shown = F.when(F.least(depth, state["depth"]) < _DEEPEST_KEPT, F.concat(state["text"], piece))
+        return F.struct(depth.alias("depth"), shown.otherwise(state["text"]).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_FLAT_RUN_OR_BRACKET), 0), start, add)["text"]
 
 
 def is_object(value: Column) -> Column:
@@ -55,7 +85,7 @@ def members(value: Column, keys: list[str]) -> Column:
     def text_fields(prefix: str) -> StructType:
         return StructType([StructField(prefix + key, StringType()) for key in keys])
 
-    return F.when(is_object(value), F.from_json(value, text_fields(_STRING_TAG)).cast(text_fields("")))
+    return F.when(is_object(value), F.from_json(value, text_fields(_STRING_TAG), _STANDARD_JSON).cast(text_fields("")))
 
 
 def string_content(value: Column) -> Column:

@@ -125,6 +125,19 @@ def test_a_very_long_document_is_read_whole(spark):
     assert bag(read.groupBy("reason").count()) == bag([(None, 50_000), ("date_missing", 1)])
 
 
+def test_one_extreme_element_does_not_cost_a_document_its_good_ones(spark):
+    good, deep = '{"date": "2021-09-01", "product_id": 1}', '[{"a]": ' * 1100 + '"[\\""' + "}]" * 1100
+    extremes = [good.replace("1}", "9" * 1200 + "}"), good.replace("1}", f'2, "x": {deep}}}'), deep]
+    bodies = [f"[{extreme}, {good}]" for extreme in extremes]
+    others = [f"[{deep[:-1]}]", f"[{deep}], []", f'[{deep}], "a": []', f"[{deep.replace('}', ',}', 1)}]"]
+    message = f'{{"x": {deep}, "message": null}}'
+    kinds = responses(spark, [*bodies, *others, message]).select(feed.body_kind(F.col("body")))
+    assert [kind for (kind,) in kinds.collect()] == ["data"] * 3 + ["invalid"] * 4 + ["message"]
+    assert bag(feed.read_elements(responses(spark, bodies)).select("element_index", "product_id", "reason")) == bag(
+        [(0, None, "product_id_invalid"), (0, 2, None), (0, None, "not_object"), *[(1, 1, None)] * 3]
+    )
+
+
 def test_the_current_document_is_the_latest_that_is_an_array(spark):
     early, late = datetime(2021, 9, 2), datetime(2021, 9, 3)
     rows = [(9, 1, DAY, early, "[1]"), (2, 1, DAY, late, "[2]"), (3, 1, DAY, late, "[]"), (4, 1, DAY, late, "[4")]
