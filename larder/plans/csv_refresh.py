@@ -38,7 +38,7 @@ class CsvRefresh:
     def refresh_latest(self) -> DataFrame:
         """Replace the silver table from the newest snapshot and return it. Older files are not parsed.
 
-        Without any snapshot, silver stays as it is.
+        Without any snapshot, silver stays as it is. If silver holds a later day, the refresh is refused.
         """
         (day,) = self.files.agg(F.max("ds")).first()
         if day is not None:
@@ -94,6 +94,7 @@ class CsvRefresh:
         return self.deltas.read()
 
     def _refresh(self, day: date) -> Written:
+        self.lake.refuse_stale_silver(self.spec.name, day)
         files = self.files.where(F.col("file_path").startswith(f"{self.spec.name}/{day_folder(day)}/"))
         records = materialize(read_records(files, self.schema))
         rows = self.spec.refine(good_records(records).drop("ds"))

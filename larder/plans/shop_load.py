@@ -13,10 +13,11 @@ from larder.session import in_parallel
 from larder.sinks.warehouse import LakeWarehouse, Warehouse, publish
 from larder.sources.shop import ExportSource, ShopSource
 from larder.storage.lake import Lake
-from larder.storage.load_log import BRONZE, LAYERS, SILVER, WAREHOUSE, Attempt, Written
+from larder.storage.load_log import BRONZE, LAYERS, SILVER, WAREHOUSE, Attempt, StaleLoadError, Written
 from larder.storage.snapshots import SnapshotFormat
 
 JOB = "shop"
+RESTORE_JOB = "restore"
 
 
 class ShopLoad:
@@ -64,12 +65,31 @@ class ShopLoad:
             in_parallel(self.lake.spark, steps)
         attempt.finish()
 
+    def restore(self, tables: Sequence[str]) -> None:
+        """Take silver and the warehouse back, or forward, to this day's kept bronze snapshots of some tables.
+
+        Neither the source nor bronze is touched. Nothing changes unless all the snapshots are there.
+        """
+        specs = [spec_for(name, self.null_policy) for name in sorted(set(tables))]
+        missing = [spec.name for spec in specs if not self.lake.bronze(spec.name, self.day).is_complete()]
+        if missing:
+            raise FileNotFoundError(f"bronze has no snapshot of {', '.join(missing)} for {self.day}")
+        attempt = self.lake.log.begin(RESTORE_JOB, self.day, [spec.name for spec in specs])
+        for layer, action in {SILVER: self._replace_silver, WAREHOUSE: self.publish}.items():
+            steps = [partial(attempt.step, spec.name, layer, partial(action, spec)) for spec in specs]
+            in_parallel(self.lake.spark, steps)
+        attempt.finish()
+
     def land(self, spec: TableSpec) -> Written:
         """Copy the source table into its bronze folder for the day."""
         return Written(self.lake.bronze(spec.name, self.day).write(self.source.read(spec.name), self.bronze_format))
 
     def refine(self, spec: TableSpec) -> Written:
-        """Replace the silver table with the day's bronze rows, under the table's rules."""
+        """Replace the silver table with the day's bronze rows, under the table's rules, unless it holds a later day."""
+        self.lake.refuse_stale_silver(spec.name, self.day)
+        return self._replace_silver(spec)
+
+    def _replace_silver(self, spec: TableSpec) -> Written:
         rows = spec.refine(self.lake.bronze(spec.name, self.day).read())
         silver = self.lake.silver(spec.name)
         if self.least_share and silver.exists():
@@ -79,8 +99,11 @@ class ShopLoad:
         return Written(silver.replace(rows, label=self.day.isoformat()))
 
     def publish(self, spec: TableSpec) -> Written:
-        """Replace the warehouse table with the silver rows that its declaration, if any, accepts."""
-        rows = self.lake.silver(spec.name).read()
+        """Replace the warehouse table with the day's silver rows that its declaration, if any, accepts."""
+        silver = self.lake.silver(spec.name)
+        rows = silver.read()
+        if silver.label() != self.day.isoformat():
+            raise StaleLoadError(f"silver {spec.name} holds {silver.label()}, which cannot be published as {self.day}")
         if spec.declaration is None:
             return Written(self.warehouse.replace(spec.target, rows, None), target=spec.target)
         return publish(self.lake, self.warehouse, rows, spec.declaration, self.day)

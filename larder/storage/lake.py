@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from larder.functions.day_folders import day_folder, folder_day
 from larder.storage import files
-from larder.storage.load_log import LoadLog
+from larder.storage.load_log import LoadLog, StaleLoadError
 from larder.storage.scratch import new_folder
 from larder.storage.snapshots import Snapshot
 from larder.storage.tables import DailyTable, Table
@@ -70,6 +70,12 @@ class Lake:
         """A shop table's latest refined rows."""
         return self.table("silver/shop", table)
 
+    def refuse_stale_silver(self, table: str, day: date) -> None:
+        """Raise StaleLoadError if a shop table's silver holds a later day."""
+        held = self.silver(table).label()
+        if held and held > day.isoformat():
+            raise StaleLoadError(f"silver {table} holds {held}; only a restore takes it back to {day}")
+
     def rejects(self, target: str, day: date) -> Table:
         """The rows that a warehouse table refused on one load day."""
         return self.table(f"quarantine/warehouse/{files.folder_name(target)}", day.isoformat())

@@ -24,6 +24,10 @@ LOG_SCHEMA = (
 )
 
 
+class StaleLoadError(RuntimeError):
+    """A step was refused, because it would put one day's rows where another day's belong."""
+
+
 @dataclass(frozen=True)
 class Written:
     """What one step wrote: rows into its table, and rejected rows into quarantine."""
@@ -58,7 +62,7 @@ class LoadLog:
         return written
 
     def read(self) -> DataFrame:
-        """Every recorded step: 'done' or 'failed', and a 'finished' row that closes a whole load."""
+        """Every recorded step: 'done', 'failed' or 'refused', and a 'finished' row that closes a whole load."""
         return self._read(self.path)
 
     def completed_steps(self, job: str, day: date | None = None) -> DataFrame:
@@ -105,8 +109,9 @@ class Attempt:
         try:
             written = action()
         except Exception as error:
-            self._record(name, **step, status="failed", error=f"{type(error).__name__}: {error}")
-            logger.error("%s %s: %s %s failed", self._job, self._day, layer, table)
+            status = "refused" if isinstance(error, StaleLoadError) else "failed"
+            self._record(name, **step, status=status, error=f"{type(error).__name__}: {error}")
+            logger.error("%s %s: %s %s %s", self._job, self._day, layer, table, status)
             raise
         counts = {"target": written.target, "row_count": written.rows, "rejected_rows": written.rejected}
         self._record(name, **step, status="done", **counts)

@@ -1,8 +1,11 @@
 """Bronze snapshots: a source table as it stood on one day, in that day's folder."""
 
 import json
+from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +30,8 @@ _CSV_TIME_FORMATS = {
 # A CSV file with multi-line records is read by one task, so files are kept to a modest size.
 _CSV_ROWS_PER_FILE = 2_000_000
 
+_DESCRIPTION = "_snapshot.json"
+
 
 class SnapshotFormat(StrEnum):
     """How a snapshot is stored. Parquet keeps every value; CSV reads empty text back as null."""
@@ -37,7 +42,11 @@ class SnapshotFormat(StrEnum):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One table's day folder. It counts as landed only once its write has finished."""
+    """One table's day folder. It counts as landed only once its write has finished.
+
+    A past day cannot be extracted again. So a new snapshot is completed beside the folder before it takes
+    its place, and the one that it replaces is kept in the month's hidden folder `_replaced`.
+    """
 
     spark: SparkSession
     path: str
@@ -45,8 +54,8 @@ class Snapshot:
     def write(self, rows: DataFrame, file_format: SnapshotFormat = SnapshotFormat.PARQUET) -> int:
         """Replace the folder's content with the rows, and return their number."""
 
-        def write(observed: DataFrame) -> None:
-            writer = observed.write.mode("overwrite").format(file_format.value)
+        def write(folder: str, observed: DataFrame) -> None:
+            writer = observed.write.format(file_format.value)
             if file_format is SnapshotFormat.CSV:
                 # An unquoted null in a table of one column would be an empty line, which readers skip.
                 writer = writer.options(
@@ -55,18 +64,16 @@ class Snapshot:
                     quoteAll=len(rows.columns) == 1,
                     maxRecordsPerFile=_CSV_ROWS_PER_FILE,
                 )
-            writer.save(self.path)
+            writer.save(folder)
 
-        count = write_counted(rows, write)
-        self._describe(rows.schema, file_format)
+        with files.temporary_folder(self.spark, self.path.rpartition("/")[0], "_draft") as draft:
+            count = write_counted(rows, partial(write, f"{draft}/rows"))
+            self._switch_to(f"{draft}/rows", rows.schema, file_format)
         return count
 
     def adopt(self, staged_folder: str, schema: StructType) -> int:
-        """Land staged Parquet files and return their rows' number. A new day's files are just moved."""
-        if files.exists(self.spark, self.path):
-            return self.write(self.spark.read.schema(schema).parquet(staged_folder))
-        files.rename(self.spark, staged_folder, self.path)
-        self._describe(schema, SnapshotFormat.PARQUET)
+        """Land staged Parquet files by moving them, and return their rows' number."""
+        self._switch_to(staged_folder, schema, SnapshotFormat.PARQUET)
         return self.read().count()
 
     def is_complete(self) -> bool:
@@ -96,8 +103,16 @@ class Snapshot:
 
     @property
     def _description(self) -> str:
-        return f"{self.path}/_snapshot.json"
+        return f"{self.path}/{_DESCRIPTION}"
 
-    def _describe(self, schema: StructType, file_format: SnapshotFormat) -> None:
+    def _switch_to(self, folder: str, schema: StructType, file_format: SnapshotFormat) -> None:
         description = {"format": file_format.value, "schema": schema.jsonValue()}
-        files.create_text(self.spark, self._description, json.dumps(description))
+        files.create_text(self.spark, f"{folder}/{_DESCRIPTION}", json.dumps(description))
+        with ExitStack() as undo:
+            if files.exists(self.spark, self.path):
+                month, _, day = self.path.rpartition("/")
+                kept = f"{month}/_replaced/{day}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+                files.rename(self.spark, self.path, kept)
+                undo.callback(files.rename, self.spark, kept, self.path)
+            files.rename(self.spark, folder, self.path)
+            undo.pop_all()

@@ -13,11 +13,13 @@ from larder.model.shop import ORDER_COLUMNS, PRODUCT_COLUMNS
 from larder.model.warehouse import DIM_CLIENTS, FACT_ORDERS
 from larder.operators.rules import NullPolicy
 from larder.plans.catch_up import catch_up, stored_days
+from larder.plans.csv_refresh import CsvRefresh
 from larder.plans.shop_load import ShopLoad
 from larder.quality.verification import verify_load
 from larder.sinks.changed_days import ChangedDaysWarehouse
 from larder.sinks.distributed import SEGMENTS, SegmentedWarehouse, warehouse_distributed_layout
 from larder.sinks.warehouse import LakeWarehouse
+from larder.storage.load_log import StaleLoadError
 from larder.storage.snapshots import SnapshotFormat
 from tests.comparing import bag, connect, plan_of
 
@@ -155,10 +157,44 @@ def test_a_restart_does_not_publish_the_silver_of_another_day(source, lake):
     with pytest.raises(ConnectionError):
         ShopLoad(source, lake, DAY, Unreachable(lake)).run(["orders"])
     ShopLoad(Source({"orders": source.tables["orders"].limit(0)}), lake, NEXT_DAY).run()
-    ShopLoad(source, lake, DAY).run(["orders"])
+    with pytest.raises(StaleLoadError):
+        ShopLoad(source, lake, DAY).run(["orders"])
+    ShopLoad(None, lake, DAY).restore(["orders"])
     assert LakeWarehouse(lake).read("fact_orders").count() == 2
 
 
+def test_older_data_never_replaces_newer_unless_it_is_restored(spark, source, lake):
+    ShopLoad(Source({"orders": source.tables["orders"].limit(1)}), lake, DAY).run()
+    ShopLoad(source, lake, NEXT_DAY).run(["orders"])
+    old_files = spark.createDataFrame([("orders/2021/2021_3/2021_3_1/a.csv", "order_id")], ["file_path", "file_text"])
+    with pytest.raises(StaleLoadError):
+        CsvRefresh(lake, "orders", old_files).refresh_latest()
+    for layer in ("silver", "warehouse"):
+        with pytest.raises(StaleLoadError):
+            ShopLoad(None, lake, DAY).run(["orders"], [layer])
+    with pytest.raises(FileNotFoundError, match="aisles"):
+        ShopLoad(None, lake, DAY).restore(["orders", "aisles"])
+    refused = lake.log.read().where("status = 'refused'").select("ds", "layer")
+    assert bag(refused) == bag([(MARCH, "silver"), (DAY, "silver"), (DAY, "warehouse")])
+    assert (lake.silver("orders").read().count(), LakeWarehouse(lake).read("fact_orders").count()) == (3, 2)
+
+    for day, published in {DAY: 1, NEXT_DAY: 2}.items():
+        ShopLoad(None, lake, day).restore(["orders"])
+        assert LakeWarehouse(lake).read("fact_orders").count() == published
+        assert lake.log.completed_steps("restore", day).count() == 2
+
+
+@pytest.mark.parametrize("bronze_format", SnapshotFormat)
+def test_a_failed_rerun_leaves_the_earlier_snapshot(source, lake, bronze_format):
+    load = ShopLoad(source, lake, DAY, bronze_format=bronze_format)
+    load.run(["orders"])
+    source.tables["orders"] = source.tables["orders"].where("assert_true(order_id < 4) IS NULL")
+    with pytest.raises(Exception, match="is not true"):
+        load.run(["orders"])
+    assert bag(lake.bronze("orders", DAY).read()) == bag(ORDERS)
+    assert [path.name for path in Path(lake.bronze("orders", DAY).path).parent.iterdir()] == ["2021_11_17"]
+
+
 def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, lake):
     def dies_on_first_try(batches):
         yield from batches
