@@ -58,8 +58,8 @@ class Settings:
         section = self._section("warehouse")
         if "url" in section:
             table_options = COLUMNAR_TABLE_OPTIONS if section.get("columnar") else ""
-            connections = self._given("warehouse", "connections")
-            return DatabaseWarehouse(self._database("warehouse"), table_options=table_options, **connections)
+            options = self._given("warehouse", "connections", "schema", "column_names")
+            return DatabaseWarehouse(self._database("warehouse"), table_options=table_options, **options)
         layout = section.get("layout", "whole")
         if layout not in _LAKE_LAYOUTS:
             raise SettingsError(f"[warehouse] layout must be one of {list(_LAKE_LAYOUTS)}, not {layout!r}")

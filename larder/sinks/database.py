@@ -2,10 +2,12 @@
 
 import logging
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from larder.model.warehouse import STAR_SCHEMA
 from larder.operators.validation import Declaration, Field
 from larder.sources.database import Database
 from larder.sources.slicing import plan_slices
@@ -29,49 +31,82 @@ class DatabaseWarehouse:
     them into the target. A declared target is never dropped, so its types, lengths and not-null rules
     stay, and a failed load leaves its earlier rows in place. `table_options` ends the statement that
     creates a declared table; `{key}` in it stands for the distribution key.
+
+    Tables lie in `schema`, by default the connection's own. Values reach the columns of an existing table by name,
+    in any order and letter case; `column_names` gives, by table, its own names for declared columns.
     """
 
     database: Database
     connections: int = 8
     table_options: str = ""
+    schema: str | None = None
+    column_names: Mapping[str, Mapping[str, str]] | None = None
 
     def declare(self, declaration: Declaration) -> None:
         """Create a declared table unless it exists."""
-        if not self.database.has_table(declaration.name):
+        if not self.database.has_table(declaration.name, self.schema):
             self.database.execute(self.create_statement(declaration))
 
     def create_statement(self, declaration: Declaration, name: str | None = None) -> str:
         """The SQL that creates a declared table, under its own name or another."""
-        quote = self.database.quote
-        columns = ", ".join(f"{quote(field.name)} {self._sql_type(field)} NOT NULL" for field in declaration.fields)
-        options = self.table_options.replace("{key}", quote(declaration.distributed_by))
-        return f"CREATE TABLE {quote(name or declaration.name)} ({columns}) {options}".rstrip()
+        name = name or declaration.name
+
+        def column(declared: str) -> str:
+            return self.database.quote(self._own_names(name).get(declared, declared))
+
+        columns = ", ".join(f"{column(field.name)} {self._sql_type(field)} NOT NULL" for field in declaration.fields)
+        options = self.table_options.replace("{key}", column(declaration.distributed_by))
+        return f"CREATE TABLE {self._relation(name)} ({columns}) {options}".rstrip()
 
     def replace(self, name: str, rows: DataFrame, declaration: Declaration | None) -> int:
         """Replace the table's rows. An undeclared table is made anew, with the rows' own columns."""
         database = self.database
         staging_name = f"staging_{uuid.uuid4().hex}"
-        target, staging = database.quote(name), database.quote(staging_name)
+        target, staging = self._relation(name), self._relation(staging_name)
         if declaration:
             self.declare(declaration)
+            stored_names = self._stored_names(name, rows.columns)
             database.execute(self.create_statement(declaration, staging_name))
             make_room = [f"TRUNCATE TABLE {target}"]
         else:
+            stored_names = rows.columns
             database.insert(staging, rows.limit(0))
-            make_room = [f"DROP TABLE {target}"] if database.has_table(name) else []
+            make_room = [f"DROP TABLE {target}"] if database.has_table(name, self.schema) else []
             make_room.append(f"CREATE TABLE {target} AS SELECT * FROM {staging} WITH NO DATA")
         try:
             count = self._stage(staging, rows)
-            columns = ", ".join(map(database.quote, rows.columns))
-            database.execute(*make_room, f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}")
+            stored, staged = (", ".join(map(database.quote, names)) for names in (stored_names, rows.columns))
+            database.execute(*make_room, f"INSERT INTO {target} ({stored}) SELECT {staged} FROM {staging}")
         finally:
             database.execute(f"DROP TABLE {staging}")
         return count
 
     def read(self, name: str) -> DataFrame:
-        """The table's content."""
-        relation = self.database.quote(name)
-        return self.database.read(relation, plan_slices(self.database, relation, self.connections))
+        """The table's content; for a table of the star schema, its declared columns under their declared names."""
+        relation = self._relation(name)
+        rows = self.database.read(relation, plan_slices(self.database, relation, self.connections))
+        declared = next((declaration.columns for declaration in STAR_SCHEMA if declaration.name == name), None)
+        if declared is None:
+            return rows
+        return rows.select(*(f"`{stored}`" for stored in self._stored_names(name, declared))).toDF(*declared)
+
+    def _relation(self, name: str) -> str:
+        return self.database.quote(self.schema, name) if self.schema else self.database.quote(name)
+
+    def _own_names(self, table: str) -> Mapping[str, str]:
+        return (self.column_names or {}).get(table, {})
+
+    def _stored_names(self, table: str, declared: Sequence[str]) -> list[str]:
+        """The exact names that an existing table has for some declared columns."""
+        stored = self.database.columns(self._relation(table))
+
+        def find(wanted: str) -> str:
+            matches = [wanted] if wanted in stored else [name for name in stored if name.lower() == wanted.lower()]
+            if len(matches) != 1:
+                raise ValueError(f"{table} has no single column {wanted!r} among {list(stored)}; map it to one of them")
+            return matches[0]
+
+        return [find(self._own_names(table).get(name, name)) for name in declared]
 
     def _stage(self, staging: str, rows: DataFrame) -> int:
         """Fill the staging table with exactly the rows.

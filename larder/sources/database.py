@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -41,15 +42,28 @@ class Database:
         """Add rows to a table, which is created if need be; one connection for each partition."""
         rows.write.jdbc(self.url, relation, mode="append", properties=self._properties)
 
-    def has_table(self, name: str) -> bool:
-        """Whether the connection's own schema holds a table of exactly this name."""
+    def literal(self, value: int | date | str) -> str:
+        """A value as it is written in this database's SQL."""
+        return str(value) if isinstance(value, int) else self._dialect.compileValue(str(value))
+
+    def has_table(self, name: str, schema: str | None = None) -> bool:
+        """Whether a schema, by default the connection's own, holds a table of exactly this name."""
         with closing(self._connect()) as connection:
-            tables = connection.getMetaData().getTables(None, connection.getSchema(), None, None)
+            schema = schema or connection.getSchema()
+            tables = connection.getMetaData().getTables(None, schema, None, None)
             while tables.next():
-                if tables.getString("TABLE_NAME") == name:
+                if (tables.getString("TABLE_SCHEM"), tables.getString("TABLE_NAME")) == (schema, name):
                     return True
         return False
 
+    def columns(self, relation: str) -> dict[str, str]:
+        """A relation's columns in order, each with the name of its JDBC type, such as 'VARCHAR'."""
+        jdbc_type = self.spark._jvm.java.sql.JDBCType.valueOf
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
+            found = statement.executeQuery(f"SELECT * FROM {relation} WHERE 1 = 0").getMetaData()
+            places = range(1, found.getColumnCount() + 1)
+            return {found.getColumnName(place): jdbc_type(found.getColumnType(place)).getName() for place in places}
+
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
         with closing(self._connect()) as connection:

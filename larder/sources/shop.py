@@ -57,7 +57,7 @@ class DatabaseSource:
     """The live database, each table read in about `slices` parts at once.
 
     Every slice is its own transaction, so read from a paused replica or at a quiet hour. `slice_keys`
-    names, by table, the indexed integer columns to cut on.
+    names, by table, the indexed columns to cut on.
     """
 
     database: Database

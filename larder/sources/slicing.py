@@ -5,54 +5,61 @@ nearly all rows to one or two connections. Here the cuts come from a small rando
 The sample decides only how even the slices are: together they always hold every row once.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import pairwise
-
-from pyspark.sql.types import IntegralType
+from datetime import date
 
 from larder.sources.database import Database
 
+logger = logging.getLogger(__name__)
+
 _EVERY_ROW = "1 = 1"
 
+# The JDBC types to cut on, in order of preference.
+_KEY_TYPES = [("BIGINT", "INTEGER", "SMALLINT", "TINYINT"), ("DATE", "CHAR", "VARCHAR", "NCHAR", "NVARCHAR")]
+
 # With this many sampled rows for each slice, sizes are off by about 2%.
 _SAMPLED_ROWS_PER_SLICE = 2000
 
-_Sample = list[Sequence[int | None]]
+_Sample = list[Sequence[int | date | str | None]]
 
 
 def plan_slices(database: Database, relation: str, count: int, keys: Sequence[str] | None = None) -> list[str]:
     """About `count` conditions of which every possible row meets exactly one. The database is asked twice.
 
-    The table is cut on the first of the integer columns `keys` (by default, all it has). Where a
-    single value, or null, holds too many rows, that slice is cut again on the next.
+    The table is cut on the first of the columns `keys`: by default its integers or, if it has none, its dates and
+    texts. Where a single value, or null, holds too many rows, that slice is cut again on the next.
     """
     if keys is None:
-        schema = database.read(relation).schema
-        keys = [column.name for column in schema if isinstance(column.dataType, IntegralType)]
+        columns = database.columns(relation)
+        choices = ([name for name, kind in columns.items() if kind in kinds] for kinds in _KEY_TYPES)
+        keys = next(filter(None, choices), [])
+    if count > 1 and not keys:
+        logger.warning("%s has no integer, date or text column to cut on, and is read over one connection", relation)
     if count <= 1 or not keys:
         return [_EVERY_ROW]
     keys = [database.quote(key) for key in keys]
     (total,) = database.query(f"SELECT COUNT(*) AS total FROM {relation}").first()
     wanted = count * _SAMPLED_ROWS_PER_SLICE
     sample = database.query(f"SELECT {', '.join(keys)} FROM {relation} WHERE RANDOM() * {total} < {wanted}")
-    return _cut(_EVERY_ROW, keys, sample.take(2 * wanted), count)
+    return _cut(database, _EVERY_ROW, keys, sample.take(2 * wanted), count)
 
 
-def _cut(scope: str, keys: list[str], sample: _Sample, count: int) -> list[str]:
+def _cut(database: Database, scope: str, keys: list[str], sample: _Sample, count: int) -> list[str]:
     if count <= 1 or not keys or not sample:
         return [scope]
     key, *later_keys = keys
     size = math.ceil(len(sample) / count)
     return [
         condition
-        for key_range, rows in _ranges(key, sample, size).items()
-        for condition in _cut(f"{scope} AND {key_range}", later_keys, rows, len(rows) // size)
+        for key_range, rows in _ranges(database, key, sample, size).items()
+        for condition in _cut(database, f"{scope} AND {key_range}", later_keys, rows, len(rows) // size)
     ]
 
 
-def _ranges(key: str, sample: _Sample, size: int) -> dict[str, _Sample]:
+def _ranges(database: Database, key: str, sample: _Sample, size: int) -> dict[str, _Sample]:
     """Conditions on the first key, without gaps and open at both ends, each with its rows' later keys."""
     by_value = defaultdict(list)
     for value, *later_values in sample:
@@ -67,8 +74,10 @@ def _ranges(key: str, sample: _Sample, size: int) -> dict[str, _Sample]:
             parts.append([])
         parts[-1] += by_value[value]
 
-    conditions = [f"{key} IS NOT NULL"]
-    if cuts:
-        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        conditions = [f"{key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]
+    conditions, passed = [], [f"{key} IS NOT NULL"]
+    for cut in cuts:
+        conditions.append(" AND ".join([*passed, f"{key} < {database.literal(cut)}"]))
+        # The database may order text differently. A range that lies above all earlier cuts overlaps no other even then.
+        passed = [*(passed if isinstance(cut, str) else []), f"{key} >= {database.literal(cut)}"]
+    conditions.append(" AND ".join(passed))
     return dict(zip(conditions, parts, strict=True)) | unkeyed

@@ -56,6 +56,15 @@ def test_a_table_larger_than_the_sample_is_planned_with_two_queries(spark, datab
     assert len(asked) == 2
 
 
+@pytest.mark.parametrize(
+    ("sql_type", "value"), [("VARCHAR(20)", "id * 7 % 1000 || chr(39) || id"), ("DATE", "date_from_unix_date(int(id))")]
+)
+def test_a_table_without_integers_is_cut_on_text_or_dates(spark, database, sql_type, value):
+    database.execute(f'CREATE TABLE numbers ("note" CLOB, "code" {sql_type})')
+    sizes = slice_sizes(database, spark.range(2000).selectExpr("'x' AS note", f"{value} AS code"), 4)
+    assert len(sizes) == 4 and max(sizes) <= 600
+
+
 @pytest.mark.parametrize("rows, columns", [([], "id int"), ([(1,)] * 9, "id int"), ([(date(2021, 1, 1),)], "day date")])
 def test_a_table_that_cannot_be_cut_is_read_whole(spark, database, rows, columns):
     assert sum(slice_sizes(database, spark.createDataFrame(rows, columns), 4)) == len(rows)
@@ -91,6 +100,23 @@ def test_a_declaration_survives_every_load(spark, database):
             database.execute(f'INSERT INTO "dim_aisles" VALUES ({values})')
 
 
+def test_an_existing_table_is_loaded_under_its_own_schema_and_column_names(spark, database):
+    database.execute(
+        'CREATE TABLE "public"."fact_oos" ("Date_Oos" DATE NOT NULL, product_id INT NOT NULL, note INT DEFAULT 5)',
+        'CREATE TABLE "fact_oos" (other INT)',
+        'INSERT INTO "fact_oos" VALUES 9',
+    )
+    rows = spark.createDataFrame([(7, date(2021, 9, 1))], "product_id int, oos_date date")
+    warehouse = DatabaseWarehouse(database, schema="public", column_names={"fact_oos": {"oos_date": "date_oos"}})
+    for _ in range(2):
+        warehouse.replace("fact_oos", rows, FACT_OOS)
+    with pytest.raises(ValueError, match="oos_date"):
+        DatabaseWarehouse(database, schema="public").replace("fact_oos", rows, FACT_OOS)
+    assert bag(database.read('"public"."fact_oos"')) == bag([(date(2021, 9, 1), 7, 5)])
+    assert warehouse.read("fact_oos").collect() == rows.collect()
+    assert bag(database.read('"fact_oos"')) == bag([(9,)])
+
+
 def test_a_failed_load_leaves_the_earlier_rows_and_no_staging_table(spark, database):
     warehouse = DatabaseWarehouse(database)
     database.execute('CREATE TABLE "dim_aisles" ("aisle_id" INT CHECK ("aisle_id" > 0), "aisle" VARCHAR(51))')
