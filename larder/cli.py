@@ -42,8 +42,12 @@ def build_parser() -> ArgumentParser:
     add(commands.list_tables)
     add(commands.route_tables)
     load, verify = add(commands.load_shop, "--day"), add(commands.verify_shop, "--day")
+    restore = add(commands.restore_shop)
+    restore.add_argument("tables", type=_comma_separated, help="a,b,c")
+    restore.add_argument("day", type=date.fromisoformat, help="yyyy-mm-dd")
     for sub in (load, verify):
         sub.add_argument("--tables", type=_comma_separated, help="a,b,c (default: all)")
+    for sub in (load, verify, restore):
         sub.add_argument("--null-policy", type=NullPolicy, choices=NullPolicy, default=NullPolicy.REQUIRED)
     load.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     load.add_argument("--bronze-format", type=SnapshotFormat, choices=SnapshotFormat, default=SnapshotFormat.PARQUET)
@@ -55,7 +59,9 @@ def build_parser() -> ArgumentParser:
     add(commands.declare_warehouse)
 
     add(commands.backfill_feed, "--first", "--last")
-    add(commands.refetch_feed)
+    sub = add(commands.refetch_feed)
+    for option in ("--first", "--last"):
+        sub.add_argument(option, type=date.fromisoformat, help="yyyy-mm-dd (default: as far as loads have run)")
     sub = add(commands.catch_up)
     sub.add_argument("table")
     sub.add_argument("snapshots", help="Parquet copies of the table, each with its day in the column ds")
@@ -67,7 +73,11 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("folder", help="the folder that holds Y/Y_M/Y_M_D/NAME.json")
     sub.add_argument("--feed-id", type=int, default=1)
     add(commands.compact_feed).add_argument("--history", help="Parquet rows of (feed_date, product_id, ds)")
-    add(commands.export_feed).add_argument("folder", help="a folder that does not exist yet")
+    add(commands.take_over_feed).add_argument("folder", help="Parquet rows of (date, product_id)")
+    sub = add(commands.export_feed)
+    sub.add_argument("folder", help="where to put Y/Y_M/Y_M_D/DAY.json")
+    sub.add_argument("--pages", action="store_true", help="write pages, one on each line, into a new folder")
+    add(commands.replay_feed).add_argument("folder", help="the folder that holds Y/Y_M/Y_M_D/DAY.json")
 
     add(commands.merge_products)
     add(commands.merge_stock_outs, "--first", "--last")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from larder.functions.calendar import days_between, is_one_of
 from larder.model.warehouse import STAR_SCHEMA
-from larder.operators.days import distinct_days
-from larder.plans import calendar_load, client_dimension, feed_upkeep, product_dimension
+from larder.operators.days import DayRange, distinct_days, expected_range
+from larder.plans import calendar_load, client_dimension, feed_files, feed_takeover, feed_upkeep, product_dimension
 from larder.plans import catch_up as missed_days
 from larder.plans.csv_refresh import CsvRefresh
 from larder.plans.feed_load import FeedLoad
 from larder.plans.shop_load import ShopLoad
-from larder.quality.feed import feed_gaps
+from larder.quality.feed import GAPS, feed_gaps
 from larder.quality.verification import verify_load
 from larder.report_list import REPORTS
 from larder.settings import Settings, SettingsError
@@ -60,6 +60,12 @@ def load_shop(settings: Settings, options: Namespace) -> DataFrame:
     return load.audit()
 
 
+def restore_shop(settings: Settings, options: Namespace) -> None:
+    """Take some tables' silver and warehouse back, or forward again, to a day that bronze has kept."""
+    load = ShopLoad(None, settings.lake, options.day, settings.warehouse(), null_policy=options.null_policy)
+    load.restore(options.tables)
+
+
 def verify_shop(settings: Settings, options: Namespace) -> DataFrame:
     """Compare the warehouse, value for value, with a load day's bronze snapshots, and fail if they differ."""
     source = settings.source() if options.against_source else None
@@ -106,8 +112,11 @@ def refetch_feed(settings: Settings, options: Namespace) -> DataFrame:
     """Ask again for just those feeds and days of which bronze holds no usable answer, and load them."""
     landed = read_table(settings.spark, settings.lake.root, "oos_responses")
     # A request that failed left nothing in bronze, but its day has a status.
-    attempted = settings.feed_requests(distinct_days(FeedLoad(settings.lake).day_status.read()))
-    responses = settings.pull(feed_gaps(landed.unionByName(attempted, allowMissingColumns=True)))
+    tried = distinct_days(FeedLoad(settings.lake).day_status.read())
+    last = options.last or max((day for day in tried if day <= date.today()), default=date.today())
+    expected = DayRange(options.first or expected_range(tried, last).first, last)
+    gaps = feed_gaps(landed.unionByName(settings.feed_requests(tried), allowMissingColumns=True), expected)
+    responses = settings.pull(gaps.where(F.col("outcome").isin(GAPS)))
     return _load_responses(settings, responses, distinct_days(responses))
 
 
@@ -139,9 +148,26 @@ def compact_feed(settings: Settings, options: Namespace) -> DataFrame:
     return feed_upkeep.compact_history(history, silver).orderBy("ds")
 
 
+def take_over_feed(settings: Settings, options: Namespace) -> DataFrame:
+    """Adopt an old silver set of the feed that records no load day, then republish the history."""
+    load = FeedLoad(settings.lake, settings.warehouse())
+    counts = feed_takeover.take_over(load, options.folder, date.today())
+    load.republish(date.today())
+    return counts
+
+
 def export_feed(settings: Settings, options: Namespace) -> None:
-    """Write the feed's history back out as JSON documents, by day."""
-    feed_upkeep.export_history(settings.lake.feed_history.read(), options.folder)
+    """Write the feed's history back out as JSON: one file for each day, or pages of a bounded size."""
+    export = feed_upkeep.export_history if options.pages else feed_files.write_day_files
+    export(settings.lake.feed_history.read(), options.folder)
+
+
+def replay_feed(settings: Settings, options: Namespace) -> DataFrame:
+    """Replace days of the feed's silver set from exported day files, then republish the history."""
+    load = FeedLoad(settings.lake, settings.warehouse())
+    status = feed_files.replay_day_files(load, options.folder)
+    load.republish(date.today())
+    return status.orderBy("ds")
 
 
 def merge_products(settings: Settings, options: Namespace) -> DataFrame:

@@ -116,11 +116,16 @@ class FeedLoad:
         facts = history.withColumnRenamed("feed_date", "oos_date")
         return publish(self.lake, self.warehouse, facts, FACT_OOS, load_day)
 
-    def republish(self, load_day: date) -> Written:
-        """Publish silver as it stands, and record that as a load of its own."""
-        history = self.silver.read_or_empty(feed.HISTORY_COLUMNS)
+    def republish(self, load_day: date, history: DataFrame | None = None) -> Written:
+        """Publish a history, by default silver as it stands, and record that as a load of its own."""
+        if history is None:
+            history = self.silver.read_or_empty(feed.HISTORY_COLUMNS)
         return self.lake.log.single_step(JOB, load_day, TABLE, WAREHOUSE, lambda: self.publish(history, load_day))
 
+    def loaded_days(self) -> list[date]:
+        """The days whose silver rows come from at least one document."""
+        return distinct_days(self.day_status.read().where("status = 'loaded'")) if self.day_status.exists() else []
+
     def backfill(
         self,
         responses_for: Callable[[Sequence[date]], DataFrame],
@@ -137,9 +142,7 @@ class FeedLoad:
         """
         if first > last:
             raise ValueError(f"a backfill cannot run from {first} back to {last}")
-        done = set()
-        if self.day_status.exists():
-            done = set(distinct_days(self.day_status.read().where(F.col("status") == "loaded")))
+        done = set(self.loaded_days())
         for days in batched((day for day in days_between(first, last) if day not in done), days_per_step):
             responses = responses_for(days).where(is_one_of("ds", days))
             if through_bronze:
@@ -196,9 +199,8 @@ def oos_silver_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fact_oos_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the stored history as it is, and return the fact table."""
-    history = read_table(spark, sf_dir, "oos_history")
     load = FeedLoad(Lake.trial(spark))
-    load.lake.log.single_step(JOB, FIRST_LOAD_DAY, TABLE, WAREHOUSE, lambda: load.publish(history, FIRST_LOAD_DAY))
+    load.republish(FIRST_LOAD_DAY, read_table(spark, sf_dir, "oos_history"))
     return load.warehouse.read(FACT_OOS.name)
 
 

@@ -59,13 +59,13 @@ def merge_reports(stock_outs: TieredTable, reports: DataFrame) -> None:
 
 
 def merge_responses(stock_outs: TieredTable, quarantine: DailyTable, responses: DataFrame) -> None:
-    """Upsert the valid elements of the responses' current documents, and quarantine the others."""
+    """Upsert the valid elements of the responses' current documents, and replace their days' quarantine."""
     elements = materialize(feed.read_elements(feed.current_documents(responses)))
     in_parallel(
         responses.sparkSession,
         [
             lambda: merge_reports(stock_outs, feed.valid_elements(elements)),
-            lambda: quarantine.replace_days(feed.invalid_elements(elements)),
+            lambda: quarantine.replace_days(feed.invalid_elements(elements), distinct_days(elements)),
         ],
     )
 

@@ -253,3 +253,9 @@ SELECT order_id, l.client_id AS source_client_id, coalesce(first_id, l.client_id
        product_id, quantity, order_date
 FROM {LINES} l LEFT JOIN moves USING (client_id)
 """
+
+REPLAYED_DAY_FILES_SQL = """
+SELECT ds, strftime(ds, '%Y/%Y_%-m/%Y_%-m_%-d/%Y-%m-%d.json') AS file_path, feed_date, product_id
+FROM (SELECT DISTINCT ds FROM oos_history)
+LEFT JOIN (SELECT DISTINCT * FROM oos_history WHERE COLUMNS(*) IS NOT NULL) USING (ds)
+"""

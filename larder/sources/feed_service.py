@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from http import HTTPStatus
 from http.client import HTTPException
 from itertools import batched
 from urllib import request
@@ -32,13 +33,20 @@ Transport = Callable[[str, str, Mapping[str, str], str, float], str]
 _ANSWER_COLUMNS = ["feed_id", "ds", "fetched_at", "body", "error"]
 _ANSWER_SCHEMA = "feed_id bigint, ds date, fetched_at timestamp_ntz, body string, error string"
 _ANSWERS_PER_BATCH = 256
+_UNANSWERED = (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN, HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 
 
 def send_over_http(method: str, url: str, headers: Mapping[str, str], payload: str, timeout: float) -> str:
-    """Send one request. The service explains its errors in the body, so any status returns the body."""
+    """Send one request and return the body, in which the service also explains that it has no data.
+
+    A status that says nothing about the data, such as a refusal, throttling or a server's fault, raises HTTPError.
+    """
     try:
         answer = request.urlopen(request.Request(url, payload.encode(), dict(headers), method=method), timeout=timeout)
     except HTTPError as refusal:
+        if refusal.code in _UNANSWERED or refusal.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
+            refusal.close()
+            raise
         answer = refusal
     with answer:
         return answer.read().decode()

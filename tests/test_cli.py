@@ -116,9 +116,24 @@ def test_the_feed_is_loaded_backfilled_merged_and_exported(larder, lake, odd_tab
 
     larder("merge-stock-outs --first 2021-02-07 --last 2021-03-10")
     assert lake.distinct_stock_outs.read().count() == silver.drop("ds").distinct().count()
-    larder("export-feed", tmp_path / "export")
+    larder("export-feed --pages", tmp_path / "export")
     assert sum(len(json.loads(path.read_text())) for path in tmp_path.glob("export/*/part-*")) == silver.count()
 
+    other = replace(lake, root=str(tmp_path / "other"))
+    larder("export-feed", tmp_path / "days")
+    larder("replay-feed", tmp_path / "days", lake={"root": other.root})
+    assert bag(other.feed_history.read()) == bag(lake.feed_history.read())
+
+
+def test_an_old_feed_set_is_taken_over_and_an_earlier_day_restored(spark, larder, lake, tmp_path):
+    spark.createDataFrame([(date(2021, 9, 1), 7)], "date date, product_id bigint").write.parquet(str(tmp_path / "old"))
+    larder("take-over-feed", tmp_path / "old")
+    assert bag(LakeWarehouse(lake).read("fact_oos")) == bag([(7, date(2021, 9, 1))])
+    for day in ("2021-11-16", "2021-11-17"):
+        larder("load-shop --tables aisles --day", day)
+    larder("restore-shop aisles 2021-11-16")
+    assert lake.silver("aisles").label() == "2021-11-16"
+
 
 def test_gaps_in_imported_feed_files_are_fetched_again(larder, lake, tmp_path, monkeypatch):
     # The files, the service and its account are made up.

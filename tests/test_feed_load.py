@@ -6,16 +6,21 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from larder.operators.days import DayRange
 from larder.plans import feed_upkeep
+from larder.plans.feed_files import replay_day_files, write_day_files
 from larder.plans.feed_load import FeedLoad
+from larder.plans.feed_takeover import take_over
+from larder.quality.feed import feed_gaps
 from larder.sources import feed, feed_service
-from larder.sources.feed_service import FeedService, pull, requests_for
+from larder.sources.feed_service import FeedService, pull, requests_for, send_over_http
 from larder.storage.tiered_table import TieredTable
 from tests.comparing import bag
 
@@ -84,7 +89,21 @@ def test_the_body_of_an_http_error_is_the_answer(monkeypatch):
         raise HTTPError(request.full_url, 404, "Not Found", {}, io.BytesIO(NO_DATA.encode()))
 
     monkeypatch.setattr(feed_service.request, "urlopen", refuse)
-    assert feed_service.send_over_http("GET", "https://stock.example.com", {}, "{}", 10) == NO_DATA
+    assert send_over_http("GET", "https://stock.example.com", {}, "{}", 10) == NO_DATA
+
+
+@pytest.mark.parametrize("status", [401, 403, 429, 500, 503])
+def test_a_refused_or_throttled_request_has_failed_and_is_a_gap(spark, status):
+    def over_http(method, url, headers, payload, timeout):
+        if method == "POST":
+            return '{"access_token": "t"}'
+        refusal = HTTPError(url, status, "Refused", {}, io.BytesIO(b'{"message": "Too Many Requests"}'))
+        with patch("urllib.request.urlopen", side_effect=refusal):
+            return send_over_http(method, f"https://stock.example.com/{url}", headers, payload, timeout)
+
+    pulled = pull(requests_for(spark.range(1).toDF("feed_id"), [FIRST]), replace(service(), transport=over_http))
+    assert bag(pulled.select("status", "error")) == bag([("failed", f"HTTPError: HTTP Error {status}: Refused")])
+    assert bag(feed_gaps(pulled, DayRange(FIRST, FIRST))) == bag([(0, FIRST, 1, "failed")])
 
 
 def test_landing_keeps_the_latest_document_and_the_latest_error_apart(spark, lake):
@@ -183,3 +202,44 @@ def test_exported_pages_read_back_as_the_history(spark, tmp_path):
     assert [len(json.loads(line)) for line in lines] == [3, 3, 2]
     read_back = spark.read.schema(feed.ELEMENT_SCHEMA).json(str(tmp_path / "out"))
     assert bag(read_back.select(F.col("date"), "product_id", "ds")) == bag(rows)
+
+
+def test_a_corrected_day_empties_its_quarantine(spark, lake):
+    for answers in ([(1, FIRST, document("x")), (1, SECOND, document("x"))], [(1, FIRST, document(1))]):
+        feed_upkeep.merge_responses(lake.distinct_stock_outs, lake.feed_quarantine, responses(spark, *answers))
+    assert bag(lake.feed_quarantine.read().select("ds")) == bag([(SECOND,)])
+
+
+def test_day_files_replace_earlier_ones_and_replay_as_the_history(spark, lake, tmp_path):
+    root = tmp_path / "export"
+    write_day_files(history(spark, (FIRST, 5, FIRST), (FIRST, 5, SECOND)), str(root))
+    replay_day_files(FeedLoad(lake), str(root))
+    rows = [(FIRST, 1, FIRST), (FIRST, 2**63 - 1, FIRST)]
+    write_day_files(history(spark, *rows, rows[0], (None, 1, SECOND)), str(root))
+
+    written = {str(path.relative_to(root)): json.loads(path.read_text()) for path in root.rglob("*.json")}
+    assert written == {
+        "2021/2021_9/2021_9_1/2021-09-01.json": json.loads(document(1, 2**63 - 1)),
+        "2021/2021_9/2021_9_2/2021-09-02.json": [],
+    }
+    (root / "2021/2021_9/2021_9_2/Error_2021-09-02.json").write_text(document(3))
+    status = replay_day_files(FeedLoad(lake), str(root))
+    assert bag(status.select("ds", "silver_rows")) == bag([(FIRST, 2), (SECOND, 0)])
+    assert bag(lake.feed_history.read()) == bag(rows)
+
+
+@pytest.mark.parametrize("load_first", [True, False])
+def test_a_history_without_load_days_gives_way_to_loaded_days(spark, lake, tmp_path, load_first):
+    old = [(FIRST, 1), (FIRST, 1), (SECOND, 2), (THIRD, 3), (None, 4), (FIRST, None)]
+    spark.createDataFrame(old, "date date, product_id bigint").write.parquet(str(tmp_path / "old"))
+    load = FeedLoad(lake)
+    load.adopt(history(spark, (FIRST, 8, FIRST)))
+    if not load_first:
+        take_over(load, str(tmp_path / "old"), THIRD)
+    answers = responses(spark, (1, FIRST, NO_DATA), (1, SECOND, document(9)), (1, THIRD, "[]"))
+    load.refine(answers, [FIRST, SECOND, THIRD])
+
+    assert bag(take_over(load, str(tmp_path / "old"), THIRD)) == bag([(6, 4, 1, 1)])
+    assert bag(load.silver.read()) == bag([(FIRST, 8, FIRST), (FIRST, 1, FIRST), (FIRST, 9, SECOND)])
+    reasons = lake.table("quarantine/oos_takeover", str(THIRD)).read().groupBy("reason").count()
+    assert dict(reasons.collect()) == {"day_already_loaded": 2, "date_missing": 1, "product_id_missing": 1}
