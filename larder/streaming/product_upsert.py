@@ -11,16 +11,24 @@ from larder.streaming.job import StreamJob
 
 _COLUMNS = f"{PRODUCT_COLUMNS}, first_ds date, last_ds date"
 
+# The recent changes are folded into the settled products once they are this share of them.
+_FOLDED_SHARE = 0.1
+
 
 class ProductUpsert(StreamJob):
-    """Keeps each product's attributes of its latest `ds`, with the first and last day it was seen."""
+    """Keeps each product's attributes of its latest `ds`, with the first and last day it was seen.
+
+    A batch is merged into a small table of `recent` changes, and leaves the files of the `settled` products alone.
+    A merge gives the same however often a row takes part, so a stop between any two writes does no harm.
+    """
 
     name = "product_upsert"
     inputs = [f"{PRODUCT_COLUMNS}, ds date"]
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.dimension = Table(lake.spark, self.path("dim_products"))
+        self.settled = Table(lake.spark, self.path("dim_products"))
+        self.recent = Table(lake.spark, self.path("recent_changes"))
 
     def transform(self, snapshots: DataFrame) -> DataFrame:
         """Each snapshot row as a dimension row that was seen on one day."""
@@ -29,21 +37,21 @@ class ProductUpsert(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch in. The newest row wins, so late and repeated rows do no harm."""
-        merged = (
-            self.result()
-            .unionByName(batch)
-            .groupBy("product_id")
-            .agg(
-                F.max_by(F.struct(*PRODUCT_ATTRIBUTES), "last_ds").alias("latest"),
-                F.min("first_ds").alias("first_ds"),
-                F.max("last_ds").alias("last_ds"),
-            )
-        )
-        self.dimension.replace(merged.select("product_id", "latest.*", "first_ds", "last_ds"))
+        changes = self.recent.replace(_merged(self.recent.read_or_empty(_COLUMNS), batch))
+        if changes > _FOLDED_SHARE * self.settled.read_or_empty(_COLUMNS).count():
+            self.settled.replace(self.result())
+            self.recent.replace(self.recent.read().limit(0))
 
     def result(self) -> DataFrame:
         """The stored dimension."""
-        return self.dimension.read_or_empty(_COLUMNS)
+        return _merged(self.settled.read_or_empty(_COLUMNS), self.recent.read_or_empty(_COLUMNS))
+
+
+def _merged(rows: DataFrame, further: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*PRODUCT_ATTRIBUTES), "last_ds").alias("latest")
+    products = rows.unionByName(further).groupBy("product_id")
+    merged = products.agg(latest, F.min("first_ds").alias("first_ds"), F.max("last_ds").alias("last_ds"))
+    return merged.select("product_id", "latest.*", "first_ds", "last_ds")
 
 
 def stream_dim_products_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

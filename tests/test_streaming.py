@@ -123,3 +123,11 @@ def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, lake, tmp_p
             os.utime(path, (written.timestamp(), written.timestamp()))
         job.start(*job.watch(str(inbox))).awaitTermination()
     assert bag(job.result()) == bag([(7, DAY, 2, 4, 0)])
+
+
+def test_a_small_batch_leaves_the_files_of_the_settled_products_alone(deliver, lake):
+    deliver(ProductUpsert, [(product, "tea", 1, 4, DAY) for product in range(100)])
+    settled = ProductUpsert(lake).settled.read().inputFiles()
+    deliver(ProductUpsert, [(7, "coffee", 1, 4, LATER)], stop=True)
+    assert ProductUpsert(lake).settled.read().inputFiles() == settled
+    assert bag(ProductUpsert(lake).result().where("product_id = 7")) == bag([(7, "coffee", 1, 4, DAY, LATER)])
