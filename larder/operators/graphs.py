@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup, lookup_both
-from larder.operators.sizing import fits_broadcast
-from larder.storage.scratch import cached, materialize, materialize_counted
+from larder.operators.sizing import fits_broadcast, fits_hash_join
+from larder.storage.scratch import cached, materialize, materialize_counted, stored_steps
 
 DAMPING = 0.85
 
@@ -26,20 +26,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph shrinks to the edges between those leaders. It loses a constant share of its nodes each time,
     however long its chains are. See Bögeholz, Brand and Todor (ICDE 2020).
     """
-    passes = []
-    while True:
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges, remaining = materialize_counted(_contracted(edges, leaders))
-        if not remaining:
-            break
-
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        followed = lookup(leaders, labels.toDF("leader", "label"), ["leader"])
-        labels = materialize(followed.select("node", F.coalesce("label", "leader").alias("leader")))
-    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, ["leader"], "inner").drop("leader")
+    with stored_steps(edges.sparkSession) as steps:
+        passes = []
+        while True:
+            leaders = steps.store(_leaders(edges, seed=len(passes)))
+            passes.append(leaders)
+            edges, remaining = steps.store_counted(_contracted(edges, leaders))
+            if not remaining:
+                break
+
+        labels = passes.pop()
+        for leaders in reversed(passes):
+            followed = lookup(leaders, labels.toDF("leader", "label"), ["leader"])
+            labels = steps.store(followed.select("node", F.coalesce("label", "leader").alias("leader")))
+        components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+        return materialize(lookup(labels, components, ["leader"], "inner").drop("leader"))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -47,8 +48,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node)
 
     candidate = F.when(lot("neighbour") < lot("node"), F.col("neighbour")).otherwise(F.col("node"))
-    candidates = _both_ways(edges).select("node", candidate.alias("candidate"))
-    return candidates.groupBy("node").agg(F.min_by("candidate", lot("candidate")).alias("leader"))
+    leader = F.min_by(candidate, lot(candidate))
+    return _both_ways(edges).groupBy("node").agg(leader.alias("leader"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -78,12 +79,14 @@ def page_rank(edges: DataFrame, iterations: int, edges_per_key: int = _EDGES_PER
     # With broadcast scores, edges that lie together by target need no shuffle at all.
     is_small = fits_broadcast(nodes)
     layout = shares.repartition("neighbour") if is_small else shares.repartition("node", "part")
+    # A hash table cannot spill, so scores too many for one are sorted.
+    strategy = "broadcast" if is_small else "shuffle_hash" if fits_hash_join(nodes) else "merge"
 
     scores = nodes.select("node", "neighbours", F.lit(even_share).alias("score"))
     with cached(layout):
         for iteration in range(1, iterations + 1):
             offers = scores.select("node", "score", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-            received = layout.join(offers.hint("broadcast" if is_small else "shuffle_hash"), ["node", "part"])
+            received = layout.join(offers.hint(strategy), ["node", "part"])
             score = (1 - DAMPING) * even_share + DAMPING * F.sum(F.col("score") * F.col("share"))
             scores = received.groupBy(F.col("neighbour").alias("node")).agg(
                 F.count("*").alias("neighbours"), score.alias("score")

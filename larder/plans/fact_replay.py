@@ -12,7 +12,7 @@ from larder.sinks.changed_days import replace_changed_days
 from larder.sources.csv_files import data_files, good_records, read_records
 from larder.sources.named_tables import read_table
 from larder.storage.lake import Lake
-from larder.storage.scratch import materialize
+from larder.storage.scratch import new_folder
 from larder.storage.tables import DailyTable, no_rows
 
 _REWRITES = "ds date, order_date date, rows_before bigint, rows_after bigint"
@@ -20,11 +20,13 @@ _REWRITES = "ds date, order_date date, rows_before bigint, rows_after bigint"
 
 def replay_order_snapshots(facts: DailyTable, files: DataFrame) -> DataFrame:
     """Publish each CSV snapshot of the orders in turn, and list the order dates that each load `ds` rewrote."""
-    records = materialize(read_records(data_files(files, "orders"), csv_schema("orders")))
-    lines = order_lines(good_records(records))
+    # With a folder for each snapshot, every pass reads its own rows only.
+    records = DailyTable(facts.spark, new_folder(facts.spark, "snapshots"))
+    records.replace(read_records(data_files(files, "orders"), csv_schema("orders")))
     rewrites = no_rows(facts.spark, StructType.fromDDL(_REWRITES))
-    for day in distinct_days(records):
-        comparison = replace_changed_days(facts, accepted(lines.where(F.col("ds") == day), FACT_ORDERS))
+    for day in distinct_days(records.read()):
+        lines = order_lines(good_records(records.read_days([day])))
+        comparison = replace_changed_days(facts, accepted(lines, FACT_ORDERS))
         rewrites = rewrites.unionByName(comparison.where("differ").drop("differ").withColumn("ds", F.lit(day)))
     return rewrites
 

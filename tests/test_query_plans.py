@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from larder.model.shop import csv_schema
 from larder.model.warehouse import FACT_ORDERS
+from larder.operators import graphs, sizing
 from larder.operators.validation import accepted
+from larder.plans import fact_replay
 from larder.quality.orders import orders_backdated
 from larder.reports.clients import client_rfm_scores
 from larder.reports.products import product_abc_classes
@@ -55,3 +57,22 @@ def test_best_sellers_are_trimmed_before_their_last_shuffle(spark, sample_tables
 @pytest.mark.parametrize("job", [orders_backdated, product_abc_classes, client_rfm_scores, department_units_rollup])
 def test_whole_table_rankings_and_totals_use_no_broadcast_or_product(spark, sample_tables, without_broadcasts, job):
     assert not re.search("Broadcast|Cartesian|Expand", plan_of(job(spark, sample_tables)))
+
+
+def test_each_replayed_snapshot_reads_only_its_own_folder(spark, odd_tables, monkeypatch):
+    folders, replace_changed_days = [], fact_replay.replace_changed_days
+
+    def noting(table, rows):
+        folders.append({path.split("/")[-2] for path in rows.inputFiles()})
+        return replace_changed_days(table, rows)
+
+    monkeypatch.setattr(fact_replay, "replace_changed_days", noting)
+    fact_replay.fact_orders_changed_days(spark, odd_tables)
+    assert folders == [{"ds=2021-09-29"}, {"ds=2021-09-30"}, {"ds=2021-10-02"}, {"ds=2021-10-10"}]
+
+
+def test_scores_too_many_for_a_hash_table_are_joined_by_sorting(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(sizing, "_HASHED_BYTES_PER_TASK", 0)
+    monkeypatch.setattr(graphs, "materialize", lambda rows: rows)
+    plan = plan_of(graphs.page_rank(spark.createDataFrame([(1, 2, 1)], "a int, b int, weight int"), 1))
+    assert "SortMergeJoin" in plan and "HashJoin" not in plan

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.storage.batch_table import BatchTable
 from larder.storage.files import folder_name
 from larder.storage.load_log import Written
-from larder.storage.scratch import materialize, shared_folder
+from larder.storage.scratch import materialize, shared_folder, stored_steps
 from larder.storage.snapshots import SnapshotFormat
 from larder.storage.tiered_table import TieredTable
 from tests.comparing import bag
@@ -175,3 +175,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_job_removes_its_own_steps_and_nothing_else(spark):
+    with stored_steps(spark) as steps:
+        result = materialize(steps.store(spark.range(3)))
+        assert Path(steps.folder).exists()
+    assert not Path(steps.folder).exists()
+    assert result.count() == 3
