@@ -129,22 +129,25 @@ class ShardSearch:
         self.starts = offsets_of(self.lengths)[:-1]
         postings = ranges(offsets_of(shard.list_lengths)[lists], self.lengths[held])
         self.doc_ids, self.documents = shard.doc_ids, shard.documents[postings]
-        self.scores = scoring.units(np.repeat(idf, self.lengths), shard.frequencies[postings], shard.doc_lengths[self.documents])
+        frequencies, doc_lengths = shard.frequencies[postings], shard.doc_lengths[self.documents]
+        self.scores = scoring.units(np.repeat(idf, self.lengths), frequencies, doc_lengths)
         self.list_maxima = np.zeros(len(terms), np.int64)
         self.list_maxima[held] = np.maximum.reduceat(self.scores, self.starts[held])
-
-        # A lagging list is laid out by document number, so that its cursor skips in one step.
         self.width = count_parts(len(shard.doc_ids), _BLOCK_DOCUMENTS) * _BLOCK_DOCUMENTS
+        self.scored = 0
+        self._lay_out_lagging_lists()
+
+    def _lay_out_lagging_lists(self) -> None:
+        """Note their block maxima, and store their scores by document number, so that a cursor skips in one step."""
         lagging = np.flatnonzero(self.lengths * _LAGGING_ONE_IN > self.width)
         lagging = lagging[np.argsort(-self.lengths[lagging])][: _LAGGING_CELLS // self.width]
-        self.lagging_row = np.full(len(terms), -1)
+        self.lagging_row = np.full(len(self.lengths), -1)
         self.lagging_row[lagging] = np.arange(len(lagging))
         postings = ranges(self.starts[lagging], self.lengths[lagging])
         self.lagging_scores = np.zeros((self.width, len(lagging)), np.int32)
         self.lagging_scores[self.documents[postings], owners_of(self.lengths[lagging])] = self.scores[postings]
         blocks = self.lagging_scores.reshape(self.width // _BLOCK_DOCUMENTS, _BLOCK_DOCUMENTS, len(lagging))
         self.block_maxima = np.ascontiguousarray(blocks.max(axis=1).T)
-        self.scored = 0
 
     def run(self, terms: np.ndarray, best: TopK) -> None:
         """Offer `best` every document of the shard that may belong in it."""

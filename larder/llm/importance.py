@@ -71,7 +71,7 @@ def importance_resample(
 
 
 def gumbel_top_k(scores: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Add `rank` and `kept` to rows of (doc_id, n_words, log_weight). The noise depends on the seed and doc_id alone."""
+    """Add `rank` and `kept` to rows of (doc_id, n_words, log_weight). Seed and doc_id alone decide the noise."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
     has_words = F.col("n_words") > 0
     drawn = scores.withColumn("key", F.when(has_words, F.col("log_weight") - F.log(-F.log(uniform))))

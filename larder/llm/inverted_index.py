@@ -85,7 +85,8 @@ class InvertedIndex:
         """The index that `build` left in a folder."""
         shards = spark.read.parquet(f"{folder}/shards")
         count, documents, terms = shards.agg(F.count("*"), F.sum("document_count"), F.sum("term_count")).first()
-        return cls(shards, spark.read.parquet(f"{folder}/vocabulary"), count, documents or 0, (terms or 1) / (documents or 1))
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        return cls(shards, vocabulary, count, documents or 0, (terms or 1) / (documents or 1))
 
     @classmethod
     def build(cls, documents: DataFrame, folder: str, postings_per_shard: int = POSTINGS_PER_SHARD) -> "InvertedIndex":
@@ -96,7 +97,8 @@ class InvertedIndex:
         """
         spark = documents.sparkSession
         schema = "".join(f"{name} binary, " for name in Shard._fields) + "document_count long, term_count long"
-        texts_of(documents).mapInArrow(partial(_build_shards, postings_per_shard), schema).write.parquet(f"{folder}/shards")
+        shards = texts_of(documents).mapInArrow(partial(_build_shards, postings_per_shard), schema)
+        shards.write.parquet(f"{folder}/shards")
         lists = spark.read.parquet(f"{folder}/shards").select("terms", "list_lengths")
         vocabulary = lists.mapInArrow(_list_lengths, "term long, documents int").groupBy("term")
         vocabulary.agg(F.sum("documents").alias("documents")).write.parquet(f"{folder}/vocabulary")
@@ -124,7 +126,8 @@ def _invert(doc_ids: list[int], postings: list[Postings]) -> pa.RecordBatch:
     numbers = np.argsort(by_length).astype(np.int32)[texts]
     order = np.lexsort([numbers, terms])
     terms, list_lengths = np.unique(terms, return_counts=True)
-    shard = Shard(np.array(doc_ids)[by_length], lengths[by_length], terms, list_lengths, numbers[order], frequencies[order])
+    ids = np.array(doc_ids)[by_length]
+    shard = Shard(ids, lengths[by_length], terms, list_lengths, numbers[order], frequencies[order])
     row = shard.to_row().append_column("document_count", pa.array([len(doc_ids)]))
     return row.append_column("term_count", pa.array([lengths.sum()]))
 

@@ -119,7 +119,8 @@ def _distinct_sets(
     if not 1 <= words <= LONGEST_WINDOW:
         raise ValueError(f"an n-gram holds 1 to {LONGEST_WINDOW} words, not {words}")
     shingle, cut = partial(_shingle, words), partial(_cut_into_segments, least)
-    sets = steps.store(count_keys(sized_texts_of(documents), shingle, cut, _SETS, with_values=True, slice_bytes=slice_bytes))
+    texts = sized_texts_of(documents)
+    sets = steps.store(count_keys(texts, shingle, cut, _SETS, with_values=True, slice_bytes=slice_bytes))
     copies = sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     found = lookup(sets, steps.store(copies.where("copies > 1")), ["digest"])
     found = found.withColumn("set_id", F.coalesce("first", "id"))
@@ -170,7 +171,8 @@ def _cut_into_segments(least: _Threshold, ngrams: Counted) -> pa.RecordBatch:
     fragment = np.frexp(frequency[order])[1] // _FREQUENCY_BITS_PER_FRAGMENT
 
     starts = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(fragment, prepend=-1))
-    segments = [fragment[starts], as_binaries(value, np.diff(starts, append=len(value)))]
+    contents = as_binaries(value, np.diff(starts, append=len(value)))
+    segments = pa.StructArray.from_arrays([fragment[starts], contents], ["fragment", "ngrams"])
     prefixes = value[ranges(np.searchsorted(owner, np.arange(len(size))), prefix_length)]
     columns = {
         "id": ngrams.facts["id"],
@@ -178,9 +180,7 @@ def _cut_into_segments(least: _Threshold, ngrams: Counted) -> pa.RecordBatch:
         "digest": as_binaries(ngrams.facts["digest"].view(np.uint8), np.full(len(size), 16)),
         "shared": shared,
         "prefix": as_lists(prefixes, prefix_length),
-        "segments": as_lists(
-            pa.StructArray.from_arrays(segments, ["fragment", "ngrams"]), np.bincount(owner[starts], minlength=len(size))
-        ),
+        "segments": as_lists(segments, np.bincount(owner[starts], minlength=len(size))),
     }
     return pa.record_batch(columns)
 
@@ -261,7 +261,7 @@ def _candidates(meetings: DataFrame, least: _Threshold) -> DataFrame:
     """The distinct pairs of postings, `a` and `b`, that lie in two components and have enough n-grams left."""
     may_link = least.is_reached(F.least("a.rest", "b.rest"), F.col("a.size"), F.col("b.size"))
     pairs = meetings.where((F.col("a.component") != F.col("b.component")) & may_link)
-    return pairs.select(*(F.struct(f"{end}.id", f"{end}.size", f"{end}.component").alias(end) for end in "ab")).distinct()
+    return pairs.select(*(F.col(end).dropFields("rest").alias(end) for end in "ab")).distinct()
 
 
 def _against_pivots(listed: DataFrame, least: _Threshold) -> DataFrame:

@@ -55,10 +55,14 @@ class Counted:
     facts: dict[str, np.ndarray]
 
 
+FindKeys = Callable[[pa.RecordBatch], Keys]
+Conclude = Callable[[Counted], pa.RecordBatch]
+
+
 def count_keys(
     texts: Keyed,
-    find_keys: Callable[[pa.RecordBatch], Keys],
-    conclude: Callable[[Counted], pa.RecordBatch],
+    find_keys: FindKeys,
+    conclude: Conclude,
     schema: str,
     with_values: bool = False,
     slice_bytes: int = SLICE_BYTES,
@@ -90,7 +94,7 @@ def _sending_order(buckets: np.ndarray, steps_back: np.ndarray) -> np.ndarray:
     return firsts[np.argsort(buckets[firsts], kind="stable")]
 
 
-def _ask(find_keys: Callable[[pa.RecordBatch], Keys], bucket_count: int, slice_bytes: int, batches: Batches) -> Batches:
+def _ask(find_keys: FindKeys, bucket_count: int, slice_bytes: int, batches: Batches) -> Batches:
     for documents in slices(batches, slice_bytes):
         keys = find_keys(documents)
         slice_id = xxhash.xxh3_64_intdigest(documents["doc_id"].to_numpy().tobytes()) >> 1
@@ -108,7 +112,8 @@ def _ask(find_keys: Callable[[pa.RecordBatch], Keys], bucket_count: int, slice_b
         yield _parcels(parts, slice_ids, starts, as_binaries(keys.values[sent], lengths), as_binaries(counts, lengths))
         receipt = io.BytesIO()
         np.savez(receipt, buckets=buckets, steps_back=steps_back, **keys.facts)
-        yield _parcels([slice_id % bucket_count], [slice_id], [0], [b""], [b""], [zstandard.compress(receipt.getvalue())])
+        packed = zstandard.compress(receipt.getvalue())
+        yield _parcels([slice_id % bucket_count], [slice_id], [0], [b""], [b""], [packed])
 
 
 def _answer(with_values: bool, bucket: int, batches: Batches) -> Batches:
@@ -138,7 +143,7 @@ def _totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _conclude(conclude: Callable[[Counted], pa.RecordBatch], with_values: bool, _part: int, batches: Batches) -> Batches:
+def _conclude(conclude: Conclude, with_values: bool, _part: int, batches: Batches) -> Batches:
     parcels = pa.Table.from_batches(batches)
     slice_ids = parcels["slice"].to_numpy()
     for slice_id in np.unique(slice_ids):

@@ -125,8 +125,9 @@ def fit_language_model(
         sample = lookup(texts, drawn.select("doc_id", "rank"), ["doc_id"], "inner")
         examples = sample.mapInArrow(_examples, "lang string, rank int, features binary")
         examples = examples.join(spark.createDataFrame(pa.Table.from_pylist(roles)), "lang").where("rank <= quota")
-        fitted = map_parts(examples, len(contests), partial(_fit_machine, seed), "part int, weights binary", "rank", "lang")
-        return LanguageModel(grouped, {contests[part]: np.frombuffer(weights, np.float32) for part, weights in fitted.collect()})
+        fit = partial(_fit_machine, seed)
+        fitted = map_parts(examples, len(contests), fit, "part int, weights binary", "rank", "lang").collect()
+    return LanguageModel(grouped, {contests[part]: np.frombuffer(weights, np.float32) for part, weights in fitted})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -173,13 +174,14 @@ def text_features(texts: pa.Array) -> np.ndarray:
     letters = np.where((raw >= 0x80) | ((raw >= ord("a")) & (raw <= ord("z"))), raw, 0)
     gap = max(_NGRAM_BYTES) - 1
     letters = np.insert(letters, np.repeat(offsets_of(lengths), gap), 0)
-    words = np.ndarray(len(letters) - gap, "<u4", letters, strides=1).copy()
+    # The four bytes that start at each place, as one number.
+    quads = np.ndarray(len(letters) - gap, "<u4", letters, strides=1).copy()
     cells = owners_of(lengths + gap).astype(np.int64) * _FEATURES
 
     counts = np.zeros(len(lengths) * _FEATURES, np.float32)
     for size in _NGRAM_BYTES:
-        # Fibonacci hashing, which sends the blank n-gram to bucket 0.
-        buckets = ((words << np.uint32(32 - 8 * size)) >> np.uint32(4 - size)) * np.uint32(0x9E3779B1) >> (32 - _HASH_BITS)
+        # Multiplicative hashing, which sends the blank n-gram to bucket 0.
+        buckets = (quads & (256**size - 1)) * np.uint32(0x9E3779B1**size % 2**32) >> (32 - _HASH_BITS)
         counts += np.bincount(cells + buckets, minlength=len(counts))
     counts = counts.reshape(-1, _FEATURES)
     counts[:, 0] = 0

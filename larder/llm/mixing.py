@@ -158,7 +158,7 @@ def _plan(
 def _quotas(plan: DataFrame) -> DataFrame:
     quotas = plan.select("*", F.posexplode("blocks").alias("shard", "quota"))
     words = F.get("bounds", F.col("shard") + 1) - F.get("bounds", "shard")
-    return quotas.select(F.col("source.name").alias("source"), "shard", F.col("quota").alias("blocks"), words.alias("words"))
+    return quotas.select("source.name", "shard", "quota", words).toDF("source", "shard", "blocks", "words")
 
 
 def _words_taken(placed: DataFrame) -> DataFrame:

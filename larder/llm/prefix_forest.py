@@ -155,7 +155,8 @@ class Forest:
 def _usable(vectors: DataFrame) -> Keyed:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    return one_per_id(rows.where(is_finite & F.exists("embedding", lambda value: value != 0)), "vec_id", F.size("embedding"))
+    has_direction = F.exists("embedding", lambda value: value != 0)
+    return one_per_id(rows.where(is_finite & has_direction), "vec_id", F.size("embedding"))
 
 
 def _of_length(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:

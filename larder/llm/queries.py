@@ -78,7 +78,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences, with a checksum of its ids."""
-    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_path(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    documents = read_table(spark, folder, "documents")
+    pieces = token_pieces(documents, tokenizer_path(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -91,6 +92,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards of near-equal bytes, in which equal texts stay together."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     raw = F.coalesce("text", F.lit("")).cast("binary")
-    placed = assign_shards(documents, 8, size=F.length(raw) + 1, group=F.col("text"), carried={"text_crc32": F.crc32(raw)})
+    checksum = {"text_crc32": F.crc32(raw)}
+    placed = assign_shards(documents, 8, size=F.length(raw) + 1, group=F.col("text"), carried=checksum)
     no_growth = F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", no_growth)

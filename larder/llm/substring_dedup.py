@@ -86,7 +86,8 @@ def _merge_windows(window: int, windows: Counted) -> pa.RecordBatch:
 
 def _cut_all(texts: pa.Array, intervals: pa.Array) -> pa.Array:
     pairs = zip(texts.cast(pa.large_binary()), intervals.to_pylist(), strict=True)
-    return pa.array((_cut(text.as_py(), spans) for text, spans in pairs), pa.binary(), size=len(texts)).view(pa.string())
+    remains = (_cut(text.as_py(), spans) for text, spans in pairs)
+    return pa.array(remains, pa.binary(), size=len(texts)).view(pa.string())
 
 
 def _cut(text: bytes | None, intervals: list[dict]) -> bytes | None:

@@ -58,7 +58,8 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime, layout: Ar
     is a gzip member of its own, and names its page in the field `WARC-Page-ID`.
 
     Null html is an empty payload. A missing url becomes `about:blank`; blanks and other unsafe characters in one are
-    percent-encoded. Rows without `page_id` are left out, a repeated `page_id` counts once, and other columns are ignored.
+    percent-encoded. Rows without `page_id` are left out, a repeated `page_id` counts once, and other columns
+    are ignored.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
@@ -73,8 +74,8 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime, layout: Ar
         members = pages.mapInArrow(partial(_members, layout, captured), "member binary")
         # The text writer copies bytes as they are and commits files safely, but must end each row with something.
         # A gzip member under 16 MiB ends with a zero byte, so the writer is left to add that one.
-        writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", layout.records_per_file)
-        writer.text(folder, compression="none", lineSep="\0")
+        writer = members.select(F.col("member").cast("string")).write
+        writer.option("maxRecordsPerFile", layout.records_per_file).text(folder, compression="none", lineSep="\0")
     written = [f"{folder}/{name}" for name in files.names_in(spark, folder)]
     in_parallel(spark, (partial(files.rename, spark, path, path.removesuffix(".txt") + ".warc.gz") for path in written))
 
@@ -101,7 +102,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     is_http = F.lower(_field("Content-Type")).startswith("application/http")
     opened = F.arrow_udf(_open_blocks, "payload binary, fault string")(block, is_http, _field("WARC-Payload-Digest"))
     fault = F.coalesce("fault", "opened.fault").alias("fault")
-    return records.withColumn("opened", opened).select("file", "record_id", "record_type", "url", "fields", "opened.payload", fault)
+    records = records.withColumn("opened", opened)
+    return records.select("file", "record_id", "record_type", "url", "fields", "opened.payload", fault)
 
 
 def reassemble(segments: DataFrame) -> DataFrame:
@@ -141,7 +143,8 @@ def page_inventory(records: DataFrame) -> DataFrame:
     responses, revisits = (pages.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
     resolved = lookup(revisits.select("page_id", "record_type", "response_id"), originals, ["response_id"])
-    resolved = resolved.withColumn("fault", F.coalesce("fault", F.when(F.col("payload_bytes").isNull(), "response_missing")))
+    missing = F.when(F.col("payload_bytes").isNull(), "response_missing")
+    resolved = resolved.withColumn("fault", F.coalesce("fault", missing))
     inventory = responses.unionByName(resolved, allowMissingColumns=True)
     return inventory.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "fault")
 
@@ -166,8 +169,8 @@ def _records_of(
         "Content-Type": "application/http;msgtype=response",
     }
     if response not in (None, page_id):
-        revisit = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(response, date), "WARC-Truncated": "length"}
-        yield record_bytes({"WARC-Type": "revisit"} | first | revisit, _HTTP_HEAD)
+        revisit = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(response, date)}
+        yield record_bytes({"WARC-Type": "revisit", "WARC-Truncated": "length"} | first | revisit, _HTTP_HEAD)
         return
 
     block = _HTTP_HEAD + chunked(payload, layout.chunk_bytes)
@@ -175,8 +178,8 @@ def _records_of(
     for number, start in enumerate(starts, start=1):
         fields = {"WARC-Type": "response"} | first
         if number > 1:
-            ids = {"WARC-Record-ID": _record_id(page_id, date, number), "WARC-Segment-Origin-ID": first["WARC-Record-ID"]}
-            fields = {"WARC-Type": "continuation"} | common | ids
+            fields = {"WARC-Type": "continuation", "WARC-Record-ID": _record_id(page_id, date, number)} | common
+            fields["WARC-Segment-Origin-ID"] = first["WARC-Record-ID"]
         if len(starts) > 1:
             fields["WARC-Segment-Number"] = number
         if number == len(starts) > 1:
@@ -190,7 +193,8 @@ def _members(layout: ArchiveLayout, captured: datetime, batches: Batches) -> Bat
     for batch in batches:
         for start in range(0, batch.num_rows, _RECORDS_PER_BATCH):
             pages = batch.slice(start, _RECORDS_PER_BATCH).to_pylist()
-            members = [gzip.compress(record, 1, mtime=0) for page in pages for record in _records_of(layout, date, **page)]
+            records = (record for page in pages for record in _records_of(layout, date, **page))
+            members = [gzip.compress(record, compresslevel=1, mtime=0) for record in records]
             if any(member[-1] for member in members):
                 raise ValueError("a url is several megabytes long")
             yield pa.record_batch({"member": pa.array([member[:-1] for member in members], pa.binary())})
