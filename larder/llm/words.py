@@ -18,7 +18,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 LONGEST_WINDOW = 256
 
 # A task works on this much text at a time, or on one longer text. Its arrays take some twenty times as much.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 # Odd multipliers from the SplitMix64 generator.
 _BASES = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -27,8 +27,8 @@ _BASES = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 def slices(batches: Batches, most_bytes: int = SLICE_BYTES, bytes_per_row: int = 0) -> Batches:
     """Cut batches into runs of rows with about `most_bytes` in their column `text`, counting `bytes_per_row` extra."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + bytes_per_row, dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // most_bytes, prepend=-1))
+        starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + bytes_per_row)[:-1]
+        cuts = np.flatnonzero(np.diff(starts // most_bytes, prepend=-1))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 
