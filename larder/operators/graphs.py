@@ -49,6 +49,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     candidate = F.when(lot("neighbour") < lot("node"), F.col("neighbour")).otherwise(F.col("node"))
     leader = F.min_by(candidate, lot(candidate))
+    if seed % 2:
+        # A leaf follows its only neighbour, so that a star shrinks at once. Two lone leaves meet in the next pass.
+        leader = F.when(F.min("neighbour") == F.max("neighbour"), F.min("neighbour")).otherwise(leader)
     return _both_ways(edges).groupBy("node").agg(leader.alias("leader"))
 
 
