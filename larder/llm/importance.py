@@ -29,8 +29,10 @@ _SHAPE_PATTERNS = (r"\p{Lu}", r"\p{Ll}", r"\p{N}", r"[.,;:?!]$", r"[^\p{L}\p{M}\
 # One more bit of a shape says that the word repeats the one before it.
 _SHAPES = 2 ** (len(_SHAPE_PATTERNS) + 1)
 
-# Each bucket of the target model starts with this many n-grams that follow the raw model.
-_PRIOR_COUNT = 5.0
+# Each bucket of the target model starts with this many n-grams that follow the raw model. Words come in bursts,
+# so it takes more of them than of shapes to show a difference that goes beyond the labelled documents.
+_WORD_PRIOR = 100.0
+_SHAPE_PRIOR = 5.0
 
 _SCORES = "doc_id long, n_words long, log_weight double"
 
@@ -116,7 +118,8 @@ def _fit(texts: DataFrame, buckets: int) -> np.ndarray:
     used, raw, target = (column.to_numpy() for column in totals.columns)
     log_ratios = np.zeros(buckets + _SHAPES**2)
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    log_ratios[used] = np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT))
+    prior = np.where(used < buckets, _WORD_PRIOR, _SHAPE_PRIOR)
+    log_ratios[used] = np.log((target + prior) / (expected + prior))
     return log_ratios
 
 

@@ -40,7 +40,10 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, sample_t
     assert {row.doc_id: row.text for row in cut if row.doc_id < 0} == {-6: clean, -3: f"{before}\n", -2: after}
     assert all(row.n_chars == len(row.text) for row in cut + mixed)
     repeats = Counter(row.doc_id for row in mixed)
-    assert set(repeats) < {row.doc_id for row in cut} and max(repeats.values()) == 3
+    assert set(repeats) < {row.doc_id for row in cut} and max(repeats.values()) > 1
+    words = Counter(row.source for row in mixed for _ in words_of(row.text))
+    weights = [55 * words[source] / words.total() for source in sorted(words)]
+    assert weights == pytest.approx([*[5, 2, 1] * 6, 5, 2], abs=0.01)
     assert Counter(row.doc_id for row in packed if row.piece == 0) == repeats
 
 
