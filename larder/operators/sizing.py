@@ -32,6 +32,11 @@ def fits_hash_join(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
 
 
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether the rows come out of an exchange, so that a retried task may get them in another order."""
+    return "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 

@@ -15,9 +15,6 @@ from larder.storage import files
 _STEP_SETTINGS = {
     # Once a step is stored nothing reads its shuffle files, which would else wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # If a retried task batches its rows differently, all readers of its output start again.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
     # A batch on its way to Python lies in several buffers at once, all outside the executor's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
