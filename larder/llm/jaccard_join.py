@@ -240,7 +240,7 @@ def _merge_linked_sets(steps: Steps, sets: DataFrame, least: _Threshold) -> list
         links = _sum_overlaps(candidates, sets, least)
         edges, found = steps.store_counted(links.select(*(F.col(f"{end}.component").alias(end) for end in "ab")))
         if found:
-            merges.append(steps.store(connected_components(edges).select("node", "component")))
+            merges.append(connected_components(edges).select("node", "component"))
         if is_last:
             return merges
         postings, earlier = listed.select(*columns), comparisons

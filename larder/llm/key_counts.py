@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from larder.llm.parts import Batches, as_binaries, count_parts, from_binaries, map_parts, ranges, sum_runs
 from larder.llm.rows import Keyed
 from larder.llm.words import SLICE_BYTES, slices
+from larder.operators.sizing import is_shuffled
 
 # A bucket gets the keys of as much text as this many slices hold.
 _SLICES_PER_BUCKET = 3
@@ -70,7 +71,9 @@ def count_keys(
     """Call `find_keys` on each slice of the texts, count the keys over all slices, and `conclude` each slice."""
     cores = texts.rows.sparkSession.sparkContext.defaultParallelism
     buckets = count_parts(texts.size, _SLICES_PER_BUCKET * slice_bytes, at_least=cores)
-    questions = texts.rows.mapInArrow(partial(_ask, find_keys, buckets, slice_bytes), _PARCELS)
+    # A retried task must cut the same slices, or its receipts would not match the answers to its first try.
+    in_order = texts.rows.sortWithinPartitions("doc_id") if is_shuffled(texts.rows) else texts.rows
+    questions = in_order.mapInArrow(partial(_ask, find_keys, buckets, slice_bytes), _PARCELS)
     answers = map_parts(questions, buckets, partial(_answer, with_values), _PARCELS)
     by_slice = answers.withColumn("part", F.pmod("slice", F.lit(buckets)).cast("int"))
     return map_parts(by_slice, buckets, partial(_conclude, conclude, with_values), schema)
