@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.llm.parts import Batches, count_parts, hashed_part, map_parts, ranges
-from larder.storage.scratch import materialize
+from larder.storage.scratch import materialize, stored_steps
 
 SEQUENCES_PER_TASK = 4096
 
@@ -31,7 +31,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, sequences_per_task: int = SEQU
     null, below 1 or above the capacity is an error. The result depends on the rows alone, not on their order.
     """
     pieces = pieces.drop("copy", "sequence_id", "offset")
-    distinct = materialize(pieces.select(F.struct("*").alias("row")).groupBy("row").count())
+    with stored_steps(pieces.sparkSession):
+        distinct = materialize(pieces.select(F.struct("*").alias("row")).groupBy("row").count())
     length = F.col("row.length")
     misfits = F.count_if(length.isNull() | ~length.between(1, capacity))
     count, tokens, misfits = distinct.agg(F.sum("count"), F.sum(length * F.col("count")), misfits).first()
@@ -103,8 +104,8 @@ class _Search:
         loose = loose[np.argsort(self.lengths[loose], kind="stable")]
         loose_lengths = self.lengths[loose]
         takers = np.argsort(-self.fills, kind="stable").tolist()
-        made = [self._exchange(taker, loose, loose_lengths) for taker in takers if 0 < self.fills[taker] < self.capacity]
-        return any(made)
+        underfull = (taker for taker in takers if 0 < self.fills[taker] < self.capacity)
+        return sum(self._exchange(taker, loose, loose_lengths) for taker in underfull) > 0
 
     def _exchange(self, taker: int, loose: np.ndarray, loose_lengths: np.ndarray) -> bool:
         own = sorted(self.bins[taker], key=self.lengths.__getitem__)
@@ -146,5 +147,5 @@ def _pack_part(capacity: int, part: int, batches: Batches) -> Batches:
         for piece in members:
             sequence_ids[piece], offsets[piece] = part << 32 | number, offset
             offset += lengths[piece]
-    placed = pieces.select(["row", "copy"]).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+    placed = pa.table({"row": pieces["row"], "copy": pieces["copy"], "sequence_id": sequence_ids, "offset": offsets})
     yield from placed.to_batches()

@@ -1,8 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +12,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from larder.llm.parts import Batches, as_binaries, from_binaries, offsets_of, owners_of, ranges, sum_runs
+from larder.llm.parts import Batches, as_binaries, offsets_of, owners_of, ranges, sum_runs
 from larder.llm.rows import text_columns
-from larder.llm.words import Words, slices
+from larder.llm.words import Words, hash_strings, slices
 
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of this many words. Frequent words come early, so the first ones are the ones to keep.
-_REMEMBERED_WORDS = 600_000
+# A worker remembers words until they have this many ids. Frequent words come early, so the first are the ones to keep.
+_REMEMBERED_IDS = 6_000_000
+
+# New words are encoded many at a time, with this rare word after each to tell where its ids end.
 _WORDS_PER_CALL = 500
+_SEPARATOR = "\x7f"
 
 # Every kind of white space, next to letters, signs, digits and a combining mark.
 _PROBE = " The  cat's\tmat,\n\n'll 12 3 ́a\x0b-- -\x0cΟΔΟΣ é\r\nend. "
@@ -41,9 +45,9 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, most_to
     """
     if most_tokens < 1:
         raise ValueError(f"a piece holds at least one token, not {most_tokens}")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     texts = documents.select(*text_columns()).dropna(subset="doc_id")
-    return texts.mapInArrow(partial(_cut, definition, end_id, most_tokens), _PIECES)
+    return texts.mapInArrow(partial(_cut, shared, end_id, most_tokens), _PIECES)
 
 
 class Encoder:
@@ -53,41 +57,55 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_whole(probe)[0], self._encode_by_word(probe)[0])
+        # The words met so far, in the order of their 64-bit hashes, and where in `_ids` the ids of each lie.
+        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, ID_TYPE)
+        self._starts = self._lengths = np.empty(0, np.int32)
+        self.by_word = np.array_equal(self._encode_each([_PROBE])[0], self._encode_by_word(pa.array([_PROBE]))[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
-        return self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+        return self._encode_by_word(texts) if self.by_word else self._encode_each(texts.fill_null("").to_pylist())
+
+    def _encode_each(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, ID_TYPE) for text in texts]
+        return np.concatenate(ids), np.array([len(each) for each in ids])
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.array([len(each) for each in ids])
+    def _encode_together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = self._encode_each(f" {_SEPARATOR} ".join([*some, ""]) for some in batched(words, _WORDS_PER_CALL))
+        ends = np.flatnonzero(ids == ids[-1:])
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
-        for unknown in batched(np.flatnonzero(np.equal(encoded, None)).tolist(), _WORDS_PER_CALL):
-            encoded[list(unknown)] = self._learn(vocabulary[list(unknown)].tolist())
-        ids, per_entry = from_binaries(pa.array(encoded, pa.large_binary()), ID_TYPE)
-        per_word = per_entry[words.codes]
-        return ids[ranges(offsets_of(per_entry)[words.codes], per_word)], sum_runs(per_word, words.per_text)
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        per_word = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        encoded = as_binaries(np.array(encoding.ids, ID_TYPE), per_word).to_numpy(zero_copy_only=False)
-        if len(self._known) < _REMEMBERED_WORDS:
-            self._known.update(zip(words, encoded, strict=True))
-        return encoded
-
-
-def _cut(definition: Broadcast, end_id: int, most_tokens: int, batches: Batches) -> Batches:
-    encoder = None
+        hashes, firsts, entries = np.unique(hash_strings(words.vocabulary), return_index=True, return_inverse=True)
+        places = np.searchsorted(self._hashes, hashes)
+        is_new = places == np.searchsorted(self._hashes, hashes, side="right")
+        ids, (starts, lengths) = self._ids, np.empty((2, len(hashes)), np.int32)
+        starts[~is_new], lengths[~is_new] = self._starts[places[~is_new]], self._lengths[places[~is_new]]
+
+        if is_new.any():
+            new_ids, lengths[is_new] = self._encode_together(words.vocabulary.take(firsts[is_new]).to_numpy(False))
+            starts[is_new] = len(ids) + offsets_of(lengths[is_new])[:-1]
+            ids = np.concatenate([ids, new_ids])
+            if len(ids) <= _REMEMBERED_IDS:
+                columns = [(self._hashes, hashes), (self._starts, starts), (self._lengths, lengths)]
+                grown = (np.insert(known, places[is_new], found[is_new]) for known, found in columns)
+                self._ids, self._hashes, self._starts, self._lengths = ids, *grown
+
+        entries = entries[words.codes]
+        return ids[ranges(starts[entries], lengths[entries])], sum_runs(lengths[entries], words.per_text)
+
+
+def _cut(shared: Broadcast, end_id: int, most_tokens: int, batches: Batches) -> Batches:
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoder has met.
+    if "encoder" not in shared.value:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    encoder = shared.value["encoder"]
     for documents in slices(batches):
-        encoder = encoder or Encoder(definition.value)
         ids, per_text = encoder.encode(documents["text"])
         ids, per_text = np.insert(ids, offsets_of(per_text)[1:], end_id), per_text + 1
 
