@@ -35,8 +35,8 @@ THRESHOLD = 0.8
 # The order is cut wherever the number of documents that hold an n-gram passes a power of 2 to this exponent.
 _FREQUENCY_BITS_PER_FRAGMENT = 2
 
-# While more comparisons than this remain for each entry of the index, sets are first compared with pivots.
-_COMPARISONS_PER_POSTING = 8
+# While more comparisons than this remain for each posting of the index, sets are compared with new pivots.
+_COMPARISONS_PER_POSTING = 16
 
 # A longer list of the index is split over several join keys.
 _POSTINGS_PER_KEY = 256
@@ -102,7 +102,7 @@ def similar_pairs(
     with stored_steps(documents.sparkSession) as steps:
         members, sets = _distinct_sets(steps, documents, words, least, slice_bytes)
         postings = _prefix_index(sets, least)
-        listed = steps.store(lookup(postings, steps.store(_open_lists(postings)), ["ngram"], "inner"))
+        listed = steps.store(_in_lists(postings, steps.store(_open_lists(postings)), least))
         links = _sum_overlaps(_across_components(listed, least), sets, least).select(
             F.least("a.id", "b.id").alias("a"),
             F.greatest("a.id", "b.id").alias("b"),
@@ -207,35 +207,46 @@ def _prefix_index(sets: DataFrame, least: _Threshold) -> DataFrame:
 def _open_lists(postings: DataFrame) -> DataFrame:
     """The n-grams whose postings may still join two components, each with its `main` component and a `pivot`.
 
-    The pivot is, in the smallest components, the leading set with the fewest n-grams of its own. Such a set is
+    The pivot is, in the smallest components, the leading set with the fewest rarer n-grams. Such a set is
     likely to be the original from which the others were edited.
     """
-    pivot = F.when(F.col("leads"), F.struct("own", "id", "size", "component", "rest"))
-    components = postings.groupBy("ngram", "component").agg(F.count("*").alias("members"), F.min(pivot).alias("pivot"))
+    leads, rarer = F.col("leads"), F.col("size") - F.col("rest")
+    components = postings.groupBy("ngram", "component").agg(
+        F.count("*").alias("members"),
+        F.min(F.when(leads, F.col("size"))).alias("least_size"),
+        F.min(F.when(leads, F.struct(rarer, "own", _posting().alias("posting")))).alias("best"),
+    )
     lists = components.groupBy("ngram").agg(
         F.sum("members").alias("members"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
+        F.min("least_size").alias("least_size"),
         F.max(F.struct("members", "component"))["component"].alias("main"),
-        F.min(F.when(F.col("pivot").isNotNull(), F.struct("members", "pivot")))["pivot"].alias("pivot"),
+        F.min(F.when(F.col("best").isNotNull(), F.struct("members", "best")))["best"]["posting"].alias("pivot"),
     )
     return lists.where("outsiders > 0 AND pivot IS NOT NULL")
 
 
+def _in_lists(postings: DataFrame, lists: DataFrame, least: _Threshold) -> DataFrame:
+    """The postings of the lists, without those that have too few n-grams left even for the smallest leading set."""
+    listed = lookup(postings, lists, ["ngram"], "inner")
+    return listed.where(least.is_reached(F.col("rest"), F.col("size"), F.col("least_size")))
+
+
 def _merge_linked_sets(steps: Steps, sets: DataFrame, least: _Threshold) -> list[DataFrame]:
     """Find the connected components in passes; return which components each pass merged into which.
 
     Passes against pivots go on while they at least halve the comparisons that remain. The last pass makes
     all those comparisons, so the pivots decide the work, never the result.
     """
-    postings, merges, earlier = steps.store(_prefix_index(sets, least)), [], math.inf
-    columns = postings.columns
+    postings, index_size = steps.store_counted(_prefix_index(sets, least))
+    columns, merges, earlier = postings.columns, [], math.inf
     while True:
         lists = steps.store(_open_lists(postings))
-        entries, comparisons = lists.agg(F.sum("members"), F.sum(F.col("members") * 1.0 * F.col("outsiders"))).first()
-        if not entries:
+        (comparisons,) = lists.agg(F.sum(F.col("members").cast("double") * F.col("outsiders"))).first()
+        if not comparisons:
             return merges
-        is_last = comparisons <= _COMPARISONS_PER_POSTING * entries or comparisons > earlier / 2
-        listed = steps.store(lookup(postings, lists, ["ngram"], "inner"))
+        is_last = comparisons > earlier / 2 or (merges and comparisons <= _COMPARISONS_PER_POSTING * index_size)
+        listed = steps.store(_in_lists(postings, lists, least))
         candidates = _across_components(listed, least) if is_last else _against_pivots(listed, least)
         links = _sum_overlaps(candidates, sets, least)
         edges, found = steps.store_counted(links.select(*(F.col(f"{end}.component").alias(end) for end in "ab")))
