@@ -83,6 +83,7 @@ def build_parser() -> ArgumentParser:
     add(commands.merge_stock_outs, "--first", "--last")
     add(commands.infer_clients)
     add(commands.sample_clients).add_argument("--share", type=float, default=SAMPLE_SHARE)
+    add(commands.erase_clients).add_argument("archive", help="Parquet rows of (file_id, file_path, file_text)")
 
     add(commands.sql).add_argument("query")
     sub = add(commands.report)

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from larder.functions.calendar import days_between, is_one_of
 from larder.model.warehouse import STAR_SCHEMA
 from larder.operators.days import DayRange, distinct_days, expected_range
-from larder.plans import calendar_load, client_dimension, feed_files, feed_takeover, feed_upkeep, product_dimension
+from larder.plans import (
+    calendar_load,
+    client_dimension,
+    erasure,
+    feed_files,
+    feed_takeover,
+    feed_upkeep,
+    product_dimension,
+)
 from larder.plans import catch_up as missed_days
 from larder.plans.csv_refresh import CsvRefresh
 from larder.plans.feed_load import FeedLoad
@@ -201,6 +209,14 @@ def sample_clients(settings: Settings, options: Namespace) -> DataFrame:
     return client_dimension.extract_client_sample(lake, clients, orders, options.share)
 
 
+def erase_clients(settings: Settings, options: Namespace) -> DataFrame:
+    """Erase the clients that the newest snapshot no longer lists from an archive of raw files, for good."""
+    clients = read_table(settings.spark, settings.lake.root, "shop_clients")
+    if clients.isEmpty():
+        raise SystemExit("the newest snapshot lists no client at all; nothing was erased")
+    return erasure.erase_unlisted_clients(options.archive, clients, settings.lake.erasures).where("erased_records > 0")
+
+
 def sql(settings: Settings, options: Namespace) -> DataFrame:
     """Run a Spark SQL query on the warehouse. Write its tables in braces, as in: SELECT * FROM {dim_aisles}"""
     lake, warehouse = settings.lake, settings.warehouse()

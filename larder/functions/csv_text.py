@@ -31,6 +31,16 @@ def split_records(text: Column) -> Column:
     return F.array_remove(F.when(text.contains('"'), quoted).otherwise(F.split(text, r"\r?\n")), "")
 
 
+def split_lines(text: Column) -> Column:
+    """The array of a file's records and empty lines, each with its line end, so that together they are the text."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def without_line_end(line: Column) -> Column:
+    """One of those lines as a record."""
+    return F.regexp_replace(line, r"\r?\n\z", "")
+
+
 def split_fields(record: Column) -> Column:
     """The array of a record's fields, unquoted. Nothing is trimmed."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

@@ -24,6 +24,7 @@ from larder.sources.sql import (
     ELEMENTS,
     RESPONSES,
     SNAPSHOT_DAYS,
+    integer_from,
 )
 
 PUBLISHED_ORDERS_SQL = f"SELECT * FROM {ACCEPTED_LINES}"
@@ -259,3 +260,28 @@ SELECT ds, strftime(ds, '%Y/%Y_%-m/%Y_%-m_%-d/%Y-%m-%d.json') AS file_path, feed
 FROM (SELECT DISTINCT ds FROM oos_history)
 LEFT JOIN (SELECT DISTINCT * FROM oos_history WHERE COLUMNS(*) IS NOT NULL) USING (ds)
 """
+
+ERASED_FILES_SQL = rf"""
+WITH files AS (
+    SELECT file_id, regexp_extract_all(file_text, '(?s)(?:"(?:[^"\\]|\\.)*"|[^\n])+\n?|\n') AS lines
+    FROM bronze_files WHERE file_path LIKE 'clients/%' OR file_path LIKE 'orders/%'
+),
+lines AS (
+    SELECT *, regexp_replace(line, '\r?\n$', '') AS record,
+           [regexp_replace(field, '^"(.*)"$', '\1')
+            FOR field IN regexp_extract_all(record || ',', '(?s)("(?:[^"\\]|\\.)*"|[^,]*),', 1)] AS fields
+    FROM (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM files)
+),
+named AS (
+    SELECT *, fields[list_position(arg_min(fields, place) FILTER (record <> '') OVER own, 'client_id')] AS client
+    FROM lines WINDOW own AS (PARTITION BY file_id)
+),
+judged AS (
+    SELECT named.*, {integer_from("client")} IS NOT NULL AND client_id IS NULL AS is_erased
+    FROM named LEFT JOIN shop_clients ON client_id = {integer_from("client")}
+)
+SELECT file_id, count(*) FILTER (is_erased) AS erased_records,
+       greatest(count(*) FILTER (record <> '' AND NOT is_erased) - 1, 0) AS kept_records,
+       coalesce(string_agg(line, '' ORDER BY place) FILTER (NOT is_erased), '') AS file_text
+FROM files LEFT JOIN judged USING (file_id) GROUP BY file_id
+"""

@@ -114,3 +114,8 @@ class Lake:
     def complete_clients(self) -> Table:
         """The clients, with a placeholder for each buyer that the source does not list."""
         return self.table("warehouse", "dim_clients_complete")
+
+    @property
+    def erasures(self) -> Table:
+        """How many records each erasure of clients took out of each raw file."""
+        return self.table("status", "erasures")

@@ -11,6 +11,7 @@ from larder.plans import (
     client_dimension,
     csv_refresh,
     database_publish,
+    erasure,
     fact_replay,
     feed_files,
     feed_load,
@@ -65,6 +66,7 @@ EXACT_JOBS = {
     declarations.warehouse_contract_rejects: quality_sql.REJECTED_ROWS_SQL,
     bronze.bronze_type_inference: quality_sql.INFERRED_TYPES_SQL,
     orders.orders_null_policies: quality_sql.NULL_POLICY_OUTCOMES_SQL,
+    erasure.bronze_client_erasure: plans_sql.ERASED_FILES_SQL,
     feed_files.oos_day_files_replay: plans_sql.REPLAYED_DAY_FILES_SQL,
     feed_upkeep.oos_json_export: plans_sql.EXPORTED_PAGES_SQL,
     client_dimension.orders_client_remap: plans_sql.REMAPPED_LINES_SQL,
