@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import lookup
+from larder.operators.sizing import fits_broadcast, fits_hash_join
 from larder.storage.scratch import materialize
 
 
@@ -18,7 +18,7 @@ class Keyed(NamedTuple):
 
 
 def one_per_id(rows: DataFrame, key: str, size: Column | None = None) -> Keyed:
-    """Drop the rows whose `key` is null. Of rows that share a key, keep the one whose JSON form sorts last.
+    """Drop the rows whose `key` is null. Of rows that share a key, keep the one whose JSON form sorts first.
 
     A pass over the keys shows whether any is repeated; only then are whole rows shuffled. That pass
     also sums `size`, by which callers choose into how many parts to cut their work.
@@ -27,7 +27,7 @@ def one_per_id(rows: DataFrame, key: str, size: Column | None = None) -> Keyed:
     total = F.sum(F.lit(0) if size is None else size)
     count, distinct, total = rows.agg(F.count("*"), F.count_distinct(key), F.zeroifnull(total)).first()
     if distinct < count:
-        chosen = F.max_by(F.struct("*"), F.to_json(F.struct("*")))
+        chosen = F.min_by(F.struct("*"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
         rows = rows.groupBy(F.col(key).alias("key")).agg(chosen.alias("row")).select("row.*")
     return Keyed(rows, distinct, total)
 
@@ -48,9 +48,15 @@ def sized_texts_of(documents: DataFrame) -> Keyed:
     return one_per_id(texts, "doc_id", F.octet_length("text"))
 
 
+def join_by_id(documents: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to a stored table with few rows for each `doc_id`. Where that is small, no text is sorted."""
+    strategy = "broadcast" if fits_broadcast(verdicts) else "shuffle_hash" if fits_hash_join(verdicts) else "merge"
+    return documents.join(verdicts.hint(strategy), "doc_id", how)
+
+
 def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not among the dropped."""
-    kept = lookup(one_per_id(documents, "doc_id").rows, materialize(dropped.select("doc_id")), ["doc_id"], "left_anti")
+    kept = join_by_id(one_per_id(documents, "doc_id").rows, materialize(dropped.select("doc_id")), "left_anti")
     return kept.select(*_names(documents))
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from larder.llm.key_counts import Counted, Keys, count_keys
 from larder.llm.parts import as_lists, offsets_of, owners_of
-from larder.llm.rows import Keyed, sized_texts_of
+from larder.llm.rows import Keyed, join_by_id, sized_texts_of
 from larder.llm.words import LONGEST_WINDOW, SLICE_BYTES, Words, rabin_karp, word_bounds
-from larder.operators.sizing import fits_hash_join
 from larder.storage.scratch import materialize, stored_steps
 
 WINDOW_WORDS = 50
@@ -39,9 +38,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, slice_bytes
     An interval goes together with the white space after it. All else stays byte for byte, and null stays null.
     """
     texts = sized_texts_of(documents)
-    intervals = _intervals(texts, window, slice_bytes)
-    # Hashing the intervals spares sorting the texts.
-    joined = texts.rows.join(intervals.hint("shuffle_hash") if fits_hash_join(intervals) else intervals, "doc_id")
+    joined = join_by_id(texts.rows, _intervals(texts, window, slice_bytes))
     return joined.withColumn("text", F.arrow_udf(_cut_all, "string")("text", "intervals"))
 
 
