@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.rows import one_per_id
+from larder.llm.rows import join_by_id, one_per_id
 from larder.llm.words import word_bounds, word_count
 from larder.operators.joins import lookup
 from larder.operators.ordering import with_preceding_sums
@@ -21,8 +21,8 @@ Weights = Mapping[str | None, float]
 # The plan, a quota for each source and shard, is worked out in one process.
 MOST_QUOTAS = 2_000_000
 
-# In a small corpus blocks shrink, until an average source has this many.
-_LEAST_BLOCKS_PER_SOURCE = 1000
+# Blocks shrink until the smallest target has this many, or to single words.
+_LEAST_BLOCKS_PER_SOURCE = 200
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ def mix_sources(
     `weights` maps sources to weights, or makes that mapping from the sources in code point order, null last. A source
     without weight gives nothing. None gives more than `most_epochs` times its size; the excess goes to the others.
 
-    The mix is counted in blocks of `block_words`. They are awarded one by one to the source with the highest quotient
+    The mix is counted in blocks of up to `block_words`. They go one by one to the source with the highest quotient
     and fill the shards in that order, so every shard, and every run of first shards, has close to the target mix.
     The `seed` then shuffles each source's documents into blocks, and its quotas take those in turn, starting over when
     all are used. A source ends within about a block of its target, and at most one of its documents is taken in part.
@@ -115,7 +115,7 @@ def mixed_texts(documents: DataFrame, mix: Mix) -> DataFrame:
     A text that is taken whole is unchanged.
     """
     takes = mix.spans.groupBy("doc_id", "epoch").agg(F.min("shard").alias("shard"), F.max("stop").alias("words"))
-    joined = lookup(_inputs(documents), materialize(takes), ["doc_id"], "inner")
+    joined = join_by_id(_inputs(documents), materialize(takes))
     return joined.select("doc_id", "epoch", "shard", F.arrow_udf(_first_words, "string")("text", "words").alias("text"))
 
 
@@ -139,7 +139,7 @@ def _plan(
         raise ValueError("a weight cannot be negative")
     caps = [most_epochs * size for size in sizes.values()]
     targets = capped_targets(Fraction(share) * sum(sizes.values()), [weights.get(name, 0) for name in sizes], caps)
-    block_words = max(1, min(block_words, sum(targets) // (_LEAST_BLOCKS_PER_SOURCE * max(len(sizes), 1))))
+    block_words = max(1, min([block_words, *(target // _LEAST_BLOCKS_PER_SOURCE for target in targets if target)]))
     blocks = round(sum(targets) / block_words)
 
     # A further seat never costs a party one, so differences of these running totals are the shards' quotas.
