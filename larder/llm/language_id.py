@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.parts import Batches, as_binaries, count_parts, from_binaries, map_parts, offsets_of, owners_of
-from larder.llm.rows import texts_of
+from larder.llm.rows import join_by_id, texts_of
 from larder.llm.words import slices
 from larder.operators.joins import lookup
 from larder.operators.ordering import top_per_group
-from larder.storage.scratch import stored_steps
+from larder.storage.scratch import Steps, stored_steps
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2000
@@ -40,6 +40,7 @@ FAMILIES = {
     "turkic": ("az", "kk", "ky", "tk", "tr", "tt", "uz"),
 }
 
+_SLICE_BYTES = 2**19
 _HASH_BITS = 12
 _NGRAM_BYTES = (2, 3, 4)
 _FEATURES = 2**_HASH_BITS + 1
@@ -105,11 +106,7 @@ def fit_language_model(
     spark = labelled.sparkSession
     texts = texts_of(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull() & _has_letter())
     with stored_steps(spark) as steps:
-        order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-        drawn = steps.store(top_per_group(texts.drop("text"), ["lang"], order, sample_per_language, "rank"))
-        languages = sorted(row.lang for row in drawn.where("rank = 1").take(MOST_LANGUAGES + 1))
-        if len(languages) > MOST_LANGUAGES:
-            raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
+        languages, drawn = _draw_sample(steps, texts, sample_per_language, seed)
         grouped = _group_by_family(languages, families)
         pairs = [((one,), (other,)) for family in grouped for one, other in combinations(family, 2)]
         contests = _family_contests(grouped) + pairs
@@ -122,7 +119,7 @@ def fit_language_model(
             for sign, side in zip((1, -1), sides, strict=True)
             for language in side
         ]
-        sample = lookup(texts, drawn.select("doc_id", "rank"), ["doc_id"], "inner")
+        sample = join_by_id(texts, drawn)
         examples = sample.mapInArrow(_examples, "lang string, rank int, features binary")
         examples = examples.join(spark.createDataFrame(pa.Table.from_pylist(roles)), "lang").where("rank <= quota")
         fit = partial(_fit_machine, seed)
@@ -175,14 +172,16 @@ def text_features(texts: pa.Array) -> np.ndarray:
     gap = max(_NGRAM_BYTES) - 1
     letters = np.insert(letters, np.repeat(offsets_of(lengths), gap), 0)
     # The four bytes that start at each place, as one number.
-    quads = np.ndarray(len(letters) - gap, "<u4", letters, strides=1).copy()
-    cells = owners_of(lengths + gap).astype(np.int64) * _FEATURES
+    quads = np.ndarray(len(letters) - gap, "<u4", letters, strides=1)
+    owners = owners_of(lengths + gap)
 
     counts = np.zeros(len(lengths) * _FEATURES, np.float32)
-    for size in _NGRAM_BYTES:
-        # Multiplicative hashing, which sends the blank n-gram to bucket 0.
-        buckets = (quads & (256**size - 1)) * np.uint32(0x9E3779B1**size % 2**32) >> (32 - _HASH_BITS)
-        counts += np.bincount(cells + buckets, minlength=len(counts))
+    for start in range(0, len(quads), _SLICE_BYTES):
+        some, cells = quads[start:][:_SLICE_BYTES].copy(), owners[start:][:_SLICE_BYTES] * np.int64(_FEATURES)
+        for size in _NGRAM_BYTES:
+            # Multiplicative hashing, which sends the blank n-gram to bucket 0.
+            buckets = (some & (256**size - 1)) * np.uint32(0x9E3779B1**size % 2**32) >> (32 - _HASH_BITS)
+            counts += np.bincount(cells + buckets, minlength=len(counts))
     counts = counts.reshape(-1, _FEATURES)
     counts[:, 0] = 0
     features = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
@@ -194,6 +193,19 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _draw_sample(steps: Steps, texts: DataFrame, size: int, seed: int) -> tuple[list[str], DataFrame]:
+    """The languages, and the `doc_id` and `rank` of those of each one's documents that draw the lowest lots."""
+    lots = steps.store(texts.select("doc_id", "lang", F.xxhash64(F.lit(seed), "doc_id").alias("lot")))
+    counts = steps.store(lots.groupBy("lang").count())
+    languages = sorted(row.lang for row in counts.take(MOST_LANGUAGES + 1))
+    if len(languages) > MOST_LANGUAGES:
+        raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
+    # Only the lots that stand a chance are ranked, however many documents a language has.
+    stands_a_chance = F.col("lot") / 2.0**64 + 0.5 <= (2 * size + 100) / F.col("count")
+    low = lookup(lots, counts, ["lang"], "inner").where(stands_a_chance)
+    return languages, steps.store(top_per_group(low, ["lang"], ["lot"], size, "rank").select("doc_id", "rank"))
+
+
 def _group_by_family(languages: list[str], families: Mapping[str, Sequence[str]]) -> list[tuple[str, ...]]:
     relatives = {code: tuple(codes) for codes in families.values() for code in codes}
     grouped = {}
@@ -210,7 +222,7 @@ def _family_contests(families: list[tuple[str, ...]]) -> list[Sides]:
 
 def _small_slices(batches: Batches) -> Batches:
     """Slices that stay small although each row, however short, gets a full row of features."""
-    return slices(batches, 2**19, bytes_per_row=2**10)
+    return slices(batches, _SLICE_BYTES, bytes_per_row=2**10)
 
 
 def _examples(batches: Batches) -> Batches:
