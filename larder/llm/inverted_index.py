@@ -9,10 +9,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.parts import Batches, as_binaries, from_binaries, owners_of
+from larder.llm.parts import Batches, owners_of
 from larder.llm.rows import texts_of
 from larder.llm.words import SLICE_BYTES, Words, hash_strings, slices
 
@@ -62,11 +63,13 @@ class Shard(NamedTuple):
     frequencies: np.ndarray
 
     def to_row(self) -> pa.RecordBatch:
+        """The shard as one row, with each array as a compressed value."""
         arrays = (array.astype(_STORED_TYPES[name], copy=False) for name, array in self._asdict().items())
-        return pa.record_batch([as_binaries(array, [len(array)]) for array in arrays], names=self._fields)
+        return pa.record_batch([[zstandard.compress(array.tobytes(), level=1)] for array in arrays], names=self._fields)
 
     @classmethod
     def from_rows(cls, batches: Batches) -> Iterator["Shard"]:
+        """The shards in some rows, one at a time."""
         return (cls(*arrays) for arrays in _stored_arrays(batches, cls._fields))
 
 
@@ -135,7 +138,7 @@ def _invert(doc_ids: list[int], postings: list[Postings]) -> pa.RecordBatch:
 def _stored_arrays(batches: Batches, names: Sequence[str]) -> Iterator[list[np.ndarray]]:
     for batch in batches:
         for row in range(batch.num_rows):
-            yield [from_binaries(batch[name].slice(row, 1), _STORED_TYPES[name])[0] for name in names]
+            yield [np.frombuffer(zstandard.decompress(batch[name][row].as_py()), _STORED_TYPES[name]) for name in names]
 
 
 def _list_lengths(batches: Batches) -> Batches:
