@@ -7,14 +7,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.rows import join_by_id, one_per_id
-from larder.llm.words import word_bounds, word_count
+from larder.llm.words import word_count, word_ranges
 from larder.operators.joins import lookup
 from larder.operators.ordering import with_preceding_sums
-from larder.storage.scratch import materialize
+from larder.storage.scratch import materialize, stored_steps
 
 Weights = Mapping[str | None, float]
 
@@ -31,7 +31,7 @@ class Mix:
 
     `quotas` has the `blocks` and `words` that each `source` gives each `shard`. `documents` has, for every document,
     `doc_id`, `size`, `source_size`, its source's `target` and the words `taken` from it. `spans` says where those go:
-    for each `doc_id`, pass over the source (`epoch`) and `shard`, the words from `start` up to `stop`.
+    for each `doc_id` and `size`, pass over the source (`epoch`) and `shard`, the words from `start` up to `stop`.
     """
 
     block_words: int
@@ -97,7 +97,8 @@ def mix_sources(
         raise ValueError("epochs, shards and block size must be positive, and the share not negative")
     # A struct, unlike its bare field, equals itself in a join when the field is null.
     source = F.struct(F.col("source").alias("name")).alias("source")
-    sized = materialize(_inputs(documents).select("doc_id", source, word_count("text").alias("size")))
+    with stored_steps(documents.sparkSession):
+        sized = materialize(_inputs(documents).select("doc_id", source, word_count("text").alias("size")))
     sizes = _source_sizes(sized, MOST_QUOTAS // shards)
     weights = weights(list(sizes)) if callable(weights) else weights
     block_words, plan = _plan(sizes, weights, share, most_epochs, shards, block_words)
@@ -114,9 +115,10 @@ def mixed_texts(documents: DataFrame, mix: Mix) -> DataFrame:
 
     A text that is taken whole is unchanged.
     """
-    takes = mix.spans.groupBy("doc_id", "epoch").agg(F.min("shard").alias("shard"), F.max("stop").alias("words"))
+    takes = mix.spans.groupBy("doc_id", "epoch", "size").agg(F.min("shard").alias("shard"), F.max("stop").alias("stop"))
     joined = join_by_id(_inputs(documents), materialize(takes))
-    return joined.select("doc_id", "epoch", "shard", F.arrow_udf(_first_words, "string")("text", "words").alias("text"))
+    beginning = F.when(F.col("stop") < F.col("size"), word_ranges("text", F.array(F.lit(0)), F.array("stop")))
+    return joined.select("doc_id", "epoch", "shard", F.coalesce(beginning, "text").alias("text"))
 
 
 def _inputs(documents: DataFrame) -> DataFrame:
@@ -173,21 +175,11 @@ def _spans(placed: DataFrame, most_epochs: int) -> DataFrame:
     passes = passes.withColumn("first", F.col("epoch") * F.col("source_size") + F.col("before"))
     passes = passes.where((F.col("size") > 0) & (F.col("first") < F.element_at("bounds", -1)))
 
-    def shard_of(word):
+    def shard_of(word: Column) -> Column:
         return F.least(F.size(F.filter("bounds", lambda bound: bound <= word)), F.size("bounds") - 1) - 1
 
     touched = F.sequence(shard_of(F.col("first")), shard_of(F.col("first") + F.col("size") - 1))
     start = F.greatest(F.get("bounds", "shard") - F.col("first"), F.lit(0))
     stop = F.least(F.get("bounds", F.col("shard") + 1) - F.col("first"), "size")
-    spans = passes.withColumn("shard", F.explode(touched))
-    return spans.select("doc_id", "epoch", "shard", start.alias("start"), stop.alias("stop")).where("start < stop")
-
-
-def _first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
-    def beginning(text: bytes, count: int) -> bytes:
-        ends = word_bounds(text)[1]
-        return text[: ends[count - 1]] if count < len(ends) else text
-
-    rows = zip(texts.cast(pa.large_binary()), counts.to_pylist(), strict=True)
-    beginnings = (beginning(text.as_py(), count) for text, count in rows)
-    return pa.array(beginnings, pa.binary(), size=len(texts)).view(pa.string())
+    spans = passes.withColumn("shard", F.explode(touched)).withColumns({"start": start, "stop": stop})
+    return spans.select("doc_id", "size", "epoch", "shard", "start", "stop").where("start < stop")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.llm.key_counts import Counted, Keys, count_keys
 from larder.llm.parts import as_lists, offsets_of, owners_of
 from larder.llm.rows import Keyed, join_by_id, sized_texts_of
-from larder.llm.words import LONGEST_WINDOW, SLICE_BYTES, Words, rabin_karp, word_bounds
+from larder.llm.words import LONGEST_WINDOW, SLICE_BYTES, Words, rabin_karp, word_ranges
 from larder.storage.scratch import materialize, stored_steps
 
 WINDOW_WORDS = 50
@@ -39,7 +39,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, slice_bytes
     """
     texts = sized_texts_of(documents)
     joined = join_by_id(texts.rows, _intervals(texts, window, slice_bytes))
-    return joined.withColumn("text", F.arrow_udf(_cut_all, "string")("text", "intervals"))
+    starts, stops = F.array_prepend("intervals.stop", 0), F.array_append("intervals.start", F.col("n_words"))
+    rest = F.when(F.col("n_removed") > 0, word_ranges("text", starts, stops))
+    return joined.withColumn("text", F.coalesce(rest, "text"))
 
 
 def _intervals(texts: Keyed, window: int, slice_bytes: int) -> DataFrame:
@@ -79,17 +81,3 @@ def _merge_windows(window: int, windows: Counted) -> pa.RecordBatch:
         "intervals": as_lists(intervals, np.bincount(owner, minlength=len(n_words))),
     }
     return pa.record_batch(columns)
-
-
-def _cut_all(texts: pa.Array, intervals: pa.Array) -> pa.Array:
-    pairs = zip(texts.cast(pa.large_binary()), intervals.to_pylist(), strict=True)
-    remains = (_cut(text.as_py(), spans) for text, spans in pairs)
-    return pa.array(remains, pa.binary(), size=len(texts)).view(pa.string())
-
-
-def _cut(text: bytes | None, intervals: list[dict]) -> bytes | None:
-    if not intervals:
-        return text
-    starts = np.append(word_bounds(text)[0], len(text))
-    edges = [0, *(starts[interval[edge]] for interval in intervals for edge in ("start", "stop")), len(text)]
-    return b"".join(text[begin:end] for begin, end in zip(edges[::2], edges[1::2], strict=True))

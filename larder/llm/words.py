@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.parts import Batches, from_binaries, offsets_of, ranges, sum_runs
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+_WORD, _BLANKS = r"[^\x20\x09-\x0D]++", r"[\x20\x09-\x0D]*+"
 
 # Polynomials modulo 2**64 collide on certain sequences of about a thousand elements, whatever their base.
 LONGEST_WINDOW = 256
@@ -86,14 +86,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def _is_in_word(raw: np.ndarray) -> np.ndarray:
-    return (raw != 0x20) & ((raw < 0x09) | (raw > 0x0D))
+def word_ranges(text: Column | str, starts: Column, stops: Column) -> Column:
+    """A text's leading white space, and some ranges [start, stop) of its words, each with the white space after it."""
 
+    def chosen(words: Column) -> Column:
+        runs = F.zip_with(starts, stops, lambda start, stop: F.slice(words, start + 1, stop - start))
+        return F.array_join(F.flatten(runs), "")
 
-def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The byte at which each word starts, and the one before which it ends."""
-    edges = np.flatnonzero(np.diff(_is_in_word(np.frombuffer(text, np.uint8)), prepend=False, append=False))
-    return edges[::2], edges[1::2]
+    # As the one element of an array, the words are found once and not for each range.
+    kept = F.transform(F.array(F.regexp_extract_all(text, F.lit(_WORD + _BLANKS), 0)), chosen)[0]
+    return F.concat(F.regexp_extract(text, rf"\A{_BLANKS}", 0), kept)
 
 
 def word_count(text: Column | str) -> Column:
@@ -101,7 +103,7 @@ def word_count(text: Column | str) -> Column:
 
     def count(texts: pa.Array) -> pa.Array:
         raw, lengths = from_binaries(texts.fill_null(""), np.uint8)
-        in_word = _is_in_word(raw)
+        in_word = (raw != 0x20) & ((raw < 0x09) | (raw > 0x0D))
         continues = np.roll(in_word, 1)
         continues[offsets_of(lengths)[:-1][lengths > 0]] = False
         return pa.array(np.diff(np.searchsorted(np.flatnonzero(in_word > continues), offsets_of(lengths))))
