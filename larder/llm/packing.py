@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from larder.llm.parts import Batches, count_parts, hashed_part, map_parts, ranges
+from larder.llm.rows import join_by_id
 from larder.storage.scratch import materialize, stored_steps
 
-SEQUENCES_PER_TASK = 4096
+SEQUENCES_PER_TASK = 8192
 
 _PIECES_PER_TASK = 200_000
 _MOST_SWEEPS = 30
@@ -30,21 +30,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, sequences_per_task: int = SEQU
     for those that bear a result's name. Equal rows are all packed, and numbered from 0 in `copy`. A length that is
     null, below 1 or above the capacity is an error. The result depends on the rows alone, not on their order.
     """
-    pieces = pieces.drop("copy", "sequence_id", "offset")
+    rows = pieces.drop("copy", "sequence_id", "offset").select(F.struct("*").alias("row")).groupBy("row").count()
     with stored_steps(pieces.sparkSession):
-        distinct = materialize(pieces.select(F.struct("*").alias("row")).groupBy("row").count())
-    length = F.col("row.length")
-    misfits = F.count_if(length.isNull() | ~length.between(1, capacity))
-    count, tokens, misfits = distinct.agg(F.sum("count"), F.sum(length * F.col("count")), misfits).first()
-    if misfits:
-        raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}")
-
-    parts = max(count_parts(tokens or 0, sequences_per_task * capacity), count_parts(count or 0, _PIECES_PER_TASK))
-    copies = distinct.select("row", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy"))
-    dealt = copies.withColumn("lot", F.xxhash64("row", "copy")).withColumn("part", hashed_part(parts, "lot"))
-    schema = StructType(copies.schema.fields).add("sequence_id", "long").add("offset", "long")
-    placed = map_parts(dealt, parts, partial(_pack_part, capacity), schema)
-    return placed.select("row.*", "sequence_id", "offset", "copy")
+        distinct = materialize(rows.withColumns({"number": F.monotonically_increasing_id(), "hash": F.xxhash64("row")}))
+        lengths = distinct.select("number", "hash", "count", "row.length")
+        places = materialize(_place(lengths, capacity, sequences_per_task))
+    return join_by_id(distinct, places, key="number").select("row.*", "sequence_id", "offset", "copy")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -138,14 +129,29 @@ class _Search:
         self.homes[piece] = target
 
 
+def _place(distinct: DataFrame, capacity: int, sequences_per_task: int) -> DataFrame:
+    """The sequence and offset of each of the `count` copies of each piece."""
+    length = F.col("length")
+    misfits = F.count_if(length.isNull() | ~length.between(1, capacity))
+    count, tokens, misfits = distinct.agg(F.sum("count"), F.sum(length * F.col("count")), misfits).first()
+    if misfits:
+        raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}")
+
+    parts = max(count_parts(tokens or 0, sequences_per_task * capacity), count_parts(count or 0, _PIECES_PER_TASK))
+    copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    dealt = copies.withColumn("part", hashed_part(parts, "hash", "copy"))
+    schema = "number long, copy long, sequence_id long, offset long"
+    return map_parts(dealt, parts, partial(_pack_part, capacity), schema, F.xxhash64("copy", "hash"))
+
+
 def _pack_part(capacity: int, part: int, batches: Batches) -> Batches:
-    pieces = pa.Table.from_batches(batches).sort_by("lot")
-    lengths = pieces.flatten()["row.length"].to_pylist()
+    pieces = pa.Table.from_batches(batches)
+    lengths = pieces["length"].to_pylist()
     sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
-    for number, members in enumerate(improve_by_swaps(lengths, best_fit(lengths, capacity), capacity)):
+    for sequence, members in enumerate(improve_by_swaps(lengths, best_fit(lengths, capacity), capacity)):
         offset = 0
         for piece in members:
-            sequence_ids[piece], offsets[piece] = part << 32 | number, offset
+            sequence_ids[piece], offsets[piece] = part << 32 | sequence, offset
             offset += lengths[piece]
-    placed = pa.table({"row": pieces["row"], "copy": pieces["copy"], "sequence_id": sequence_ids, "offset": offsets})
-    yield from placed.to_batches()
+    columns = {"number": pieces["number"], "copy": pieces["copy"], "sequence_id": sequence_ids, "offset": offsets}
+    yield from pa.table(columns).to_batches()

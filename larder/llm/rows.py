@@ -48,10 +48,10 @@ def sized_texts_of(documents: DataFrame) -> Keyed:
     return one_per_id(texts, "doc_id", F.octet_length("text"))
 
 
-def join_by_id(documents: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join documents to a stored table with few rows for each `doc_id`. Where that is small, no text is sorted."""
+def join_by_id(rows: DataFrame, verdicts: DataFrame, how: str = "inner", key: str = "doc_id") -> DataFrame:
+    """Join wide rows to a stored table with few rows for each id. Where that is small, the wide rows are not sorted."""
     strategy = "broadcast" if fits_broadcast(verdicts) else "shuffle_hash" if fits_hash_join(verdicts) else "merge"
-    return documents.join(verdicts.hint(strategy), "doc_id", how)
+    return rows.join(verdicts.hint(strategy), key, how)
 
 
 def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from larder.llm.words import Words, hash_strings, slices
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers words until they have this many ids. Frequent words come early, so the first are the ones to keep.
-_REMEMBERED_IDS = 6_000_000
+_REMEMBERED_IDS = 4_000_000
 
 # New words are encoded many at a time, with this rare word after each to tell where its ids end.
 _WORDS_PER_CALL = 500
@@ -102,6 +102,7 @@ class Encoder:
 def _cut(shared: Broadcast, end_id: int, most_tokens: int, batches: Batches) -> Batches:
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder has met.
     if "encoder" not in shared.value:
+        pa.default_memory_pool().release_unused()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         shared.value["encoder"] = Encoder(shared.value["definition"])
     encoder = shared.value["encoder"]
