@@ -13,6 +13,9 @@ _MOST_SALTS = 4096
 _SALTS_PER_TASK = 4
 _SAMPLE_SHARE = 0.01
 
+# In a small sample every key would else look hot.
+_LEAST_SAMPLED_ROWS = 10
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
@@ -62,4 +65,4 @@ def _hot_keys(rows: DataFrame, key: Column, parts: int) -> list[int]:
     sizes = sample.rollup("key").agg(F.count("*").alias("rows"))
     # The rollup's total has no key, and sorts first.
     largest = sizes.orderBy(F.desc("rows"), "key").take(min(parts, _MOST_HOT_KEYS) + 1)
-    return [row.key for row in largest[1:] if row.rows * parts > largest[0].rows]
+    return [row.key for row in largest[1:] if row.rows * parts > largest[0].rows and row.rows >= _LEAST_SAMPLED_ROWS]
