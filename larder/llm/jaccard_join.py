@@ -297,7 +297,10 @@ def _across_components(listed: DataFrame, least: _Threshold) -> DataFrame:
 
 
 def _sum_overlaps(candidates: DataFrame, sets: DataFrame, least: _Threshold) -> DataFrame:
-    """Count each candidate's overlap in every fragment, and keep the pairs whose sum reaches the threshold."""
+    """Count each candidate's overlap in every fragment, and keep the pairs whose sum reaches the threshold.
+
+    A pivot is a hot key of the second join. Nothing needs its rows together, so adaptive execution splits them.
+    """
     segments = sets.select("id", F.inline("segments"))
     paired = (
         candidates.select("a", "b", F.col("a.id").alias("id"))
