@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.inverted_index import InvertedIndex, Postings, Shard
-from larder.llm.parts import Batches, count_parts, hashed_part, offsets_of, owners_of, ranges, search_in_blocks
+from larder.llm.parts import (
+    Batches,
+    count_parts,
+    hashed_part,
+    offsets_of,
+    owners_of,
+    part_in_turn,
+    ranges,
+    search_in_blocks,
+)
 from larder.llm.rows import texts_of
 from larder.llm.words import slices
 from larder.operators.joins import lookup
@@ -30,7 +39,7 @@ from larder.storage.scratch import materialize, stored_steps
 
 QUERY_TERMS_PER_TASK = 2_000_000
 
-_SHARDS_PER_TASK = 32
+_SHARDS_PER_TASK = 8
 _BLOCK_DOCUMENTS = 8
 
 # A list lags if it holds more than one in so many of a shard's documents, as far as the room for such lists goes.
@@ -91,7 +100,7 @@ def search(
         found = search_in_blocks(
             weighted.select("query_id", "terms.term", "terms.documents", hashed_part(blocks, "query_id").alias("part")),
             blocks,
-            index.shards.select(*Shard._fields, hashed_part(groups, "doc_ids").alias("part")),
+            index.shards.select(*Shard._fields, part_in_turn(groups).alias("part")),
             groups,
             partial(_search_shards, scoring, k),
             "query_id long, doc_id long, units long",

@@ -25,6 +25,12 @@ def hashed_part(parts: int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
 
 
+def part_in_turn(parts: int) -> Column:
+    """Each of the parts in turn, which deals a few large rows more evenly than a hash. The rows must be stored ones."""
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    return ((F.spark_partition_id() + place_in_task) % parts).cast("int")
+
+
 def map_parts(
     rows: DataFrame, parts: int, work: Callable[[int, Batches], Batches], schema: StructType | str, *order: Column | str
 ) -> DataFrame:
