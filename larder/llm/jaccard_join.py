@@ -120,7 +120,7 @@ def _distinct_sets(
         raise ValueError(f"an n-gram holds 1 to {LONGEST_WINDOW} words, not {words}")
     shingle, cut = partial(_shingle, words), partial(_cut_into_segments, least)
     texts = sized_texts_of(documents)
-    sets = steps.store(count_keys(texts, shingle, cut, _SETS, with_values=True, slice_bytes=slice_bytes))
+    sets = steps.store(count_keys(steps, texts, shingle, cut, _SETS, with_values=True, slice_bytes=slice_bytes))
     copies = sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     found = lookup(sets, steps.store(copies.where("copies > 1")), ["digest"])
     found = found.withColumn("set_id", F.coalesce("first", "id"))

@@ -25,6 +25,7 @@ from larder.llm.parts import Batches, as_binaries, count_parts, from_binaries, m
 from larder.llm.rows import Keyed
 from larder.llm.words import SLICE_BYTES, slices
 from larder.operators.sizing import is_shuffled
+from larder.storage.scratch import Steps
 
 # A bucket gets the keys of as much text as this many slices hold.
 _SLICES_PER_BUCKET = 3
@@ -61,6 +62,7 @@ Conclude = Callable[[Counted], pa.RecordBatch]
 
 
 def count_keys(
+    steps: Steps,
     texts: Keyed,
     find_keys: FindKeys,
     conclude: Conclude,
@@ -74,7 +76,8 @@ def count_keys(
     # A retried task must cut the same slices, or its receipts would not match the answers to its first try.
     in_order = texts.rows.sortWithinPartitions("doc_id") if is_shuffled(texts.rows) else texts.rows
     questions = in_order.mapInArrow(partial(_ask, find_keys, buckets, slice_bytes), _PARCELS)
-    answers = map_parts(questions, buckets, partial(_answer, with_values), _PARCELS)
+    # Once the answers are stored, the much larger questions leave the disk and are never computed again.
+    answers = steps.store(map_parts(questions, buckets, partial(_answer, with_values), _PARCELS))
     by_slice = answers.withColumn("part", F.pmod("slice", F.lit(buckets)).cast("int"))
     return map_parts(by_slice, buckets, partial(_conclude, conclude, with_values), schema)
 

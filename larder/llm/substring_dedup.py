@@ -48,8 +48,8 @@ def _intervals(texts: Keyed, window: int, slice_bytes: int) -> DataFrame:
     if not 1 <= window <= LONGEST_WINDOW:
         raise ValueError(f"a window holds 1 to {LONGEST_WINDOW} words, not {window}")
     windows, merge = partial(_windows, window), partial(_merge_windows, window)
-    with stored_steps(texts.rows.sparkSession):
-        return materialize(count_keys(texts, windows, merge, _INTERVALS, slice_bytes=slice_bytes))
+    with stored_steps(texts.rows.sparkSession) as steps:
+        return materialize(count_keys(steps, texts, windows, merge, _INTERVALS, slice_bytes=slice_bytes))
 
 
 def _windows_in(n_words: np.ndarray, window: int) -> np.ndarray:
