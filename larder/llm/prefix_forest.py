@@ -108,7 +108,9 @@ class Forest:
         unmet = self.ids != own_id
         best, scores = np.empty(0, np.int64), np.empty(0)
         lows = highs = np.searchsorted(self.strings, strings)
-        for depth in range(self._longest_prefix(strings, lows), -1, -1):
+        depth = _STRING_BITS + 1
+        while depth > 0:
+            depth = min(depth - 1, self._longest_prefix(strings, lows, highs))
             span = 1 << (_STRING_BITS - depth)
             firsts = strings & -span
             starts, stops = np.searchsorted(self.strings, firsts), np.searchsorted(self.strings, firsts + span)
@@ -131,10 +133,10 @@ class Forest:
             strings[tree] = padded.view(">i8")[:, 0] | tree << _STRING_BITS
         return strings
 
-    def _longest_prefix(self, strings: np.ndarray, places: np.ndarray) -> int:
-        """The descent: in a sorted array, the longest match is with one of the two neighbouring strings."""
-        neighbours = self.strings.take([places - 1, places], mode="clip")
-        return _STRING_BITS - int((neighbours ^ strings).min()).bit_length()
+    def _longest_prefix(self, strings: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> int:
+        """The longest match outside the ranges already met. In a sorted array it is with a string next to them."""
+        neighbours = self.strings.take([lows - 1, highs], mode="clip")
+        return max(_STRING_BITS - int((neighbours ^ strings).min()).bit_length(), 0)
 
     def _best(self, candidates: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         if len(candidates) > k:
