@@ -5,9 +5,10 @@ Every step takes many days at once and replaces exactly those days, so it can be
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import days_between, is_one_of
@@ -22,7 +23,8 @@ from larder.sources import feed
 from larder.sources.named_tables import read_table
 from larder.storage.lake import Lake
 from larder.storage.load_log import BRONZE, SILVER, WAREHOUSE, Written
-from larder.storage.scratch import materialize
+from larder.storage.scratch import cached, materialize
+from larder.storage.tables import DailyTable
 
 JOB = TABLE = "oos"
 
@@ -51,12 +53,16 @@ class FeedLoad:
         """
         return self.silver.replace(history.select("feed_date", "product_id", "ds").distinct())
 
-    def run(self, responses: DataFrame, days: Sequence[date]) -> None:
-        """Take the days' responses through bronze and silver, then republish the whole history."""
+    def run(self, responses: DataFrame, days: Sequence[date], history: DataFrame | None = None) -> None:
+        """Take the days' responses through bronze and silver, then republish the whole history.
+
+        A lake's first load may bring a `history`, which is adopted while the responses land.
+        """
         responses = responses.where(is_one_of("ds", days))
         load_day = max(days, default=date.today())
         attempt = self.lake.log.begin(JOB, load_day)
-        attempt.step(TABLE, BRONZE, lambda: self.land(responses))
+        landing = partial(attempt.step, TABLE, BRONZE, lambda: self.land(responses))
+        in_parallel(self.lake.spark, [landing] if history is None else [landing, partial(self.adopt, history)])
         attempt.step(TABLE, SILVER, lambda: self.refine(responses, days, self.documents.read_days(days)))
         attempt.step(TABLE, WAREHOUSE, lambda: self.publish(self.silver.read(), load_day))
         attempt.finish()
@@ -75,19 +81,18 @@ class FeedLoad:
                 "file_name": F.concat(prefix, F.col("ds").cast("string"), F.lit(".json")),
             }
         )
-        stored = [table for table in (self.documents, self.errors) if table.exists()]
-        days = distinct_days(responses) if stored else []
-        for table in stored:
-            candidates = candidates.unionByName(table.read_days(days))
-        kept = materialize(feed.latest_responses(candidates, "file_name"))
-        documents, errors = in_parallel(
-            self.lake.spark,
-            [
-                lambda: self.documents.replace_days(kept.where(F.col("kind") == feed.DATA)),
-                lambda: self.errors.replace_days(kept.where(F.col("kind") != feed.DATA)),
-            ],
-        )
-        return Written(documents, errors)
+        tables = {self.documents: F.col("kind") == feed.DATA, self.errors: F.col("kind") != feed.DATA}
+        days = distinct_days(responses) if any(table.exists() for table in tables) else []
+
+        def land_in(table: DailyTable) -> int:
+            rows = candidates.where(tables[table])
+            if table.exists():
+                rows = rows.unionByName(table.read_days(days))
+            return table.replace_days(feed.latest_responses(rows))
+
+        # Both writes share one reading of each body.
+        with cached(candidates, eagerly=False):
+            return Written(*in_parallel(self.lake.spark, [partial(land_in, table) for table in tables]))
 
     def refine(self, responses: DataFrame, days: Sequence[date], documents: DataFrame | None = None) -> Written:
         """Replace the silver rows of those days that have a document, and give every day a status row.
@@ -98,17 +103,19 @@ class FeedLoad:
         responses = responses.where(is_one_of("ds", days))
         if documents is None:
             documents = feed.current_documents(responses)
-        elements = materialize(feed.read_elements(documents))
-        loaded_days = distinct_days(elements)
-        rows, rejected = in_parallel(
+        read = Observation()
+        elements = materialize(feed.read_elements(documents).observe(read, F.collect_set("ds").alias("days")))
+        loaded_days = read.get["days"]
+        rows, rejected, status = in_parallel(
             self.lake.spark,
             [
                 lambda: self.silver.replace_days(feed.valid_elements(elements).distinct(), loaded_days),
                 lambda: self.quarantine.replace_days(feed.invalid_elements(elements), loaded_days),
+                # One row for each day, which is stored only once its rows are.
+                lambda: self.lake.spark.createDataFrame(_day_status(days, responses, elements).toArrow()),
             ],
         )
-        status = _day_status(days, responses, elements, self.silver.read_days(loaded_days))
-        self.day_status.replace_where(is_one_of("ds", days), status)
+        self.day_status.replace_where(is_one_of("ds", days), status.coalesce(1))
         return Written(rows, rejected)
 
     def publish(self, history: DataFrame, load_day: date) -> Written:
@@ -151,22 +158,19 @@ class FeedLoad:
         return self.day_status.read().where(F.col("ds").between(first, last))
 
 
-def _day_status(days: Sequence[date], responses: DataFrame, elements: DataFrame, silver: DataFrame) -> DataFrame:
-    counted = [
-        responses.groupBy("ds").agg(F.count("*").alias("responses")),
-        elements.groupBy("ds").agg(
-            F.count_if(F.zeroifnull("element_index") == 0).alias("documents"),
-            F.count("element_index").alias("elements"),
-            F.count("reason").alias("rejected"),
-        ),
-        silver.groupBy("ds").agg(F.count("*").alias("silver_rows")),
-    ]
-    counts = days_frame(responses.sparkSession, days)
-    for part in counted:
-        counts = counts.unionByName(part, allowMissingColumns=True)
-    return counts.groupBy("ds").agg(
-        F.when(F.sum("documents") > 0, "loaded").otherwise("no_data").alias("status"),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in _DAY_COUNTS),
+def _day_status(days: Sequence[date], responses: DataFrame, elements: DataFrame) -> DataFrame:
+    is_element = F.col("response_id").isNotNull()
+    is_valid = F.col("element_index").isNotNull() & F.col("reason").isNull()
+    rows = elements.drop("element")
+    for further in (responses.select("ds", F.lit(True).alias("is_response")), days_frame(rows.sparkSession, days)):
+        rows = rows.unionByName(further, allowMissingColumns=True)
+    return rows.groupBy("ds").agg(
+        F.when(F.bool_or(is_element), "loaded").otherwise("no_data").alias("status"),
+        F.count("is_response").alias("responses"),
+        F.count_if(is_element & (F.zeroifnull("element_index") == 0)).alias("documents"),
+        F.count("element_index").alias("elements"),
+        F.count("reason").alias("rejected"),
+        F.count_distinct(F.when(is_valid, F.col("feed_date")), "product_id").alias("silver_rows"),
     )
 
 
@@ -174,8 +178,7 @@ def oos_daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every day that has responses on top of the earlier history, and return the published facts."""
     responses = read_table(spark, sf_dir, "oos_responses")
     load = FeedLoad(Lake.trial(spark))
-    load.adopt(read_table(spark, sf_dir, "oos_history"))
-    load.run(responses, distinct_days(responses))
+    load.run(responses, distinct_days(responses), read_table(spark, sf_dir, "oos_history"))
     return load.warehouse.read(FACT_OOS.name)
 
 

@@ -83,11 +83,12 @@ def stored_steps(spark: SparkSession) -> Iterator[Steps]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute and cache rows for the length of the block. What is lost with an executor is computed again."""
+def cached(rows: DataFrame, eagerly: bool = True) -> Iterator[DataFrame]:
+    """Cache rows for the length of the block. What is lost with an executor is computed again."""
     rows.persist()
     try:
-        rows.count()
+        if eagerly:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()
