@@ -2,7 +2,7 @@
 
 Left to itself, `from_json` accepts single quotes and NaN, ignores whatever follows the first value,
 reads the number 7 and the string "7" alike, and gives up on a whole text over one very long number or
-very deep value. The helpers here close those gaps.
+key or one very deep value. The helpers here close those gaps.
 """
 
 from pyspark.sql import Column
@@ -18,6 +18,10 @@ _STANDARD_JSON = {
 # Spark can skip a value of any depth, but cannot hand back one that is nested about 1,000 deep.
 _DEEPEST_KEPT = 500
 
+# Nor can it read a key of over 50,000 characters. This matches a string, but for all after its first thousand.
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})'
+_STRING_START_AND_END = rf'("{_CHARACTER}{{0,1000}}+){_CHARACTER}*+("?)'
+
 # Every string in a document gets this first character before it is parsed. No other JSON value
 # starts with it, so a value that Spark hands back as bare text still shows whether it had quotes.
 _STRING_TAG = "~"
@@ -33,12 +37,12 @@ def is_well_formed(text: Column) -> Column:
     The text is put in an array ahead of its own hash. The parser reaches that hash as the second
     and last element only if the text is one whole value with nothing after it.
 
-    A text that fails, but is long enough to be too deep, is read again and merely skipped: once as a member
+    A text that fails, but is long enough to exceed a limit, is read again and merely skipped: once as a member
     and once as an element. Only a single value can be both.
     """
     seal = F.xxhash64(text).cast("string")
     listed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STANDARD_JSON)
-    twice = F.format_string('{"member": %1$s, "elements": [%1$s], "seal": %2$s}', text, seal)
+    twice = F.format_string('{"member": %1$s, "elements": [%1$s], "seal": %2$s}', _clipped(text), seal)
     is_skipped = F.from_json(twice, "seal string", _STANDARD_JSON)["seal"].eqNullSafe(seal)
     return F.slice(listed, 2, 2).eqNullSafe(F.array(seal)) | ((F.octet_length(text) > 2 * _DEEPEST_KEPT) & is_skipped)
 
@@ -60,8 +64,12 @@ def array_values(text: Column) -> Column:
 
 
 def _parsed(text: Column, container: str) -> Column:
-    """A well-formed text's values. If it is too deep for Spark, the containers far down are emptied first."""
-    return F.coalesce(*(F.from_json(form, container, _STANDARD_JSON) for form in (text, _shallow(text))))
+    """A well-formed text's values. If it is too much for Spark, long strings and deep containers are cut first."""
+    return F.coalesce(*(F.from_json(form, container, _STANDARD_JSON) for form in (text, _shallow(_clipped(text)))))
+
+
+def _clipped(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_START_AND_END, "$1$2")
 
 
 def _shallow(text: Column) -> Column:

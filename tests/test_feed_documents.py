@@ -128,13 +128,16 @@ def test_a_very_long_document_is_read_whole(spark):
 def test_one_extreme_element_does_not_cost_a_document_its_good_ones(spark):
     good, deep = '{"date": "2021-09-01", "product_id": 1}', '[{"a]": ' * 1100 + '"[\\""' + "}]" * 1100
     extremes = [good.replace("1}", "9" * 1200 + "}"), good.replace("1}", f'2, "x": {deep}}}'), deep]
+    long_key = "k\\n" * 40_000
+    extremes.append(good.replace("1}", f'3, "{long_key}": 0}}'))
     bodies = [f"[{extreme}, {good}]" for extreme in extremes]
     others = [f"[{deep[:-1]}]", f"[{deep}], []", f'[{deep}], "a": []', f"[{deep.replace('}', ',}', 1)}]"]
+    others.append(f'[{{"{long_key}\\x": 0}}]')
     message = f'{{"x": {deep}, "message": null}}'
     kinds = responses(spark, [*bodies, *others, message]).select(feed.body_kind(F.col("body")))
-    assert [kind for (kind,) in kinds.collect()] == ["data"] * 3 + ["invalid"] * 4 + ["message"]
+    assert [kind for (kind,) in kinds.collect()] == ["data"] * 4 + ["invalid"] * 5 + ["message"]
     assert bag(feed.read_elements(responses(spark, bodies)).select("element_index", "product_id", "reason")) == bag(
-        [(0, None, "product_id_invalid"), (0, 2, None), (0, None, "not_object"), *[(1, 1, None)] * 3]
+        [(0, None, "product_id_invalid"), (0, 2, None), (0, None, "not_object"), (0, 3, None), *[(1, 1, None)] * 4]
     )
 
 
