@@ -26,7 +26,7 @@ _WORDS_PER_CALL = 500
 _SEPARATOR = "\x7f"
 
 # Every kind of white space, next to letters, signs, digits and a combining mark.
-_PROBE = " The  cat's\tmat,\n\n'll 12 3 ́a\x0b-- -\x0cΟΔΟΣ é\r\nend. "
+_PROBE = " The  cat's\tmat,\n\n'll 12 3 \u0301a\x0b-- -\x0cΟΔΟΣ é\r\nend. "
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 

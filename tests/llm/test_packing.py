@@ -20,7 +20,7 @@ from tests.comparing import bag
 from tests.llm.corpora import frame
 
 PIECE_COLUMNS = "doc_id long, piece int, length long"
-TRICKY_PARTS = [" ", "\t", "\n", "\x0b", "\x7f", "\x85", "\xa0", "'s", "'", "Σ", "İ", "́", "e", "12", "<|endoftext|>"]
+TRICKY_PARTS = [*" \t\n\x0b\x7f\x85\xa0'Σİ\u0301e", "'s", "12", "<|endoftext|>"]
 
 
 def expected_pieces(rows, capacity: int) -> list[tuple]:

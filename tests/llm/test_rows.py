@@ -19,7 +19,7 @@ def test_operators_and_stages_choose_the_same_of_several_texts_under_one_id(spar
 def test_bytes_that_are_no_text_are_replaced(spark):
     # The text is corrupted on purpose.
     documents = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff b").cast("string").alias("text"))
-    assert bag(texts_of(documents)) == bag([(0, "a� b")])
+    assert bag(texts_of(documents)) == bag([(0, "a\ufffd b")])
 
 
 def test_words_do_not_run_on_from_one_text_into_the_next(spark):
