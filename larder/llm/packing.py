@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.parts import Batches, count_parts, hashed_part, map_parts, ranges
@@ -30,12 +30,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, sequences_per_task: int = SEQU
     for those that bear a result's name. Equal rows are all packed, and numbered from 0 in `copy`. A length that is
     null, below 1 or above the capacity is an error. The result depends on the rows alone, not on their order.
     """
-    rows = pieces.drop("copy", "sequence_id", "offset").select(F.struct("*").alias("row")).groupBy("row").count()
+    rows = pieces.drop("copy", "sequence_id", "offset").select(F.struct("*").alias("row"))
+    marks = {"number": F.monotonically_increasing_id(), "task": F.spark_partition_id(), "hash": F.xxhash64("row")}
     with stored_steps(pieces.sparkSession):
-        distinct = materialize(rows.withColumns({"number": F.monotonically_increasing_id(), "hash": F.xxhash64("row")}))
-        lengths = distinct.select("number", "hash", "count", "row.length")
+        stored = materialize(rows.withColumns(marks))
+        lengths = stored.select(*marks, "row.doc_id", "row.length")
         places = materialize(_place(lengths, capacity, sequences_per_task))
-    return join_by_id(distinct, places, key="number").select("row.*", "sequence_id", "offset", "copy")
+    return join_by_id(stored, places, key="number").select("row.*", "sequence_id", "offset", "copy")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -129,21 +130,31 @@ class _Search:
         self.homes[piece] = target
 
 
-def _place(distinct: DataFrame, capacity: int, sequences_per_task: int) -> DataFrame:
-    """The sequence and offset of each of the `count` copies of each piece."""
+def _place(pieces: DataFrame, capacity: int, sequences_per_task: int) -> DataFrame:
+    """The `copy`, sequence and offset of each piece, under its `number`."""
     length = F.col("length")
     misfits = F.count_if(length.isNull() | ~length.between(1, capacity))
-    count, tokens, misfits = distinct.agg(F.sum("count"), F.sum(length * F.col("count")), misfits).first()
+    count, tokens, misfits = pieces.agg(F.count("*"), F.sum(length), misfits).first()
     if misfits:
         raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}")
 
-    parts = max(count_parts(tokens or 0, sequences_per_task * capacity), count_parts(count or 0, _PIECES_PER_TASK))
-    copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    dealt = copies.withColumn("part", hashed_part(parts, "hash", "copy"))
+    parts = max(count_parts(tokens or 0, sequences_per_task * capacity), count_parts(count, _PIECES_PER_TASK))
+    dealt = _number_copies(pieces).withColumn("part", hashed_part(parts, "hash", "copy"))
     schema = "number long, copy long, sequence_id long, offset long"
     return map_parts(dealt, parts, partial(_pack_part, capacity), schema, F.xxhash64("copy", "hash"))
 
 
+def _number_copies(pieces: DataFrame) -> DataFrame:
+    """Count equal pieces off within the task that stored them, after those of earlier tasks. No task gets them all."""
+    # A struct, unlike its bare fields, equals itself in a join when one of them is null.
+    pieces = pieces.withColumn("equals", F.struct("doc_id", "hash"))
+    earlier_tasks = Window.partitionBy("equals").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = pieces.groupBy("equals", "task").count()
+    counts = counts.select("equals", "task", F.zeroifnull(F.sum("count").over(earlier_tasks)).alias("before"))
+    copy = F.col("before") + F.row_number().over(Window.partitionBy("equals", "task").orderBy("number")) - 1
+    return pieces.join(counts, ["equals", "task"]).select("number", "hash", "length", copy.alias("copy"))
+
+
 def _pack_part(capacity: int, part: int, batches: Batches) -> Batches:
     pieces = pa.Table.from_batches(batches)
     lengths = pieces["length"].to_pylist()

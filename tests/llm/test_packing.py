@@ -113,3 +113,13 @@ def test_the_query_packs_every_token_tightly(spark, sample_tables):
     pieces = expected_pieces(read_table(spark, sample_tables, "documents").select("doc_id", "text").collect(), 4096)
     assert bag(row[:5] for row in rows) == bag((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
     assert len(sequences_of(rows, 4096)) <= sum(row.length for row in rows) / 4096 + 2
+
+
+def test_copies_are_numbered_across_tasks(spark):
+    # A third of the rows are one piece, without a doc_id, and lie in every task.
+    columns = ["IF(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "1 + id % 3 AS length", "'ids' AS ids"]
+    placed = pack_pieces(spark.range(900, numPartitions=5).selectExpr(*columns), 10, sequences_per_task=50)
+    rows = placed.collect()
+    assert sorted(row.copy for row in rows if row.doc_id is None) == list(range(300))
+    assert bag((row.copy, row.ids) for row in rows if row.doc_id) == bag([(0, "ids")] * 600)
+    assert len(sequences_of(rows, 10)) < 180 + 4
