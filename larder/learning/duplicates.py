@@ -1,11 +1,11 @@
 """Finding clients who registered twice under names that are not quite the same.
 
-Clients are compared within blocks that share a spelling or a sound, each with every other. A crowded block is split
-by further clues until its parts are small. So the work grows with the clients, not with their pairs, however
-common a name.
+Clients are compared within blocks that share a spelling or a sound: in a small block each with every other, in a
+crowded one by a prefix-filter join on their purchases. That join skips a pair only if an upper bound shows that it is
+not likely enough, or cannot beat a match already found. So the result is that of comparing all namesakes.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.names import plain_words, sound_of
@@ -58,26 +58,34 @@ def find_duplicates(clients: DataFrame, lines: DataFrame, least_confidence: floa
     )
     homes = clients.select(F.col("location_area_id").alias("area")).dropna()
     area_share = F.col("count") / homes.agg(F.count("*")).scalar()
-    areas = homes.groupBy("area").count().select("area", area_share.alias("area_share"))
-    pairs, name_odds = in_parallel(
+    areas = materialize(homes.groupBy("area").count().select("area", area_share.alias("area_share")))
+    name_odds = fit_name_odds(people, areas)
+
+    people = people.withColumn("person", F.struct("client_id", "area", "name"))
+    is_crowded = F.col("namesakes") > _SMALL_BLOCK
+    blocks = F.collect_set(F.struct("likeness", "namesakes", "spelling")).alias("blocks")
+    names, postings = in_parallel(
         clients.sparkSession,
-        [lambda: materialize(_candidate_pairs(people, bought)), lambda: fit_name_odds(people, areas)],
+        [
+            lambda: materialize(people.groupBy("name").agg(blocks)),
+            lambda: materialize(_prefixes(people.where(is_crowded), bought, areas, name_odds, least_confidence)),
+        ],
     )
 
-    same_area, likeness = F.col("same_area"), F.col("likeness")
-    further_edits = F.when(likeness == SAME_SOUND, F.col("edits") - F.col("letters") / 3)
-    odds = (
-        F.get(F.lit(name_odds), likeness)
-        * F.pow(F.lit(_FURTHER_EDIT_FACTOR), F.greatest(further_edits, F.lit(0)))
-        / (F.col("namesakes") - 1)
-        * F.when(same_area, _SAME_AREA_RATE / F.col("area_share")).when(~same_area, 1 - _SAME_AREA_RATE).otherwise(1)
-        * F.pow(F.lit(4), F.col("shared_products") * F.col("purchase_overlap"))
-    )
-    evidence = lookup(_with_purchases(pairs, bought), areas, ["area"], skewed_like=pairs)
-    likely = evidence.withColumn("confidence", 1 - 1 / (1 + odds)).where(F.col("confidence") >= least_confidence)
-    best = top_per_group(likely, ["client_id"], [F.desc("confidence"), "duplicate_of"], 1, "rank")
+    def likely(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(_with_names(materialize(pairs.distinct()), names))
+        evidence = lookup(_with_purchases(pairs, bought), areas, ["area"], skewed_like=pairs)
+        return evidence.withColumn("confidence", _confidence(name_odds)).where(F.col("confidence") >= least_confidence)
+
+    def likeliest(matches: DataFrame) -> DataFrame:
+        return top_per_group(matches, ["client_id"], [F.desc("confidence"), "duplicate_of"], 1, "rank").drop("rank")
+
+    leads = _leads(postings, name_odds).where(F.col("bound") >= least_confidence)
+    found = materialize(likeliest(likely(_all_pairs(people.where(~is_crowded)).union(_first_guesses(leads)))))
+    best = likeliest(found.unionByName(likely(_rivals(leads, postings, found))))
+    same_words = (F.col("likeness") == SAME_WORDS).alias("same_words")
     clues = ["edits", "namesakes", "same_area", "shared_products", "purchase_overlap"]
-    return best.select("client_id", "duplicate_of", (likeness == SAME_WORDS).alias("same_words"), *clues, "confidence")
+    return best.select("client_id", "duplicate_of", same_words, *clues, "confidence")
 
 
 def fit_name_odds(people: DataFrame, areas: DataFrame) -> list[float]:
@@ -152,58 +160,121 @@ def _namesakes(clients: DataFrame) -> DataFrame:
     return lookup(spelt.drop("whole"), shared.drop("adds_matches"), ["spelling"], "inner")
 
 
-def _candidate_pairs(people: DataFrame, bought: DataFrame) -> DataFrame:
-    """Every pair of clients who share a small block, and each with the earliest of a crowd that no clue can split."""
-    people = people.select("*", F.struct("client_id", "area", "name").alias("person"), F.col("spelling").alias("block"))
-    is_crowded = F.col("namesakes") > _SMALL_BLOCK
-    parts, crowds = _split_by_clues(people.where(is_crowded), bought)
-    small = people.where(~is_crowded).unionByName(parts)
-    earliest = crowds.groupBy("block").agg(F.min("person").alias("first"))
-    partners = earliest.union(small.select("block", "person"))
+def _weigh(name_odds: Column, area_odds: Column, shared: Column, overlap: Column) -> Column:
+    """The confidence that some evidence gives. Bounds share it with scores, so that they round alike."""
+    return 1 - 1 / (1 + name_odds / (F.col("namesakes") - 1) * area_odds * F.pow(F.lit(4), shared * overlap))
+
+
+def _confidence(name_odds: list[float]) -> Column:
+    same_area, likeness = F.col("same_area"), F.col("likeness")
+    further_edits = F.when(likeness == SAME_SOUND, F.col("edits") - F.col("letters") / 3)
+    return _weigh(
+        F.get(F.lit(name_odds), likeness) * F.pow(F.lit(_FURTHER_EDIT_FACTOR), F.greatest(further_edits, F.lit(0))),
+        F.when(same_area, _SAME_AREA_RATE / F.col("area_share")).when(~same_area, 1 - _SAME_AREA_RATE).otherwise(1),
+        F.col("shared_products"),
+        F.col("purchase_overlap"),
+    )
+
 
+def _resemblance(likeness: Column) -> dict[str, Column]:
+    """How the name and area of a `person` compare with those of the `first`, in a block of that likeness."""
     name, first_name = F.col("person.name"), F.col("first.name")
+    return {
+        "likeness": F.when(name == first_name, SAME_WORDS).otherwise(likeness),
+        "edits": F.levenshtein(name, first_name),
+        "letters": F.greatest(F.length(name), F.length(first_name)),
+        "same_area": F.col("person.area") == F.col("first.area"),
+    }
+
+
+def _all_pairs(people: DataFrame) -> DataFrame:
+    """Each `person` with every earlier one of their blocks, as the `first`."""
+    partners = people.select("spelling", F.col("person").alias("first"))
+    return people.join(partners, "spelling").where("first.client_id < person.client_id").select("person", "first")
+
+
+def _prefixes(
+    crowded: DataFrame, bought: DataFrame, areas: DataFrame, name_odds: list[float], least_confidence: float
+) -> DataFrame:
+    """A posting for each product that may be the rarest which a client shares with a likely match.
+
+    Of the client's `size` products, `rest` are this one or commoner ones, so no more can then be shared. A posting
+    without a product stands for sharing none. Less has to be shared within an area, so areas have keys of their own
+    beside those of the whole block. A `cohort` holds the postings of a key that no bound can tell apart.
+    """
+    own = materialize(lookup(bought, crowded.select("client_id").distinct(), ["client_id"], "left_semi"))
+    by_client = Window.partitionBy("client_id")
+    ranked = lookup(own, materialize(own.groupBy("product_id").count()), ["product_id"]).select(
+        "client_id",
+        "product_id",
+        F.count("*").over(by_client).alias("size"),
+        F.row_number().over(by_client.orderBy(F.desc("count"), "product_id")).alias("rest"),
+    )
+    within_area, rest = F.col("within_area"), F.col("rest")
+    scoped = lookup(crowded, areas, ["area"]).withColumn("within_area", F.explode(F.lit([True, False])))
+    scoped = scoped.where(~within_area | F.col("area").isNotNull())
+    postings = scoped.join(ranked, "client_id").unionByName(scoped, allowMissingColumns=True)
+    area_odds = F.when(within_area, _SAME_AREA_RATE / F.col("area_share")).otherwise(1)
+    bound = _weigh(F.lit(max(name_odds)), area_odds, rest, F.zeroifnull(F.try_divide(rest, "size")))
     return (
-        small.unionByName(crowds)
-        .join(partners, "block")
-        .where(F.col("first.client_id") < F.col("client_id"))
-        .groupBy("person", "first")
-        .agg(F.min(F.struct("likeness", "namesakes")).alias("closest"))
-        .select(
-            "person.client_id",
-            "person.area",
-            F.col("first.client_id").alias("duplicate_of"),
-            F.when(name == first_name, SAME_WORDS).otherwise(F.col("closest.likeness")).alias("likeness"),
-            F.levenshtein(name, first_name).alias("edits"),
-            F.greatest(F.length(name), F.length(first_name)).alias("letters"),
-            (F.col("person.area") == F.col("first.area")).alias("same_area"),
-            "closest.namesakes",
-        )
+        postings.fillna(0, ["size", "rest"])
+        .where(bound >= least_confidence)
+        .withColumn("key", F.xxhash64("spelling", "within_area", F.when(within_area, F.col("area")), "product_id"))
+        .withColumn("cohort", F.xxhash64("key", "name", "size", "rest", "area"))
+        .select("key", "cohort", "person", "size", "rest", "within_area", "likeness", "namesakes", "area_share")
+        .where(F.col("person.client_id").isNotNull())
     )
 
 
-def _split_by_clues(crowded: DataFrame, bought: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of the small parts of some crowded blocks, and those of the crowds that are left.
+def _leads(postings: DataFrame, name_odds: list[float]) -> DataFrame:
+    """Each `person` with the cohorts that share a key: their `first` member, and a `bound` on any one's confidence."""
+    cohorts = postings.groupBy("key", "cohort", F.col("size").alias("first_size"), F.col("rest").alias("first_rest"))
+    cohorts = materialize(cohorts.agg(F.min("person").alias("first")))
+    shared = F.least("rest", "first_rest")
+    overlap = F.zeroifnull(F.try_divide(shared, F.col("size") + F.col("first_size") - shared))
+    return (
+        lookup(spread(postings).drop("cohort"), cohorts, ["key"], "inner", skewed_like=postings)
+        .where("first.client_id < person.client_id")
+        .withColumns({**_resemblance(F.col("likeness")), "shared_products": shared, "purchase_overlap": overlap})
+        .where(F.col("within_area") == F.col("same_area").eqNullSafe(True))
+        .select("person.client_id", "person", "cohort", "first", _confidence(name_odds).alias("bound"))
+    )
 
-    A client's clues are their area and their products. A block is first split by each clue, so that two clients meet
-    if they share any that is rare among their namesakes. Parts that are still crowded are split by two clues that are
-    drawn alike for all, and last by all clues together. The clients of a crowd then differ in no evidence.
-    """
-    clients = crowded.select("client_id", "area").distinct()
-    clues = bought.join(clients, "client_id", "left_semi").select("client_id", F.xxhash64("product_id").alias("clue"))
-    clues = materialize(clues.union(clients.dropna().select("client_id", F.xxhash64(F.lit("area"), "area"))))
-    drawn = F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), "clue")) for seed in range(2)))
-    finer = [clues.groupBy("client_id").agg(clue.alias("clue")) for clue in (drawn, F.bit_xor("clue"))]
-
-    parts, columns = crowded.limit(0), crowded.columns
-    for splitter in [clues, *finer]:
-        members = crowded.join(splitter, "client_id").withColumn("block", F.xxhash64("block", "clue"))
-        members, count = materialize_counted(members.select(columns))
-        if not count:
-            return parts, members
-        sized = lookup(members, materialize(members.groupBy("block").count().where("count > 1")), ["block"], "inner")
-        parts = parts.unionByName(sized.where(F.col("count") <= _SMALL_BLOCK).select(columns))
-        crowded = sized.where(F.col("count") > _SMALL_BLOCK).select(columns)
-    return parts, crowded
+
+def _first_guesses(leads: DataFrame) -> DataFrame:
+    """Each `person` with their earliest and their most promising lead, which settles a crowd of near copies."""
+    promising = F.min(F.struct(-F.col("bound"), "first"))["first"]
+    guesses = leads.groupBy("person").agg(F.array(F.min("first"), promising).alias("guesses"))
+    return guesses.select("person", F.explode("guesses").alias("first"))
+
+
+def _rivals(leads: DataFrame, postings: DataFrame, found: DataFrame) -> DataFrame:
+    """Each `person` with every earlier one who may beat the match found so far, or tie with it and be earlier."""
+    may_win_tie = F.expr("bound = confidence AND first.client_id < duplicate_of")
+    may_win = F.expr("confidence IS NULL OR bound > confidence") | may_win_tie
+    standing = found.select("client_id", "duplicate_of", "confidence")
+    leads = lookup(leads, standing, ["client_id"], skewed_like=postings.select("person.client_id"))
+    leads = materialize(leads.where(may_win).drop("first"))
+
+    # Where no product is shared, a cohort's earliest member is as good as any later one.
+    earliest = postings.where("rest = 0").groupBy("cohort").agg(F.min("person").alias("first"))
+    members = earliest.union(postings.where("rest > 0").select("cohort", "person"))
+    pairs = lookup(spread(leads), members, ["cohort"], "inner", skewed_like=leads)
+    return pairs.where("first.client_id < person.client_id").where(may_win).select("person", "first")
+
+
+def _with_names(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """The evidence of each pair's areas and names, by the closest of all the blocks that the names share."""
+    sides = pairs.withColumns({"name": F.col("person.name"), "first_name": F.col("first.name")})
+    named = lookup(sides, names, ["name"])
+    named = lookup(named, names.toDF("first_name", "first_blocks"), ["first_name"], skewed_like=sides)
+    return named.withColumn("closest", F.array_min(F.array_intersect("blocks", "first_blocks"))).select(
+        "person.client_id",
+        "person.area",
+        F.col("first.client_id").alias("duplicate_of"),
+        *(value.alias(name) for name, value in _resemblance(F.col("closest.likeness")).items()),
+        "closest.namesakes",
+    )
 
 
 def _with_purchases(pairs: DataFrame, bought: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -204,6 +205,33 @@ def test_transliterations_and_later_namesakes_are_matched_by_their_evidence(spar
     )
 
 
+def test_a_crowd_whose_purchases_differ_slightly_is_matched_in_few_comparisons(spark):
+    # The people are made up. Each namesake has five products in common with the others, and one of their own.
+    people = [(client, "Max Mustermann", 1) for client in range(40)]
+    people += [(client, f"Client {client}", 2 + client % 9) for client in range(40, 400)]
+    purchases = [(client, product) for client in range(40) for product in (*range(5), 100 + client)]
+    clients = spark.createDataFrame(people, "client_id bigint, fullname string, location_area_id bigint")
+    lines = spark.createDataFrame(purchases, "client_id bigint, product_id bigint")
+    with patch.object(duplicates, "_with_purchases", wraps=duplicates._with_purchases) as compare:
+        found = duplicates.find_duplicates(clients, lines).select("client_id", "duplicate_of")
+    assert bag(found) == bag((client, 0) for client in range(1, 40))
+    assert sum(call.args[0].count() for call in compare.call_args_list) == 39
+
+
+@pytest.mark.parametrize("least_confidence", [0.002, 0.5])
+def test_crowded_blocks_give_the_matches_of_comparing_all_pairs(spark, least_confidence):
+    # The people are made up.
+    pick = random.Random(3)
+    names = ["Max Mustermann", "Mustermann Max", "Max Musterman", "Maks Mustermann", "Anna Smith"]
+    people = [(client, pick.choice(names), pick.choice([1, 1, 1, 1, 2, 3, None])) for client in range(300)]
+    purchases = [(client, product) for client in range(300) for product in pick.sample(range(12), pick.randint(0, 9))]
+    clients = spark.createDataFrame(people, "client_id bigint, fullname string, location_area_id bigint")
+    lines = spark.createDataFrame(purchases, "client_id bigint, product_id bigint")
+    found = duplicates.find_duplicates(clients, lines, least_confidence).collect()
+    with patch.object(duplicates, "_SMALL_BLOCK", len(people)):
+        assert found and bag(found) == bag(duplicates.find_duplicates(clients, lines, least_confidence))
+
+
 @pytest.mark.parametrize("namesakes_are_one_person", [True, False])
 def test_a_name_alone_is_trusted_only_where_other_namesakes_prove_to_be_one_person(spark, namesakes_are_one_person):
     # The people are made up. The last has no area and no purchases, so only the name speaks for them.
