@@ -7,17 +7,14 @@ corpus's own size. Here they travel in parcels instead, through two shuffles:
 2. Each bucket adds up the counts and answers those parcels in which it found a key more than once.
 3. The answers meet the slice's receipt, which says which occurrence asked what.
 
-Buckets keep their size, so a larger corpus has more of them, and a slice has ever fewer keys for each. Beyond
-`MOST_PARCELS` buckets, some 50 GB of text, the keys therefore pass relays, as in a butterfly network. A relay is a
-bucket to those before it and a slice to those after it. One layer of relays serves up to 400 TB. Parcels then hold
-dozens of keys at any size, and even a key that is everywhere reaches a task from a bounded number of senders.
+Spark routes all parcels. Buckets keep their size, so a larger corpus has more of them, and its parcels hold fewer
+keys each. A key that is everywhere reaches its bucket once for each slice.
 """
 
 import io
 from collections.abc import Callable, Generator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +29,14 @@ from larder.llm.words import SLICE_BYTES, slices
 from larder.operators.sizing import is_shuffled
 from larder.storage.scratch import Steps
 
-# No slice or relay splits its keys into more parcels than this.
-MOST_PARCELS = 8192
-
 # A bucket gets the keys of as much text as this many slices hold.
 _SLICES_PER_BUCKET = 3
 
 _HIGHEST_COUNT = 2**32 - 1
 
-# `start` is the place of a parcel's first key among all that its sender sent. Only a parcel on its way to a relay
-# names the keys' `buckets`. A receipt has nothing but `receipt`, and stays in its sender's part.
-_PARCELS = "part int, sender long, start long, keys binary, counts binary, buckets binary, receipt binary"
+# `start` is the place of a parcel's first key among all that its sender sent. A receipt has nothing but `receipt`,
+# and stays in its sender's part.
+_PARCELS = "part int, sender long, start long, keys binary, counts binary, receipt binary"
 
 
 @dataclass(frozen=True)
@@ -68,41 +62,6 @@ class Counted:
     facts: dict[str, np.ndarray]
 
 
-@dataclass(frozen=True)
-class Hop:
-    """One shuffle on the way to a bucket. It gives a key's part one more digit, in base `ways`, of its bucket."""
-
-    digit: int
-    ways: int
-    parts: int
-
-    @classmethod
-    def all_to(cls, buckets: int, most_parcels: int = MOST_PARCELS) -> list["Hop"]:
-        """The fewest hops, each with the fewest ways, that lead to at least so many buckets."""
-        if most_parcels < 2:
-            raise ValueError(f"keys cannot be told apart in {most_parcels} parcels")
-        hops = next(hops for hops in count(1) if most_parcels**hops >= buckets)
-        ways = next(ways for ways in count(1) if ways**hops >= buckets)
-        return [cls(digit, ways, ways**hops) for digit in range(hops)]
-
-    @property
-    def is_last(self) -> bool:
-        """Whether the hop ends at the buckets, not at relays."""
-        return self.ways ** (self.digit + 1) == self.parts
-
-    def way_to(self, buckets: np.ndarray | int) -> np.ndarray | int:
-        """The way that leads toward each bucket."""
-        return buckets // self.ways**self.digit % self.ways
-
-    def receivers(self, part: int, ways: np.ndarray) -> np.ndarray:
-        """The parts to which some ways lead from a part."""
-        return part + (ways.astype(np.int64) - self.way_to(part)) * self.ways**self.digit
-
-    def relay_in(self, part: int) -> int:
-        """The id of the relay that starts this hop in a part. Like a slice's it leaves that part as its remainder."""
-        return part - self.digit * self.parts
-
-
 FindKeys = Callable[[pa.RecordBatch], Keys]
 Conclude = Callable[[Counted], pa.RecordBatch]
 
@@ -115,39 +74,23 @@ def count_keys(
     schema: str,
     with_values: bool = False,
     slice_bytes: int = SLICE_BYTES,
-    most_parcels: int = MOST_PARCELS,
 ) -> DataFrame:
     """Call `find_keys` on each slice of the texts, count the keys over all slices, and `conclude` each slice."""
     cores = texts.rows.sparkSession.sparkContext.defaultParallelism
-    first, *later = Hop.all_to(count_parts(texts.size, _SLICES_PER_BUCKET * slice_bytes, at_least=cores), most_parcels)
-
-    def to_senders(answers: DataFrame) -> DataFrame:
-        return answers.withColumn("part", F.pmod("sender", F.lit(first.parts)))
-
+    buckets = count_parts(texts.size, _SLICES_PER_BUCKET * slice_bytes, at_least=cores)
     # A retried task must send the same parcels, or its receipts would not match the answers to its first try.
     in_order = texts.rows.sortWithinPartitions("doc_id") if is_shuffled(texts.rows) else texts.rows
-    questions = in_order.mapInArrow(partial(_ask, find_keys, first, slice_bytes), _PARCELS)
-    for hop in later:
-        questions = map_parts(questions, hop.parts, partial(_pass_on, hop), _PARCELS, "sender")
+    questions = in_order.mapInArrow(partial(_ask, find_keys, buckets, slice_bytes), _PARCELS)
     # Once the answers are stored, the much larger questions leave the disk and are never computed again.
-    answers = steps.store(map_parts(questions, first.parts, partial(_answer, with_values), _PARCELS))
-    for hop in reversed(later):
-        answers = map_parts(to_senders(answers), hop.parts, partial(_pass_back, hop, with_values), _PARCELS)
-    return map_parts(to_senders(answers), first.parts, partial(_conclude, conclude, with_values), schema)
+    answers = steps.store(map_parts(questions, buckets, partial(_answer, with_values), _PARCELS))
+    to_senders = answers.withColumn("part", F.pmod("sender", F.lit(buckets)))
+    return map_parts(to_senders, buckets, partial(_conclude, conclude, with_values), schema)
 
 
-def _ask(find_keys: FindKeys, hop: Hop, slice_bytes: int, batches: Batches) -> Batches:
+def _ask(find_keys: FindKeys, buckets: int, slice_bytes: int, batches: Batches) -> Batches:
     for documents in slices(batches, slice_bytes):
-        keys = find_keys(documents)
         slice_id = xxhash.xxh3_64_intdigest(documents["doc_id"].to_numpy().tobytes()) >> 1
-        buckets = ((keys.routes >> 16) % hop.parts).astype(np.uint32)
-        yield from _send(hop, slice_id, keys.values, None, buckets, keys.facts)
-
-
-def _pass_on(hop: Hop, part: int, batches: Batches) -> Batches:
-    parcels = yield from _without_receipts(batches)
-    values, counts, askers = _unpack(parcels)
-    yield from _send(hop, hop.relay_in(part), values, counts, from_binaries(parcels["buckets"], np.uint32)[0], askers)
+        yield from _send(slice_id, find_keys(documents), buckets)
 
 
 def _answer(with_values: bool, bucket: int, batches: Batches) -> Batches:
@@ -156,13 +99,6 @@ def _answer(with_values: bool, bucket: int, batches: Batches) -> Batches:
     yield _replies(bucket, Counted(_totals(values, counts), values if with_values else None, askers))
 
 
-def _pass_back(hop: Hop, with_values: bool, part: int, batches: Batches) -> Batches:
-    parcels = pa.Table.from_batches(batches)
-    is_own = parcels["sender"].to_numpy() == hop.relay_in(part)
-    yield from parcels.filter(~is_own).to_batches()
-    yield _replies(part, _redeem(parcels.filter(is_own), with_values))
-
-
 def _conclude(conclude: Conclude, with_values: bool, _part: int, batches: Batches) -> Batches:
     parcels = pa.Table.from_batches(batches)
     slice_ids = parcels["sender"].to_numpy()
@@ -170,7 +106,7 @@ def _conclude(conclude: Conclude, with_values: bool, _part: int, batches: Batche
         yield conclude(_redeem(parcels.filter(slice_ids == slice_id), with_values))
 
 
-def _parcels(parts, senders, starts, keys, counts, buckets=None, receipts=None) -> pa.RecordBatch:
+def _parcels(parts, senders, starts, keys, counts, receipts=None) -> pa.RecordBatch:
     def contents(values) -> pa.Array:
         return pa.nulls(len(parts), pa.binary()) if values is None else pa.array(values, pa.binary())
 
@@ -180,37 +116,32 @@ def _parcels(parts, senders, starts, keys, counts, buckets=None, receipts=None)
         "start": pa.array(starts, pa.int64()),
         "keys": contents(keys),
         "counts": contents(counts),
-        "buckets": contents(buckets),
         "receipt": contents(receipts),
     }
     return pa.record_batch(columns)
 
 
-def _sending_order(ways: np.ndarray, steps_back: np.ndarray) -> np.ndarray:
-    """The first occurrence of each distinct key, by way and then by place."""
+def _sending_order(buckets: np.ndarray, steps_back: np.ndarray) -> np.ndarray:
+    """The first occurrence of each distinct key, by bucket and then by place."""
     firsts = np.flatnonzero(steps_back == 0)
-    return firsts[np.argsort(ways[firsts], kind="stable")]
+    return firsts[np.argsort(buckets[firsts], kind="stable")]
 
 
-def _send(
-    hop: Hop, sender: int, values: np.ndarray, counts: np.ndarray | None, buckets: np.ndarray, facts: dict
-) -> Batches:
-    """Parcels that hold each distinct value once, with the sum of its counts (by default 1 each), and their receipt."""
-    ways = hop.way_to(buckets).astype(np.min_scalar_type(hop.ways))
+def _send(sender: int, keys: Keys, bucket_count: int) -> Batches:
+    """Parcels that hold each distinct key once, with its count, and their receipt."""
+    buckets = ((keys.routes >> 16) % bucket_count).astype(np.min_scalar_type(bucket_count))
     # Arrow numbers distinct values in the order in which they first occur.
-    numbers = pa.array(values).dictionary_encode().indices.to_numpy()
+    numbers = pa.array(keys.values).dictionary_encode().indices.to_numpy()
     firsts = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
     steps_back = (np.arange(len(numbers)) - firsts[numbers]).astype(np.uint32)
-    sent = _sending_order(ways, steps_back)
-    sums = np.minimum(np.bincount(numbers, counts), _HIGHEST_COUNT).astype(np.uint32)[numbers[sent]]
-
-    home = sender % hop.parts
-    used, starts, lengths = np.unique(ways[sent], return_index=True, return_counts=True)
-    contents = [values[sent], sums] if hop.is_last else [values[sent], sums, buckets[sent]]
-    packed = (as_binaries(column, lengths) for column in contents)
-    yield _parcels(hop.receivers(home, used), np.full(len(used), sender), starts, *packed)
-    receipt = io.BytesIO()
-    np.savez(receipt, ways=ways, steps_back=steps_back, **facts)
+    sent = _sending_order(buckets, steps_back)
+    sums = np.minimum(np.bincount(numbers), _HIGHEST_COUNT).astype(np.uint32)[numbers[sent]]
+
+    used, starts, lengths = np.unique(buckets[sent], return_index=True, return_counts=True)
+    packed = (as_binaries(column, lengths) for column in (keys.values[sent], sums))
+    yield _parcels(used, np.full(len(used), sender), starts, *packed)
+    home, receipt = sender % bucket_count, io.BytesIO()
+    np.savez(receipt, buckets=buckets, steps_back=steps_back, **keys.facts)
     yield _parcels([home], [sender], [0], [b""], [b""], receipts=[zstandard.compress(receipt.getvalue())])
 
 
@@ -260,7 +191,7 @@ def _redeem(answers: pa.Table, with_values: bool) -> Counted:
     firsts = np.arange(len(steps_back)) - steps_back
 
     told, lengths = from_binaries(answers["counts"], np.uint32)
-    answered = _sending_order(facts.pop("ways"), steps_back)[ranges(answers["start"].to_numpy(), lengths)]
+    answered = _sending_order(facts.pop("buckets"), steps_back)[ranges(answers["start"].to_numpy(), lengths)]
     counts, values = np.ones(len(firsts), np.uint32), None
     counts[answered] = told
     if with_values:

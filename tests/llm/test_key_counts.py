@@ -1,13 +1,15 @@
-"""Counts of keys against a plain counter, with and without relays. The texts are made-up lists of numbers."""
+"""Counts of keys against a plain counter, over few and many buckets. The texts are made-up lists of numbers."""
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from larder.llm.key_counts import MOST_PARCELS, Hop, Keys, count_keys
+from larder.llm import key_counts, parts
+from larder.llm.key_counts import Keys, count_keys
 from larder.llm.parts import as_lists
 from larder.llm.rows import sized_texts_of
 from larder.llm.words import scramble
@@ -15,7 +17,7 @@ from larder.storage.scratch import stored_steps
 from tests.llm.corpora import numbered
 
 
-def counted(spark, lists: list[list[int]], with_values: bool, most_parcels: int) -> dict:
+def counted(spark, lists: list[list[int]], with_values: bool, size: int | None = None) -> dict:
     def find_keys(documents):
         numbers = [text.split() for text in documents["text"].to_pylist()]
         values = np.array([int(number) for own in numbers for number in own], np.uint64)
@@ -28,14 +30,16 @@ def counted(spark, lists: list[list[int]], with_values: bool, most_parcels: int)
         return pa.record_batch([found.facts["doc_id"], *columns], names=["doc_id", "counts", "keys"])
 
     texts = sized_texts_of(numbered(spark, [" ".join(map(str, numbers)) for numbers in lists]))
+    texts = texts._replace(size=size or texts.size)
     schema = "doc_id long, counts array<long>, keys array<long>"
     with stored_steps(spark) as steps:
-        rows = count_keys(steps, texts, find_keys, conclude, schema, with_values, 150, most_parcels).collect()
+        rows = count_keys(steps, texts, find_keys, conclude, schema, with_values, 150).collect()
     return {row.doc_id: list(zip(row.counts, row["keys"], strict=True)) for row in rows}
 
 
-@pytest.mark.parametrize(("with_values", "most_parcels"), [(True, MOST_PARCELS), (False, 5), (True, 3)])
-def test_every_occurrence_learns_its_count_over_any_number_of_hops(spark, with_values, most_parcels):
+@pytest.mark.parametrize(("with_values", "size"), [(True, None), (False, 200_000), (True, 40_000_000)])
+def test_every_occurrence_learns_its_count_in_two_shuffles_at_any_size(spark, monkeypatch, with_values, size):
+    monkeypatch.setattr(parts, "_MOST_TASKS", 32)
     chance = random.Random(1)
     # A third of all occurrences are of one key.
     population = [7] * 1500 + list(range(1000, 4000))
@@ -43,24 +47,10 @@ def test_every_occurrence_learns_its_count_over_any_number_of_hops(spark, with_v
     totals = Counter(number for numbers in lists for number in numbers)
     told = {number: (total, number if with_values and total > 1 else 0) for number, total in totals.items()}
     expected = {doc_id: [told[number] for number in numbers] for doc_id, numbers in enumerate(lists)}
-    assert counted(spark, lists, with_values, most_parcels) == expected
+    with patch.object(key_counts, "map_parts", wraps=parts.map_parts) as shuffle:
+        assert counted(spark, lists, with_values, size) == expected
+    assert shuffle.call_count == 2
 
 
-def test_relays_take_slices_without_keys(spark):
-    assert counted(spark, [[], []], True, 3) == {0: [], 1: []}
-
-
-@pytest.mark.parametrize(("buckets", "hops"), [(1, 1), (MOST_PARCELS, 1), (MOST_PARCELS + 1, 2), (17_000_000, 2)])
-def test_keys_reach_their_buckets_from_any_part_in_few_parcels(buckets, hops):
-    route = Hop.all_to(buckets)
-    assert len(route) == hops and buckets <= route[0].parts <= 1.02 * buckets
-    parts, wanted = np.random.default_rng(1).integers(route[0].parts, size=(2, 100_000))
-    for hop in route:
-        assert len(np.unique(hop.way_to(wanted))) <= MOST_PARCELS
-        parts = hop.receivers(parts, hop.way_to(wanted))
-    assert np.array_equal(parts, wanted)
-
-
-def test_one_parcel_leads_nowhere():
-    with pytest.raises(ValueError, match="parcels"):
-        Hop.all_to(8, most_parcels=1)
+def test_slices_without_keys(spark):
+    assert counted(spark, [[], []], True) == {0: [], 1: []}
