@@ -1,7 +1,7 @@
-"""Exact top-k search by BM25, with block-max WAND pruning (Ding and Suel, SIGIR 2011) in each shard.
+"""Exact top-k search by BM25, pruned in each shard by block-max MaxScore with a fixed split of the lists.
 
-WAND scores a document only if upper bounds of its terms reach the score of the k-th best so far, the threshold.
-Here the cursors move over arrays, not one document at a time. Those of a query's short lists lead: they visit
+A document is scored in full only if upper bounds of its terms reach the score of the k-th best so far, the threshold.
+The cursors move over arrays, not one document at a time. Those of a query's short lists lead: they visit all
 their postings. Those of its long lists lag: each counts with the maximum of the block in which a document lies.
 Documents whose sum reaches the threshold are the pivots. Only to them do the lagging cursors skip, to the most
 promising first, and the threshold rises as they do, within a shard and from one shard to the next.
