@@ -17,7 +17,8 @@ from larder.storage.scratch import stored_steps
 
 GROUPS_PER_TASK = 100_000
 
-# A group is heavy if it fills more than one part in so many of an even shard. That bounds the number of heavy groups.
+# A group is heavy if it fills more than one part in so many of a task's share of an even shard. So each task has groups
+# small enough to level its shards with, and the heavy ones number at most so many for each shard and task.
 _HEAVY_GROUPS_PER_SHARD = 64
 
 
@@ -66,12 +67,12 @@ def assign_shards(
         members, count, total = one_per_id(steps.store(members), "doc_id", F.col("size"))
         groups = steps.store(members.groupBy("group").agg(F.sum("size").alias("size")))
 
-        is_heavy = F.col("size") > total // (shards * _HEAVY_GROUPS_PER_SHARD)
+        parts = count_parts(count, groups_per_task)
+        is_heavy = F.col("size") > total // (parts * shards * _HEAVY_GROUPS_PER_SHARD)
         heavy, light = F.when(is_heavy, F.col("size")), F.when(~is_heavy, F.col("size"))
         heavy_sizes, light_total = groups.agg(F.collect_list(heavy), F.sum(light)).first()
         heavy_loads = np.bincount(longest_first(heavy_sizes, [0] * shards), heavy_sizes, shards)
 
-        parts = count_parts(count, groups_per_task)
         dealt = groups.withColumn("part", F.when(is_heavy, 0).otherwise(1 + hashed_part(parts, "group")))
         schedule = partial(_schedule, heavy_loads / (light_total or 1))
         chosen = steps.store(map_parts(dealt, 1 + parts, schedule, "group binary, shard int"))

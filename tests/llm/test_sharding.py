@@ -52,6 +52,13 @@ def test_tasks_fill_the_gaps_that_heavy_groups_leave(spark, without_broadcasts):
     assert bag(assigned(documents.repartition(5))) == bag(placed)
 
 
+def test_many_tasks_balance_groups_that_outweigh_their_share_of_a_shard(spark):
+    documents = spark.range(64_000).selectExpr("id AS doc_id", "IF(id < 400, 1000, 2) AS weight")
+    placed = assign_shards(documents, 8, F.col("weight"), F.col("doc_id"), groups_per_task=800).collect()
+    loads = loads_of(placed, {key: key for key in range(64_000)})
+    assert len(loads) == 8 and loads[-1] - loads[0] < loads[0] / 1000
+
+
 def test_odd_documents(odd_documents, odd_rows, no_documents):
     rows = assign_shards(odd_documents, 4, F.octet_length("text"), F.col("text")).collect()
     loads = loads_of(rows, {row[0]: row[1] for row in odd_rows})
