@@ -1,7 +1,7 @@
 """Packing pieces of documents into few sequences: best fit, then a local search by swaps."""
 
 from bisect import bisect_left, insort
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -11,31 +11,31 @@ from pyspark.sql import functions as F
 
 from larder.llm.parts import Batches, count_parts, hashed_part, map_parts, ranges
 from larder.llm.rows import join_by_id
-from larder.storage.scratch import materialize, stored_steps
+from larder.storage.scratch import Steps, materialize, stored_steps
 
 SEQUENCES_PER_TASK = 8192
 
 _PIECES_PER_TASK = 200_000
-_MOST_SWEEPS = 30
 
-# A bin offers pairs among this many of its smallest pieces. A bin with more has pieces small enough to move singly.
-_PAIRED_PIECES = 8
+# `fill` is the length of the piece's whole sequence.
+_PLACES = "number long, copy long, length long, sequence_id long, offset long, fill long"
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, sequences_per_task: int = SEQUENCES_PER_TASK) -> DataFrame:
     """Give each row (doc_id, piece, length, ...) a `sequence_id` and its `offset` there, gapless from 0.
 
     No sequence holds more than `capacity` tokens. Pieces are dealt at random to tasks, so each task sees the corpus's
-    own spread of lengths and wastes less than one sequence on its remainder. Further columns are carried along, but
-    for those that bear a result's name. Equal rows are all packed, and numbered from 0 in `copy`. A length that is
-    null, below 1 or above the capacity is an error. The result depends on the rows alone, not on their order.
+    own spread of lengths. The sequences that they leave underfull are then regrouped for further swaps. Further columns
+    are carried along, but for those that bear a result's name. Equal rows are all packed, and numbered from 0 in
+    `copy`. A length that is null, below 1 or above the capacity is an error. The result depends on the rows alone, not
+    on their order.
     """
     rows = pieces.drop("copy", "sequence_id", "offset").select(F.struct("*").alias("row"))
     marks = {"number": F.monotonically_increasing_id(), "task": F.spark_partition_id(), "hash": F.xxhash64("row")}
-    with stored_steps(pieces.sparkSession):
+    with stored_steps(pieces.sparkSession) as steps:
         stored = materialize(rows.withColumns(marks))
         lengths = stored.select(*marks, "row.doc_id", "row.length")
-        places = materialize(_place(lengths, capacity, sequences_per_task))
+        places = materialize(_place(steps, lengths, capacity, sequences_per_task))
     return join_by_id(stored, places, key="number").select("row.*", "sequence_id", "offset", "copy")
 
 
@@ -69,12 +69,12 @@ def improve_by_swaps(lengths: list[int], bins: list[list[int]], capacity: int) -
     """Exchange pieces between underfull bins while that raises the sum of squared fills; return the bins still used.
 
     Such an exchange makes the fuller bin fuller still, so free room gathers in a few bins until they are empty.
-    The search ends when no exchange is left, when no fewer bins can hold the tokens, or after `_MOST_SWEEPS`.
+    The search ends when no exchange is left, or when no fewer bins can hold the tokens.
     """
     search = _Search(lengths, bins, capacity)
     fewest = -(-sum(lengths) // capacity)
-    for _ in range(_MOST_SWEEPS):
-        if np.count_nonzero(search.fills) == fewest or not search.sweep():
+    while np.count_nonzero(search.fills) > fewest:
+        if not search.sweep():
             break
     return [pieces for pieces in search.bins if pieces]
 
@@ -101,7 +101,9 @@ class _Search:
 
     def _exchange(self, taker: int, loose: np.ndarray, loose_lengths: np.ndarray) -> bool:
         own = sorted(self.bins[taker], key=self.lengths.__getitem__)
-        offers = [(), *combinations(own, 1), *combinations(own[:_PAIRED_PIECES], 2)]
+        # A third piece of one length adds no offer of a new length.
+        own = [piece for at, piece in enumerate(own) if at < 2 or self.lengths[piece] > self.lengths[own[at - 2]]]
+        offers = [(), *combinations(own, 1), *combinations(own, 2)]
         offers = {sum(self.lengths[piece] for piece in offer): offer for offer in offers}
         offered = np.array(list(offers))
 
@@ -130,7 +132,7 @@ class _Search:
         self.homes[piece] = target
 
 
-def _place(pieces: DataFrame, capacity: int, sequences_per_task: int) -> DataFrame:
+def _place(steps: Steps, pieces: DataFrame, capacity: int, sequences_per_task: int) -> DataFrame:
     """The `copy`, sequence and offset of each piece, under its `number`."""
     length = F.col("length")
     misfits = F.count_if(length.isNull() | ~length.between(1, capacity))
@@ -140,8 +142,30 @@ def _place(pieces: DataFrame, capacity: int, sequences_per_task: int) -> DataFra
 
     parts = max(count_parts(tokens or 0, sequences_per_task * capacity), count_parts(count, _PIECES_PER_TASK))
     dealt = _number_copies(pieces).withColumn("part", hashed_part(parts, "hash", "copy"))
-    schema = "number long, copy long, sequence_id long, offset long"
-    return map_parts(dealt, parts, partial(_pack_part, capacity), schema, F.xxhash64("copy", "hash"))
+    placed = map_parts(dealt, parts, partial(_pack_part, capacity), _PLACES, F.xxhash64("copy", "hash"))
+    return _regroup(steps, placed, parts, capacity, sequences_per_task).drop("length", "fill")
+
+
+def _regroup(steps: Steps, placed: DataFrame, parts: int, capacity: int, sequences_per_task: int) -> DataFrame:
+    """Deal the underfull sequences of all parts out anew, each of them whole, and swap among them, again and again.
+
+    That ends when all of them have met in one task, when no fewer can hold their tokens, or when a pass has neither
+    saved a sequence nor left them to fewer tasks.
+    """
+    full, spare_before = [], None
+    while parts > 1:
+        placed = steps.store(placed)
+        loose = placed.where(F.col("fill") < capacity)
+        count, tokens, sequences = loose.agg(F.count("*"), F.sum("length"), F.count_if(F.col("offset") == 0)).first()
+        spare = sequences - count_parts(tokens or 0, capacity, at_least=0)
+        groups = max(count_parts(sequences, sequences_per_task), count_parts(count, _PIECES_PER_TASK))
+        if not spare or (spare == spare_before and groups >= parts):
+            break
+        full.append(placed.where(F.col("fill") == capacity))
+        parts, spare_before = groups, spare
+        dealt = loose.withColumn("part", hashed_part(parts, F.lit(len(full)), "sequence_id"))
+        placed = map_parts(dealt, parts, partial(_swap_part, capacity), _PLACES, "sequence_id", "offset")
+    return reduce(lambda rows, more: rows.unionByName(more), full, placed)
 
 
 def _number_copies(pieces: DataFrame) -> DataFrame:
@@ -158,11 +182,22 @@ def _number_copies(pieces: DataFrame) -> DataFrame:
 def _pack_part(capacity: int, part: int, batches: Batches) -> Batches:
     pieces = pa.Table.from_batches(batches)
     lengths = pieces["length"].to_pylist()
-    sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
-    for sequence, members in enumerate(improve_by_swaps(lengths, best_fit(lengths, capacity), capacity)):
-        offset = 0
-        for piece in members:
-            sequence_ids[piece], offsets[piece] = part << 32 | sequence, offset
-            offset += lengths[piece]
-    columns = {"number": pieces["number"], "copy": pieces["copy"], "sequence_id": sequence_ids, "offset": offsets}
-    yield from pa.table(columns).to_batches()
+    bins = improve_by_swaps(lengths, best_fit(lengths, capacity), capacity)
+    yield from _laid_out(pieces, bins, part << 32 | np.arange(len(bins)))
+
+
+def _swap_part(capacity: int, _part: int, batches: Batches) -> Batches:
+    pieces = pa.Table.from_batches(batches)
+    free_ids, starts = np.unique(pieces["sequence_id"].to_numpy(), return_index=True)
+    bins = [members.tolist() for members in np.split(np.arange(pieces.num_rows), starts[1:])]
+    yield from _laid_out(pieces, improve_by_swaps(pieces["length"].to_pylist(), bins, capacity), free_ids)
+
+
+def _laid_out(pieces: pa.Table, bins: list[list[int]], free_ids: np.ndarray) -> Batches:
+    lengths = pieces["length"].to_numpy().astype(np.int64)
+    sequence_ids, offsets, fills = np.empty((3, len(lengths)), np.int64)
+    for sequence_id, members in zip(free_ids[: len(bins)], bins, strict=True):
+        ends = np.cumsum(lengths[members])
+        sequence_ids[members], offsets[members], fills[members] = sequence_id, ends - lengths[members], ends[-1]
+    places = {"length": lengths, "sequence_id": sequence_ids, "offset": offsets, "fill": fills}
+    yield from pa.table({"number": pieces["number"], "copy": pieces["copy"], **places}).to_batches()

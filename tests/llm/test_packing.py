@@ -99,6 +99,20 @@ def test_equal_pieces_are_spread_over_tasks_whatever_their_order(spark):
     assert bag(placed) == bag(pack_pieces(pieces.repartition(5), 10, sequences_per_task=100))
 
 
+def test_a_bin_offers_pairs_of_its_larger_pieces_too():
+    # Only 300 and 400 together make room for the 701, and no smaller exchange helps.
+    lengths = [*[10] * 8, 300, 400, 701]
+    bins = improve_by_swaps([*lengths, 781, 391, 391, 391], [list(range(10)), [10], [11], [12], [13], [14]], 781)
+    assert [*range(8), 10] in map(sorted, bins)
+
+
+def test_underfull_sequences_of_different_tasks_are_merged(spark):
+    pieces = spark.range(1000).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 5 AS length")
+    rows = pack_pieces(pieces, 50, sequences_per_task=5).collect()
+    assert bag(row[:3] for row in rows) == bag(pieces)
+    assert len(sequences_of(rows, 50)) == 60
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(frame(spark, [(1, 0, 11), (2, 0, None), (3, 0, 10)], PIECE_COLUMNS), 10)
