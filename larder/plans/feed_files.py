@@ -3,18 +3,19 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions import json_text
 from larder.functions.calendar import is_one_of
 from larder.functions.day_folders import day_folder, day_folder_of
 from larder.functions.parsing import parse_day
 from larder.operators.days import distinct_days
 from larder.plans.feed_load import FeedLoad
 from larder.session import in_parallel, shuffle_partitions
-from larder.sources.feed import responses_from_files
+from larder.sources import feed
 from larder.sources.named_tables import read_table
-from larder.sources.raw_files import read_raw_files
+from larder.sources.raw_files import read_raw_files, read_raw_lines
 from larder.storage import files
 from larder.storage.lake import Lake
 from larder.storage.scratch import materialize
@@ -59,15 +60,57 @@ def replay_day_files(load: FeedLoad, root: str) -> DataFrame:
     """Replace the silver rows of every day that has a file below `root`, and return those days' status rows.
 
     Only a file that bears its folder's day as its name counts, so `Error_DAY.json` is never taken for data.
+    A file laid out as `write_day_files` does is read line by line, by many tasks. Any other is read as one value.
     """
+    spark = load.lake.spark
     named_day = parse_day(F.regexp_extract("file_path", r"/([^/]*)\.json\z", 1))
-    found = read_raw_files(load.lake.spark, root, "*.json").where(F.col("file_path") == day_file_of(named_day))
-    responses = responses_from_files(found, feed_id=0)
+    is_day_file = F.col("file_path") == day_file_of(named_day)
+    responses = feed.responses_from_files(read_raw_files(spark, root, "*.json").where(is_day_file), feed_id=0)
     days = distinct_days(responses)
-    load.refine(responses, days)
+
+    lines = read_raw_lines(spark, root, "*.json").where(is_day_file)
+    pieces, lined_days = _cut_at_lines(feed.responses_from_files(lines, feed_id=0, carried=["split", "file_size"]))
+    others = feed.current_documents(responses.where(~is_one_of("ds", lined_days)))
+    load.store_elements(responses, days, feed.read_single_elements(pieces).unionByName(feed.read_elements(others)))
     return load.day_status.read().where(is_one_of("ds", days))
 
 
+def _cut_at_lines(lines: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The numbered elements of those files that are a well-formed array with one on each line, and their days."""
+    line, place = F.col("body"), F.col("place")
+    value = F.substr(line, F.lit(2))
+    holds_element = line.rlike(r"\A[\[,]") & json_text.is_well_formed(value)
+    shape = F.when(line.isin("[", "]"), line).when(holds_element, F.concat(F.left(line, F.lit(1)), F.lit("x")))
+    lines = lines.withColumns({"place": F.monotonically_increasing_id(), "shape": shape.otherwise("other")})
+    piece = F.when(F.col("shape").isin("[x", ",x"), F.concat(F.lit("["), value, F.lit("]")))
+    lines = materialize(lines.withColumn("body", piece))
+
+    splits = lines.groupBy("ds", "split", "file_size").agg(
+        F.min(place).alias("first_place"),
+        F.count("*").alias("lines"),
+        F.count_if(F.col("shape") != ",x").alias("ends"),
+        F.sum(F.coalesce(F.octet_length("body"), F.lit(2))).alias("bytes"),
+        F.min_by("shape", place).alias("opening"),
+        F.max_by("shape", place).alias("closing"),
+    )
+    in_order = Window.partitionBy("ds").orderBy("split")
+    file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opening = F.first("opening").over(file)
+    is_lined = (
+        ((opening == "[x") | ((opening == "[") & (F.sum("lines").over(file) == 2)))
+        & (F.last("closing").over(file) == "]")
+        & (F.sum("ends").over(file) == 2)
+        # The text reader hides a byte order mark, with which a file is no JSON.
+        & (F.sum("bytes").over(file) >= F.col("file_size"))
+    )
+    shift = F.sum("lines").over(in_order) - F.col("lines") - F.col("first_place")
+    splits = materialize(splits.select("ds", "split", shift.alias("shift"), is_lined.alias("lined")).where("lined"))
+
+    pieces = lines.where(F.col("shape") != "]").join(splits, ["ds", "split"])
+    index = F.when(F.col("body").isNotNull(), (place + F.col("shift")).cast("int"))
+    return pieces.select("response_id", "ds", index.alias("element_index"), "body"), distinct_days(splits)
+
+
 def oos_day_files_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the history as day files and rebuild silver from them alone. A day without rows gives one row of nulls."""
     load = FeedLoad(Lake.trial(spark))

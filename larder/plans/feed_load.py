@@ -103,8 +103,12 @@ class FeedLoad:
         responses = responses.where(is_one_of("ds", days))
         if documents is None:
             documents = feed.current_documents(responses)
+        return self.store_elements(responses, days, feed.read_elements(documents))
+
+    def store_elements(self, responses: DataFrame, days: Sequence[date], elements: DataFrame) -> Written:
+        """Like `refine`, from the elements of the days' documents. The responses are only counted."""
         read = Observation()
-        elements = materialize(feed.read_elements(documents).observe(read, F.collect_set("ds").alias("days")))
+        elements = materialize(elements.observe(read, F.collect_set("ds").alias("days")))
         loaded_days = read.get["days"]
         rows, rejected, status = in_parallel(
             self.lake.spark,

@@ -4,6 +4,8 @@ A response is a row of (response_id, feed_id, ds, fetched_at, body). A document
 body is a JSON array, and its elements name the products that were out of stock.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, NumericType, StructField, StructType
@@ -65,18 +67,27 @@ def read_elements(documents: DataFrame) -> DataFrame:
     its first fault as `reason` and its text as `element`. An empty document gives one row whose
     `element_index` is null, so that it can be counted. A long document's elements are read by many tasks.
     """
-
-    def with_members(value: Column) -> Column:
-        return F.struct(value.alias("value"), json_text.members(value, ELEMENT_SCHEMA.names).alias("members"))
-
     place = ["response_id", "ds"]
     arrays = documents.withColumn("values", json_text.array_values(F.col("body")))
     exploded = (
         even_out(arrays.select(*place, F.inline(chunks(F.col("values")))))
-        .select(*place, "items_before", F.posexplode_outer(F.transform("items", with_members)).alias("index", "item"))
+        .select(*place, "items_before", F.posexplode_outer(F.transform("items", _with_members)).alias("index", "item"))
         .withColumn("element_index", F.col("items_before") + F.col("index"))
     )
+    return _checked(exploded)
+
+
+def read_single_elements(pieces: DataFrame) -> DataFrame:
+    """Like `read_elements`, for documents that come cut up: each `body` is the array of the one at `element_index`."""
+    values = pieces.withColumn("value", F.get(json_text.array_values(F.col("body")), 0))
+    return _checked(values.withColumn("item", _with_members(F.col("value"))))
+
+
+def _with_members(value: Column) -> Column:
+    return F.struct(value.alias("value"), json_text.members(value, ELEMENT_SCHEMA.names).alias("members"))
+
 
+def _checked(exploded: DataFrame) -> DataFrame:
     value, members = F.col("item.value"), F.col("item.members")
     typed = {}
     reason = F.when(F.col("element_index").isNull(), None).when(~json_text.is_object(value), "not_object")
@@ -89,7 +100,8 @@ def read_elements(documents: DataFrame) -> DataFrame:
 
     checked = exploded.withColumns(typed).withColumn("reason", reason)
     return checked.select(
-        *place,
+        "response_id",
+        "ds",
         "element_index",
         F.col("date").alias("feed_date"),
         "product_id",
@@ -110,7 +122,7 @@ def invalid_elements(elements: DataFrame) -> DataFrame:
     return invalid.select("response_id", "ds", "element_index", "reason", "element")
 
 
-def responses_from_files(files: DataFrame, feed_id: int) -> DataFrame:
+def responses_from_files(files: DataFrame, feed_id: int, carried: Sequence[str] = ()) -> DataFrame:
     """Turn one feed's raw files `Y/Y_M/Y_M_D/NAME.json`, error files included, into responses."""
     responses = files.where(F.col("file_path").rlike(r"\A(?:[^/]+/){3}[^/]+\.json\z")).select(
         F.xxhash64(F.lit(feed_id), "file_path", "modified_at").alias("response_id"),
@@ -118,5 +130,6 @@ def responses_from_files(files: DataFrame, feed_id: int) -> DataFrame:
         path_day(F.concat(F.lit(f"{feed_id}/"), "file_path")).alias("ds"),
         F.convert_timezone(None, F.lit("UTC"), "modified_at").alias("fetched_at"),
         F.col("file_text").alias("body"),
+        *carried,
     )
     return responses.where(F.col("ds").isNotNull())

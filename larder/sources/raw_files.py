@@ -1,6 +1,6 @@
 """Raw text files as rows of (file_path, file_text), the form that the bronze file jobs take."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -19,10 +19,28 @@ def read_raw_files(
     are read as they land.
     """
     reader = (stream or spark.read).format("binaryFile").schema(_BINARY_FILE_COLUMNS)
-    # In a file's URI, unlike in a web form, a plus sign stands for itself.
-    full_path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     return reader.load(root, recursiveFileLookup=True, pathGlobFilter=pattern).select(
-        F.substr(full_path, F.lit(len(files.absolute_path(spark, root).rstrip("/")) + 2)).alias("file_path"),
+        _path_below(spark, root).alias("file_path"),
         F.col("content").cast("string").alias("file_text"),
         F.col("modificationTime").alias("modified_at"),
     )
+
+
+def read_raw_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Like `read_raw_files`, but with each line as a `file_text`, so that many tasks read a file of any size.
+
+    Lines come in their order within each `split`, which is named by the byte of the file at which it starts.
+    """
+    return spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern).select(
+        _path_below(spark, root).alias("file_path"),
+        F.col("value").alias("file_text"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "_metadata.file_size",
+    )
+
+
+def _path_below(spark: SparkSession, root: str) -> Column:
+    # In a file's URI, unlike in a web form, a plus sign stands for itself.
+    full_path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    return F.substr(full_path, F.lit(len(files.absolute_path(spark, root).rstrip("/")) + 2))

@@ -21,6 +21,7 @@ from larder.plans.feed_takeover import take_over
 from larder.quality.feed import feed_gaps
 from larder.sources import feed, feed_service
 from larder.sources.feed_service import FeedService, pull, requests_for, send_over_http
+from larder.storage.lake import Lake
 from larder.storage.tiered_table import TieredTable
 from tests.comparing import bag
 
@@ -228,6 +229,35 @@ def test_day_files_replace_earlier_ones_and_replay_as_the_history(spark, lake, t
     assert bag(lake.feed_history.read()) == bag(rows)
 
 
+def test_a_day_file_too_large_for_one_value_is_replayed(spark, lake, tmp_path, session_settings):
+    rows = [(FIRST, product, FIRST) for product in range(300)]
+    write_day_files(history(spark, *rows), str(tmp_path / "export"))
+    session_settings({"spark.sql.sources.binaryFile.maxLength": "2000", "spark.sql.files.maxPartitionBytes": "2000"})
+    status = replay_day_files(FeedLoad(lake), str(tmp_path / "export"))
+    assert bag(status) == bag([(FIRST, "loaded", 1, 1, 300, 0, 300)])
+    assert bag(lake.feed_history.read()) == bag(rows)
+
+
+def test_day_files_of_any_layout_replay_as_their_whole_texts_do(spark, lake, tmp_path, session_settings):
+    # The files are made up, and some are damaged on purpose.
+    one = document(1)[1:-1]
+    mixed = "\n,".join([one, "null", document("x")[1:-1], '"text"', "[1, 2]"] * 40)
+    texts = [f"[{mixed}\n]\n", "[\n]\n", f"[{one}\n]", document(1, 2), f"[{one},{one}\n]\n", f"[{one}\r\n]\r\n"]
+    texts += [f"[{mixed}\n", f"[\n,{one}\n]\n", f"[{one}\n]\n,{one}\n", f"[{one}\n,\n]\n", f"\ufeff[{one}\n]\n"]
+    answers = [(0, date(2021, 9, day), text) for day, text in enumerate(texts, 1)]
+    for _, day, text in answers:
+        path = tmp_path / f"export/2021/2021_9/2021_9_{day.day}/{day}.json"
+        path.parent.mkdir(parents=True)
+        path.write_bytes(text.encode())
+    whole, replayed = FeedLoad(Lake(spark, str(tmp_path / "whole"))), FeedLoad(lake)
+    whole.refine(responses(spark, *answers), [day for _, day, _ in answers])
+    session_settings({"spark.sql.files.maxPartitionBytes": "1500"})
+    assert bag(replay_day_files(replayed, str(tmp_path / "export"))) == bag(whole.day_status.read())
+    assert bag(replayed.silver.read()) == bag(whole.silver.read())
+    found, expected = (load.quarantine.read().drop("response_id") for load in (replayed, whole))
+    assert found.dtypes == expected.dtypes and bag(found) == bag(expected)
+
+
 @pytest.mark.parametrize("load_first", [True, False])
 def test_a_history_without_load_days_gives_way_to_loaded_days(spark, lake, tmp_path, load_first):
     old = [(FIRST, 1), (FIRST, 1), (SECOND, 2), (THIRD, 3), (None, 4), (FIRST, None)]
