@@ -1,18 +1,19 @@
-"""Exact top-k search by BM25, pruned in each shard by block-max MaxScore with a fixed split of the lists.
+"""Exact top-k search by BM25, pruned in each shard by block-max MaxScore, for a batch of like queries at a time.
 
 A document is scored in full only if upper bounds of its terms reach the score of the k-th best so far, the threshold.
-The cursors move over arrays, not one document at a time. Those of a query's short lists lead: they visit all
-their postings. Those of its long lists lag: each counts with the maximum of the block in which a document lies.
-Documents whose sum reaches the threshold are the pivots. Only to them do the lagging cursors skip, to the most
-promising first, and the threshold rises as they do, within a shard and from one shard to the next.
+The lists that are short, or that few queries of the batch ask for, lead: all their postings are visited. The others
+lag: each counts with its maximum in a block of like documents. Where those maxima alone come near a threshold, the
+block gets a bound for each document, from one product of matrices for the whole batch. Documents whose sum reaches
+the threshold are the pivots. Only they are scored, and the threshold rises from one shard to the next.
 
 A term's score is rounded up to a whole number of units, each some 2**-31 of the highest possible. Sums are
 then exact in any order: bounds hold without a margin, and equal documents tie in whichever shards they lie.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from larder.llm.inverted_index import InvertedIndex, Postings, Shard
 from larder.llm.parts import (
     Batches,
+    as_binaries,
     count_parts,
     hashed_part,
     offsets_of,
@@ -37,14 +39,27 @@ from larder.operators.joins import lookup
 from larder.operators.ordering import top_per_group
 from larder.storage.scratch import materialize, stored_steps
 
-QUERY_TERMS_PER_TASK = 2_000_000
+QUERY_TERMS_PER_TASK = 4_000_000
 
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 32
 _BLOCK_DOCUMENTS = 8
 
-# A list lags if it holds more than one in so many of a shard's documents, as far as the room for such lists goes.
-_LAGGING_ONE_IN = 8
-_LAGGING_CELLS = 8_000_000
+# A batch keeps a bound for each of its queries and each document of a shard.
+_BATCH_QUERIES = 256
+_BATCH_CELLS = 2_000_000
+
+# Block maxima serve as bounds up to this share of the threshold. Beyond it they would let too many documents through.
+_LOOSE_SHARE = 0.5
+
+# A list is long if it holds more than one in so many of a shard's documents, as far as the room for such lists goes.
+_LONG_ONE_IN = 64
+_LONG_CELLS = 8_000_000
+
+# A long list lags if its term is shared by more than one in so many of a batch's pairs of query and document.
+_LAGGING_ONE_IN = 128
+
+# Texts are of one kind if they hold about the same of the commonest terms. Kinds affect speed, never results.
+_KINDS, _TELLING_TERMS, _KIND_PASSES = 16, 256, 4
 
 
 @dataclass(frozen=True)
@@ -110,22 +125,24 @@ def search(
 
 
 class TopK:
-    """The best documents so far for one query."""
+    """The best documents so far, in one row for each query. A place that is still free has the score 0."""
 
-    def __init__(self, k: int):
+    def __init__(self, k: int, queries: int = 1):
         self.k = k
-        self.doc_ids = self.scores = np.empty(0, np.int64)
-        self.threshold = 1
-
-    def offer(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take in scored documents. One that equals the threshold may still enter, by its smaller id."""
-        enters = scores >= self.threshold
-        if enters.any():
-            doc_ids, scores = np.append(self.doc_ids, doc_ids[enters]), np.append(self.scores, scores[enters])
-            best = np.lexsort([doc_ids, -scores])[: self.k]
-            self.doc_ids, self.scores = doc_ids[best], scores[best]
-            if len(best) == self.k:
-                self.threshold = self.scores[-1]
+        self.doc_ids, self.scores = np.zeros((2, queries, 0), np.int64)
+        self.thresholds = np.ones(queries, np.int64)
+
+    def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in scored pairs of query and document. One that equals the threshold may enter by its smaller id."""
+        taken = np.nonzero(self.scores)
+        queries = np.append(taken[0], queries)
+        doc_ids, scores = np.append(self.doc_ids[taken], doc_ids), np.append(self.scores[taken], scores)
+        counts = np.bincount(queries, minlength=len(self.thresholds))
+        best = np.lexsort([doc_ids, -scores, queries])[ranges(offsets_of(counts)[:-1], np.minimum(counts, self.k))]
+        taken = np.arange(min(counts.max(), self.k)) < counts[:, None]
+        self.doc_ids, self.scores = np.zeros((2, *taken.shape), np.int64)
+        self.doc_ids[taken], self.scores[taken] = doc_ids[best], scores[best]
+        self.thresholds = np.where(counts >= self.k, self.scores[:, -1], 1)
 
 
 class ShardSearch:
@@ -135,47 +152,111 @@ class ShardSearch:
         _, held, lists = np.intersect1d(terms, shard.terms, assume_unique=True, return_indices=True)
         self.lengths = np.zeros(len(terms), np.int64)
         self.lengths[held] = shard.list_lengths[lists]
-        self.starts = offsets_of(self.lengths)[:-1]
         postings = ranges(offsets_of(shard.list_lengths)[lists], self.lengths[held])
-        self.doc_ids, self.documents = shard.doc_ids, shard.documents[postings]
-        frequencies, doc_lengths = shard.frequencies[postings], shard.doc_lengths[self.documents]
-        self.scores = scoring.units(np.repeat(idf, self.lengths), frequencies, doc_lengths)
-        self.list_maxima = np.zeros(len(terms), np.int64)
-        self.list_maxima[held] = np.maximum.reduceat(self.scores, self.starts[held])
-        self.width = count_parts(len(shard.doc_ids), _BLOCK_DOCUMENTS) * _BLOCK_DOCUMENTS
-        self.scored = 0
-        self._lay_out_lagging_lists()
-
-    def _lay_out_lagging_lists(self) -> None:
-        """Note their block maxima, and store their scores by document number, so that a cursor skips in one step."""
-        lagging = np.flatnonzero(self.lengths * _LAGGING_ONE_IN > self.width)
-        lagging = lagging[np.argsort(-self.lengths[lagging])][: _LAGGING_CELLS // self.width]
-        self.lagging_row = np.full(len(self.lengths), -1)
-        self.lagging_row[lagging] = np.arange(len(lagging))
-        postings = ranges(self.starts[lagging], self.lengths[lagging])
-        self.lagging_scores = np.zeros((self.width, len(lagging)), np.int32)
-        self.lagging_scores[self.documents[postings], owners_of(self.lengths[lagging])] = self.scores[postings]
-        blocks = self.lagging_scores.reshape(self.width // _BLOCK_DOCUMENTS, _BLOCK_DOCUMENTS, len(lagging))
-        self.block_maxima = np.ascontiguousarray(blocks.max(axis=1).T)
-
-    def run(self, terms: np.ndarray, best: TopK) -> None:
-        """Offer `best` every document of the shard that may belong in it."""
-        if self.list_maxima[terms].sum() < best.threshold:
-            return
-        rows = self.lagging_row[terms]
-        leading, lagging = terms[rows < 0], rows[rows >= 0]
-        postings = ranges(self.starts[leading], self.lengths[leading])
-        known = np.bincount(self.documents[postings], self.scores[postings], self.width).astype(np.int64)
-        bounds = (known + np.repeat(self.block_maxima[lagging].sum(axis=0), _BLOCK_DOCUMENTS))[: len(self.doc_ids)]
-
-        pivots = np.flatnonzero(bounds >= best.threshold)
-        pivots, step = pivots[np.argsort(-bounds[pivots])], 8 * best.k
-        while len(pivots):
-            now, pivots = pivots[:step], pivots[step:]
-            lagged = self.lagging_scores.take(now[:, None] * self.lagging_scores.shape[1] + lagging)
-            best.offer(self.doc_ids[now], known[now] + lagged.sum(axis=1))
-            pivots, step = pivots[bounds[pivots] >= best.threshold], 2 * step
-            self.scored += len(now)
+        documents = shard.documents[postings].astype(np.intp)
+        scores = scoring.units(np.repeat(idf, self.lengths), shard.frequencies[postings], shard.doc_lengths[documents])
+        self.blocks = count_parts(len(shard.doc_ids), _BLOCK_DOCUMENTS)
+        self.width = self.blocks * _BLOCK_DOCUMENTS
+        self.scored = self.visited = 0
+
+        long = np.flatnonzero(self.lengths * _LONG_ONE_IN > self.width)
+        self.long = long[np.argsort(-self.lengths[long])][: _LONG_CELLS // self.width]
+        self.long_row = np.full(len(terms), len(self.long))
+        self.long_row[self.long] = np.arange(len(self.long))
+        rows = owners_of(self.lengths[self.long])
+        postings = ranges(offsets_of(self.lengths)[self.long], self.lengths[self.long])
+
+        by_kind = np.argsort(_kinds(documents[postings], rows, len(shard.doc_ids)), kind="stable")
+        self.doc_ids, documents = shard.doc_ids[by_kind], np.argsort(by_kind)[documents]
+        # A list is one string of bytes; each posting has its document in the upper half and its score in the lower.
+        self.lists = as_binaries(documents << 32 | scores, self.lengths).to_numpy(zero_copy_only=False)
+        self.long_scores = np.zeros((len(self.long), self.width), np.int32)
+        self.long_scores[rows, documents[postings]] = scores[postings]
+        by_place = (self.long_scores[:, place::_BLOCK_DOCUMENTS] for place in range(_BLOCK_DOCUMENTS))
+        self.block_maxima = reduce(np.maximum, by_place).astype(np.float32)
+
+    def run(self, terms: np.ndarray, best: TopK, lengths: np.ndarray | None = None) -> None:
+        """Offer `best` every document of the shard that may belong in it. `lengths` cuts the terms into queries."""
+        offsets = offsets_of([len(terms)] if lengths is None else lengths)
+        step = count_parts(_BATCH_CELLS, self.width)
+        for first in range(0, len(offsets) - 1, step):
+            cuts = offsets[first : first + step + 1]
+            asked, thresholds = terms[cuts[0] : cuts[-1]], best.thresholds[first : first + step]
+            queries, documents, scores = self._score_pivots(asked, np.diff(cuts), thresholds, best.k)
+            if len(queries):
+                best.offer(first + queries, self.doc_ids[documents], scores)
+
+    def _score_pivots(
+        self, terms: np.ndarray, lengths: np.ndarray, thresholds: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, document and score of each pair whose bound reaches the query's threshold."""
+        askers, rows = owners_of(lengths), self.long_row[terms]
+        pairs = np.bincount(rows, minlength=len(self.long) + 1)[:-1] * self.lengths[self.long]
+        lags = np.append(pairs * _LAGGING_ONE_IN > len(lengths) * self.width, False)
+        lagging, leading = np.flatnonzero(lags), np.flatnonzero(~lags[rows])
+        asks = np.zeros((len(lags), len(lengths)), bool)
+        asks[rows, askers] = True
+        asks = asks[lagging].T
+
+        lagging_bounds = self._lagging_bounds(asks, lagging, thresholds)
+        leading_sums = self._leading_sums(terms[leading], np.bincount(askers[leading], minlength=len(lengths)))
+        found = []
+        for query, (known, threshold) in enumerate(zip(leading_sums, thresholds.tolist(), strict=True)):
+            bounds = lagging_bounds[query].astype(np.int64)
+            bounds += known
+            (pivots,) = (bounds >= threshold).nonzero()
+            if len(pivots) > 2 * k:
+                # The least score of the k most promising pivots is a threshold too.
+                promising = pivots[np.argpartition(bounds[pivots], -k)[-k:]]
+                scores = known[promising] + self._long_scores_of(lagging[asks[query]], promising).sum(axis=0)
+                pivots = pivots[bounds[pivots] >= scores.min()]
+            found.append((pivots, known[pivots]))
+
+        queries = owners_of([len(pivots) for pivots, _ in found])
+        documents, known = map(np.concatenate, zip(*found, strict=True))
+        distinct, places = np.unique(documents, return_inverse=True)
+        # Doubles hold whole numbers of this size exactly.
+        lagged = asks.astype(np.float64) @ self._long_scores_of(lagging, distinct).astype(np.float64)
+        self.scored += len(documents)
+        return queries, documents, known + lagged[queries, places].astype(np.int64)
+
+    def _lagging_bounds(self, asks: np.ndarray, lagging: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """For each query and document, at least the score from those lagging lists that the query asks for."""
+        # The factor makes up for all that sums in single precision can lose.
+        asks = asks * np.float32(1 + (len(lagging) + 4) * 2**-23)
+        by_block = asks @ self.block_maxima[lagging]
+        near = np.flatnonzero((by_block > _LOOSE_SHARE * thresholds[:, None]).any(axis=0))
+        scores = self.long_scores.reshape(-1, _BLOCK_DOCUMENTS).take(lagging[:, None] * self.blocks + near, axis=0)
+        by_document = asks @ scores.reshape(len(lagging), len(near) * _BLOCK_DOCUMENTS).astype(np.float32)
+        bounds = np.repeat(by_block[:, :, None], _BLOCK_DOCUMENTS, axis=2)
+        bounds[:, near] = by_document.reshape(len(asks), len(near), _BLOCK_DOCUMENTS)
+        return bounds.reshape(len(asks), self.width)
+
+    def _leading_sums(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """For one query after the other, every document's score from its run of the terms."""
+        lists = self.lists[terms].tolist()
+        for start, stop in pairwise(offsets_of(lengths).tolist()):
+            postings = np.frombuffer(b"".join(lists[start:stop]), np.int64)
+            sums = np.zeros(self.width, np.int64)
+            np.add.at(sums, postings >> 32, postings & 0xFFFFFFFF)
+            self.visited += len(postings)
+            yield sums
+
+    def _long_scores_of(self, rows: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        return self.long_scores.take(rows[:, None] * self.width + documents)
+
+
+def _kinds(texts: np.ndarray, ranks: np.ndarray, count: int) -> np.ndarray:
+    """A kind for each of `count` texts, by spherical k-means, from pairs of a text and a term's rank by commonness."""
+    telling = ranks < _TELLING_TERMS
+    terms = min(_TELLING_TERMS, ranks.max(initial=0) + 1)
+    holds = np.zeros((count, terms), np.float32)
+    holds[texts[telling], ranks[telling]] = 1
+    centres = holds[:: count_parts(count, _KINDS)]
+    for _ in range(_KIND_PASSES):
+        kinds = (holds @ (centres.T / np.maximum(np.linalg.norm(centres, axis=1), 1))).argmax(axis=1)
+        centres = np.eye(_KINDS, dtype=np.float32)[kinds].T @ holds
+    return kinds
 
 
 def _query_terms(batches: Batches) -> Batches:
@@ -184,18 +265,31 @@ def _query_terms(batches: Batches) -> Batches:
         yield pa.record_batch({"query_id": queries["doc_id"].take(postings.texts), "term": postings.terms})
 
 
+def _like_queries(places: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The queries' numbers, in batches of one kind and about one length."""
+    ranks = np.argsort(np.argsort(-np.bincount(places))).astype(np.int32)
+    kinds = _kinds(owners_of(lengths), ranks[places], len(lengths))
+    by_length = np.argsort(lengths)
+    for kind in np.unique(kinds):
+        members = by_length[kinds[by_length] == kind]
+        yield from np.array_split(members, count_parts(len(members), _BATCH_QUERIES))
+
+
 def _search_shards(scoring: Bm25, k: int, queries: pa.Table, shards: Batches) -> Batches:
     lists = queries["term"].combine_chunks()
     terms, firsts, places = np.unique(lists.flatten().to_numpy(), return_index=True, return_inverse=True)
     idf = scoring.idf(queries["documents"].combine_chunks().flatten().to_numpy()[firsts])
-    asked = [(places[start:stop], TopK(k)) for start, stop in pairwise(offsets_of(lists.value_lengths().to_numpy()))]
+    query_ids, lengths = queries["query_id"].to_numpy(), lists.value_lengths().to_numpy()
+    starts = offsets_of(lengths)
+    asked = [
+        (batch, places[ranges(starts[batch], lengths[batch])], TopK(k, len(batch)))
+        for batch in _like_queries(places, lengths)
+    ]
     for shard in Shard.from_rows(shards):
         prepared = ShardSearch(shard, scoring, terms, idf)
-        for query, best in asked:
-            prepared.run(query, best)
-    columns = {
-        "query_id": np.repeat(queries["query_id"].to_numpy(), [len(best.doc_ids) for _, best in asked]),
-        "doc_id": np.concatenate([best.doc_ids for _, best in asked]),
-        "units": np.concatenate([best.scores for _, best in asked]),
-    }
-    yield pa.record_batch(columns)
+        for batch, batch_terms, best in asked:
+            prepared.run(batch_terms, best, lengths[batch])
+    for batch, _, best in asked:
+        taken = np.nonzero(best.scores)
+        columns = {"query_id": query_ids[batch[taken[0]]], "doc_id": best.doc_ids[taken], "units": best.scores[taken]}
+        yield pa.record_batch(columns)

@@ -68,6 +68,36 @@ def test_most_documents_are_never_scored(spark, sample_tables, tmp_path):
     assert 5 <= prepared.scored < index.document_count / 10
 
 
+@pytest.mark.parametrize("batch_cells", [4000, 10**6])
+def test_lists_that_a_batch_shares_are_not_visited_for_each_query(spark, tmp_path, monkeypatch, batch_cells):
+    monkeypatch.setattr("larder.llm.bm25._BATCH_CELLS", batch_cells)
+    chance = random.Random(3)
+    texts = [" ".join(f"t{n % 10}w{chance.randrange(40)}" for _ in range(chance.randint(5, 60))) for n in range(803)]
+    index = InvertedIndex.build(numbered(spark, texts).coalesce(1), str(tmp_path / "index"))
+    (shard,) = Shard.from_rows(index.shards.toArrow().to_batches())
+    scoring = Bm25(index.document_count, index.mean_length)
+    idf, terms = scoring.idf(shard.list_lengths), np.repeat(np.arange(len(shard.terms)), shard.list_lengths)
+    scores = np.zeros((len(texts), len(idf)), np.int64)
+    units = scoring.units(idf[terms], shard.frequencies, shard.doc_lengths[shard.documents])
+    scores[shard.doc_ids[shard.documents], terms] = units
+
+    asks = scores[::10] > 0
+    prepared, best = ShardSearch(shard, scoring, shard.terms, idf), TopK(5, len(asks))
+    prepared.run(np.nonzero(asks)[1], best, asks.sum(axis=1))
+    expected = asks @ scores.T
+    assert best.doc_ids.tolist() == np.argsort(-expected, kind="stable")[:, :5].tolist()
+    assert best.scores.tolist() == np.take_along_axis(expected, best.doc_ids, axis=1).tolist()
+    assert prepared.visited < (asks @ shard.list_lengths).sum() / 10
+    assert prepared.scored < expected.size / 50
+
+
+def test_a_shard_without_any_asked_term_adds_nothing(spark, tmp_path):
+    texts = [None, "", "a b", "c", "b b", "!"]
+    index = InvertedIndex.build(numbered(spark, texts).repartitionByRange(6, "doc_id"), str(tmp_path / "index"))
+    found = search(index, frame(spark, [(1, "b")], "query_id long, text string"))
+    assert_best(found, dict(enumerate(texts)), {1: "b"}, 10)
+
+
 def test_no_documents_or_no_queries(spark, no_documents, tmp_path):
     queries = frame(spark, [(1, "a b")], "query_id long, text string")
     assert search(InvertedIndex.build(no_documents, str(tmp_path / "empty")), queries).collect() == []
