@@ -30,6 +30,11 @@ _STRING_AFTER_QUOTE = r'((?:[^"\\]++|\\.)*+"?)'
 _NO_BRACKET = rf'[^"\[\]{{}}]++|"{_STRING_AFTER_QUOTE}'
 _FLAT_RUN_OR_BRACKET = rf"(?:{_NO_BRACKET}|[\[{{](?:{_NO_BRACKET})*+[\]}}])++|[\[\]{{}}]"
 
+# A compact object of short ASCII strings and integers. It is well-formed, and Spark would hand it back unchanged.
+_PLAIN_STRING = r'"[ !#-\[\]-~]{0,1000}+"'
+_PLAIN_MEMBER = rf"{_PLAIN_STRING}:(?:{_PLAIN_STRING}|0|-?[1-9][0-9]{{0,18}}+)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
+
 
 def is_well_formed(text: Column) -> Column:
     """Whether the text is exactly one JSON value.
@@ -47,6 +52,11 @@ def is_well_formed(text: Column) -> Column:
     return F.slice(listed, 2, 2).eqNullSafe(F.array(seal)) | ((F.octet_length(text) > 2 * _DEEPEST_KEPT) & is_skipped)
 
 
+def is_element(text: Column) -> Column:
+    """Like `is_well_formed`, for many short texts: plain objects among them are told without a parser."""
+    return F.when(text.rlike(_PLAIN_OBJECT), True).otherwise(is_well_formed(text))
+
+
 def is_array(text: Column) -> Column:
     """Whether the text is a well-formed JSON array."""
     return text.rlike(r"\A\s*\[") & is_well_formed(text)
@@ -60,7 +70,17 @@ def is_object_with_key(text: Column, key: str) -> Column:
 
 def array_values(text: Column) -> Column:
     """The elements of a well-formed JSON array, as values for the functions below."""
-    return _parsed(F.regexp_replace(text, f'"{_STRING_AFTER_QUOTE}', f'"{_STRING_TAG}$1'), "array<string>")
+    return _parsed(_tagged(text), "array<string>")
+
+
+def element_value(text: Column) -> Column:
+    """The value that `array_values` gives for a well-formed element, from the text of that element alone."""
+    parsed = F.get(array_values(F.concat(F.lit("["), text, F.lit("]"))), 0)
+    return F.when(text.rlike(_PLAIN_OBJECT), _tagged(text)).otherwise(parsed)
+
+
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_STRING_AFTER_QUOTE}', f'"{_STRING_TAG}$1')
 
 
 def _parsed(text: Column, container: str) -> Column:

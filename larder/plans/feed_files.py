@@ -20,21 +20,29 @@ from larder.storage import files
 from larder.storage.lake import Lake
 from larder.storage.scratch import materialize
 
+# The shapes of a line. As numbers they are aggregated without sorting the lines.
+_OPENING, _FIRST_ELEMENT, _NEXT_ELEMENT, _CLOSING, _OTHER = range(5)
+
 
 def day_file_of(day: Column) -> Column:
     """The path of each day's file below the root."""
     return F.concat(day_folder_of(day), F.lit("/"), day.cast("string"), F.lit(".json"))
 
 
+def _day_file(root: str, day: date) -> str:
+    return f"{root}/{day_folder(day)}/{day}.json"
+
+
 def write_day_files(history: DataFrame, root: str) -> None:
     """Write each `ds` as one JSON array of its distinct, complete rows, in place of any earlier file of that day.
 
     An array is streamed into its file line by line, so its length is bound by no task's memory.
     """
     spark = history.sparkSession
-    is_complete = F.col("feed_date").isNotNull() & F.col("product_id").isNotNull()
-    element = F.to_json(F.struct(F.col("feed_date").cast("string").alias("date"), "product_id"))
-    elements = history.select("ds", F.when(is_complete, element).alias("element")).distinct()
+    # Neither a day nor an integer needs escaping. An incomplete row gives null.
+    feed_date, product_id = (F.col(name).cast("string") for name in ("feed_date", "product_id"))
+    element = F.concat(F.lit('{"date":"'), feed_date, F.lit('","product_id":'), product_id, F.lit("}"))
+    elements = history.select("ds", element.alias("element")).distinct()
 
     # A day's first element follows the opening bracket, and each other a comma. The calendar bounds the broadcast.
     firsts = materialize(elements.groupBy("ds").agg(F.min("element").alias("first")))
@@ -51,7 +59,7 @@ def write_day_files(history: DataFrame, root: str) -> None:
 
         def put_in_place(day: date) -> None:
             (written,) = files.matching(spark, f"{draft}/days/ds={day}/part-*")
-            files.replace_file(spark, written, f"{root}/{day_folder(day)}/{day}.json")
+            files.replace_file(spark, written, _day_file(root, day))
 
         in_parallel(spark, [partial(put_in_place, day) for day in distinct_days(firsts)])
 
@@ -68,45 +76,55 @@ def replay_day_files(load: FeedLoad, root: str) -> DataFrame:
     responses = feed.responses_from_files(read_raw_files(spark, root, "*.json").where(is_day_file), feed_id=0)
     days = distinct_days(responses)
 
-    lines = read_raw_lines(spark, root, "*.json").where(is_day_file)
-    pieces, lined_days = _cut_at_lines(feed.responses_from_files(lines, feed_id=0, carried=["split", "file_size"]))
+    lines = read_raw_lines(spark, [_day_file(root, day) for day in days])
+    pieces, lined_days = _cut_at_lines(lines, responses)
     others = feed.current_documents(responses.where(~is_one_of("ds", lined_days)))
     load.store_elements(responses, days, feed.read_single_elements(pieces).unionByName(feed.read_elements(others)))
     return load.day_status.read().where(is_one_of("ds", days))
 
 
-def _cut_at_lines(lines: DataFrame) -> tuple[DataFrame, list[date]]:
-    """The numbered elements of those files that are a well-formed array with one on each line, and their days."""
-    line, place = F.col("body"), F.col("place")
-    value = F.substr(line, F.lit(2))
-    holds_element = line.rlike(r"\A[\[,]") & json_text.is_well_formed(value)
-    shape = F.when(line.isin("[", "]"), line).when(holds_element, F.concat(F.left(line, F.lit(1)), F.lit("x")))
-    lines = lines.withColumns({"place": F.monotonically_increasing_id(), "shape": shape.otherwise("other")})
-    piece = F.when(F.col("shape").isin("[x", ",x"), F.concat(F.lit("["), value, F.lit("]")))
-    lines = materialize(lines.withColumn("body", piece))
+def _cut_at_lines(lines: DataFrame, responses: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The numbered elements of those files that are a well-formed array with one on each line, and their days.
+
+    What a path tells is worked out once for each file, in `responses`, as that costs far more than reading a line.
+    """
+    line, place = F.col("line"), F.col("place")
+    mark, value = F.left(line, F.lit(1)), F.substr(line, F.lit(2))
+    holds_element = mark.isin("[", ",") & json_text.is_element(value)
+    shape = (
+        F.when(line == "[", _OPENING)
+        .when(line == "]", _CLOSING)
+        .when(holds_element, F.when(mark == "[", _FIRST_ELEMENT).otherwise(_NEXT_ELEMENT))
+        .otherwise(_OTHER)
+    )
+    lines = lines.withColumns({"place": F.monotonically_increasing_id(), "shape": shape})
+    body = F.when(F.col("shape").isin(_FIRST_ELEMENT, _NEXT_ELEMENT), value)
+    lines = materialize(lines.withColumn("body", body).drop("line"))
 
-    splits = lines.groupBy("ds", "split", "file_size").agg(
+    splits = lines.groupBy("file_name", "split", "file_size").agg(
         F.min(place).alias("first_place"),
         F.count("*").alias("lines"),
-        F.count_if(F.col("shape") != ",x").alias("ends"),
-        F.sum(F.coalesce(F.octet_length("body"), F.lit(2))).alias("bytes"),
+        F.count_if(F.col("shape") != _NEXT_ELEMENT).alias("ends"),
+        F.sum(F.zeroifnull(F.octet_length("body")) + 2).alias("bytes"),
         F.min_by("shape", place).alias("opening"),
         F.max_by("shape", place).alias("closing"),
     )
-    in_order = Window.partitionBy("ds").orderBy("split")
+    in_order = Window.partitionBy("file_name").orderBy("split")
     file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opening = F.first("opening").over(file)
     is_lined = (
-        ((opening == "[x") | ((opening == "[") & (F.sum("lines").over(file) == 2)))
-        & (F.last("closing").over(file) == "]")
+        ((opening == _FIRST_ELEMENT) | ((opening == _OPENING) & (F.sum("lines").over(file) == 2)))
+        & (F.last("closing").over(file) == _CLOSING)
         & (F.sum("ends").over(file) == 2)
         # The text reader hides a byte order mark, with which a file is no JSON.
         & (F.sum("bytes").over(file) >= F.col("file_size"))
     )
     shift = F.sum("lines").over(in_order) - F.col("lines") - F.col("first_place")
-    splits = materialize(splits.select("ds", "split", shift.alias("shift"), is_lined.alias("lined")).where("lined"))
+    splits = splits.select("file_name", "split", shift.alias("shift"), is_lined.alias("lined")).where("lined")
+    file_name = F.concat(F.col("ds").cast("string"), F.lit(".json")).alias("file_name")
+    splits = materialize(splits.join(responses.select("response_id", "ds", file_name), "file_name"))
 
-    pieces = lines.where(F.col("shape") != "]").join(splits, ["ds", "split"])
+    pieces = lines.where(F.col("shape") != _CLOSING).join(splits, ["file_name", "split"])
     index = F.when(F.col("body").isNotNull(), (place + F.col("shift")).cast("int"))
     return pieces.select("response_id", "ds", index.alias("element_index"), "body"), distinct_days(splits)
 

@@ -4,8 +4,6 @@ A response is a row of (response_id, feed_id, ds, fetched_at, body). A document
 body is a JSON array, and its elements name the products that were out of stock.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, NumericType, StructField, StructType
@@ -78,8 +76,8 @@ def read_elements(documents: DataFrame) -> DataFrame:
 
 
 def read_single_elements(pieces: DataFrame) -> DataFrame:
-    """Like `read_elements`, for documents that come cut up: each `body` is the array of the one at `element_index`."""
-    values = pieces.withColumn("value", F.get(json_text.array_values(F.col("body")), 0))
+    """Like `read_elements`, for documents that come cut up: each `body` is the element at `element_index`."""
+    values = pieces.withColumn("value", json_text.element_value(F.col("body")))
     return _checked(values.withColumn("item", _with_members(F.col("value"))))
 
 
@@ -122,7 +120,7 @@ def invalid_elements(elements: DataFrame) -> DataFrame:
     return invalid.select("response_id", "ds", "element_index", "reason", "element")
 
 
-def responses_from_files(files: DataFrame, feed_id: int, carried: Sequence[str] = ()) -> DataFrame:
+def responses_from_files(files: DataFrame, feed_id: int) -> DataFrame:
     """Turn one feed's raw files `Y/Y_M/Y_M_D/NAME.json`, error files included, into responses."""
     responses = files.where(F.col("file_path").rlike(r"\A(?:[^/]+/){3}[^/]+\.json\z")).select(
         F.xxhash64(F.lit(feed_id), "file_path", "modified_at").alias("response_id"),
@@ -130,6 +128,5 @@ def responses_from_files(files: DataFrame, feed_id: int, carried: Sequence[str]
         path_day(F.concat(F.lit(f"{feed_id}/"), "file_path")).alias("ds"),
         F.convert_timezone(None, F.lit("UTC"), "modified_at").alias("fetched_at"),
         F.col("file_text").alias("body"),
-        *carried,
     )
     return responses.where(F.col("ds").isNotNull())

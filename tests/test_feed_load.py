@@ -13,8 +13,9 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from larder.functions import json_text
 from larder.operators.days import DayRange
-from larder.plans import feed_upkeep
+from larder.plans import feed_files, feed_upkeep
 from larder.plans.feed_files import replay_day_files, write_day_files
 from larder.plans.feed_load import FeedLoad
 from larder.plans.feed_takeover import take_over
@@ -23,7 +24,7 @@ from larder.sources import feed, feed_service
 from larder.sources.feed_service import FeedService, pull, requests_for, send_over_http
 from larder.storage.lake import Lake
 from larder.storage.tiered_table import TieredTable
-from tests.comparing import bag
+from tests.comparing import bag, plan_of
 
 FIRST, SECOND, THIRD = (date(2021, 9, day) for day in (1, 2, 3))
 NO_DATA = '{"message": "nothing today"}'
@@ -258,6 +259,35 @@ def test_day_files_of_any_layout_replay_as_their_whole_texts_do(spark, lake, tmp
     assert found.dtypes == expected.dtypes and bag(found) == bag(expected)
 
 
+def test_paths_are_not_taken_apart_for_each_line_of_a_day_file(spark, lake, tmp_path, monkeypatch):
+    write_day_files(history(spark, (FIRST, 5, FIRST)), str(tmp_path / "export"))
+    plans, materialize = [], feed_files.materialize
+
+    def noting(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(feed_files, "materialize", noting)
+    replay_day_files(FeedLoad(lake), str(tmp_path / "export"))
+    (reading,) = (plan for plan in plans if "Scan text" in plan)
+    assert "file_path" not in reading
+
+
+def test_single_elements_read_as_they_do_inside_a_document(spark):
+    # The elements are made up, and most are faulty on purpose.
+    days = ['"2021-09-01"', '"2021-02-30"', '"~"', '""', '"😀"', r'"\u0032021-09-01"', "7", "null"]
+    ids = ["0", "-0", "-7", '"7"', "1.0", str(2**63 - 1), str(2**63), '1,"product_id":2', '1,"more":"}]"']
+    texts = [*(f'{{"date":{day},"product_id":{product}}}' for day in days for product in ids), '{"Date":1}', "{}"]
+    rows = [(place, FIRST, 0, text) for place, text in enumerate(texts)]
+    pieces = spark.createDataFrame(rows, "response_id long, ds date, element_index int, body string")
+    documents = pieces.drop("element_index").withColumn("body", F.concat(F.lit("["), "body", F.lit("]")))
+    assert bag(feed.read_single_elements(pieces)) == bag(feed.read_elements(documents))
+
+    broken = ['{"a":01}', '{"a":1,}', '{"a":1}}', '{"a":"\t"}', '{"a":"\\"}', '{"a":-}', '{"a":1},{"a":1}']
+    found = spark.createDataFrame([(text,) for text in texts + broken], "body string")
+    assert bag(found.where(json_text.is_element(F.col("body")))) == bag((text,) for text in texts)
+
+
 @pytest.mark.parametrize("load_first", [True, False])
 def test_a_history_without_load_days_gives_way_to_loaded_days(spark, lake, tmp_path, load_first):
     old = [(FIRST, 1), (FIRST, 1), (SECOND, 2), (THIRD, 3), (None, 4), (FIRST, None)]
