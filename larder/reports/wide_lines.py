@@ -1,13 +1,19 @@
 """One wide table of order lines with all their names, for tools that cannot join."""
 
+from collections.abc import Callable
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.model.shop import add_new_aisles, add_new_departments, move_departments, order_lines
 from larder.operators.joins import lookup
 from larder.operators.rules import Rule
+from larder.operators.sizing import broadcast_room
+from larder.session import default_settings
 from larder.sources.shop import ExportSource, ShopSource
 from larder.storage.lake import Lake
-from larder.storage.scratch import materialize
+from larder.storage.scratch import materialize, materialize_counted
 
 WIDE_COLUMNS = [
     "order_id",
@@ -28,23 +34,44 @@ def _completed(names: DataFrame, key: str, add_rows: Rule) -> DataFrame:
     return names.unionByName(add_rows(names.limit(0)).join(names, key, "left_anti"))
 
 
+def _best_sellers(lines: DataFrame, products: DataFrame, most: int) -> DataFrame:
+    """The products that are on the most lines, `most` of them at most."""
+    sales = materialize(lines.groupBy("product_id").agg(F.count("*").alias("lines")))
+    # Different numbers of lines are few: n lines allow no more than the square root of 2n.
+    tiers = sorted(sales.groupBy("lines").count().collect(), reverse=True)
+    totals = accumulate(tier["count"] for tier in tiers)
+    too_few = next((tier.lines for tier, total in zip(tiers, totals, strict=True) if total > most), 0)
+    return materialize(products.join(sales.where(F.col("lines") > too_few), "product_id", "left_semi"))
+
+
 def widen_lines(source: ShopSource) -> DataFrame:
-    """Exactly one row for each order line. An id that nothing lists gives null names."""
+    """Exactly one row for each order line. An id that nothing lists gives null names.
+
+    A shuffle by product tears orders apart, and so takes far more bytes than one by client. Where not all products
+    can be broadcast, the best sellers still are, and only the lines of the others are shuffled by product.
+    """
     aisles = _completed(source.read("aisles"), "aisle_id", add_new_aisles)
     departments = _completed(source.read("departments"), "department_id", add_new_departments)
     shelved = lookup(move_departments(source.read("products")), aisles, ["aisle_id"])
     shelved = lookup(shelved, departments, ["department_id"])
-    products = materialize(shelved.select("product_id", "product_name", "aisle", "department"))
+    products, product_count = materialize_counted(shelved.select("product_id", "product_name", "aisle", "department"))
+    clients = source.read("clients").select("client_id", "fullname")
+    stores = source.read("stores").select("store_id", "store_name")
+
+    def named(lines: DataFrame, add_product: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        wide = add_product(lookup(lines, clients, ["client_id"]))
+        return lookup(wide, stores, ["store_id"], skewed_like=lines).select(WIDE_COLUMNS)
+
+    def with_any_product(lines: DataFrame) -> DataFrame:
+        return named(lines, lambda wide: lookup(wide, products, ["product_id"], skewed_like=lines))
 
-    names = {
-        "client_id": source.read("clients").select("client_id", "fullname"),
-        "product_id": products,
-        "store_id": source.read("stores").select("store_id", "store_name"),
-    }
-    wide = lines = order_lines(source.read("orders"))
-    for key, dimension in names.items():
-        wide = lookup(wide, dimension, [key], skewed_like=lines)
-    return wide.select(WIDE_COLUMNS)
+    lines, room = order_lines(source.read("orders")), broadcast_room(products)
+    if not 0 < room < 1:
+        return with_any_product(lines)
+    best_sellers = _best_sellers(lines, products, int(room * product_count))
+    ids = F.broadcast(best_sellers.select("product_id"))
+    common, rare = (lines.join(ids, "product_id", how) for how in ("left_semi", "left_anti"))
+    return named(common, lambda wide: wide.join(F.broadcast(best_sellers), "product_id")).union(with_any_product(rare))
 
 
 def read_wide_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,5 +82,7 @@ def read_wide_lines(spark: SparkSession, folder: str) -> DataFrame:
 def order_lines_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the wide reporting table and return it."""
     table = Lake.trial(spark).table("reports", "order_lines_wide")
-    table.replace(read_wide_lines(spark, sf_dir))
+    # Most of the table is names, too many for Parquet's dictionaries.
+    with default_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        table.replace(read_wide_lines(spark, sf_dir))
     return table.read()

@@ -12,13 +12,16 @@ from larder.operators import graphs, sizing
 from larder.operators.validation import accepted
 from larder.plans import fact_replay
 from larder.quality.orders import orders_backdated
+from larder.reports import wide_lines
 from larder.reports.clients import client_rfm_scores
 from larder.reports.products import product_abc_classes
 from larder.reports.sales import department_units_rollup, top_products_per_aisle
+from larder.reports.sql import WIDE_LINES_SQL
 from larder.sources import feed
 from larder.sources.csv_files import data_files, read_records
 from larder.sources.named_tables import read_lines, read_table
-from tests.comparing import plan_of
+from tests.comparing import assert_matches_sql, plan_of
+from tests.odd_tables import write_tables
 
 # The JVM does not compile methods beyond this many bytes.
 LONGEST_COMPILED_METHOD = 8000
@@ -71,6 +74,24 @@ def test_each_replayed_snapshot_reads_only_its_own_folder(spark, odd_tables, mon
     assert folders == [{"ds=2021-09-29"}, {"ds=2021-09-30"}, {"ds=2021-10-02"}, {"ds=2021-10-10"}]
 
 
+def test_lines_of_best_sellers_are_not_shuffled_by_product(spark, tmp_path, without_broadcasts, monkeypatch):
+    products = [(product, f"product {product}", 1001, 1) for product in range(20)]
+    sold = [*[3, 7] * 100, *range(22)]
+    orders = [(line // 5, line % 4, product, 1, date(2021, 9, 1), None) for line, product in enumerate(sold)]
+    folder = write_tables(tmp_path, shop_orders=orders, shop_products=products, shop_clients=[(1, "client 1", 1)])
+    shuffled, lookup = [], wide_lines.lookup
+
+    def noting(facts, dimension, on, **options):
+        if on == ["product_id"]:
+            shuffled.extend(row.product_id for row in facts.collect())
+        return lookup(facts, dimension, on, **options)
+
+    monkeypatch.setattr(wide_lines, "lookup", noting)
+    monkeypatch.setattr(wide_lines, "broadcast_room", lambda rows: 0.25)
+    assert_matches_sql(wide_lines.order_lines_wide(spark, folder), WIDE_LINES_SQL, folder)
+    assert sorted(shuffled) == [product for product in range(22) if product not in (3, 7)]
+
+
 def test_scores_too_many_for_a_hash_table_are_joined_by_sorting(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(sizing, "_HASHED_BYTES_PER_TASK", 0)
     monkeypatch.setattr(graphs, "materialize", lambda rows: rows)
