@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup, lookup_both
-from larder.operators.sizing import fits_broadcast, fits_hash_join
+from larder.operators.sizing import broadcast_room, fits_hash_join
 from larder.storage.scratch import cached, materialize, materialize_counted, stored_steps
 
 DAMPING = 0.85
@@ -64,8 +64,9 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, edges_per_key: int = _EDGES_PER_TASK_KEY) -> DataFrame:
     """Each `node` of a graph with a `weight` on its edges, its number of `neighbours`, and its PageRank `score`.
 
-    Edges are laid out once, and only scores move in each iteration: by broadcast if the node table is small
-    enough, else by shuffle. A hub's edges are cut into parts, each of which gets a copy of the hub's score.
+    Edges are laid out once, and only scores move in each iteration: by shuffle, or by broadcast if the nodes of
+    all iterations together fit the broadcast limit, as each broadcast is gathered in one place. A hub's edges are
+    cut into parts, each of which gets a copy of the hub's score.
     """
     links = _both_ways(edges)
     nodes, node_count = materialize_counted(
@@ -80,7 +81,7 @@ def page_rank(edges: DataFrame, iterations: int, edges_per_key: int = _EDGES_PER
         (F.col("weight") / F.col("strength")).alias("share"),
     )
     # With broadcast scores, edges that lie together by target need no shuffle at all.
-    is_small = fits_broadcast(nodes)
+    is_small = broadcast_room(nodes) >= iterations
     layout = shares.repartition("neighbour") if is_small else shares.repartition("node", "part")
     # A hash table cannot spill, so scores too many for one are sorted.
     strategy = "broadcast" if is_small else "shuffle_hash" if fits_hash_join(nodes) else "merge"

@@ -142,6 +142,16 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     assert bag(found) == bag((node, min(group), len(group)) for group in groups for node in group)
 
 
+def test_page_rank_broadcasts_no_more_than_the_limit_over_all_iterations(spark, session_settings, monkeypatch):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    ring = spark.range(2000).selectExpr("id AS a", "(id + 1) % 2000 AS b", "1 AS weight")
+    monkeypatch.setattr("larder.operators.graphs.materialize", lambda rows: rows)
+    assert "ShuffledHashJoin" not in plan_of(page_rank(ring, 1))
+    ranked = page_rank(ring, 5)
+    assert plan_of(ranked).count(") ShuffledHashJoin") == 5
+    assert [row.score for row in ranked.collect()] == pytest.approx([1 / 2000] * 2000)
+
+
 def test_page_rank_with_a_hub_cut_into_parts(spark, without_broadcasts):
     edges = [*((0, leaf, leaf) for leaf in range(1, 30)), (1, 2, 5), (40, 41, 1)]
     weights = defaultdict(dict)
