@@ -1,6 +1,7 @@
-"""A relational database, reached through Spark's JDBC source."""
+"""What loads ask of a relational database, and one that is reached through Spark's JDBC source."""
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -18,8 +19,47 @@ _DEFAULT_PROPERTIES = {"fetchsize": "10000", "batchsize": "10000"}
 _DERBY_DROPPED = "08006"
 
 
+class RelationalDatabase(ABC):
+    """A database that tasks read and write over connections of their own."""
+
+    # SQL for a random number from 0 to 1.
+    random_fraction = "RANDOM()"
+
+    @abstractmethod
+    def quote(self, *name_parts: str) -> str:
+        """A column or table name as it is written in this database's SQL."""
+
+    @abstractmethod
+    def literal(self, value: int | date | str) -> str:
+        """A value as it is written in this database's SQL."""
+
+    @abstractmethod
+    def read(self, relation: str, slices: Sequence[str] | None = None) -> DataFrame:
+        """A relation with the database's own types, in one part for each condition in `slices`."""
+
+    @abstractmethod
+    def insert(self, relation: str, rows: DataFrame) -> None:
+        """Add rows to a table, which is created if need be."""
+
+    @abstractmethod
+    def has_table(self, name: str, schema: str | None = None) -> bool:
+        """Whether a schema, by default the connection's own, holds this table."""
+
+    @abstractmethod
+    def columns(self, relation: str) -> dict[str, str]:
+        """A relation's columns in order, each with the standard name of its type, such as 'VARCHAR'."""
+
+    @abstractmethod
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+
+    def query(self, sql: str) -> DataFrame:
+        """The result of a query that the database runs itself."""
+        return self.read(f"({sql}) answer")
+
+
 @dataclass(frozen=True)
-class Database:
+class Database(RelationalDatabase):
     """Connection settings: a JDBC URL, and properties such as `user` and `password`."""
 
     spark: SparkSession
@@ -34,10 +74,6 @@ class Database:
         """A relation with the database's own types; one connection for each condition in `slices`."""
         return self.spark.read.jdbc(self.url, relation, predicates=slices, properties=self._properties)
 
-    def query(self, sql: str) -> DataFrame:
-        """The result of a query that the database runs itself."""
-        return self.read(f"({sql}) answer")
-
     def insert(self, relation: str, rows: DataFrame) -> None:
         """Add rows to a table, which is created if need be; one connection for each partition."""
         rows.write.jdbc(self.url, relation, mode="append", properties=self._properties)

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.catalog import base_tables
-from larder.sources.database import Database
+from larder.sources.database import RelationalDatabase
 from larder.sources.named_tables import SHOP_PREFIX, export_path, read_table
 from larder.sources.slicing import plan_slices
 from larder.storage import files
@@ -60,7 +60,7 @@ class DatabaseSource:
     names, by table, the indexed columns to cut on.
     """
 
-    database: Database
+    database: RelationalDatabase
     slices: int = 16
     slice_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
     main_schema: str = "public"

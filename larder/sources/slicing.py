@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
-from larder.sources.database import Database
+from larder.sources.database import RelationalDatabase
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,9 @@ _SAMPLED_ROWS_PER_SLICE = 2000
 _Sample = list[Sequence[int | date | str | None]]
 
 
-def plan_slices(database: Database, relation: str, count: int, keys: Sequence[str] | None = None) -> list[str]:
+def plan_slices(
+    database: RelationalDatabase, relation: str, count: int, keys: Sequence[str] | None = None
+) -> list[str]:
     """About `count` conditions of which every possible row meets exactly one. The database is asked twice.
 
     The table is cut on the first of the columns `keys`: by default its integers or, if it has none, its dates and
@@ -43,11 +45,12 @@ def plan_slices(database: Database, relation: str, count: int, keys: Sequence[st
     keys = [database.quote(key) for key in keys]
     (total,) = database.query(f"SELECT COUNT(*) AS total FROM {relation}").first()
     wanted = count * _SAMPLED_ROWS_PER_SLICE
-    sample = database.query(f"SELECT {', '.join(keys)} FROM {relation} WHERE RANDOM() * {total} < {wanted}")
+    is_drawn = f"{database.random_fraction} * {total} < {wanted}"
+    sample = database.query(f"SELECT {', '.join(keys)} FROM {relation} WHERE {is_drawn}")
     return _cut(database, _EVERY_ROW, keys, sample.take(2 * wanted), count)
 
 
-def _cut(database: Database, scope: str, keys: list[str], sample: _Sample, count: int) -> list[str]:
+def _cut(database: RelationalDatabase, scope: str, keys: list[str], sample: _Sample, count: int) -> list[str]:
     if count <= 1 or not keys or not sample:
         return [scope]
     key, *later_keys = keys
@@ -59,7 +62,7 @@ def _cut(database: Database, scope: str, keys: list[str], sample: _Sample, count
     ]
 
 
-def _ranges(database: Database, key: str, sample: _Sample, size: int) -> dict[str, _Sample]:
+def _ranges(database: RelationalDatabase, key: str, sample: _Sample, size: int) -> dict[str, _Sample]:
     """Conditions on the first key, without gaps and open at both ends, each with its rows' later keys."""
     by_value = defaultdict(list)
     for value, *later_values in sample:
