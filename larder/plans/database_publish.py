@@ -10,8 +10,8 @@ from larder.operators.days import on_latest_day
 from larder.plans.shop_load import JOB
 from larder.sinks.database import DatabaseWarehouse
 from larder.sinks.warehouse import Warehouse, publish
-from larder.sources.database import embedded_database
 from larder.sources.named_tables import read_table
+from larder.sources.sqlite import shared_database
 from larder.storage.lake import Lake
 from larder.storage.load_log import WAREHOUSE
 from larder.storage.scratch import materialize
@@ -24,10 +24,10 @@ def publish_products(lake: Lake, warehouse: Warehouse, products: DataFrame, day:
 
 
 def warehouse_database_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the last kept copy and then today's products to an embedded database, and return its table."""
+    """Publish the last kept copy and then today's products to a trial database, and return its table."""
     lake = Lake.trial(spark)
     earlier = on_latest_day(read_table(spark, sf_dir, "product_snapshots")).drop("ds").distinct()
-    with embedded_database(spark) as database:
+    with shared_database(spark) as database:
         warehouse = DatabaseWarehouse(database)
         publish_products(lake, warehouse, earlier, FIRST_LOAD_DAY - timedelta(days=1))
         publish_products(lake, warehouse, read_table(spark, sf_dir, "shop_products"), FIRST_LOAD_DAY)

@@ -1,4 +1,4 @@
-"""A relational warehouse, loaded over JDBC."""
+"""A warehouse in a relational database."""
 
 import logging
 import uuid
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from larder.model.warehouse import STAR_SCHEMA
 from larder.operators.validation import Declaration, Field
-from larder.sources.database import Database
+from larder.sources.database import RelationalDatabase
 from larder.sources.slicing import plan_slices
 from larder.storage.scratch import write_counted
 
@@ -25,7 +25,7 @@ _STAGING_TRIES = 3
 
 @dataclass(frozen=True)
 class DatabaseWarehouse:
-    """Tables in a database whose TRUNCATE and DDL take part in transactions, such as PostgreSQL or Derby.
+    """Tables in a database whose TRUNCATE and DDL take part in transactions, such as PostgreSQL, Derby or SQLite.
 
     Rows go over at most `connections` connections into a staging table, and one transaction then moves
     them into the target. A declared target is never dropped, so its types, lengths and not-null rules
@@ -36,7 +36,7 @@ class DatabaseWarehouse:
     in any order and letter case; `column_names` gives, by table, its own names for declared columns.
     """
 
-    database: Database
+    database: RelationalDatabase
     connections: int = 8
     table_options: str = ""
     schema: str | None = None
@@ -50,12 +50,15 @@ class DatabaseWarehouse:
     def create_statement(self, declaration: Declaration, name: str | None = None) -> str:
         """The SQL that creates a declared table, under its own name or another."""
         name = name or declaration.name
+        own_names = self._own_names(name)
 
-        def column(declared: str) -> str:
-            return self.database.quote(self._own_names(name).get(declared, declared))
+        def column(field: Field) -> str:
+            sql_type = field.data_type.simpleString().upper() if field.length is None else "VARCHAR"
+            return self.database.required_column(own_names.get(field.name, field.name), sql_type, field.length)
 
-        columns = ", ".join(f"{column(field.name)} {self._sql_type(field)} NOT NULL" for field in declaration.fields)
-        options = self.table_options.replace("{key}", column(declaration.distributed_by))
+        columns = ", ".join(map(column, declaration.fields))
+        key = own_names.get(declaration.distributed_by, declaration.distributed_by)
+        options = self.table_options.replace("{key}", self.database.quote(key))
         return f"CREATE TABLE {self._relation(name)} ({columns}) {options}".rstrip()
 
     def replace(self, name: str, rows: DataFrame, declaration: Declaration | None) -> int:
@@ -67,12 +70,12 @@ class DatabaseWarehouse:
             self.declare(declaration)
             stored_names = self._stored_names(name, rows.columns)
             database.execute(self.create_statement(declaration, staging_name))
-            make_room = [f"TRUNCATE TABLE {target}"]
+            make_room = [database.truncate_statement(target)]
         else:
             stored_names = rows.columns
             database.insert(staging, rows.limit(0))
             make_room = [f"DROP TABLE {target}"] if database.has_table(name, self.schema) else []
-            make_room.append(f"CREATE TABLE {target} AS SELECT * FROM {staging} WITH NO DATA")
+            make_room.append(database.empty_copy_statement(target, staging))
         try:
             count = self._stage(staging, rows)
             stored, staged = (", ".join(map(database.quote, names)) for names in (stored_names, rows.columns))
@@ -120,12 +123,5 @@ class DatabaseWarehouse:
             if arrived == sent:
                 return sent
             logger.warning("%s holds %d rows in place of %d; staging them again", staging, arrived, sent)
-            self.database.execute(f"TRUNCATE TABLE {staging}")
+            self.database.execute(self.database.truncate_statement(staging))
         raise RuntimeError(f"rows were lost or doubled on each of {_STAGING_TRIES} tries to stage them")
-
-    def _sql_type(self, field: Field) -> str:
-        if field.length is None:
-            return field.data_type.simpleString().upper()
-        # Derby measures text in UTF-16 units, of which one code point may take two.
-        units_per_code_point = 2 if self.database.url.startswith("jdbc:derby:") else 1
-        return f"VARCHAR({field.length * units_per_code_point})"

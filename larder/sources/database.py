@@ -57,6 +57,19 @@ class RelationalDatabase(ABC):
         """The result of a query that the database runs itself."""
         return self.read(f"({sql}) answer")
 
+    def required_column(self, name: str, sql_type: str, length: int | None = None) -> str:
+        """The definition of a column that is never null. As text it admits `length` code points."""
+        limit = "" if length is None else f"({length})"
+        return f"{self.quote(name)} {sql_type}{limit} NOT NULL"
+
+    def truncate_statement(self, relation: str) -> str:
+        """The SQL that removes a table's rows and keeps its declaration."""
+        return f"TRUNCATE TABLE {relation}"
+
+    def empty_copy_statement(self, relation: str, model: str) -> str:
+        """The SQL that creates an empty table with the columns and types of an existing one."""
+        return f"CREATE TABLE {relation} AS SELECT * FROM {model} WITH NO DATA"
+
 
 @dataclass(frozen=True)
 class Database(RelationalDatabase):
@@ -113,6 +126,12 @@ class Database(RelationalDatabase):
                 connection.rollback()
                 raise
 
+    def required_column(self, name: str, sql_type: str, length: int | None = None) -> str:
+        """The definition of a column that is never null. As text it admits `length` code points."""
+        # Derby measures text in UTF-16 units, of which one code point may take two.
+        units = 2 * length if length and self.url.startswith("jdbc:derby:") else length
+        return super().required_column(name, sql_type, units)
+
     @property
     def _properties(self) -> dict[str, str]:
         return {**_DEFAULT_PROPERTIES, **self.properties}

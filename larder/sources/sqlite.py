@@ -25,6 +25,7 @@ _SQL_TYPES = {
 }
 _SPARK_TYPES = {sql_type: spark_type for spark_type, sql_type in _SQL_TYPES.items()}
 _SYNONYMS = {"INT": "INTEGER", "TEXT": "VARCHAR", "CHAR": "VARCHAR", "CLOB": "VARCHAR"}
+_INTEGER_BITS = {"BIGINT": 64, "INTEGER": 32, "SMALLINT": 16, "TINYINT": 8}
 
 _ROWS_PER_FETCH = 10_000
 
@@ -125,6 +126,26 @@ class SqliteDatabase(RelationalDatabase):
             for sql in ("BEGIN IMMEDIATE", *statements):
                 connection.execute(sql)
 
+    def required_column(self, name: str, sql_type: str, length: int | None = None) -> str:
+        """A column that is never null, with a check of its type and length, which SQLite would otherwise ignore."""
+        column, kind = self.quote(name), _SYNONYMS.get(sql_type, sql_type)
+        if _translated({name: kind}, _SPARK_TYPES)[name] == "string":
+            rule = f"typeof({column}) = 'text'" + ("" if length is None else f" AND length({column}) <= {length}")
+        elif kind == "DATE":
+            rule = f"{column} IS date({column})"
+        else:
+            bound = 2 ** (_INTEGER_BITS[kind] - 1)
+            rule = f"typeof({column}) = 'integer' AND {column} BETWEEN {-bound} AND {bound - 1}"
+        return f"{super().required_column(name, sql_type, length)} CHECK ({rule})"
+
+    def truncate_statement(self, relation: str) -> str:
+        """The SQL that removes a table's rows and keeps its declaration."""
+        return f"DELETE FROM {relation}"
+
+    def empty_copy_statement(self, relation: str, model: str) -> str:
+        """The SQL that creates an empty table like an existing one. SQLite's own copy would lose the declared types."""
+        return f"CREATE TABLE {relation} ({self._column_list(self.columns(model))})"
+
     def _column_list(self, types: Mapping[str, str]) -> str:
         return ", ".join(f"{self.quote(name)} {kind}" for name, kind in types.items())
 

@@ -8,10 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from larder.model.warehouse import DIM_AISLES, FACT_OOS
+from larder.plans.database_publish import warehouse_database_overwrite
+from larder.sinks.database import DatabaseWarehouse
 from larder.sources.slicing import plan_slices
 from larder.sources.sqlite import shared_database
 from tests.comparing import bag, plan_of
-from tests.other_process import rows_seen_elsewhere
+from tests.other_process import rows_seen_elsewhere, watch_reads
 
 
 @pytest.fixture
@@ -20,6 +23,10 @@ def database(spark):
         yield made
 
 
+def aisles(spark, *rows):
+    return spark.createDataFrame(rows, "aisle_id int, aisle string")
+
+
 def test_another_process_sees_what_many_tasks_wrote_until_the_block_ends(spark):
     with shared_database(spark) as database:
         database.insert("numbers", spark.range(5000, numPartitions=16))
@@ -68,3 +75,42 @@ def test_a_table_of_unknown_size_is_not_broadcast(spark, database):
     database.execute("CREATE TABLE numbers (id BIGINT)")
     counts = database.read("numbers").groupBy("id").count()
     assert "Broadcast" not in plan_of(counts.join(spark.range(9), "id", "right"))
+
+
+def test_another_process_sees_the_published_products(spark, odd_tables, monkeypatch):
+    seen = watch_reads(spark, monkeypatch, DatabaseWarehouse, "main")
+    published = warehouse_database_overwrite(spark, odd_tables).count()
+    assert published > 0 and seen == {"dim_products": [published]}
+
+
+def test_types_lengths_and_not_null_rules_hold_after_every_load(spark, database):
+    warehouse = DatabaseWarehouse(database)
+    warehouse.replace("dim_aisles", aisles(spark, (1, "old")), DIM_AISLES)
+    assert warehouse.replace("dim_aisles", aisles(spark, (2, "🙂" * 51), (3, "")), DIM_AISLES) == 2
+    assert bag(warehouse.read("dim_aisles")) == bag([(2, "🙂" * 51), (3, "")])
+    for values in ("NULL, 'a'", "1, NULL", f"{2**31}, 'a'", "1.5, 'a'", "'x', 'a'", f"1, '{'a' * 52}'"):
+        with pytest.raises(sqlite3.IntegrityError):
+            database.execute(f"INSERT INTO dim_aisles VALUES ({values})")
+    warehouse.declare(FACT_OOS)
+    with pytest.raises(sqlite3.IntegrityError):
+        database.execute("INSERT INTO fact_oos VALUES (1, 'soon')")
+
+
+def test_a_failed_load_leaves_the_earlier_rows_and_no_staging_table(spark, database):
+    warehouse = DatabaseWarehouse(database)
+    database.execute("CREATE TABLE dim_aisles (aisle_id INT CHECK (aisle_id > 0), aisle VARCHAR(51))")
+    warehouse.replace("dim_aisles", aisles(spark, (1, "old")), DIM_AISLES)
+    for refused in [(None, "by staging"), (-1, "by the target")]:
+        with pytest.raises((PySparkException, sqlite3.IntegrityError)):
+            warehouse.replace("dim_aisles", aisles(spark, (2, "new"), refused), DIM_AISLES)
+        assert bag(warehouse.read("dim_aisles")) == bag([(1, "old")])
+    assert bag(database.query("SELECT name FROM sqlite_schema")) == bag([("dim_aisles",)])
+
+
+def test_an_undeclared_table_keeps_the_types_of_its_rows(spark, database):
+    rows = spark.createDataFrame([(2**40, "007", date(2021, 9, 1))], "store_id bigint, code string, opened date")
+    warehouse = DatabaseWarehouse(database)
+    for _ in range(2):
+        warehouse.replace("dim_stores", rows, None)
+    stored = warehouse.read("dim_stores")
+    assert (stored.dtypes, bag(stored)) == (rows.dtypes, bag(rows))
