@@ -114,3 +114,18 @@ def test_an_undeclared_table_keeps_the_types_of_its_rows(spark, database):
         warehouse.replace("dim_stores", rows, None)
     stored = warehouse.read("dim_stores")
     assert (stored.dtypes, bag(stored)) == (rows.dtypes, bag(rows))
+
+
+def test_an_existing_table_is_loaded_under_its_own_schema_and_column_names(spark, database):
+    database.execute(
+        "CREATE TABLE public.fact_oos (Date_Oos DATE NOT NULL, PRODUCT_ID INT NOT NULL, note INT DEFAULT 5)",
+        "CREATE TABLE fact_oos (other INT)",
+        "INSERT INTO fact_oos VALUES (9)",
+    )
+    rows = spark.createDataFrame([(7, date(2021, 9, 1))], "product_id int, oos_date date")
+    warehouse = DatabaseWarehouse(database, schema="public", column_names={"fact_oos": {"oos_date": "date_oos"}})
+    for _ in range(2):
+        warehouse.replace("fact_oos", rows, FACT_OOS)
+    assert bag(database.read("public.fact_oos")) == bag([(date(2021, 9, 1), 7, 5)])
+    assert warehouse.read("fact_oos").collect() == rows.collect()
+    assert bag(database.read("fact_oos")) == bag([(9,)])
