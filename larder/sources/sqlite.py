@@ -2,6 +2,7 @@
 
 import sqlite3
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -34,8 +35,8 @@ _ROWS_PER_FETCH = 10_000
 class SqliteDatabase(RelationalDatabase):
     """Tables of integers, texts and dates, with one file in `folder` for `main` and for each of the other `schemas`.
 
-    Every machine must mount the folder at that path, with working file locks. Any number of connections read
-    at once; writers take turns, and each waits up to `wait_seconds` for its own.
+    Every machine must mount the folder at that path. Any number of connections read at once, and a load has one
+    writer at a time. Loads that run side by side need working file locks, and wait up to `wait_seconds` for a turn.
     """
 
     spark: SparkSession
@@ -72,26 +73,29 @@ class SqliteDatabase(RelationalDatabase):
         return typed.toDF(*types).hint("merge")
 
     def insert(self, relation: str, rows: DataFrame) -> None:
-        """Add rows to a table, which is created if need be; one connection and transaction for each partition."""
+        """Add rows to a table, which is created if need be; one transaction for each partition.
+
+        All tasks at once check their rows against the table's declaration, each into a file of its own. Then one
+        task after another moves a file's rows into the table. So file locks need not reach other machines, and a
+        move that is run again after its commit finds nothing left to add.
+        """
         types = _translated(dict(rows.dtypes), _SQL_TYPES)
         self.execute(f"CREATE TABLE IF NOT EXISTS {relation} ({self._column_list(types)})")
+        table, declaration = self._declaration(relation)
         names, places = ", ".join(map(self.quote, types)), ", ".join("?" * len(types))
-        connect = self._connector()
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(connect()) as connection:
-                # All tasks fill a table of their own at once, and hold the write lock only to copy it.
-                connection.execute(f"CREATE TEMP TABLE larder_part ({names})")
-                connection.execute("BEGIN")
-                for batch in batches:
-                    columns = (part.cast(pa.string()) if pa.types.is_date(part.type) else part for part in batch)
-                    values = (column.to_pandas(integer_object_nulls=True).tolist() for column in columns)
-                    connection.executemany(f"INSERT INTO larder_part VALUES ({places})", zip(*values, strict=True))
-                connection.commit()
-                connection.execute(f"INSERT INTO {relation} ({names}) SELECT * FROM larder_part")
-            return iter(())
-
-        rows.toDF(*(f"c{place}" for place in range(len(types)))).mapInArrow(send, "unused int").collect()
+        fill = f"INSERT INTO {table} ({names}) VALUES ({places})"
+        # Between tables that are declared alike, SQLite copies whole rows without decoding or checking them again.
+        selection = "SELECT *" if len(types) == len(self.columns(relation)) else f"({names}) SELECT {names}"
+        with files.temporary_folder(self.spark, f"file:{self.folder}", "larder-parts") as folder:
+            for part in _store_parts(rows, files.absolute_path(self.spark, folder), declaration, fill):
+                self._run_in_task(
+                    f"ATTACH {self.literal(part)} AS larder_part",
+                    "BEGIN IMMEDIATE",
+                    f"INSERT INTO {relation} {selection} FROM larder_part.{table}",
+                    f"DELETE FROM larder_part.{table}",
+                    "COMMIT",
+                    "VACUUM larder_part",
+                )
 
     def literal(self, value: int | date | str) -> str:
         """A value as it is written in SQLite's SQL, where a date is ISO text."""
@@ -132,7 +136,10 @@ class SqliteDatabase(RelationalDatabase):
         if _translated({name: kind}, _SPARK_TYPES)[name] == "string":
             rule = f"typeof({column}) = 'text'" + ("" if length is None else f" AND length({column}) <= {length}")
         elif kind == "DATE":
-            rule = f"{column} IS date({column})"
+            # SQLite knows the years 0 to 9999. Others have a sign, and perhaps more digits, before their last four.
+            head, tail = f"substr({column}, 1, length({column}) - 10)", f"substr({column}, -10)"
+            is_far_day = f"rtrim({head}, '0123456789') IN ('+', '-') AND {tail} IS date({tail})"
+            rule = f"{column} IS date({column}) OR ({is_far_day})"
         else:
             bound = 2 ** (_INTEGER_BITS[kind] - 1)
             rule = f"typeof({column}) = 'integer' AND {column} BETWEEN {-bound} AND {bound - 1}"
@@ -149,6 +156,29 @@ class SqliteDatabase(RelationalDatabase):
     def _column_list(self, types: Mapping[str, str]) -> str:
         return ", ".join(f"{self.quote(name)} {kind}" for name, kind in types.items())
 
+    def _declaration(self, relation: str) -> tuple[str, str]:
+        """A table's quoted name and the SQL that created it, both without its schema."""
+        requests = []
+        with closing(self._connector()()) as connection:
+            # SQLite tells which table a name stands for when it asks for permission to read it.
+            connection.set_authorizer(lambda *request: requests.append(request) or sqlite3.SQLITE_OK)
+            connection.execute(f"SELECT * FROM {relation} LIMIT 0")
+            _, name, _, schema, _ = next(request for request in requests if request[0] == sqlite3.SQLITE_READ)
+            sql = f"SELECT sql FROM {self.quote(schema)}.sqlite_schema WHERE type = 'table' AND name = ?"
+            return self.quote(name), connection.execute(sql, (name,)).fetchone()[0]
+
+    def _run_in_task(self, *statements: str) -> None:
+        """Run statements over one connection on an executor, and wait for their end."""
+        connect = self._connector()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect()) as connection:
+                for sql in statements:
+                    connection.execute(sql)
+            return batches
+
+        self.spark.range(1, numPartitions=1).mapInArrow(run, "id bigint").collect()
+
     def _connector(self) -> Callable[[], sqlite3.Connection]:
         """A function that opens a connection, and that can be sent to tasks."""
         main, wait_seconds = f"{self.folder}/main.db", self.wait_seconds
@@ -166,6 +196,25 @@ class SqliteDatabase(RelationalDatabase):
         return connect
 
 
+def _store_parts(rows: DataFrame, folder: str, declaration: str, fill: str) -> list[str]:
+    """Put each partition into a declared table in a new file. Return the files that hold rows, none of a failed try."""
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path = f"{folder}/{uuid.uuid4().hex}.db"
+        with closing(sqlite3.connect(path)) as connection, connection:
+            connection.execute(declaration)
+            for batch in batches:
+                values = (column.to_pandas(integer_object_nulls=True).tolist() for column in batch)
+                connection.executemany(fill, zip(*values, strict=True))
+            has_rows = connection.total_changes > 0
+        if has_rows:
+            yield pa.record_batch({"path": [path]})
+
+    numbered = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    dates = {name: numbered[name].cast("string") for name, kind in numbered.dtypes if kind == "date"}
+    return [part.path for part in numbered.withColumns(dates).mapInArrow(store, "path string").collect()]
+
+
 def _translated(types: Mapping[str, str], known: Mapping[str, str]) -> dict[str, str]:
     if others := {name: kind for name, kind in types.items() if kind not in known}:
         raise ValueError(f"only integers, texts and dates can be kept in SQLite, not {others}")

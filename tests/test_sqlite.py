@@ -5,6 +5,7 @@ import sqlite3
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from larder.model.warehouse import DIM_AISLES, FACT_OOS
 from larder.plans.database_publish import warehouse_database_overwrite
 from larder.sinks.database import DatabaseWarehouse
 from larder.sources.slicing import plan_slices
-from larder.sources.sqlite import shared_database
+from larder.sources.sqlite import SqliteDatabase, shared_database
 from tests.comparing import bag, plan_of
 from tests.other_process import rows_seen_elsewhere, watch_reads
 
@@ -27,6 +28,21 @@ def aisles(spark, *rows):
     return spark.createDataFrame(rows, "aisle_id int, aisle string")
 
 
+def stock_outs(spark, count, tasks):
+    numbers = spark.range(count, numPartitions=tasks)
+    return numbers.selectExpr("int(id) AS product_id", "date_from_unix_date(int(id % 365)) AS oos_date")
+
+
+def open_with(monkeypatch, database, options="", factory=sqlite3.Connection):
+    """Let every process open the main schema with other URI options, or as another class of connection."""
+    address = f"file:{database.folder}/main.db?{options}"
+
+    def connect():
+        return sqlite3.connect(address, timeout=60, isolation_level=None, factory=factory, uri=True)
+
+    monkeypatch.setattr(SqliteDatabase, "_connector", lambda self: connect)
+
+
 def test_another_process_sees_what_many_tasks_wrote_until_the_block_ends(spark):
     with shared_database(spark) as database:
         database.insert("numbers", spark.range(5000, numPartitions=16))
@@ -129,3 +145,45 @@ def test_an_existing_table_is_loaded_under_its_own_schema_and_column_names(spark
     assert bag(database.read("public.fact_oos")) == bag([(date(2021, 9, 1), 7, 5)])
     assert warehouse.read("fact_oos").collect() == rows.collect()
     assert bag(database.read("fact_oos")) == bag([(9,)])
+
+
+def test_many_tasks_load_a_table_in_a_folder_whose_file_locks_do_not_hold(spark, database, monkeypatch):
+    open_with(monkeypatch, database, options="vfs=unix-none")
+    warehouse, rows = DatabaseWarehouse(database), stock_outs(spark, 400_000, tasks=8)
+    for _ in range(2):
+        assert warehouse.replace("fact_oos", rows, FACT_OOS) == 400_000
+    stored = warehouse.read("fact_oos")
+    assert stored.count() == 400_000 and rows.subtract(stored).isEmpty()
+
+
+def test_tasks_that_are_lost_after_they_commit_add_no_row_twice(spark, database, monkeypatch):
+    class LostOnFirstTry(sqlite3.Connection):
+        def close(self):
+            task, wrote = TaskContext.get(), self.total_changes > 0
+            sqlite3.Connection.close(self)
+            if task and wrote and task.attemptNumber() == 0:
+                raise OSError("a loss made up for the test")
+
+    open_with(monkeypatch, database, factory=LostOnFirstTry)
+    warehouse, rows = DatabaseWarehouse(database), stock_outs(spark, 30, tasks=3)
+    assert warehouse.replace("fact_oos", rows, FACT_OOS) == 30
+    assert bag(warehouse.read("fact_oos")) == bag(rows)
+
+
+def test_a_date_column_takes_days_whose_year_has_a_sign_or_over_four_digits(spark, database):
+    days = [(day,) for day in ("-0001-12-31", "0000-01-01", "9999-12-31", "+10000-02-29", "+202109-01-01")]
+    rows = spark.createDataFrame(days, "day string").selectExpr("1 AS product_id", "date(day) AS oos_date")
+    warehouse = DatabaseWarehouse(database)
+    warehouse.replace("fact_oos", rows, FACT_OOS)
+    assert bag(warehouse.read("fact_oos").selectExpr("string(oos_date)")) == bag(days)
+    for day in ("+10000-13-01", "+x2021-09-01", "+-2021-09-01", "+1"):
+        with pytest.raises(sqlite3.IntegrityError):
+            database.execute(f"INSERT INTO fact_oos VALUES (1, '{day}')")
+
+
+def test_inserted_values_reach_their_columns_by_name_and_the_table_fills_the_others(spark, database):
+    database.execute("CREATE TABLE public.notes (id INTEGER PRIMARY KEY, code INT, size INT DEFAULT 5)")
+    numbers = spark.range(2, numPartitions=3)
+    database.insert("PUBLIC.NOTES", numbers.selectExpr("id AS size", "7 AS CODE", "id + 10 AS id"))
+    database.insert("public.notes", numbers.selectExpr("8 AS code"))
+    assert bag(database.read("public.notes")) == bag([(10, 7, 0), (11, 7, 1), (12, 8, 5), (13, 8, 5)])
